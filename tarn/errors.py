@@ -53,7 +53,7 @@ def typed_errors(action: str) -> Iterator[None]:
     except (Py4JNetworkError, ConnectionError) as error:
         raise Unreachable(f"{action}: the Spark session is unreachable: {error}") from error
     except (PySparkException, Py4JJavaError) as error:
-        raise JobFailed(f"{action}: {error}") from error
+        raise JobFailed(f"{action}: {str(error).strip()}") from error
 
 
 def require_one_of(name: str, value: str, allowed: Collection[str]) -> None:

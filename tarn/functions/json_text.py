@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
@@ -13,12 +13,15 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
 
     A member of the wrong type becomes null on its own and leaves the other members intact.
 
-    ``from_json`` alone stops after the first value, so it accepts trailing garbage. Here the text is embedded in an
-    envelope whose last member is only reached if the text ends exactly where its value does. The envelope goes
-    through a generator, which keeps the optimizer from repeating the parse in every later filter and projection.
+    ``from_json`` alone ignores whatever follows the first value. So the text is embedded in an envelope whose last
+    member is only reached if the text ends where its value does. ``from_json`` also flags wrong types and broken syntax
+    alike, and reads on after both; only the few flagged texts are parsed a second time to tell which it was.
     """
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"value {schema}, whole boolean", _STANDARD_JSON)
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.when(F.col(name)["whole"], F.col(name)["value"])
-    )
+    parsed = F.from_json(envelope, f"value {schema}, whole boolean, flawed string", _OPTIONS)
+
+    def checked(read: Column) -> Column:
+        return F.when(read["whole"] & (read["flawed"].isNull() | F.try_parse_json(text).isNotNull()), read["value"])
+
+    # Going through a generator keeps the optimizer from repeating the parse in every later filter and projection.
+    return rows.withColumn(name, F.explode(F.transform(F.array(parsed), checked)))

@@ -16,6 +16,7 @@ from tarn.operators.reads import sort_key
 from tarn.session import materialize
 
 ATTEMPT = ["app_id", "stage_id", "stage_attempt"]
+SUMMED = ("run_ms", "gc_ms", *BYTE_METRICS)
 DEFAULT_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 DEFAULT_PAGE_LENGTH = 20
 # A task straggles if it runs more than this many times as long as the median of its stage attempt.
@@ -34,7 +35,7 @@ def stage_totals(tasks: DataFrame) -> DataFrame:
         F.count_distinct(F.expr("if(status = 'SUCCESS', task_index, NULL)")).alias("done_indexes"),
         F.count_distinct("executor_id").alias("executors"),
         F.min("launch_time").alias("first_launch"),
-        *(total(name).alias(name) for name in ("run_ms", "gc_ms", *BYTE_METRICS)),
+        *(total(name).alias(name) for name in SUMMED),
     )
 
 

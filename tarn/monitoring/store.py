@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tarn.errors import require_one_of, typed_errors
 from tarn.monitoring import applications, executors, jobs, sql_plans, tasks
 from tarn.operators.keyed import join_lookup
-from tarn.session import materialize, run_concurrently
+from tarn.session import materialize, materialize_observed, run_concurrently
 from tarn.sources.event_log import EventLog, ParsedEventLog, parse_all
 from tarn.sources.log_files import list_log_files, read_log_lines
+from tarn.sources.tables import frame_of
 from tarn.sources.warehouse import Warehouse
 
 MONITORING_TABLES: Mapping[str, Callable[[EventLog], DataFrame]] = {
@@ -30,8 +31,12 @@ MONITORING_TABLES: Mapping[str, Callable[[EventLog], DataFrame]] = {
     "sql_metrics": sql_plans.node_metrics,
     "processes": applications.processes,
 }
+# Up to this many changed files are opened by name; beyond it the whole folder is scanned and filtered.
 MAX_INCREMENTAL_FILES = 100_000
 
+_BYTES_PER_TASK = 32 << 20
+_FILES_PER_TASK = 1000
+
 
 def _unreadable_lines(log: EventLog) -> DataFrame:
     return log.rows.where("NOT is_task AND event_type IS NULL").select("log_id", "file_no", "line")
@@ -64,21 +69,28 @@ class MonitoringStore:
         cleaned out of the folder stay in the tables.
         """
         spark = self.warehouse.spark
+        cores = spark.sparkContext.defaultParallelism
         with typed_errors(f"loading event logs from {folder}"):
             self.warehouse.log.prefetch(map(self._name, ["logs", *_STORED_TABLES]))
-            files = materialize(list_log_files(spark, folder))
-            logs = files.groupBy("log_id").agg(F.bit_xor(F.xxhash64("file_no", "length")).alias("fingerprint"))
-            known, paths = self._loaded_logs(), [folder]
-            if known is not None:
-                logs = logs.join(known, ["log_id", "fingerprint"], "anti")
-                changed = files.join(logs, "log_id", "semi").select("path").take(MAX_INCREMENTAL_FILES + 1)
-                if len(changed) <= MAX_INCREMENTAL_FILES:
-                    paths = [row.path for row in changed]
-            loaded = logs.count()
-            if loaded:
-                lines = read_log_lines(spark, paths)
-                self._replace(logs, known, parse_all(lines) if known is None else _only(logs, parse_all(lines)))
-            return loaded
+            files = materialize(list_log_files(spark, folder).coalesce(cores))
+            known = self._loaded_logs()
+            changed, work = materialize_observed(
+                _fingerprints(files).join(known, ["log_id", "fingerprint"], "anti"),
+                files=F.sum("files"),
+                bytes=F.sum("bytes"),
+            )
+            if not work["rows"]:
+                return 0
+            if known.isEmpty():
+                lines = read_log_lines(spark, [folder])
+            elif work["files"] <= MAX_INCREMENTAL_FILES:
+                lines = read_log_lines(spark, [row.path for row in files.join(changed, "log_id", "semi").collect()])
+            else:
+                lines = read_log_lines(spark, [folder]).join(changed, "log_id", "semi")
+            # Spark would give every few dozen small files a task, and so a small Parquet file, of their own.
+            lines = lines.coalesce(max(cores, work["bytes"] // _BYTES_PER_TASK + work["files"] // _FILES_PER_TASK))
+            self._replace(changed.select("log_id", "fingerprint"), parse_all(lines))
+            return work["rows"]
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one stored table."""
@@ -91,12 +103,10 @@ class MonitoringStore:
         completion = self.table("applications").select("log_id", "completed")
         return join_lookup(self.table("line_counts"), completion, ["log_id"])
 
-    def _replace(self, logs: DataFrame, known: DataFrame | None, events: DataFrame) -> None:
+    def _replace(self, changed: DataFrame, events: DataFrame) -> None:
         log = ParsedEventLog(materialize(events, partition_by=["is_task"]))
         load_id = F.lit(uuid.uuid4().hex)
-        logs = logs.withColumn("load_id", load_id)
-        if known is not None:
-            logs = logs.unionByName(known.join(logs, "log_id", "anti"))
+        logs = changed.withColumn("load_id", load_id).unionByName(self._loaded_logs().join(changed, "log_id", "anti"))
         with self.warehouse.transaction() as transaction:
 
             def append(name: str) -> None:
@@ -105,12 +115,19 @@ class MonitoringStore:
             run_concurrently(self.warehouse.spark, (partial(append, name) for name in _STORED_TABLES))
             transaction.write(self._name("logs"), logs, "overwrite")
 
-    def _loaded_logs(self) -> DataFrame | None:
-        return self.warehouse.read(self._name("logs")) if self.warehouse.log.find(self._name("logs")) else None
+    def _loaded_logs(self) -> DataFrame:
+        if self.warehouse.log.find(self._name("logs")) is None:
+            return frame_of(self.warehouse.spark, [], "log_id string, fingerprint bigint, load_id string")
+        return self.warehouse.read(self._name("logs"))
 
     def _name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
 
-def _only(logs: DataFrame, events: DataFrame) -> DataFrame:
-    return join_lookup(events, logs.select("log_id"), ["log_id"], "semi")
+def _fingerprints(files: DataFrame) -> DataFrame:
+    """Logs only grow, so a log has changed exactly if the numbers or lengths of its files have."""
+    return files.groupBy("log_id").agg(
+        F.bit_xor(F.xxhash64("file_no", "length")).alias("fingerprint"),
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+    )

@@ -56,16 +56,15 @@ def task_table(log: EventLog) -> DataFrame:
     return tasks.withColumns(derived).select("log_id", "task_id", *placement, "status", "launch_ms", *TASK_METRICS)
 
 
-def polled_tasks(polls: DataFrame) -> DataFrame:
+def polled_tasks(polls: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Every task as its latest poll shows it, with the metrics as top-level columns.
 
-    Each column has an aggregate of its own, so a query reads and shuffles only the columns it uses.
+    Naming the ``columns`` needed besides the task's ids, stage and status saves reading and shuffling the others.
     """
     flat = polls.select("*", "task_metrics.*").drop("task_metrics")
-    keys = ["task_id", "app_id"]
-    return flat.groupBy(*keys).agg(
-        *(F.expr(f"max_by({name}, polled_at) AS {name}") for name in flat.columns if name not in keys)
-    )
+    if columns:
+        flat = flat.select("app_id", "task_id", "polled_at", "stage_id", "stage_attempt", "status", *columns)
+    return latest_per_key(flat, ["task_id", "app_id"], ["polled_at"])
 
 
 def status_counts() -> list[Column]:

@@ -4,35 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
+from tarn.functions.identifiers import quoted, top_level
 from tarn.operators.keyed import join_lookup, union_all
 from tarn.session import materialize_observed
 
 SORTABLE_ROWS = 100_000
 _BUCKETS = 8192
+_FINEST_DENOMINATOR = 1_000_000
 
-# A rule turns a quantile and the SQL text of a count into the SQL text of a zero-based place.
-PlaceRule = Callable[[Fraction, str], str]
-
-
-def floor_place(quantile: Fraction, count: str) -> str:
-    """Place ``floor(q * n)`` from 0, at most the last one: the rule of Spark's task summaries."""
-    return f"least({count} * {quantile.numerator}BD div {quantile.denominator}BD, {count} - 1)"
-
-
-def nearest_rank(quantile: Fraction, count: str) -> str:
-    """Place ``ceil(q * n)`` from 1, at least the first one: the rule of ``percentile_disc``."""
-    return f"greatest(({count} * {quantile.numerator}BD - 1) div {quantile.denominator}BD, 0)"
+# Rules for the zero-based place of quantile q among n sorted values, in exact integer arithmetic.
+# Spark's task summaries take floor(q * n); percentile_disc takes ceil(q * n), counted from 1.
+FLOOR_PLACE = "least({n} * q.numerator div q.denominator, {n} - 1)"
+NEAREST_RANK = "greatest(({n} * q.numerator - 1) div q.denominator, 0)"
 
 
 def as_fractions(quantiles: Sequence[float | str | Fraction]) -> list[Fraction]:
     """Quantiles as exact fractions, so that 0.29 of 100 values is place 29 and not 28.999."""
     try:
-        fractions = [Fraction(str(quantile)) for quantile in quantiles]
+        fractions = [Fraction(str(quantile)).limit_denominator(_FINEST_DENOMINATOR) for quantile in quantiles]
     except ValueError as error:
         raise InvalidRequest(f"quantiles must be numbers; got {quantiles!r}") from error
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions):
@@ -53,77 +48,96 @@ def exact_quantiles(
     Larger ones go through :func:`narrow_to_quantiles`. Keys are not null. ``rows`` is read more than once.
     """
     fractions = as_fractions(quantiles)
-    large_keys = rows.groupBy(*keys).count().where(F.col("count") > sortable_rows).select(*keys)
-    large_keys, observed = materialize_observed(large_keys)
+    large = rows.groupBy(*keys).count().where(F.col("count") > sortable_rows)
+    large, observed = materialize_observed(large.select(*keys, F.monotonically_increasing_id().alias("group_no")))
     if not observed["rows"]:
         return _sort_groups(rows, keys, metrics, fractions)
 
-    small = _sort_groups(join_lookup(rows, large_keys, keys, "anti"), keys, metrics, fractions)
-    values = join_lookup(rows, large_keys, keys, "semi").unpivot(list(keys), list(metrics), "metric", "value")
-    found = narrow_to_quantiles(values, [*keys, "metric"], fractions, floor_place)
-
-    def gathered(metric: str) -> Column:
-        own = F.when(F.col("metric") == metric, F.col("value"))
+    def gathered(metric_no: int, metric: str) -> Column:
+        own = F.when(F.col("metric_no") == metric_no, F.col("value"))
         return F.array(*(F.max(F.when(F.col("quantile_no") == no, own)) for no in range(len(fractions)))).alias(metric)
 
-    return small.unionByName(found.groupBy(*keys).agg(*map(gathered, metrics)))
+    found = narrow_to_quantiles(join_lookup(rows, large, keys), metrics, fractions, FLOOR_PLACE, F.col("group_no"))
+    narrowed = found.groupBy("group_no").agg(*starmap(gathered, enumerate(metrics))).join(large, "group_no")
+    small = _sort_groups(join_lookup(rows, large, keys, "anti"), keys, metrics, fractions)
+    return small.unionByName(narrowed.drop("group_no"))
 
 
 def narrow_to_quantiles(
-    values: DataFrame, keys: Sequence[str], quantiles: Sequence[Fraction], rule: PlaceRule
+    rows: DataFrame, metrics: Sequence[str], quantiles: Sequence[Fraction], rule: str, group_no: Column
 ) -> DataFrame:
-    """Exact quantiles of column ``value`` without sorting or shuffling it: ``(*keys, quantile_no, value)``.
+    """``(group_no, metric_no, quantile_no, value)``, found without sorting or shuffling the values.
 
-    Each quantile starts with the whole range of its group. A pass counts the values into buckets of that range and
-    keeps the bucket that holds the wanted place, until one value is left. Only bucket counts leave the scanning
-    tasks. A pass narrows a range about 8,000 times, so a trillion evenly spread values take four.
+    Each quantile starts with the whole range of its metric in its group. A pass counts the values into buckets of that
+    range and keeps the bucket that holds the wanted place, until one value is left. Only bucket counts leave the
+    scanning tasks, and a settled metric is not read again. A pass narrows a range about 8,000 times, so a trillion
+    evenly spread values take four.
     """
-    places = F.array(*(F.expr(rule(quantile, "n")) for quantile in quantiles))
+
+    def values_of(metric_nos: Sequence[int]) -> DataFrame:
+        columns = F.array(*(top_level(metrics[no]) for no in metric_nos))
+        values = rows.select(group_no.cast("bigint").alias("group_no"), F.posexplode(columns).alias("place", "value"))
+        series = F.col("group_no") * len(metrics) + F.lit(list(metric_nos))[F.col("place")]
+        return values.select(series.alias("series"), "value")
+
+    places = F.expr(_places(quantiles, rule, "n"))
     ranges = (
-        values.groupBy(*keys)
+        values_of(range(len(metrics)))
+        .groupBy("series")
         .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .select(*keys, "low", "high", F.posexplode(places).alias("quantile_no", "place"))
+        .select("series", "low", "high", F.posexplode(places).alias("quantile_no", "place"))
     )
-    is_settled = F.col("low").eqNullSafe(F.col("high"))
+    is_settled, metric_no = F.col("low").eqNullSafe(F.col("high")), F.expr(f"int(series % {len(metrics)})")
     settled = []
     while True:
-        ranges, observed = materialize_observed(ranges, open=F.count_if(~is_settled))
+        ranges, observed = materialize_observed(ranges, open_metrics=F.collect_set(F.when(~is_settled, metric_no)))
         settled.append(ranges.where(is_settled))
-        if not observed["open"]:
-            return union_all(settled).select(*keys, "quantile_no", F.col("low").alias("value"))
-        ranges = _narrow_once(values, keys, ranges.where(~is_settled))
+        if not observed["open_metrics"]:
+            break
+        ranges = _narrow_once(values_of(sorted(observed["open_metrics"])), ranges.where(~is_settled))
+    return (
+        union_all(settled)
+        .withColumn("metric_no", metric_no)
+        .selectExpr(f"series div {len(metrics)} AS group_no", "metric_no", "quantile_no", "low AS value")
+    )
+
+
+def _places(quantiles: Sequence[Fraction], rule: str, count: str) -> str:
+    """SQL for the list of the quantiles' places among ``count`` values."""
+    fractions = (f"struct({q.numerator}L AS numerator, {q.denominator}L AS denominator)" for q in quantiles)
+    return f"transform(array({', '.join(fractions)}), q -> {rule.format(n=count)})"
 
 
 def _sort_groups(
     rows: DataFrame, keys: Sequence[str], metrics: Sequence[str], quantiles: Sequence[Fraction]
 ) -> DataFrame:
     def picked(metric: str) -> str:
-        picks = (f"get(`{metric}`, int({floor_place(quantile, f'size(`{metric}`)')}))" for quantile in quantiles)
-        return f"array({', '.join(picks)}) AS `{metric}`"
+        places = _places(quantiles, FLOOR_PLACE, f"size({metric})")
+        return f"transform({places}, place -> get({metric}, int(place))) AS {metric}"
 
     ordered = rows.groupBy(*keys).agg(*(F.sort_array(F.collect_list(metric)).alias(metric) for metric in metrics))
-    return ordered.selectExpr(*keys, *map(picked, metrics))
+    return ordered.selectExpr(*keys, *(picked(quoted(metric)) for metric in metrics))
 
 
-def _narrow_once(values: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataFrame:
-    """Replace each range by the bucket of it that holds the wanted place."""
-    range_keys = [*keys, "low", "high"]
+def _narrow_once(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Replace each range by the bucket of it that holds the wanted place. Quantiles with one range share its counts."""
     # The ends get buckets of their own, so every pass makes progress. A range too wide to measure is split by sign.
     bucket = F.expr(
         f"""CASE WHEN value = low THEN -1
                  WHEN value = high THEN {_BUCKETS + 1}
-                 WHEN try_subtract(high, low) < double('inf') THEN floor((value - low) / (high - low) * {_BUCKETS})
+                 WHEN width < double('inf') THEN floor((value - low) / width * {_BUCKETS})
                  ELSE int(value > 0) END"""
     )
+    spans = ranges.selectExpr("series", "low", "high", "try_subtract(high, low) AS width").distinct()
     histogram = (
-        join_lookup(values, ranges.select(*range_keys).distinct(), keys)
-        .where(F.col("value").between(F.col("low"), F.col("high")))
-        .groupBy(*range_keys, bucket.alias("bucket"))
-        .agg(F.count("value").alias("n"), F.min("value").alias("bucket_low"), F.max("value").alias("bucket_high"))
-        .withColumn("below", F.sum("n").over(Window.partitionBy(*range_keys).orderBy("bucket")) - F.col("n"))
+        values.join(spans, "series")
+        .where("value BETWEEN low AND high")
+        .groupBy("series", "low", bucket.alias("bucket"))
+        .agg(F.count("*").alias("n"), F.min("value").alias("bucket_low"), F.max("value").alias("bucket_high"))
+        .withColumn("below", F.sum("n").over(Window.partitionBy("series", "low").orderBy("bucket")) - F.col("n"))
     )
     return (
-        histogram.join(ranges, range_keys)
+        histogram.join(ranges, ["series", "low"])
         .where("place >= below AND place < below + n")
-        .selectExpr(*keys, "bucket_low AS low", "bucket_high AS high", "quantile_no", "place - below AS place")
+        .selectExpr("series", "bucket_low AS low", "bucket_high AS high", "quantile_no", "place - below AS place")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.errors import NotFound, require_not_negative, typed_errors
+from tarn.functions.identifiers import top_level
 from tarn.sources.tables import TableSource
 
 DEFAULT_LIMIT = 100
@@ -47,7 +48,7 @@ class BoundedResult:
         """The rows with their ``place`` from 1. The window has no partitions, but sees at most ``limit`` rows."""
         arrived = self.rows().withColumn("place", F.monotonically_increasing_id())
         placed = arrived.withColumn("place", F.row_number().over(Window.orderBy("place")))
-        return placed.select("place", *self.query.columns)
+        return placed.select("place", *(top_level(name) for name in self.query.columns if name != "place"))
 
     def annotated(self) -> DataFrame:
         """The numbered rows with a ``truncated`` flag, the same in every row."""

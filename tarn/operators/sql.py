@@ -23,8 +23,8 @@ def sql_frame(
 ) -> DataFrame:
     """The whole result of one statement. ``:name`` markers take their values from ``args``.
 
-    A query may read ``tables`` by name. They are visible to this statement only and hide catalog tables of the same
-    name, so concurrent callers never see each other's bindings.
+    If ``tables`` is given, even empty, the statement must be a query, and it may read them by name. They are visible
+    to this statement only and hide catalog tables of the same name, so concurrent callers never see each other's.
     """
     with typed_errors("running SQL"):
         return _submit(spark, "", statement, args, tables)
@@ -66,12 +66,14 @@ def _submit(
     tables: Mapping[str, DataFrame] | None,
 ) -> DataFrame:
     values = dict(args) if args else None
-    if not tables:
+    if tables is None:
         return spark.sql(prefix + statement, values)
+    query = f"({statement.rstrip().rstrip(';')}\n)"
+    if not tables:
+        return spark.sql(prefix + query, values)
     frames = {f"table_{number}": frame for number, frame in enumerate(tables.values())}
     bindings = ", ".join(f"{_literal(quoted(name))} AS (TABLE {{{slot}}})" for name, slot in zip(tables, frames))
-    query = _literal(statement.rstrip().rstrip(";"))
-    return spark.sql(f"{prefix}WITH {bindings} ({query}\n)", values, **frames)
+    return spark.sql(f"{prefix}WITH {bindings} {_literal(query)}", values, **frames)
 
 
 def _literal(text: str) -> str:

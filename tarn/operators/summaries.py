@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from pyspark.sql.types import NumericType, StringType
 from tarn.errors import InvalidRequest, require_one_of, typed_errors
 from tarn.functions.identifiers import top_level
 from tarn.functions.sketches import estimated_distinct
-from tarn.operators.quantiles import as_fractions, narrow_to_quantiles, nearest_rank
-from tarn.sources.tables import TableSource
+from tarn.operators.keyed import union_all
+from tarn.operators.quantiles import NEAREST_RANK, as_fractions, narrow_to_quantiles
+from tarn.sources.tables import TableSource, frame_of
 
 DEFAULT_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
 PERCENTILE_ACCURACY = 10_000
 
+_LONG_FORM = "column_name string, statistic string, num_value double, text_value string"
 _COUNTS = {
     "count": F.count,
     "count_distinct": F.count_distinct,
@@ -42,7 +45,7 @@ def summarize_table(
     A statistic is ``count``, ``count_distinct``, ``approx_count_distinct`` (or just ``distinct``), ``mean``,
     ``stddev``, ``min``, ``max`` or a percentile such as ``99.9%``. Text columns have only the counts, and ``min`` and
     ``max`` as ``text_value``. Exact percentiles cost a few more scans, but never a sort of the table; with
-    ``exact=False`` they come from a sketch in the same single scan as everything else.
+    ``exact=False`` they come from a sketch, and every column is read just once.
     """
     statistics = list(dict.fromkeys(statistics or DEFAULT_STATISTICS))
     percentiles = {name: Fraction(name[:-1]) / 100 for name in statistics if re.fullmatch(r"\d+(\.\d+)?%", name)}
@@ -58,45 +61,52 @@ def summarize_table(
         texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         if not numbers and not texts:
             raise InvalidRequest(f"table {table!r} has no numeric or text column among {rows.columns}")
-        summary = _in_one_scan(rows, numbers, texts, named, {} if exact else percentiles)
+        parts = [
+            _in_one_scan(rows, _numeric_cells(numbers, named, {} if exact else percentiles)),
+            # Text extremes would force the whole aggregate out of generated code, so those columns go separately.
+            _in_one_scan(rows, _text_cells(texts, named)),
+        ]
         if exact and percentiles and numbers:
-            summary = summary.unionByName(_exact_percentiles(rows, numbers, percentiles), allowMissingColumns=True)
-        return summary
+            parts.append(_exact_percentiles(rows, numbers, percentiles))
+        return union_all(parts)
 
 
-def _in_one_scan(
-    rows: DataFrame,
-    numbers: Sequence[str],
-    texts: Sequence[str],
-    named: Sequence[str],
-    percentiles: Mapping[str, Fraction],
-) -> DataFrame:
-    nothing = F.lit(None)
-    cells = []
-    for name in numbers:
+def _numeric_cells(names: Sequence[str], named: Sequence[str], percentiles: Mapping[str, Fraction]) -> Iterator[Column]:
+    for name in names:
         column = top_level(name)
-        cells += [(name, statistic, _NAMED[statistic](column), nothing) for statistic in named]
+        yield from (_cell(name, statistic, number=_NAMED[statistic](column)) for statistic in named)
         if percentiles:
             sketch = F.percentile_approx(column, [float(share) for share in percentiles.values()], PERCENTILE_ACCURACY)
-            cells += [(name, statistic, sketch[number], nothing) for number, statistic in enumerate(percentiles)]
-    for name in texts:
-        column = top_level(name)
-        cells += [(name, statistic, _COUNTS[statistic](column), nothing) for statistic in named if statistic in _COUNTS]
-        cells += [(name, end, nothing, _EXTREMES[end](column)) for end in named if end in _EXTREMES]
+            yield from (_cell(name, statistic, number=sketch[place]) for place, statistic in enumerate(percentiles))
 
-    structs = (
-        F.struct(F.lit(name), F.lit(statistic), number.cast("double"), text.cast("string"))
-        for name, statistic, number, text in cells
-    )
-    long_form = "array<struct<column_name: string, statistic: string, num_value: double, text_value: string>>"
-    return rows.agg(F.array(*structs).cast(long_form).alias("cells")).select(F.inline("cells"))
+
+def _text_cells(names: Sequence[str], named: Sequence[str]) -> Iterator[Column]:
+    for name, statistic in product(names, named):
+        if statistic in _COUNTS:
+            yield _cell(name, statistic, number=_COUNTS[statistic](top_level(name)))
+        elif statistic in _EXTREMES:
+            yield _cell(name, statistic, text=_EXTREMES[statistic](top_level(name)))
+
+
+def _cell(name: str, statistic: str, number: Column | None = None, text: Column | None = None) -> Column:
+    return F.struct(F.lit(name), F.lit(statistic), F.lit(number).cast("double"), F.lit(text).cast("string"))
+
+
+def _in_one_scan(rows: DataFrame, cells: Iterable[Column]) -> DataFrame:
+    if not (cells := list(cells)):
+        return frame_of(rows.sparkSession, [], _LONG_FORM)
+    return rows.agg(F.array(*cells).cast(f"array<struct<{_LONG_FORM}>>").alias("cells")).select(F.inline("cells"))
 
 
 def _exact_percentiles(rows: DataFrame, numbers: Sequence[str], percentiles: Mapping[str, Fraction]) -> DataFrame:
-    as_doubles = F.array(*(top_level(name).cast("double") for name in numbers))
-    values = rows.select(F.posexplode(as_doubles).alias("column_no", "value"))
-    return narrow_to_quantiles(values, ["column_no"], list(percentiles.values()), nearest_rank).select(
-        F.lit(list(numbers))[F.col("column_no")].alias("column_name"),
-        F.lit(list(percentiles))[F.col("quantile_no")].alias("statistic"),
-        F.col("value").alias("num_value"),
+    doubles = rows.select(*(top_level(name).cast("double") for name in numbers))
+    found = narrow_to_quantiles(doubles, numbers, list(percentiles.values()), NEAREST_RANK, F.lit(0))
+    wanted = [
+        {"metric_no": metric_no, "quantile_no": quantile_no, "column_name": name, "statistic": statistic}
+        for (metric_no, name), (quantile_no, statistic) in product(enumerate(numbers), enumerate(percentiles))
+    ]
+    return (
+        frame_of(rows.sparkSession, wanted, "metric_no int, quantile_no int, column_name string, statistic string")
+        .join(found, ["metric_no", "quantile_no"], "left")
+        .selectExpr("column_name", "statistic", "value AS num_value")
     )

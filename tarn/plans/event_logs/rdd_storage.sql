@@ -13,8 +13,7 @@ WITH RECURSIVE {{log_events}}, copies AS (
 ), named AS (
     SELECT log_id, (r ->> 'RDD ID')::BIGINT AS rdd_id, r ->> 'Name' AS rdd_name,
            try_cast(r ->> 'Number of Partitions' AS INT) AS num_partitions
-    FROM (SELECT log_id, line_no, unnest(json_extract(j, '$."Stage Info"."RDD Info"[*]')) AS r
-          FROM lines WHERE type IN ('StageSubmitted', 'StageCompleted'))
+    FROM (SELECT log_id, line_no, unnest(json_extract(info, '$."RDD Info"[*]')) AS r FROM stage_events)
     QUALIFY row_number() OVER (PARTITION BY log_id, rdd_id ORDER BY line_no DESC) = 1
 ), datasets AS (
     SELECT log_id, rdd_id, count(DISTINCT block_index) AS cached_partitions, sum(memory)::BIGINT AS rdd_memory_bytes,

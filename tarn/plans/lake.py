@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import SparkSession
 
 from tarn.session import scratch_folder
-from tarn.sources.tables import ParquetFolder
+from tarn.sources.tables import ParquetFolder, read_table
 from tarn.sources.warehouse import ImportedTables, Warehouse
 
 READINGS = "lake.core.sensor_readings"
@@ -22,6 +22,11 @@ ROW_STORES = {READINGS: "sensor_readings", REGISTRY: "sensor_registry"}
 SHARED_ROW_STORE = "output_rows"
 
 
+def stored_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """All stored rows of all versioned tables."""
+    return [read_table(spark, data_dir, store) for store in (SHARED_ROW_STORE, *ROW_STORES.values())]
+
+
 def platform_tables(spark: SparkSession, data_dir: str) -> ImportedTables:
     """The history in ``table_snapshots`` with the rows that belong to it."""
     read = cache(ParquetFolder(spark, data_dir).read)
@@ -35,9 +40,11 @@ def read_only_lake(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def writable_lake(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Warehouse:
     """The platform's tables, read in place, with new snapshots going to ``warehouse_dir``."""
-    return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"), platform_tables(spark, data_dir))
+    return open_warehouse(spark, warehouse_dir, platform_tables(spark, data_dir))
 
 
-def open_warehouse(spark: SparkSession, warehouse_dir: str | None = None) -> Warehouse:
-    """A warehouse without imported tables."""
-    return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
+def open_warehouse(
+    spark: SparkSession, warehouse_dir: str | None = None, imported: ImportedTables | None = None
+) -> Warehouse:
+    """The warehouse in ``warehouse_dir``, or a fresh one in the shared scratch folder."""
+    return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"), imported)

@@ -11,35 +11,36 @@ from tarn.sources.tables import read_table
 
 def stage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task counts and summed metrics of every stage attempt."""
-    return stages.stage_totals(_tasks(spark, data_dir))
+    return stages.stage_totals(_tasks(spark, data_dir, "task_index", "executor_id", "launch_time", *stages.SUMMED))
 
 
 def stage_task_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second page of five of every stage attempt's tasks, slowest first."""
-    pages = stages.task_pages(_tasks(spark, data_dir), offset=5, length=5, sort_by="-runtime")
+    tasks = _tasks(spark, data_dir, "executor_id", "run_ms", "duration_ms")
+    pages = stages.task_pages(tasks, offset=5, length=5, sort_by="-runtime")
     return pages.select(*stages.ATTEMPT, "place", "task_id", "status", "executor_id", "run_ms", "duration_ms")
 
 
 def stage_task_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 5th, 50th and 95th percentile of every task metric in every stage attempt."""
-    quantiles = stages.task_quantiles(_tasks(spark, data_dir), [0.05, 0.5, 0.95])
+    quantiles = stages.task_quantiles(_tasks(spark, data_dir, *TASK_METRICS), [0.05, 0.5, 0.95])
     return quantiles.selectExpr(*stages.ATTEMPT, "int(round(quantile * 100)) AS pct", *TASK_METRICS)
 
 
 def stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage attempts with a straggling task, and whether uneven data explains it."""
-    return stages.skewed_stages(_tasks(spark, data_dir))
+    return stages.skewed_stages(_tasks(spark, data_dir, "host", "run_ms", "input_bytes", "shuffle_read_bytes"))
 
 
 def host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts compared by how often their tasks fail and how slowly they run."""
-    return stages.host_health(_tasks(spark, data_dir))
+    return stages.host_health(_tasks(spark, data_dir, "host", "run_ms"))
 
 
 def task_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated run-time quantiles per application, per day and for the whole cluster."""
-    return stages.run_time_overview(_tasks(spark, data_dir))
+    return stages.run_time_overview(_tasks(spark, data_dir, "launch_time", "run_ms"))
 
 
-def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return polled_tasks(read_table(spark, data_dir, "task_polls"))
+def _tasks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return polled_tasks(read_table(spark, data_dir, "task_polls"), columns)

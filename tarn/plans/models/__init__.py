@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.models.runs import score_durations, score_failures
 from tarn.models.stage_profiles import cluster_profiles, describe_clusters, stage_profiles
-from tarn.monitoring.tasks import polled_tasks
+from tarn.monitoring.tasks import TASK_METRICS, polled_tasks
 from tarn.sources.tables import read_table
 
 TRAINING_CUTOFF = datetime(2025, 4, 5)
@@ -34,7 +34,7 @@ def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage attempts in five groups by their resource profile."""
-    profiles = stage_profiles(polled_tasks(read_table(spark, data_dir, "task_polls")))
+    profiles = stage_profiles(polled_tasks(read_table(spark, data_dir, "task_polls"), TASK_METRICS))
     clustered = cluster_profiles(profiles, STAGE_CLUSTERS)
     logger.info("stage profile clusters: %s", describe_clusters(clustered).take(STAGE_CLUSTERS))
     return clustered

@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.catalog.snapshots import with_row_counts
 from tarn.lineage.graph import LineageGraph
 from tarn.operators.keyed import union_all
-from tarn.plans.lake import READINGS, REGISTRY, REPORTING_CUTOFF, open_warehouse, writable_lake
+from tarn.plans.lake import (
+    READINGS,
+    REGISTRY,
+    REPORTING_CUTOFF,
+    open_warehouse,
+    platform_tables,
+    stored_rows,
+    writable_lake,
+)
+from tarn.session import materialize
 from tarn.sources.tables import ParquetFolder, read_table
 from tarn.transforms import intake
 from tarn.transforms.manifest import Input, Manifest
@@ -105,7 +116,12 @@ def manifest_resolve_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_queue_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the whole queue of manifests and give each one's outcome. On the same warehouse it resumes."""
-    return run_queue(_runner(spark, data_dir, warehouse_dir), read_table(spark, data_dir, "transform_manifests"))
+    tables = platform_tables(spark, data_dir)
+    # One count up front saves each of the many runs a scan for inputs that have no stored rows.
+    counted = materialize(with_row_counts(tables.snapshots, stored_rows(spark, data_dir)))
+    lake = open_warehouse(spark, warehouse_dir, replace(tables, snapshots=counted))
+    runner = TransformRunner(lake, steps=STEPS, enable_writes=True)
+    return run_queue(runner, read_table(spark, data_dir, "transform_manifests"))
 
 
 def _runner(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> TransformRunner:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.catalog import profiles, snapshots
 from tarn.operators.changes import diff_rows, merge_rows
 from tarn.operators.keyed import latest_per_key
-from tarn.plans.lake import READINGS, REPORTING_CUTOFF, ROW_STORES, SHARED_ROW_STORE, read_only_lake, writable_lake
+from tarn.plans.lake import READINGS, REPORTING_CUTOFF, read_only_lake, stored_rows, writable_lake
 from tarn.sources.tables import ParquetFolder, read_table
 
 LATEST_READINGS = "lake.marts.latest_readings"
@@ -60,8 +60,7 @@ def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_live_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every snapshot, how many commits and stored rows a read pinned to it needs."""
-    read = ParquetFolder(spark, data_dir).read
-    return snapshots.live_sets(read("table_snapshots"), map(read, [SHARED_ROW_STORE, *ROW_STORES.values()]))
+    return snapshots.live_sets(read_table(spark, data_dir, "table_snapshots"), stored_rows(spark, data_dir))
 
 
 def _latest_readings(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ Requests are keyword arguments that list columns by event type: ``log.read(JobEn
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -45,7 +45,7 @@ class EventLog:
             " AND ".join([f"event_type = '{name}'", *(f"{key} IS NOT NULL" for key in EVENT_TYPES[name].ids)])
             for name in wanted
         )
-        return self._events(wanted).where(" OR ".join(has_ids))
+        return _flatten(self._parsed(wanted), wanted).where(" OR ".join(has_ids))
 
     def by_id(self, **wanted: Sequence[str]) -> DataFrame:
         """For types that share their ids: one row per id, with each type's last event in a struct named after it."""
@@ -88,19 +88,18 @@ class EventLog:
             return self, findings
         return replace(self, rows=self.rows.join(F.broadcast(findings.select("log_id")), "log_id", "semi")), findings
 
-    def _events(self, wanted: Wanted) -> DataFrame:
+    def _parsed(self, wanted: Wanted) -> DataFrame:
         lines = self.rows.select("log_id", "line_no", "line").where(_may_be_of(wanted))
         if self.spread and any(name in TASK_EVENTS for name in wanted):
             lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "log_id", "line_no")
-        return _parse(lines, wanted).drop("line")
+        return _parse(lines, wanted)
 
 
 class ParsedEventLog(EventLog):
     """The same interface over the stored result of :func:`parse_all`, partitioned by ``is_task``."""
 
-    def _events(self, wanted: Wanted) -> DataFrame:
-        partitions = F.col("is_task").isin(*{name in TASK_EVENTS for name in wanted})
-        return self.rows.where(partitions).select("log_id", "line_no", "event_type", *_columns(wanted))
+    def _parsed(self, wanted: Wanted) -> DataFrame:
+        return self.rows.where(F.col("is_task").isin(*{name in TASK_EVENTS for name in wanted}))
 
 
 def read_event_log(spark: SparkSession, folder: str) -> EventLog:
@@ -126,34 +125,52 @@ def parse_all(lines: DataFrame) -> DataFrame:
     )
 
 
-def _may_be_of(types: Iterable[str]) -> Column:
+def _may_be_of(types: Collection[str]) -> Column:
     """Spark writes the type first, so a line's first bytes rule most lines out. Any other layout is let through."""
-    start = F.substring_index("line", '"', 4)
+    line = F.col("line")
+    start = F.substring_index(line, '"', 4)
     announced = F.substring_index(F.substring_index(start, '"', -1), _TYPE_MARKER, -1)
-    return ~F.col("line").startswith(_USUAL_START) | announced.isin(*types) | start.contains("\\")
+    verdict = ~line.startswith(_USUAL_START) | announced.isin(*types) | start.contains("\\")
+    # Most lines are about tasks, and one comparison of bytes settles those.
+    for name in TASK_EVENTS:
+        is_of_type = line.startswith(f'{_USUAL_START}{_TYPE_MARKER}{name}"')
+        verdict = is_of_type | verdict if name in types else ~is_of_type & verdict
+    return verdict
 
 
 def _parse(lines: DataFrame, wanted: Wanted) -> DataFrame:
-    fields = {
-        (name, column): EVENT_TYPES[name].fields[column]
-        for name, columns in wanted.items()
-        for column in _columns({name: columns})
-    }
+    """Add ``event``, a struct of the wanted members nested as in the JSON, and ``event_type``."""
+    parsed = with_json(lines, "event", F.col("line"), _json_schema([Field("Event"), *_fields(wanted).values()]))
+    marker = F.instr("event.Event", _TYPE_MARKER)
+    type_start = F.when(marker > 0, marker + len(_TYPE_MARKER)).otherwise(1)
+    return parsed.withColumn("event_type", F.substr("event.Event", type_start))
+
+
+def _flatten(parsed: DataFrame, wanted: Wanted) -> DataFrame:
+    """The wanted members of ``event`` as top-level columns."""
+    fields = _fields(wanted)
 
     def extracted(column: str) -> str:
-        cases = (
-            f"WHEN '{name}' THEN event.{'.'.join(map(quoted, fields[name, column].path.split('/')))}"
+        members = {
+            name: ".".join(["event", *map(quoted, fields[name, column].path.split("/"))])
             for name in wanted
             if (name, column) in fields
-        )
-        return f"CASE event_type {' '.join(cases)} END AS {column}"
+        }
+        # Branch only where the types differ: a generated method that grows too long is never compiled by the JVM.
+        if len(set(members.values())) == 1:
+            return f"{next(iter(members.values()))} AS {column}"
+        cases = " ".join(f"WHEN '{name}' THEN {member}" for name, member in members.items())
+        return f"CASE event_type {cases} END AS {column}"
 
-    parsed = with_json(lines, "event", F.col("line"), _json_schema([Field("Event"), *fields.values()]))
-    marker = F.instr("event.Event", _TYPE_MARKER)
-    typed = parsed.withColumn(
-        "event_type", F.substr("event.Event", F.when(marker > 0, marker + len(_TYPE_MARKER)).otherwise(1))
-    )
-    return typed.selectExpr(*lines.columns, "event_type", *map(extracted, _columns(wanted)))
+    return parsed.selectExpr("log_id", "line_no", "event_type", *map(extracted, _columns(wanted)))
+
+
+def _fields(wanted: Wanted) -> dict[tuple[str, str], Field]:
+    return {
+        (name, column): EVENT_TYPES[name].fields[column]
+        for name, columns in wanted.items()
+        for column in _columns({name: columns})
+    }
 
 
 def _json_schema(fields: Iterable[Field]) -> str:

@@ -1,30 +1,34 @@
-"""Event logs as Spark leaves them in ``spark.eventLog.dir``.
+"""Event logs as Spark leaves them in ``spark.eventLog.dir``, plain or compressed with zstd.
 
-A log is one file ``<log id>``, or a folder ``eventlog_v2_<log id>`` of rolled files ``events_<n>_<log id>``. Files may
-end in ``.zstd``, and a single file that is still being written ends in ``.inprogress``.
+A log is one file ``<log id>``, or a folder ``eventlog_v2_<log id>`` of rolled files ``events_<n>_<log id>``. Compressed
+files end in ``.zstd``; after that comes ``.inprogress`` on an unfinished single file and ``.compact`` on a compacted one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FILE_NAME = r"^(?:events_(\d+)_)?(.+?)(?:\.zstd?)?(?:\.compact|\.inprogress)?$"
 _STATUS_MARKER = "appstatus_"
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_BYTES_PER_BATCH = 8 << 20
 
 
 def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(log_id, file_no, path, length)`` of every log file. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.where(_is_log_file()).select(*_log_and_file(), "path", "length")
+    return _files(spark, [folder]).select(*_log_and_file(), "path", "length")
 
 
 def read_log_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(log_id, file_no, line_no, line)`` of the given files or folders. Large plain files are read in parallel."""
-    return number_lines(_located(spark.read.options(**_TEXT_OPTIONS).text(list(paths))))
+    text = _located(spark.read.options(**_TEXT_OPTIONS).text(list(paths)))
+    return number_lines(text).union(number_lines(_decompressed(_files(spark, paths).where(_hides_its_codec()))))
 
 
 def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -44,15 +48,41 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select("log_id", "file_no", line_no.alias("line_no"), "line")
 
 
+def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).where(_is_log_file())
+
+
 def _located(text: DataFrame) -> DataFrame:
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return text.where(_is_log_file()).select(*_log_and_file(), split_start, F.col("value").alias("line"))
+    readable = text.where(_is_log_file() & ~_hides_its_codec())
+    return readable.select(*_log_and_file(), split_start, F.col("value").alias("line"))
+
+
+def _decompressed(files: DataFrame) -> DataFrame:
+    """The lines of zstd files, streamed out a few megabytes at a time. A cut-off last frame just ends the file."""
+
+    def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for log_id, file_no, content in zip(*batch.columns):
+                frames = zstandard.ZstdDecompressor().stream_reader(content.as_buffer(), read_across_frames=True)
+                text = io.TextIOWrapper(frames, encoding="utf-8", errors="replace", newline="\n")
+                while lines := [line.removesuffix("\n") for line in text.readlines(_BYTES_PER_BATCH)]:
+                    constants = [pa.repeat(value, len(lines)) for value in (log_id, file_no, 0)]
+                    yield pa.record_batch([*constants, pa.array(lines)], ["log_id", "file_no", "split_start", "line"])
+
+    located = files.select(*_log_and_file(), "content")
+    return located.mapInArrow(lines_of, "log_id string, file_no int, split_start bigint, line string")
 
 
 def _is_log_file() -> Column:
     return ~F.col("_metadata.file_name").startswith(_STATUS_MARKER)
 
 
+def _hides_its_codec() -> Column:
+    """The text source only decompresses a file whose name ends in the codec."""
+    return F.col("_metadata.file_name").rlike(r"\.zstd?\.(compact|inprogress)$")
+
+
 def _log_and_file() -> tuple[Column, Column]:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     file_no = F.coalesce(F.regexp_extract(name, _FILE_NAME, 1).try_cast("int"), F.lit(1))

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property, lru_cache
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tarn.errors import InvalidRequest, JobFailed, NotFound, require_one_of
+from tarn.errors import InvalidRequest, JobFailed, NotFound, require_one_of, typed_errors
 from tarn.functions.identifiers import quoted, type_text
 from tarn.operators.keyed import union_all
 from tarn.session import write_observed
@@ -31,7 +32,8 @@ WRITE_MODES = ("append", "overwrite", "create")
 class ImportedTables:
     """Versioned tables kept elsewhere, which a warehouse reads in place and can build on.
 
-    ``rows_of`` gives the stored rows of all snapshots of a table, each with the ``snapshot_id`` that wrote it.
+    ``rows_of`` gives the stored rows of all snapshots of a table, each with the ``snapshot_id`` that wrote it. If
+    ``snapshots`` has a ``row_count`` column, those that added no rows are never scanned for.
     """
 
     snapshots: DataFrame
@@ -75,18 +77,10 @@ class Warehouse:
         return self.rows(Version((self.snapshot(table, version),)))
 
     def rows(self, version: Version) -> DataFrame:
-        """The rows of a version. Only its own snapshots' folders are listed, and filters reach the scans."""
-        columns = declared_columns(version.snapshot)
-        stored = union_all([*self._own_rows(version, columns), *self._imported_rows(version)]).drop("snapshot_id")
-        if columns is None:
-            return stored
-        present = set(stored.columns)
-        return stored.selectExpr(
-            *(
-                f"CAST({quoted(name) if name in present else 'NULL'} AS {data_type}) AS {quoted(name)}"
-                for name, data_type in columns.items()
-            )
-        )
+        """The rows of a version. Only the folders of its non-empty snapshots are listed, and filters reach the scans."""
+        schema = _declared_schema(version.snapshot.schema_json)
+        parts = [*self._own_rows(version, schema), *self._imported_rows(version, schema)] or [self._no_rows]
+        return union_all(part.drop("snapshot_id") if schema is None else part.to(schema) for part in parts)
 
     def transaction(self) -> Transaction:
         """Start a group of writes that become visible together."""
@@ -104,39 +98,42 @@ class Warehouse:
         """The folder that holds the rows one snapshot added."""
         return f"{self.root}/{_table_folder(table)}/snapshot_id={snapshot_id}"
 
-    def _own_rows(self, version: Version, columns: Mapping[str, str] | None) -> list[DataFrame]:
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(1).limit(0).select()
+
+    def _own_rows(self, version: Version, schema: StructType | None) -> Iterator[DataFrame]:
         if version.snapshot.imported:
-            return []
+            return
         table = version.snapshot.table_name
-        schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
-        folders = [self.location(table, snapshot.snapshot_id) for snapshot in version.live if not snapshot.imported]
-        parts = [self.spark.read.schema(schema).parquet(*folders)]
+        own = [snapshot for snapshot in version.live if not snapshot.imported and snapshot.row_count]
+        if own:
+            yield self.spark.read.schema(schema).parquet(*(self.location(table, each.snapshot_id) for each in own))
         if version.older is not None and Folder(self.spark, self.root).holds(_table_folder(table)):
-            reader = self.spark.read.schema(f"{schema}, snapshot_id bigint")
-            parts.append(reader.parquet(f"{self.root}/{_table_folder(table)}").join(version.older, "snapshot_id", "semi"))
-        return parts
+            reader = self.spark.read.schema(StructType([*schema, StructField("snapshot_id", LongType())]))
+            yield reader.parquet(f"{self.root}/{_table_folder(table)}").join(version.older, "snapshot_id", "semi")
 
-    def _imported_rows(self, version: Version) -> list[DataFrame]:
-        ids = ", ".join(str(snapshot.snapshot_id) for snapshot in version.live if snapshot.imported)
-        if self._imported is None or (not ids and version.older is None):
-            return []
-        stored = self._imported.rows_of(version.snapshot.table_name)
-        parts = [stored.where(f"snapshot_id IN ({ids})")] if ids else []
-        if version.older is not None:
-            parts.append(stored.join(version.older, "snapshot_id", "semi"))
-        return parts
+    def _imported_rows(self, version: Version, schema: StructType | None) -> Iterator[DataFrame]:
+        # Without a declared schema the stored rows supply one, so even empty snapshots are opened.
+        ids = [str(each.snapshot_id) for each in version.live if each.imported and (each.row_count != 0 or not schema)]
+        if ids:
+            yield self._imported.rows_of(version.snapshot.table_name).where(f"snapshot_id IN ({', '.join(ids)})")
+        if version.older is not None and self._imported is not None:
+            yield self._imported.rows_of(version.snapshot.table_name).join(version.older, "snapshot_id", "semi")
 
 
 class Transaction:
     """Writes that are stored at once but stay invisible until :meth:`commit`, which a ``with`` block calls on success.
 
-    Reads through the transaction see its own writes. Threads may share it as long as they write different tables.
+    It sees each table as it was at first use, plus its own writes, so overwriting a table with something derived from
+    it cannot silently undo another writer's commit. Threads may share it as long as they write different tables.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self._staged: list[Snapshot] = []
-        self._heads: dict[str, Version] = {}
+        self._heads: dict[str, Version | None] = {}
+        self._opened: dict[Snapshot, DataFrame] = {}
 
     def __enter__(self) -> Transaction:
         return self
@@ -146,23 +143,28 @@ class Transaction:
             self.commit()
 
     def head(self, table: str) -> Version | None:
-        """The table's newest version, staged or committed, or ``None`` if it does not exist."""
-        if table in self._heads:
-            return self._heads[table]
-        snapshot = self.warehouse.log.find(table)
-        return snapshot and self.warehouse.log.version_at(snapshot)
+        """The table as this transaction first saw it, plus its own writes; ``None`` if it does not exist."""
+        if table not in self._heads:
+            snapshot = self.warehouse.log.find(table)
+            self._heads.setdefault(table, snapshot and self.warehouse.log.version_at(snapshot))
+        return self._heads[table]
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        """Like :meth:`Warehouse.read`, but the current version includes what this transaction wrote."""
-        if not version and table in self._heads:
-            return self.warehouse.rows(self._heads[table])
-        return self.warehouse.read(table, version)
-
-    def write(self, table: str, rows: DataFrame, mode: str = "append", run_id: str | None = None) -> Snapshot:
+        """Like :meth:`Warehouse.read`, but without a version it reads the :meth:`head`."""
+        head = None if version else self.head(table)
+        snapshot = head.snapshot if head else self.warehouse.snapshot(table, version)
+        if snapshot not in self._opened:
+            self._opened[snapshot] = self.warehouse.rows(head or self.warehouse.log.version_at(snapshot))
+        return self._opened[snapshot]
+
+    def write(
+        self, table: str, rows: DataFrame, mode: str = "append", run_id: str | None = None, is_empty: bool = False
+    ) -> Snapshot:
         """Store ``rows`` as the table's next snapshot, counting them in the same job.
 
         ``create`` fails if the table exists; the other modes create it if it does not. An append may add columns and
-        leave columns out, but not change a column's type.
+        leave columns out, and its values are converted to the table's types by the rules of SQL ``INSERT``. A caller
+        that knows ``rows`` to be empty can say so, and gets the snapshot without a job or a file.
         """
         require_one_of("mode", mode, WRITE_MODES)
         if "snapshot_id" in map(str.lower, rows.columns):
@@ -171,19 +173,20 @@ class Transaction:
         if head and mode == "create":
             raise JobFailed(f"table {table!r} already exists")
         kept = head if mode == "append" else None
-        schema = _widened(self.warehouse.rows(kept).schema, rows.schema) if kept else rows.schema
-
         snapshot_id = secrets.randbits(63)
-        written = write_observed(rows, self.warehouse.location(table, snapshot_id))
+        with typed_errors(f"writing table {table!r}"):
+            if kept:
+                rows = _conformed(rows, _declared_schema(kept.snapshot.schema_json) or self.warehouse.rows(kept).schema)
+            row_count = 0 if is_empty else write_observed(rows, self.warehouse.location(table, snapshot_id))["rows"]
         snapshot = Snapshot(
             snapshot_id=snapshot_id,
             table_name=table,
             parent_id=head and head.snapshot.snapshot_id,
-            operation=mode if head else "create",
+            operation=mode,
             committed_at=None,
-            schema_json=_schema_json(schema),
+            schema_json=_schema_json(rows.schema),
             run_id=run_id,
-            row_count=written["rows"],
+            row_count=row_count,
         )
         self._heads[table] = Version((snapshot, *kept.live), kept.older) if kept else Version((snapshot,))
         self._staged.append(snapshot)
@@ -196,25 +199,26 @@ class Transaction:
         self._staged, self._heads = [], {}
 
 
-def declared_columns(snapshot: Snapshot) -> dict[str, str] | None:
-    """The type of each column in a snapshot's schema, or ``None`` if it recorded no usable schema."""
+@lru_cache(maxsize=1024)
+def _declared_schema(schema_json: str | None) -> StructType | None:
+    """The schema that a snapshot recorded, or ``None`` if it recorded no usable one."""
     try:
-        return {column["name"]: column["type"] for column in json.loads(snapshot.schema_json)} or None
-    except (TypeError, ValueError, KeyError):
+        columns = [f"{quoted(column['name'])} {column['type']}" for column in json.loads(schema_json)]
+    except (TypeError, ValueError, KeyError, AttributeError):
         return None
+    return StructType.fromDDL(", ".join(columns)) if columns else None
 
 
 def _schema_json(schema: StructType) -> str:
     return json.dumps([{"name": field.name, "type": type_text(field.dataType), "nullable": True} for field in schema])
 
 
-def _widened(table: StructType, appended: StructType) -> StructType:
-    known = {field.name.lower(): type_text(field.dataType) for field in table}
-    for field in appended:
-        given = type_text(field.dataType)
-        if known.get(field.name.lower(), given) != given:
-            raise JobFailed(f"column {field.name!r} is {known[field.name.lower()]}; cannot append {given}")
-    return StructType([*table, *(field for field in appended if field.name.lower() not in known)])
+def _conformed(rows: DataFrame, table: StructType) -> DataFrame:
+    """``rows`` with the table's columns, followed by those that only they have."""
+    if _schema_json(rows.schema) == _schema_json(table):
+        return rows
+    known = {name.lower() for name in table.names}
+    return rows.to(StructType([*table, *(field for field in rows.schema if field.name.lower() not in known)]))
 
 
 def _table_folder(table: str) -> str:
