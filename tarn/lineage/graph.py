@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarn.errors import InvalidRequest, NotFound
 from tarn.functions.values import is_filled, list_length
 from tarn.lineage.model import EDGE_COLUMNS, RELATIONSHIPS, run_edges, run_nodes, with_properties
-from tarn.operators.keyed import join_lookup, latest_per_key
+from tarn.operators.keyed import group_by_key, join_lookup, latest_per_key
 from tarn.session import cached, materialize
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.warehouse import Transaction, Warehouse
@@ -22,7 +22,7 @@ _WRITE_ORDER = ("changeset_id", "place", "submitted_at", "run_id", "message_id")
 
 def _merge_nodes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     winner = F.max_by(F.struct("node_type", "props", *_WRITE_ORDER), F.struct(*_WRITE_ORDER))
-    merged = rows.groupBy(*keys).agg(winner.alias("winner"), F.sum("writes").alias("writes"))
+    merged = group_by_key(rows, keys).agg(winner.alias("winner"), F.sum("writes").alias("writes"))
     return merged.select(*keys, "winner.*", "writes")
 
 

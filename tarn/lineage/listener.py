@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.sketches import distinct_sketch
 from tarn.functions.values import list_length
-from tarn.operators.reads import BoundedResult
+from tarn.operators.reads import BoundedResult, latest_minutes
 from tarn.transforms.ledger import distinct_runs
 
 DEFAULT_EVENT_LIMIT = 20
@@ -20,6 +20,7 @@ def recent_events(events: DataFrame, runs: DataFrame, limit: int = DEFAULT_EVENT
     """The latest events by event time, each with the ledger's status of its run."""
     shown = ["event_id", "event_time", "event_type", "activity_id", "job_name", "run_id"]
     counts = [list_length(F.col(f"{side}_tables")).alias(f"{side}_count") for side in ("input", "output")]
+    events = latest_minutes(events, "event_time", limit)
     newest_first = events.select(*shown, *counts).distinct().orderBy(F.desc("event_time"), F.desc("event_id"))
     page = BoundedResult(newest_first, limit).numbered()
     # The page is small, so it filters the ledger in place and the ledger is never shuffled.

@@ -32,36 +32,39 @@ def node_id(node_type: str, key: Column) -> Column:
 
 def endpoint(remote_url: Column) -> Column:
     """``host:port`` of an ``sc://`` address, without its path and options. Any other address is kept whole."""
-    return F.when(remote_url.startswith("sc://"), F.split_part(remote_url, F.lit("/"), F.lit(3))).otherwise(remote_url)
+    authority = F.substring_index(F.substring_index(remote_url, "/", 3), "/", -1)
+    return F.when(remote_url.startswith("sc://"), authority).otherwise(remote_url)
 
 
-def version_links() -> Column:
-    """A run's dataset versions, a list of ``(relationship, table_name, version_text)``.
+def run_versions(runs: DataFrame) -> DataFrame:
+    """One row per run and dataset version: ``relationship``, ``table_name`` and ``version_text`` beside its columns.
 
     An unknown output snapshot or an unpinned input names no version and is left out.
     """
-    produced = "struct('producedVersion' AS relationship, output_table AS table_name, output_snapshot_id AS version_text)"
-    consumed = "struct('consumedVersion' AS relationship, i.table_name AS table_name, i.as_of_version AS version_text)"
-    links = F.expr(f"concat(array({produced}), coalesce(transform(inputs, i -> {consumed}), array()))")
-    return F.filter(links, lambda link: is_filled(link["table_name"], link["version_text"]))
+    output = "struct(output_table AS table_name, output_snapshot_id AS as_of_version)"
+    versions = runs.selectExpr("*", f"posexplode(concat(array({output}), coalesce(inputs, array()))) AS (place, version)")
+    return versions.selectExpr(
+        *runs.columns,
+        "if(place = 0, 'producedVersion', 'consumedVersion') AS relationship",
+        "version.table_name",
+        "version.as_of_version AS version_text",
+    ).where(is_filled(F.col("table_name"), F.col("version_text")))
 
 
 def run_edges(runs: DataFrame) -> DataFrame:
     """The edges of every run, failed ones too, each once."""
 
-    def edge(relationship: Column, source: Column, target: Column) -> Column:
-        return F.struct(source.alias("source_id"), target.alias("target_id"), relationship.alias("relationship"))
+    def edge(source: Column, target: Column, relationship: str) -> Column:
+        return F.struct(source.alias("source_id"), target.alias("target_id"), F.lit(relationship).alias("relationship"))
 
     job, run = node_id("SparkJob", F.col("run_id")), node_id("TransformRun", F.col("run_id"))
     chain = F.array(
-        edge(F.lit("hasJob"), node_id("SparkApplication", endpoint(F.col("remote_url"))), job),
-        edge(F.lit("runs"), job, run),
-        edge(F.lit("executesTransform"), run, node_id("Transform", F.col("transform_name"))),
+        edge(node_id("SparkApplication", endpoint(F.col("remote_url"))), job, "hasJob"),
+        edge(job, run, "runs"),
+        edge(run, node_id("Transform", F.col("transform_name")), "executesTransform"),
     )
-    versions = F.transform(
-        version_links(), lambda link: edge(link["relationship"], run, node_id("DatasetVersion", _version_key(link)))
-    )
-    return runs.select(F.inline(F.concat(chain, versions))).distinct()
+    versions = run_versions(runs).select(run, node_id("DatasetVersion", _version_key()), "relationship")
+    return runs.select(F.inline(chain)).union(versions).distinct()
 
 
 def run_nodes(runs: DataFrame) -> DataFrame:
@@ -83,13 +86,11 @@ def run_nodes(runs: DataFrame) -> DataFrame:
             rerunOf=F.col("rerun_of"),
         ),
     )
-
-    def version(link: Column) -> Column:
-        table, snapshot = link["table_name"], link["version_text"]
-        name = F.concat(table, F.lit("@"), snapshot)
-        return _node("DatasetVersion", _version_key(link), name, table=table, snapshotId=snapshot)
-
-    return runs.select(F.inline(F.concat(chain, F.transform(version_links(), version))), *runs.columns)
+    table, snapshot = F.col("table_name"), F.col("version_text")
+    name = F.concat(table, F.lit("@"), snapshot)
+    version = _node("DatasetVersion", _version_key(), name, table=table, snapshotId=snapshot)
+    nodes = runs.select(F.explode(chain).alias("node"), "*").union(run_versions(runs).select(version, *runs.columns))
+    return nodes.select("node.*", *runs.columns)
 
 
 def with_properties(nodes: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def with_properties(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("properties", F.explode(F.array(F.from_json("props", NODE_PROPERTIES))))
 
 
-def _version_key(link: Column) -> Column:
-    return F.concat(link["table_name"], F.lit("."), link["version_text"])
+def _version_key() -> Column:
+    return F.concat("table_name", F.lit("."), "version_text")
 
 
 def _node(node_type: str, key: Column, name: Column, **properties: Column) -> Column:

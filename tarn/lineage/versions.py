@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.values import is_filled
-from tarn.lineage.model import version_links
+from tarn.lineage.model import run_versions
 from tarn.operators.graphs import nearest_origins, shortest_paths
 from tarn.operators.keyed import join_lookup, union_all
 from tarn.session import materialize
@@ -20,7 +20,8 @@ def version_usage(runs: DataFrame) -> DataFrame:
 
     A version that was produced and never consumed has one row without a consumer.
     """
-    uses = materialize(runs.select("run_id", "transform_name", "submitted_at", F.inline(version_links())).distinct())
+    uses = run_versions(runs).select("run_id", "transform_name", "submitted_at", "relationship", *VERSION)
+    uses = materialize(uses.distinct())
     consumers = uses.where("relationship = 'consumedVersion'").selectExpr(
         *VERSION, "run_id AS consumer_run_id", "transform_name AS consumer_transform"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarn.functions.values import total
 from tarn.monitoring.tasks import logged_tasks
 from tarn.operators.keyed import join_lookup, latest_per_key
+from tarn.session import materialize
 from tarn.sources.event_log import EventLog
 
 EXECUTOR = ["log_id", "executor_id"]
@@ -113,6 +114,7 @@ def held_blocks(log: EventLog) -> DataFrame:
 
 def cached_datasets(blocks: DataFrame) -> DataFrame:
     """Held blocks summed per dataset and executor, beside the totals of the whole dataset, replicas included."""
+    blocks = materialize(blocks)
     per_dataset = blocks.groupBy(*RDD, "rdd_name", "num_partitions").agg(
         F.count_distinct("partition_index").alias("cached_partitions"),
         total("memory_bytes").alias("rdd_memory_bytes"),

@@ -94,8 +94,7 @@ def runaway_jobs(log: EventLog) -> DataFrame:
     Age is measured against the latest time in the job's own log, so the result does not depend on when it is asked.
     """
     starts, ends, finished = log.last(JobStart=["submitted_ms", "stage_ids", "job_tags"], JobEnd=[], ApplicationEnd=[])
-    live_starts = starts.join(finished, "log_id", "anti")
-    job_clocks = live_starts.groupBy("log_id").agg(F.max("submitted_ms").alias("job_clock"))
+    job_clocks = starts.groupBy("log_id").agg(F.max("submitted_ms").alias("job_clock")).join(finished, "log_id", "anti")
     log, running = log.narrowed_by(join_lookup(starts.join(ends, JOB, "anti"), job_clocks, ["log_id"]))
 
     is_running = F.col("status") == "RUNNING"

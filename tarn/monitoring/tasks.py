@@ -40,7 +40,7 @@ def task_events(log: EventLog, columns: Sequence[str], ended_only: bool = False)
 
 def logged_tasks(log: EventLog, columns: Sequence[str], ended_only: bool = False) -> DataFrame:
     """Every task once, with ``status`` and the given event columns. ``ended_only`` saves parsing the starts."""
-    tasks = latest_per_key(task_events(log, columns, ended_only), ["task_id", "log_id"], TASK_EVENT_ORDER)
+    tasks = latest_per_key(task_events(log, columns, ended_only), ["log_id", "task_id"], TASK_EVENT_ORDER)
     return tasks.drop(*TASK_EVENT_ORDER)
 
 
@@ -64,7 +64,7 @@ def polled_tasks(polls: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     flat = polls.select("*", "task_metrics.*").drop("task_metrics")
     if columns:
         flat = flat.select("app_id", "task_id", "polled_at", "stage_id", "stage_attempt", "status", *columns)
-    return latest_per_key(flat, ["task_id", "app_id"], ["polled_at"])
+    return latest_per_key(flat, ["app_id", "task_id"], ["polled_at"])
 
 
 def status_counts() -> list[Column]:

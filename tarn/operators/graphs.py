@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.keyed import join_lookup, union_all
+from tarn.operators.keyed import group_by_key, join_lookup, union_all
 from tarn.session import materialize, materialize_observed
 
 _JOINS_PER_PASS = 4
@@ -91,19 +91,21 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``origins`` has one ``(node, label)`` row per origin. The search is breadth first, which keeps one row per node.
     What is still unreached after a few passes lies on long chains, and is covered by doubling.
     """
-    edges = materialize(edges.distinct())
+    # With a free step from each target to itself, an inner join keeps what has been found. An outer join would too,
+    # but Spark could not split a hub's edges in it.
+    steps = edges.selectExpr("inline(array(struct(source, 1 AS step), struct(target AS source, 0 AS step)))", "target")
+    steps = materialize(steps.distinct())
     frontier = reached = materialize(origins.withColumn("hops", F.lit(0)))
     for passes in range(1, _BREADTH_FIRST_PASSES + 1):
-        for depth in range((passes - 1) * _JOINS_PER_PASS, passes * _JOINS_PER_PASS):
-            stepped = frontier.join(edges, F.expr(f"node = source AND hops = {depth}"), "left")
-            stay_or_go = "inline(array(struct(node, hops), struct(target AS node, hops + 1 AS hops)))"
-            frontier = _nearest(stepped.selectExpr(stay_or_go, "label").dropna(subset=["node"]))
+        for _ in range(_JOINS_PER_PASS):
+            stepped = frontier.join(steps, F.col("node") == F.col("source"))
+            frontier = _nearest(stepped.selectExpr("target AS node", "hops + step AS hops", "label"))
         is_farthest = F.col("hops") == passes * _JOINS_PER_PASS
         found, observed = materialize_observed(frontier.join(reached, "node", "anti"), farthest=F.count_if(is_farthest))
         frontier, reached = found.where(is_farthest), reached.unionByName(found)
         if not observed["farthest"]:
             return reached
-    remaining = edges.join(reached.selectExpr("node AS target"), "target", "anti")
+    remaining = steps.where("step = 1").drop("step").join(reached.selectExpr("node AS target"), "target", "anti")
     beyond = shortest_paths(remaining).join(frontier.selectExpr("node AS source", "hops AS covered", "label"), "source")
     return reached.unionByName(_nearest(beyond.selectExpr("target AS node", "covered + hops AS hops", "label")))
 
@@ -158,4 +160,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _nearest(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy("node").agg(F.min(F.struct("hops", "label")).alias("best")).select("node", "best.*")
+    nearest = group_by_key(candidates, ["node"]).agg(F.min(F.struct("hops", "label")).alias("best"))
+    return nearest.select("node", "best.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 _SALTS = 256
@@ -16,13 +16,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates over text or structs, which Spark computes by sorting. Adds the column ``key_hash``.
+
+    Sorting is fast only while the first eight bytes of the key tell rows apart, and ids that share a prefix defeat
+    that. A leading hash of the keys restores it without changing the groups.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that is greatest in ``order``, nulls being least.
 
     This is an aggregate and not a window, so a hot key shrinks to one row per task before it is shuffled.
     """
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
+    winners = group_by_key(rows, keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
     return winners.select(*keys, "winner.*")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarn.errors import NotFound, require_not_negative, typed_errors
 from tarn.functions.identifiers import top_level
+from tarn.functions.times import epoch_seconds, time_literal
 from tarn.sources.tables import TableSource
 
 DEFAULT_LIMIT = 100
@@ -99,6 +101,21 @@ def count_by_filter(source: TableSource, table: str, filters: Mapping[str, str |
         return source.read(table).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def latest_minutes(rows: DataFrame, time: str, minutes: int) -> DataFrame:
+    """The rows from the last ``minutes`` minutes that have any; all rows if there are fewer such minutes.
+
+    The newest ``minutes`` different rows are certain to be among them, however often each is repeated. Finding the
+    bound reads one column, and it is pushed into the next scan, so only these few rows need deduplicating.
+    """
+    require_not_negative(limit=minutes)
+    minute = F.floor(epoch_seconds(F.col(time)) / 60).alias("minute")
+    latest = rows.select(minute).distinct().orderBy(F.desc("minute")).limit(minutes)
+    found, earliest = latest.agg(F.count("minute"), F.min("minute")).first()
+    if not found or found < minutes:
+        return rows
+    return rows.where(F.col(time) > time_literal(datetime(1970, 1, 1) + timedelta(minutes=earliest - 1)))
+
+
 def require_rows(rows: DataFrame, description: str) -> DataFrame:
     """``rows``, unless there are none: then the thing looked up does not exist, which is an error."""
     with typed_errors(f"looking up {description}"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from tarn.sources.tables import read_table
 # A user with more events than this is too large to be sorted in one task.
 BUSY_USER_ROWS = 250_000
 
+logger = logging.getLogger(__name__)
+
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 orders with the most returned in large lines, by a bounded statement with named arguments."""
-    tables = {"lineitem": read_table(spark, data_dir, "lineitem")}
-    return sql.run_sql(spark, statements.LARGE_RETURNS, {"min_quantity": 30, "flag": "R"}, tables).annotated()
+    args, tables = {"min_quantity": 30, "flag": "R"}, {"lineitem": read_table(spark, data_dir, "lineitem")}
+    logger.debug("the statement is valid: %s", sql.explain_sql(spark, statements.LARGE_RETURNS, args, tables))
+    return sql.run_sql(spark, statements.LARGE_RETURNS, args, tables).annotated()
 
 
 def revenue_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:

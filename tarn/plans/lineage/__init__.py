@@ -36,11 +36,15 @@ def lineage_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def lineage_ingest_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Push the latest successful run into the graph, and give the stored edges with the types of their ends."""
+    """Push the latest successful run into the graph, and give the stored edges with the types of their ends.
+
+    The run is pushed twice, as a caller that retries would, and the graph holds it once.
+    """
     runs = _runs(spark, data_dir)
     (run_id,) = runs.where("status = 'succeeded'").agg(F.max_by("run_id", F.struct("submitted_at", "run_id"))).first()
     graph = LineageGraph(open_warehouse(spark, warehouse_dir))
-    logger.info("ingested one run: %s", graph.ingest_run(runs, run_id))
+    for attempt in (1, 2):
+        logger.info("push %d of one run: %s", attempt, graph.ingest_run(runs, run_id))
     return with_end_types(graph.edges(), graph.nodes())
 
 

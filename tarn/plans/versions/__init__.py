@@ -18,9 +18,11 @@ logger = logging.getLogger(__name__)
 
 
 def inspect_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the current sensor readings with their statistics; a bounded sample goes to the log."""
+    """The columns of the current sensor readings with their statistics."""
     inspection = profiles.inspect_table(read_only_lake(spark, data_dir), READINGS)
-    logger.info("sample of %s: %s", READINGS, inspection.sample.fetch())
+    sample = inspection.sample.fetch()
+    logger.info("sampled %d rows of %s, truncated: %s", sample.row_count, READINGS, sample.truncated)
+    logger.debug("the sample: %s", sample.rows)
     return inspection.columns.drop("is_nullable")
 
 

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from tarn.functions.identifiers import quoted
 from tarn.functions.json_text import with_json
+from tarn.operators.keyed import group_by_key
 from tarn.session import materialize_observed
 from tarn.sources.event_types import EVENT_TYPES, TASK_EVENTS, Field
+from tarn.sources.files import Folder
 from tarn.sources.tables import read_table
 
 BROADCAST_LOGS = 500_000
 
+# Spark makes no split smaller than 4 MB, and that much compressed log is a second's worth of parsing.
+_SPREAD_BELOW_BYTES = 2 << 20
+_FREQUENT_EVENTS = {*TASK_EVENTS, "StageSubmitted", "StageCompleted"}
 _USUAL_START = '{"Event":"'
 # An event's type is what follows this marker in its Event member, or else all of that member.
 _TYPE_MARKER = "SparkListener"
@@ -33,7 +38,7 @@ Wanted = Mapping[str, Sequence[str]]
 class EventLog:
     """The lines of many logs: ``log_id``, ``line``, and a ``line_no`` of any type that sorts in log order.
 
-    ``spread`` redistributes task lines before they are parsed, for inputs too small to give every core a split.
+    ``spread`` redistributes frequent events before they are parsed, for inputs too small to give every core a split.
     """
 
     rows: DataFrame
@@ -53,7 +58,7 @@ class EventLog:
             F.max_by(F.struct("line_no", *columns), F.expr(f"if(event_type = '{name}', line_no, NULL)")).alias(name)
             for name, columns in wanted.items()
         )
-        return self.read(**wanted).groupBy(*_id_columns(wanted), "log_id").agg(*last_events)
+        return group_by_key(self.read(**wanted), ["log_id", *_id_columns(wanted)]).agg(*last_events).drop("key_hash")
 
     def last(self, **wanted: Sequence[str]) -> list[DataFrame]:
         """One frame per type, in the order asked, with the last event of each id.
@@ -61,7 +66,7 @@ class EventLog:
         The frames differ only above a common aggregate whose result is opaque to the optimizer. A query that uses
         several of them therefore scans and parses the log once and reuses that shuffle.
         """
-        groups = self.read(**wanted).groupBy(*_id_columns(wanted), "event_type", "log_id")
+        groups = group_by_key(self.read(**wanted), ["log_id", "event_type", *_id_columns(wanted)])
         whole_event = F.struct("log_id", "line_no", "event_type", *_columns(wanted))
         events = groups.agg(F.max_by(whole_event, "line_no").alias("event")).select("event.*")
         return [
@@ -90,7 +95,7 @@ class EventLog:
 
     def _parsed(self, wanted: Wanted) -> DataFrame:
         lines = self.rows.select("log_id", "line_no", "line").where(_may_be_of(wanted))
-        if self.spread and any(name in TASK_EVENTS for name in wanted):
+        if self.spread and wanted.keys() & _FREQUENT_EVENTS:
             lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "log_id", "line_no")
         return _parse(lines, wanted)
 
@@ -105,7 +110,8 @@ class ParsedEventLog(EventLog):
 def read_event_log(spark: SparkSession, folder: str) -> EventLog:
     """The ``event_log`` table of a Parquet folder."""
     lines = read_table(spark, folder, "event_log")
-    return EventLog(lines, spread=2 * lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism)
+    size_per_core = Folder(spark, folder).size("event_log.parquet") / spark.sparkContext.defaultParallelism
+    return EventLog(lines, spread=size_per_core < _SPREAD_BELOW_BYTES)
 
 
 def parse_all(lines: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# HDFS refuses a taken name atomically. Other file systems check first and rename afterwards, so threads take turns.
+_RENAME_LOCK = threading.Lock()
+
 
 class Folder:
     """A folder given by a local path or a URI such as ``hdfs://...``."""
@@ -29,18 +34,25 @@ class Folder:
         matches = self._system.globStatus(self._new_path(self._root, pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._new_path(self._root, name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._new_path(self._root, name))) as stream:
+            return stream.readAllBytes().decode()
+
     def publish(self, name: str, text: str) -> bool:
         """Make a small file appear whole under ``name``, unless that name is taken. Returns whether it did."""
         draft = self._new_path(self._root, f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         without_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         try:
-            context.rename(draft, self._new_path(self._root, name), without_overwrite)
+            with _RENAME_LOCK:
+                context.rename(draft, self._new_path(self._root, name), without_overwrite)
         except Py4JJavaError as error:
             if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
                 raise

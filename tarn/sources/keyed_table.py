@@ -57,8 +57,8 @@ class KeyedTable:
 
     def insert_unseen(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
         """Store one of each of the ``rows`` whose key is not stored yet, and return those."""
-        with cached(keep_one(rows, self.keys)) as incoming:
-            unseen = incoming.join(self.nearby(transaction, incoming), list(self.keys), "anti")
+        with cached(rows):
+            unseen = keep_one(rows, self.keys).join(self.nearby(transaction, rows), list(self.keys), "anti")
             return self.upsert_returning(transaction, unseen)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
@@ -66,10 +66,6 @@ class KeyedTable:
         version = warehouse.log.version_at(warehouse.snapshot(self.name))
         return self._merged(warehouse.rows(version), version)
 
-    def matching(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
-        """The stored row of each key that ``rows`` hold."""
-        return self.merge(self.nearby(transaction, rows).join(rows, list(self.keys), "semi"), self.keys)
-
     def nearby(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
         """The stored rows, unmerged, within the range that ``rows`` span in the first key column.
 

@@ -23,7 +23,7 @@ from tarn.functions.identifiers import quoted, type_text
 from tarn.operators.keyed import union_all
 from tarn.session import write_observed
 from tarn.sources.files import Folder
-from tarn.sources.snapshot_log import RECENT_COMMITS, Snapshot, SnapshotLog, Version
+from tarn.sources.snapshot_log import Snapshot, SnapshotLog, Version
 
 WRITE_MODES = ("append", "overwrite", "create")
 
@@ -43,16 +43,10 @@ class ImportedTables:
 class Warehouse:
     """Versioned tables under ``root``. Without a root it is a read-only view of the imported tables."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        imported: ImportedTables | None = None,
-        recent_commits: int = RECENT_COMMITS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, imported: ImportedTables | None = None) -> None:
         self.spark = spark
         self.root = root and root.rstrip("/")
-        self.log = SnapshotLog(spark, root and f"{self.root}/log", imported and imported.snapshots, recent_commits)
+        self.log = SnapshotLog(spark, root and f"{self.root}/log", imported and imported.snapshots)
         self._imported = imported
 
     def snapshot(self, table: str, version: str | None = None, before: datetime | None = None) -> Snapshot:

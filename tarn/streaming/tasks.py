@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.monitoring.jobs import STAGE_ATTEMPT
 from tarn.monitoring.tasks import STATUS_COUNTS, TASK_EVENT_ORDER, task_events
-from tarn.operators.keyed import join_lookup
+from tarn.operators.keyed import group_by_key, join_lookup
 from tarn.session import cached
 from tarn.sources.event_log import EventLog
 from tarn.sources.keyed_table import KeyedTable, add_up, keep_latest
@@ -20,7 +20,7 @@ _POLLED_STATE = ("stage_id", "stage_attempt", "status", "executor_id", "duration
 
 
 def _merge_polls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    merged = rows.groupBy(*keys).agg(
+    merged = group_by_key(rows, keys).agg(
         F.max_by(F.struct(*_POLLED_STATE), "polled_at").alias("latest"), F.min("first_polled_at").alias("first_polled_at")
     )
     return merged.select(*keys, "latest.*", "first_polled_at")
@@ -48,11 +48,12 @@ def write_stage_progress(transaction: Transaction, lines: DataFrame) -> None:
     log = EventLog(lines if "line_no" in lines.columns else number_lines(lines))
     details = ["stage_id", "stage_attempt", "run_ms"]
     state = F.struct(*TASK_EVENT_ORDER, "status", *details).alias("state")
-    events = task_events(log, details).select(*_LOGGED_TASKS.keys, state)
-    with cached(_LOGGED_TASKS.merge(events, _LOGGED_TASKS.keys)) as incoming:
-        stored = _LOGGED_TASKS.matching(transaction, incoming).selectExpr(*_LOGGED_TASKS.keys, "state AS previous")
-        advanced = incoming.join(stored, list(_LOGGED_TASKS.keys), "left").where("previous IS NULL OR state > previous")
-        advanced = _LOGGED_TASKS.upsert_returning(transaction, advanced)
+    keys = list(_LOGGED_TASKS.keys)
+    with cached(task_events(log, details).select(*keys, state)) as events:
+        incoming = _LOGGED_TASKS.merge(events, keys)
+        stored = _LOGGED_TASKS.nearby(transaction, events).selectExpr(*keys, "state AS previous")
+        changes = incoming.join(stored, keys, "left").groupBy(*keys, "state").agg(F.max("previous").alias("previous"))
+        advanced = _LOGGED_TASKS.upsert_returning(transaction, changes.where("previous IS NULL OR state > previous"))
 
     moves = advanced.selectExpr("log_id", "stack(2, 1, state, -1, previous) AS (sign, state)").dropna(subset=["state"])
     increments = moves.select("log_id", "sign", "state.*").selectExpr(

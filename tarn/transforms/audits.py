@@ -90,10 +90,10 @@ def verify_reruns(runs: DataFrame, output_rows: DataFrame) -> DataFrame:
         )
     )
 
-    compared = pairs.select(F.explode(F.array("original", "rerun")).alias("snapshot"))
+    compared = pairs.select(F.explode(F.array("original", "rerun")).alias("snapshot")).distinct()
     content = F.struct(*(name for name in output_rows.columns if name != "snapshot_id")).alias("content")
     rows = output_rows.select(F.col("snapshot_id").cast("string").alias("snapshot"), content)
-    bags = materialize(rows.join(compared, "snapshot", "semi").groupBy("snapshot", "content").count())
+    bags = materialize(join_lookup(rows, compared, ["snapshot"], "semi").groupBy("snapshot", "content").count())
 
     def bag(side: str) -> DataFrame:
         return bags.toDF(side, "content", f"{side}_copies")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarn.errors import NotFound
 from tarn.functions.values import is_filled
-from tarn.operators.reads import BoundedResult
+from tarn.operators.reads import BoundedResult, latest_minutes
 from tarn.session import cached
 from tarn.sources.keyed_table import KeyedTable, keep_latest
 from tarn.sources.run_feed import parse_run_feed, quarantine_invalid, valid_runs
@@ -100,7 +100,8 @@ def list_runs(runs: DataFrame, limit: int = DEFAULT_RUN_LIMIT, transform: str |
     if transform is not None:
         runs = runs.where(F.col("transform_name") == transform)
     shown = ("transform_name", "kind", "status", "output_table", "output_snapshot_id", "row_count")
-    newest = distinct_runs(runs, *shown, "completed_at", "rerun_of").orderBy(F.desc("completed_at"), "run_id")
+    candidates = latest_minutes(runs, "completed_at", limit)
+    newest = distinct_runs(candidates, *shown, "completed_at", "rerun_of").orderBy(F.desc("completed_at"), "run_id")
     return BoundedResult(newest, limit).numbered().withColumn("total", runs.agg(F.count_distinct("run_id")).scalar())
 
 

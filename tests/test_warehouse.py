@@ -9,6 +9,7 @@ import pytest
 
 from tarn.errors import CommitConflict, InvalidRequest, JobFailed, NotFound
 from tarn.operators.changes import diff_rows, merge_rows
+from tarn.sources import snapshot_log
 from tarn.sources.keyed_table import KeyedTable, add_up, keep_latest
 from tarn.sources.warehouse import ImportedTables, Warehouse
 from tests.builders import at, frame, schema_json, snapshot, table, tuples
@@ -22,6 +23,12 @@ def read_ids(warehouse, version=None, name="t"):
     return [value for (value,) in tuples(warehouse.read(name, version), "id")]
 
 
+@pytest.fixture(params=[1, 100])
+def held_snapshots(request, monkeypatch):
+    """With room for just one snapshot per table, every chain has to be resolved by Spark."""
+    monkeypatch.setattr(snapshot_log, "RECENT_SNAPSHOTS", request.param)
+
+
 @pytest.fixture
 def imported(spark):
     """Each snapshot stored one row whose id is its own. 99 was never committed, and 70 has expired."""
@@ -40,9 +47,9 @@ def imported(spark):
     return ImportedTables(snapshots, lambda _: rows)
 
 
-@pytest.mark.parametrize("recent_commits", [1, 100])
-def test_versions_follow_parents_across_rollbacks_and_overwrites(spark, imported, recent_commits):
-    lake = Warehouse(spark, imported=imported, recent_commits=recent_commits)
+@pytest.mark.usefixtures("held_snapshots")
+def test_versions_follow_parents_across_rollbacks_and_overwrites(spark, imported):
+    lake = Warehouse(spark, imported=imported)
     lake.log.prefetch(["t", "broken", "missing"])
     versions = {version: read_ids(lake, version) for version in ("50", "40", "30", "10", "", None)}
     assert versions == {"50": [50], "40": [40, 50], "30": [30, 50], "10": [10], "": [10, 20], None: [10, 20]}
@@ -62,12 +69,12 @@ def test_a_version_has_the_schema_of_its_snapshot(spark, imported):
         lake.transaction()
 
 
-@pytest.mark.parametrize("recent_commits", [1, 100])
-def test_writes_build_on_imported_history_even_from_the_future(spark, tmp_path, imported, recent_commits):
-    lake = Warehouse(spark, str(tmp_path), imported, recent_commits)
+@pytest.mark.usefixtures("held_snapshots")
+def test_writes_build_on_imported_history_even_from_the_future(spark, tmp_path, imported):
+    lake = Warehouse(spark, str(tmp_path), imported)
     lake.write("broken", ids(spark, 1))
     lake.write("broken", ids(spark, 2))
-    assert read_ids(Warehouse(spark, str(tmp_path), imported, recent_commits), name="broken") == [1, 2, 60]
+    assert read_ids(Warehouse(spark, str(tmp_path), imported), name="broken") == [1, 2, 60]
 
 
 def test_every_write_mode_keeps_earlier_versions(spark, warehouse):
@@ -105,6 +112,17 @@ def test_a_transaction_is_invisible_until_it_commits(spark, warehouse):
     assert read_ids(warehouse) == [1, 4] and warehouse.log.find("other") is None
 
 
+def test_a_long_log_is_rolled_up_and_other_handles_keep_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(snapshot_log, "COMMITS_PER_ROLLUP", 2)
+    reader = Warehouse(spark, warehouse.root)
+    for value in range(7):
+        warehouse.write("t", ids(spark, value))
+        if value in (0, 1, 6):
+            assert read_ids(reader) == list(range(value + 1))
+    log = Warehouse(spark, warehouse.root).log.frame()
+    assert log.count() == 7 and sum(path.endswith(".json") for path in log.inputFiles()) == 1
+
+
 def test_concurrent_appends_all_survive(spark, warehouse):
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(lambda value: Warehouse(spark, warehouse.root).write("t", ids(spark, value)), range(8)))
