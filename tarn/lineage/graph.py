@@ -70,7 +70,7 @@ class LineageGraph:
         return self.nodes().join(degrees, "node_id", "left").fillna({"out_links": 0, "in_links": 0})
 
     def version_edges(self) -> DataFrame:
-        """Every edge from a run to a version it consumed or produced, with the run's transform and the version's table."""
+        """Every edge from a run to a version it consumed or produced, with the transform and the table it names."""
         edges, nodes = self.edges(), with_properties(self.nodes()).withColumnRenamed("node_id", "target_id")
         targets = join_lookup(edges, nodes, ["target_id"])
         transforms = targets.where("relationship = 'executesTransform'").selectExpr(

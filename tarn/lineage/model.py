@@ -42,7 +42,8 @@ def run_versions(runs: DataFrame) -> DataFrame:
     An unknown output snapshot or an unpinned input names no version and is left out.
     """
     output = "struct(output_table AS table_name, output_snapshot_id AS as_of_version)"
-    versions = runs.selectExpr("*", f"posexplode(concat(array({output}), coalesce(inputs, array()))) AS (place, version)")
+    all_versions = f"concat(array({output}), coalesce(inputs, array()))"
+    versions = runs.selectExpr("*", f"posexplode({all_versions}) AS (place, version)")
     return versions.selectExpr(
         *runs.columns,
         "if(place = 0, 'producedVersion', 'consumedVersion') AS relationship",

@@ -14,7 +14,8 @@ from tarn.session import materialize, run_concurrently
 
 def table_graph(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tables that successful runs touch (``table_name``), and the links between different ones."""
-    flows = runs.where("status = 'succeeded'").select(F.explode_outer("inputs.table_name").alias("read"), "output_table")
+    succeeded = runs.where("status = 'succeeded'")
+    flows = succeeded.select(F.explode_outer("inputs.table_name").alias("read"), "output_table")
     flows = materialize(flows.selectExpr("nullif(read, '') AS source", "nullif(output_table, '') AS target").distinct())
     tables = flows.select(F.explode(F.array("source", "target")).alias("table_name")).dropna().distinct()
     return tables, flows.where("source <> target")

@@ -28,7 +28,7 @@ def version_usage(runs: DataFrame) -> DataFrame:
     producers = (
         uses.where("relationship = 'producedVersion'")
         .groupBy(*VERSION)
-        .agg(F.min(F.struct("submitted_at", "run_id", "transform_name")).alias("first"), F.count("*").alias("producers"))
+        .agg(F.expr("min(struct(submitted_at, run_id, transform_name)) AS first"), F.count("*").alias("producers"))
     )
     # A full outer join would say the same, but Spark cannot split a hot key in one.
     consumed = join_lookup(consumers, producers, VERSION, "left")
@@ -48,7 +48,8 @@ def upstream_versions(runs: DataFrame) -> DataFrame:
     return (
         shortest_paths(_derivations(runs))
         .where("source <> target")
-        .selectExpr("target.*", "source.table_name AS upstream_table", "source.version_text AS upstream_version", "hops")
+        .select("target.*", "source.*", "hops")
+        .toDF(*VERSION, "upstream_table", "upstream_version", "hops")
     )
 
 

@@ -99,14 +99,16 @@ def environment_drift(log: EventLog) -> DataFrame:
         .dropna(subset=["app_name", "start_ms"])
     )
     order = ["start_ms", "log_id"]
-    successions = with_running(runs.drop("settings"), ["app_name"], order, {"previous": Running("max", F.struct(*order))})
+    previous = Running("max", F.struct(*order))
+    successions = with_running(runs.drop("settings"), ["app_name"], order, {"previous": previous})
+    side_by_side = "map_zip_with(old_settings, settings, (_, old, new) -> struct(old AS old_value, new AS new_value))"
     return (
         successions.selectExpr("log_id", "previous.log_id AS previous_log_id")
         .join(runs.selectExpr("log_id AS previous_log_id", "settings AS old_settings"), "previous_log_id")
         .join(runs, "log_id")
-        .selectExpr("*", "explode(map_zip_with(old_settings, settings, (_, old, new) -> (old, new))) AS (setting, value)")
-        .where(f"value.old IS DISTINCT FROM value.new AND NOT ({_RUN_IDENTITY})")
-        .selectExpr("log_id", "setting", "app_name", "previous_log_id", "value.old AS old_value", "value.new AS new_value")
+        .selectExpr("*", f"explode({side_by_side}) AS (setting, change)")
+        .select("log_id", "setting", "app_name", "previous_log_id", "change.*")
+        .where(f"old_value IS DISTINCT FROM new_value AND NOT ({_RUN_IDENTITY})")
     )
 
 

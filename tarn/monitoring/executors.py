@@ -121,7 +121,7 @@ def cached_datasets(blocks: DataFrame) -> DataFrame:
         total("disk_bytes").alias("rdd_disk_bytes"),
     )
     per_executor = blocks.groupBy(*RDD, "executor_id").agg(
-        F.count("*").alias("blocks"), total("memory_bytes").alias("memory_bytes"), total("disk_bytes").alias("disk_bytes")
+        F.count("*").alias("blocks"), *(total(name).alias(name) for name in ("memory_bytes", "disk_bytes"))
     )
     dataset_columns = [name for name in per_dataset.columns if name not in RDD]
     return per_executor.join(per_dataset, RDD).select(

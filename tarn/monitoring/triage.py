@@ -51,7 +51,9 @@ def slow_jobs(log: EventLog, factor: float = STRAGGLER_FACTOR) -> DataFrame:
             "slowest.run_ms AS max_run_ms",
             "median_run_ms",
             "skew_ratio",
-            f"CASE WHEN lost_executor THEN 'lost_executor' WHEN skew_ratio > {factor} THEN 'skew' ELSE 'other' END AS cause",
+            f"""CASE WHEN lost_executor THEN 'lost_executor'
+                     WHEN skew_ratio > {factor} THEN 'skew'
+                     ELSE 'other' END AS cause""",
         )
     )
 
@@ -88,7 +90,9 @@ def critical_paths(log: EventLog) -> DataFrame:
 
     A stage costs the time of its attempts submitted since the job was, so skipped and reused stages are free.
     """
-    starts, completed = log.last(JobStart=["submitted_ms", "stage_infos"], StageCompleted=["submitted_ms", "completed_ms"])
+    starts, completed = log.last(
+        JobStart=["submitted_ms", "stage_infos"], StageCompleted=["submitted_ms", "completed_ms"]
+    )
     declared = starts.select(*JOB, F.col("submitted_ms").alias("job_submitted_ms"), F.inline("stage_infos"))
     stages = declared.groupBy(*JOB, "job_submitted_ms", F.col("Stage ID").alias("stage_id")).agg(
         F.flatten(F.collect_list("Parent IDs")).alias("parents")

@@ -143,7 +143,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (SoCC 2014). Neither step adds edges, and a hub's neighbours are reduced by an aggregate, never gathered.
     """
-    pairs = edges.where("source <> target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    pairs = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high <> low")
     while True:
         lowest = pairs.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
         pairs = join_lookup(pairs, lowest, ["low"], "left").selectExpr(

@@ -51,7 +51,8 @@ def explain_sql(
     """The plan of a statement, which is checked but not run."""
     require_one_of("mode", mode, EXPLAIN_MODES)
     with typed_errors("explaining SQL"):
-        plan = _submit(spark, "EXPLAIN " if mode == "simple" else f"EXPLAIN {mode} ", statement, args, tables).first()[0]
+        command = "EXPLAIN " if mode == "simple" else f"EXPLAIN {mode} "
+        (plan,) = _submit(spark, command, statement, args, tables).first()
     # EXPLAIN reports a statement it cannot plan as its result instead of failing.
     if plan.startswith("Error occurred during query planning") or "AnalysisException: [" in plan:
         raise JobFailed(f"explaining SQL: {plan}")

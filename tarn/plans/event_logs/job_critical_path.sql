@@ -5,7 +5,8 @@ WITH RECURSIVE {{log_events}}, declared AS (
 ), costs AS (
     SELECT log_id, job_id, stage_id,
            coalesce(sum(completed_ms - submitted_ms) FILTER (completed AND submitted_ms >= job_submitted_ms), 0) AS cost
-    FROM (SELECT DISTINCT * EXCLUDE (parents) FROM declared) LEFT JOIN stage_events USING (log_id, stage_id) GROUP BY ALL
+    FROM (SELECT DISTINCT * EXCLUDE (parents) FROM declared) LEFT JOIN stage_events USING (log_id, stage_id)
+    GROUP BY ALL
 ), dependencies AS (
     SELECT * FROM (SELECT log_id, job_id, stage_id AS child, unnest(parents) AS stage_id FROM declared)
     SEMI JOIN costs USING (log_id, job_id, stage_id)

@@ -5,7 +5,8 @@ WITH RECURSIVE {{log_events}}, entries AS (
 ), reported AS (
     SELECT log_id, a ->> 'ID' AS id,
            last(try_cast(regexp_extract(a ->> 'Value', '^[+-]?\d+$') AS BIGINT) ORDER BY line_no) AS value
-    FROM (SELECT log_id, line_no, unnest(json_extract(info, '$.Accumulables[*]')) AS a FROM stage_events WHERE completed)
+    FROM (SELECT log_id, line_no, unnest(json_extract(info, '$.Accumulables[*]')) AS a
+          FROM stage_events WHERE completed)
     GROUP BY ALL
 )
 SELECT operator_name, metric ->> 'name' AS metric_name, count(*) AS entries,

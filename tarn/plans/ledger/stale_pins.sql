@@ -1,5 +1,6 @@
 WITH pins AS (
-    SELECT DISTINCT * FROM (SELECT run_id, submitted_at, rerun_of, unnest(inputs, recursive := true) FROM transform_runs)
+    SELECT DISTINCT *
+    FROM (SELECT run_id, submitted_at, rerun_of, unnest(inputs, recursive := true) FROM transform_runs)
 )
 SELECT p.run_id, s.snapshot_id, s.table_name, count(*) AS commits_behind, min(newer.committed_at) AS outdated_since,
        p.rerun_of IS NOT NULL AS is_rerun

@@ -66,5 +66,6 @@ def snapshot_live_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_readings(readings: DataFrame) -> DataFrame:
-    usable = readings.dropna(subset=["sensor_id", "measured_at"]).select("sensor_id", "reading_id", "measured_at", "val")
+    usable = readings.select("sensor_id", "reading_id", "measured_at", "val")
+    usable = usable.dropna(subset=["sensor_id", "measured_at"])
     return latest_per_key(usable, ["sensor_id"], ["measured_at", "reading_id", "val"])

@@ -8,5 +8,6 @@ WITH RECURSIVE {{sensor_versions}}, cells AS (
 )
 SELECT column_name, ordinal, data_type, count(*) AS row_count, count(text) AS filled,
        if(data_type = 'double', count(DISTINCT number), count(DISTINCT text)) AS distinct_count,
-       avg(number) AS mean_value, stddev_samp(number) AS stddev_value, min(number) AS min_value, max(number) AS max_value
+       avg(number) AS mean_value, stddev_samp(number) AS stddev_value, min(number) AS min_value,
+       max(number) AS max_value
 FROM cells GROUP BY column_name, ordinal, data_type

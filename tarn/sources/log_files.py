@@ -1,7 +1,7 @@
 """Event logs as Spark leaves them in ``spark.eventLog.dir``, plain or compressed with zstd.
 
 A log is one file ``<log id>``, or a folder ``eventlog_v2_<log id>`` of rolled files ``events_<n>_<log id>``. Compressed
-files end in ``.zstd``; after that comes ``.inprogress`` on an unfinished single file and ``.compact`` on a compacted one.
+files end in ``.zstd``, followed by ``.inprogress`` on an unfinished single file and ``.compact`` on a compacted one.
 """
 
 from __future__ import annotations

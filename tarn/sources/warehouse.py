@@ -15,7 +15,6 @@ from functools import cached_property, lru_cache
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tarn.errors import InvalidRequest, JobFailed, NotFound, require_one_of, typed_errors
@@ -71,7 +70,7 @@ class Warehouse:
         return self.rows(Version((self.snapshot(table, version),)))
 
     def rows(self, version: Version) -> DataFrame:
-        """The rows of a version. Only the folders of its non-empty snapshots are listed, and filters reach the scans."""
+        """The rows of a version. Only its non-empty snapshots' folders are listed, and filters reach the scans."""
         schema = _declared_schema(version.snapshot.schema_json)
         parts = [*self._own_rows(version, schema), *self._imported_rows(version, schema)] or [self._no_rows]
         return union_all(part.drop("snapshot_id") if schema is None else part.to(schema) for part in parts)

@@ -21,7 +21,8 @@ _POLLED_STATE = ("stage_id", "stage_attempt", "status", "executor_id", "duration
 
 def _merge_polls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     merged = group_by_key(rows, keys).agg(
-        F.max_by(F.struct(*_POLLED_STATE), "polled_at").alias("latest"), F.min("first_polled_at").alias("first_polled_at")
+        F.max_by(F.struct(*_POLLED_STATE), "polled_at").alias("latest"),
+        F.min("first_polled_at").alias("first_polled_at"),
     )
     return merged.select(*keys, "latest.*", "first_polled_at")
 

@@ -87,7 +87,9 @@ def run(run_id: str, start: float = 0, end: float | None = 1, reads: Sequence =
     }
 
 
-def snapshot(snapshot_id: int, parent: int | None, operation: str, minute: float, table_name: str = "t", **columns) -> dict:
+def snapshot(
+    snapshot_id: int, parent: int | None, operation: str, minute: float, table_name: str = "t", **columns
+) -> dict:
     return {
         "snapshot_id": snapshot_id,
         "table_name": table_name,
@@ -154,7 +156,7 @@ def app_start(app_id: str | None, time: int | None, name: str | None = "nightly"
     return event("ApplicationStart", {"App ID": app_id, "App Name": name, "Timestamp": time, "App Attempt ID": attempt})
 
 
-def job_start(job: int, time: int | None, stages: Mapping[int, Sequence[int]], properties: Mapping | None = None) -> str:
+def job_start(job: int, time: int | None, stages: Mapping, properties: Mapping | None = None) -> str:
     """``stages`` maps each stage to its parents."""
     infos = [
         {"Stage ID": stage, "Stage Name": f"stage {stage} of job {job}", "Number of Tasks": 2, "Parent IDs": parents}
@@ -187,7 +189,8 @@ def task(
 ) -> str:
     """A task's start or, with a ``reason``, its end. It is launched at 100 plus its id."""
     launch = 100 + task_id
-    info = {"Task ID": task_id, "Executor ID": executor, "Host": f"h{executor}", "Launch Time": launch, "Finish Time": 0}
+    placement = {"Executor ID": executor, "Host": f"h{executor}"}
+    info = {"Task ID": task_id, **placement, "Launch Time": launch, "Finish Time": 0}
     members = {"Stage ID": stage_id, "Stage Attempt ID": attempt, "Task Info": info}
     if reason is None:
         return event("TaskStart", members)

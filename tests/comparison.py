@@ -51,7 +51,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
     return len(expected)
 
 
-def assert_job_matches_its_sql(job: Callable[..., DataFrame], spark: SparkSession, folder: str | Path, **options) -> int:
+def assert_job_matches_its_sql(job: Callable, spark: SparkSession, folder: str | Path, **options) -> int:
     """Run a ready-made job on a folder and hold it to the SQL that lies beside it."""
     return assert_matches_sql(job(spark, str(folder), **options), expected_sql(job), folder)
 

@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # No result may depend on the session's zone. This one is off the hour and shifts in March.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tarn-tests", "local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("tarn-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -17,7 +17,8 @@ def test_jobs_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
 
 def test_a_manifest_is_refused_then_run_then_rerun(spark, tmp_path, capsys):
     manifest = tmp_path / "seed.json"
-    manifest.write_text(json.dumps({"transform": "seed", "kind": "sql", "body": "SELECT 1 AS one", "output": {"table": "t"}}))
+    document = {"transform": "seed", "kind": "sql", "body": "SELECT 1 AS one", "output": {"table": "t"}}
+    manifest.write_text(json.dumps(document))
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     assert main(["submit", str(manifest), *warehouse], spark) == 1 and "disabled" in capsys.readouterr().err
     assert main(["submit", str(manifest), *warehouse, "--enable-writes"], spark) == 0

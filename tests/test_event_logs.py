@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from tarn.errors import InvalidRequest, NotFound
@@ -20,7 +18,8 @@ def block(block_id, executor, memory):
 
 
 def node(name, *children, metrics=()):
-    return {"nodeName": name, "children": children, "metrics": [{"name": "rows", "accumulatorId": id} for id in metrics]}
+    entries = [{"name": "rows", "accumulatorId": accumulator} for accumulator in metrics]
+    return {"nodeName": name, "children": children, "metrics": entries}
 
 
 def test_the_last_readable_line_counts_whatever_its_layout(spark):
@@ -30,7 +29,7 @@ def test_the_last_readable_line_counts_whatever_its_layout(spark):
         a=[
             job_start(0, 10, {}),
             job_end(0, 20, "JobFailed"),
-            json.dumps({"Job ID": 0, "Completion Time": "late", "Job Result": {"Result": "JobSucceeded"}, "Event": "JobEnd"}),
+            '{"Job ID": 0, "Completion Time": "late", "Job Result": {"Result": "JobSucceeded"}, "Event": "JobEnd"}',
             job_end(0, 40, "JobFailed")[:-1],
             job_end(0, 50, "JobFailed") + job_end(0, 60),
             job_start(1, None, {3: [], 2: []}, {"spark.sql.execution.id": "x"}).replace("JobStart", "Job\\u0053tart"),
@@ -51,7 +50,8 @@ def test_the_last_readable_line_counts_whatever_its_layout(spark):
 def test_all_five_stage_statuses(spark):
     lines = [job_start(0, 0, {0: [], 1: [], 2: []}), job_end(0, 9), job_start(1, 10, {2: [], 3: []})]
     lines += [stage(0, 0, 1, 2, {"Failure Reason": ""}), stage(0, 1, 3), stage(0, 1, 3, 4), stage(3, 0, 11)]
-    assert tuples(jobs.stage_attempts(event_log(spark, a=lines)), "stage_id", "stage_attempt", "status", "stage_name") == [
+    attempts = jobs.stage_attempts(event_log(spark, a=lines))
+    assert tuples(attempts, "stage_id", "stage_attempt", "status", "stage_name") == [
         (0, 0, "failed", None),
         (0, 1, "complete", None),
         (1, 0, "skipped", "stage 1 of job 0"),
@@ -127,10 +127,12 @@ def test_triage_with_and_without_skipping_logs(spark, monkeypatch, broadcast_log
     monkeypatch.setattr(event_log_module, "BROADCAST_LOGS", broadcast_logs)
     skewed = [job_start(0, 0, {0: []}), stage(0, 0, 0, 50), job_end(0, 60)]
     skewed += [task(number, 0, "Success", run_ms) for number, run_ms in enumerate([10, 40, 10, 40, 1])]
-    failed = [job_start(0, 0, {0: []}), stage(0, 0, 0, 5, {"Failure Reason": "x"}), job_end(0, 6, "JobFailed", "why\nat")]
+    failed = [job_start(0, 0, {0: []}), stage(0, 0, 0, 5, {"Failure Reason": "x"})]
+    failed += [job_end(0, 6, "JobFailed", "why\nat")]
     failed += [task(0, 0, "ExecutorLostFailure"), task(1, 0, "TaskKilled")]
     failed += [task(number, 0, "ExceptionFailure", executor="2", error_class="OutOfMemory") for number in (2, 3)]
-    log = event_log(spark, skewed=skewed, failed=failed, bare=[job_start(0, 0, {}), job_end(0, 1), job_end(1, 1, "JobFailed")])
+    bare = [job_start(0, 0, {}), job_end(0, 1), job_end(1, 1, "JobFailed")]
+    log = event_log(spark, skewed=skewed, failed=failed, bare=bare)
     assert tuples(triage.slow_jobs(log), "log_id", "stage_ms", "task_id", "skew_ratio", "cause") == [
         ("bare", None, None, None, "other"),
         ("failed", 5, None, None, "lost_executor"),
@@ -145,7 +147,8 @@ def test_triage_with_and_without_skipping_logs(spark, monkeypatch, broadcast_log
 def test_running_jobs_are_aged_by_the_clock_of_their_log(spark):
     running = [job_start(0, 50, {0: []}), job_start(1, None, {}), task(1, 0), task(2, 0, "Success", 8), task(30, None)]
     log = event_log(spark, live=running, ended=[*running, event("ApplicationEnd")])
-    assert tuples(jobs.runaway_jobs(log).drop("job_tags")) == [("live", 0, 80, 1, 1, 101), ("live", 1, None, 0, 0, None)]
+    found = tuples(jobs.runaway_jobs(log).drop("job_tags"))
+    assert found == [("live", 0, 80, 1, 1, 101), ("live", 1, None, 0, 0, None)]
 
 
 @pytest.mark.parametrize("job", [event_logs.stage_attempts, event_logs.rdd_storage, event_logs.read_sql_executions])
@@ -159,7 +162,8 @@ def history(spark):
     latest = [app_start("app", 2 * day, attempt="2"), event("LogStart", {"Spark Version": "4.1.2"})]
     latest += [job_start(0, 0, {0: [], 1: []}), stage(0, 0, 0, 9), job_end(0, 9), job_start(1, 9, {})]
     latest += [task(number, 0, "Success", 10 * number) for number in range(1, 5)]
-    latest += [event("ExecutorAdded", {"Executor ID": id}) for id in "12"] + [event("ExecutorRemoved", {"Executor ID": "2"})]
+    latest += [event("ExecutorAdded", {"Executor ID": executor}) for executor in "12"]
+    latest += [event("ExecutorRemoved", {"Executor ID": "2"})]
     latest += [event("SQLExecutionStart", {"executionId": id, "sparkPlanInfo": node("Range")}) for id in range(3)]
     first = [app_start("app", day, attempt="1"), job_start(7, 0, {}), event("ApplicationEnd", {"Timestamp": day + 1})]
     done = [app_start("done", day), event("ApplicationEnd", {"Timestamp": 3 * day})]

@@ -16,7 +16,8 @@ from tests.builders import frame
 
 
 def evaluate(spark, function, texts):
-    return dict(frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text"))).collect())
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 def test_only_one_whole_json_value_is_read(spark):
@@ -39,7 +40,8 @@ def test_only_one_whole_json_value_is_read(spark):
         None: None,
     }
     texts = frame(spark, "text string", [(text,) for text in cases])
-    assert dict(with_json(texts, "read", F.col("text"), "struct<k: bigint, inner: struct<k: bigint>>").collect()) == cases
+    read = with_json(texts, "read", F.col("text"), "struct<k: bigint, inner: struct<k: bigint>>")
+    assert dict(read.collect()) == cases
 
 
 def test_damage_at_any_position_is_judged_as_a_strict_parser_would(spark):

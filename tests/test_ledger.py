@@ -42,7 +42,8 @@ def test_feed_records_replace_ledger_rows_and_invalid_ones_are_set_aside(spark,
         ("r4", 4, "succeeded", None, datetime(2025, 3, 9), None),
     ]
     found = ledger.find_run(stored, "a")
-    assert (found.manifest.body, found.manifest.output_mode, found.remote_url) == ("SELECT 2", "create", "sc://gateway.test")
+    assert (found.manifest.body, found.manifest.output_mode) == ("SELECT 2", "create")
+    assert found.remote_url == "sc://gateway.test"
     assert dict(tuples(REJECTED_MESSAGES.read(warehouse), "message_id", "problem")) == {
         3: "bad_status",
         5: "not_a_json_object",
@@ -56,7 +57,8 @@ def test_feed_records_replace_ledger_rows_and_invalid_ones_are_set_aside(spark,
 
 
 def test_listing_is_newest_first_with_the_total_before_the_limit(runs):
-    given = runs(run("b", end=5), run("a", end=5), run("a", end=5), run("c", end=None), run("d", transform_name="other"))
+    repeated = run("a", end=5)
+    given = runs(run("b", end=5), repeated, repeated, run("c", end=None), run("d", transform_name="other"))
     assert tuples(ledger.list_runs(given, limit=2), "place", "run_id", "total") == [(1, "a", 4), (2, "b", 4)]
     assert tuples(ledger.list_runs(given, transform="daily"), "place", "run_id", "total")[-1] == (3, "c", 3)
     assert tuples(ledger.list_runs(given, transform="Daily")) == []
@@ -113,16 +115,19 @@ def test_rerun_families_with_lost_roots_and_cycles(runs):
 
 
 def test_pins_against_commits_at_the_same_instant(spark, runs):
-    commits = [snapshot(number, None, "append", minute) for number, minute in {1: 0, 2: 0, 4: 70, 3: 70, 5: 500}.items()]
+    minutes = {1: 0, 2: 0, 4: 70, 3: 70, 5: 500}
+    commits = [snapshot(number, None, "append", minute) for number, minute in minutes.items()]
     snapshots = table(spark, "table_snapshots", *commits)
     given = runs(run("r", 70, reads=[("t", "1"), ("t", "1"), ("t", "3"), ("t", "5"), ("t", ""), ("new", None), None]))
     assert tuples(audits.stale_pins(given, snapshots)) == [("r", 1, "t", 2, at(70), False)]
-    assert tuples(audits.unpinned_reads(given, snapshots)) == [("r", "new", "daily", None, 0), ("r", "t", "daily", 4, 1)]
+    unpinned = tuples(audits.unpinned_reads(given, snapshots))
+    assert unpinned == [("r", "new", "daily", None, 0), ("r", "t", "daily", 4, 1)]
 
 
 def test_reruns_are_compared_as_bags(spark, runs):
     labels = {1: ["a", "a", None], 2: [None, "a", "a"], 3: ["a", "b"], 4: ["z"]}
-    rows = table(spark, "output_rows", *({"snapshot_id": key, "label": label} for key in labels for label in labels[key]))
+    written = [{"snapshot_id": snapshot_id, "label": label} for snapshot_id in labels for label in labels[snapshot_id]]
+    rows = table(spark, "output_rows", *written)
     given = runs(
         run("first", output_snapshot_id="1", inputs=None),
         run("same", rerun_of="first", output_snapshot_id="2"),

@@ -27,7 +27,8 @@ def changeset(number, entities, links=None):
 
 
 def test_a_run_becomes_a_chain_from_application_to_versions(spark, graph):
-    runs = table(spark, "transform_runs", run("r", reads=[("in", "111")] * 2, output_snapshot_id="555", row_count=3), run("x"))
+    wanted = run("r", reads=[("in", "111")] * 2, output_snapshot_id="555", row_count=3)
+    runs = table(spark, "transform_runs", wanted, run("other"))
     for _ in range(2):
         assert graph.ingest_run(runs, "r") == IngestReport(nodes=6, edges=5, run_id="r")
     assert tuples(graph.edges()) == [

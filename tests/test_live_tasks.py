@@ -25,7 +25,8 @@ def tasks(spark):
 
 def test_totals_count_each_task_once(tasks):
     totals = stages.stage_totals(tasks)
-    assert tuples(totals, "tasks", "running", "succeeded", "done_indexes", "executors", "run_ms") == [(6, 0, 5, 4, 2, 5130)]
+    found = tuples(totals, "tasks", "running", "succeeded", "done_indexes", "executors", "run_ms")
+    assert found == [(6, 0, 5, 4, 2, 5130)]
 
 
 def test_pages_neither_overlap_nor_skip(tasks):
@@ -48,4 +49,5 @@ def test_each_metric_is_ranked_on_its_own(tasks):
 def test_the_straggler_and_its_host_stand_out(tasks):
     assert tuples(stages.skewed_stages(tasks).drop(*stages.ATTEMPT)) == [(4, 20, 90, 90, 4.5, 3, "h2", True)]
     assert tuples(stages.skewed_stages(tasks, factor=4.5)) == []
-    assert tuples(stages.host_health(tasks)) == [("h1", 4, 1, 0, 0, pytest.approx(2 / 3), 0), ("h2", 2, 1, 1, 0.5, 4.5, 1)]
+    hosts = tuples(stages.host_health(tasks))
+    assert hosts == [("h1", 4, 1, 0, 0, pytest.approx(2 / 3), 0), ("h2", 2, 1, 1, 0.5, 4.5, 1)]

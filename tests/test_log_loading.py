@@ -67,7 +67,8 @@ def test_plain_compressed_rolled_and_unfinished_logs_load(warehouse, folder):
     ]
     durations = tuples(store.table("jobs"), "log_id", "job_id", "duration_ms")
     assert durations == [("open", 0, 3), ("rolled", 0, 10), ("rolled", 1, None)]
-    assert tuples(store.table("unreadable_lines")) == [("plain+1%", 1, line) for line in ("", '{"Event": 5}', '{"Event":"Cut')]
+    quarantined = tuples(store.table("unreadable_lines"))
+    assert quarantined == [("plain+1%", 1, line) for line in ("", '{"Event": 5}', '{"Event":"Cut')]
 
 
 @pytest.mark.parametrize("max_files", [0, 100])
@@ -119,6 +120,7 @@ def test_the_log_of_a_real_application(warehouse, tmp_path):
     assert tuples(application.cached_datasets(), "cached_partitions", "num_partitions") == [(8, 8)]
     assert tuples(application.executors(), "total_cores", "is_active") == [(2, True)]
     assert "on purpose" in application.sql_execution(1).first().error_text
-    assert ("Range", "number of output rows", 1000) in tuples(application.sql_metrics(0), "node_name", "metric_name", "value")
+    metrics = tuples(application.sql_metrics(0), "node_name", "metric_name", "value")
+    assert ("Range", "number of output rows", 1000) in metrics
     assert ("spark.master", "local[2]") in tuples(application.environment(), "setting", "setting_value")
     assert store.table("unreadable_lines").count() == 0

@@ -41,7 +41,9 @@ def test_models_learn_the_habits_of_each_transform(spark, history):
     assert tuples(durations.scores.where("is_slow"), "run_id") == [("crawling",)]
 
 
-@pytest.mark.parametrize(("model", "score"), [(score_failures, "failure_probability"), (score_durations, "expected_seconds")])
+@pytest.mark.parametrize(
+    ("model", "score"), [(score_failures, "failure_probability"), (score_durations, "expected_seconds")]
+)
 def test_a_score_ignores_outcomes_that_were_not_known_yet(spark, history, model, score):
     def scored(end, status):
         open_runs = [run("straddling", 19_000, end, status=status), run("just then", 21_000, 21_050, status=status)]
@@ -60,7 +62,8 @@ def test_scores_exist_with_next_to_nothing_to_learn_from(spark, earlier):
 
 def test_equal_profiles_share_a_cluster(spark):
     kinds = [{"cpu_ns": 9_000_000, "input_bytes": 4}, {"gc_ms": 5, "spill_bytes": 1, "shuffle_read_bytes": 3}, {}]
-    polls = table(spark, "task_polls", *(poll(number, 10, metrics=kinds[number % 3], stage_id=number) for number in range(9)))
+    records = [poll(number, 10, metrics=kinds[number % 3], stage_id=number) for number in range(9)]
+    polls = table(spark, "task_polls", *records)
     clusters = describe_clusters(cluster_profiles(stage_profiles(polled_tasks(polls)))).drop("cluster_id")
     assert tuples(clusters) == [(3, 0, 0.5, 0, 0.75, 0.25), (3, pytest.approx(0.9), 0, 1, 0, 0)]
     assert cluster_profiles(stage_profiles(polled_tasks(polls.limit(0)))).count() == 0

@@ -25,7 +25,8 @@ TINY_SKEW_LIMITS = {
 
 
 def test_latest_per_key_keeps_the_whole_winning_row(spark):
-    rows = frame(spark, "k string, t int, v string", [("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, None, "y")])
+    values = [("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, None, "y")]
+    rows = frame(spark, "k string, t int, v string", values)
     assert tuples(latest_per_key(rows, ["k"], ["t"])) == [(None, None, "y"), ("a", 2, None)]
 
 
@@ -85,7 +86,8 @@ def test_exact_quantiles_of_small_and_large_groups(spark, sortable_rows):
         "no values": [None] * 20,
     }
     percents = [0, 5, 29, 50, 95, 100]
-    rows = frame(spark, "k string, v bigint, none bigint", [(k, v, None) for k, values in groups.items() for v in values])
+    records = [(key, value, None) for key, values in groups.items() for value in values]
+    rows = frame(spark, "k string, v bigint, none bigint", records)
     found = exact_quantiles(rows, ["k"], ["v", "none"], [percent / 100 for percent in percents], sortable_rows)
     expected = []
     for key, values in groups.items():

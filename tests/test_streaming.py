@@ -27,7 +27,8 @@ def deliver(spark, warehouse, tmp_path):
 
         def catch_up(batch_writer):
             stream = spark.readStream.schema(schema).parquet(str(inbox))
-            start_stream(stream, batch_writer, Warehouse(spark, warehouse.root), str(tmp_path / "progress")).awaitTermination()
+            reopened = Warehouse(spark, warehouse.root)
+            start_stream(stream, batch_writer, reopened, str(tmp_path / "progress")).awaitTermination()
 
         def commit_and_die(transaction, batch):
             writer(transaction, batch)
@@ -57,7 +58,8 @@ def test_lineage_keeps_corrections_and_quarantines_the_rest(warehouse, deliver):
 def test_outcomes_count_each_run_once_and_drop_late_messages(warehouse, deliver):
     day = 24 * 60
     first = [message(1), message(2, submitted_at="2025-03-09T03:59:59+01:00"), message(3, arrived=10 * day)]
-    second = [message(4, run_id="r1"), message(5, arrived=day), message(6, arrived=day + 0.001), message(7, status="failed")]
+    just_in_time, late = message(5, arrived=day), message(6, arrived=day + 0.001)
+    second = [message(4, run_id="r1"), just_in_time, late, message(7, status="failed")]
     deliver("run_feed", write_outcome_counts, first, second)
     counts = tuples(OUTCOME_COUNTS.read(warehouse).drop("transform_name"))
     assert counts == [(at(0), "failed", 1), (at(0), "succeeded", 2), (at(120), "succeeded", 1)]
@@ -75,7 +77,8 @@ def test_activities_pair_events_that_arrive_out_of_order(warehouse, deliver):
 
 def test_a_late_poll_never_overwrites_a_newer_one(warehouse, deliver):
     running = {"status": "RUNNING"}
-    deliver("task_polls", write_task_states, [poll(0, None, 5), poll(1, 1, 1, **running)], [poll(0, 7, 2, **running), poll(1, 9, 3)])
+    first, second = [poll(0, None, 5), poll(1, 1, 1, **running)], [poll(0, 7, 2, **running), poll(1, 9, 3)]
+    deliver("task_polls", write_task_states, first, second)
     states = tuples(TASK_STATES.read(warehouse), "task_id", "status", "run_ms", "polled_at", "first_polled_at")
     assert states == [(0, "SUCCESS", None, at(5), at(2)), (1, "SUCCESS", 9, at(3), at(1))]
 

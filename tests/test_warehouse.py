@@ -43,7 +43,8 @@ def imported(spark):
         snapshot(20, 10, "append", 4, schema_json=wide),
         snapshot(60, 70, "append", 10**8, table_name="broken", schema_json=narrow),
     )
-    rows = frame(spark, "snapshot_id bigint, id bigint, note string", [(n, n, "x") for n in (10, 20, 30, 40, 50, 60, 70, 99)])
+    stored = [(number, number, "x") for number in (10, 20, 30, 40, 50, 60, 70, 99)]
+    rows = frame(spark, "snapshot_id bigint, id bigint, note string", stored)
     return ImportedTables(snapshots, lambda _: rows)
 
 
@@ -148,7 +149,8 @@ def test_any_table_name_stays_inside_the_warehouse(spark, warehouse, name):
 
 def test_keyed_table_merges_in_any_order_and_compacts(spark, warehouse):
     keyed = KeyedTable("k", ("id",), keep_latest("seen"), compact_after=3)
-    for batch in ([(1, 5, "new")], [(1, 2, "late"), (2, 1, "a"), (2, 1, "a")], [(2, 3, "b")], [(3, 1, "c")], [(1, 1, "old")]):
+    repeats = [(2, 1, "a"), (2, 1, "a")]
+    for batch in ([(1, 5, "new")], [(1, 2, "late"), *repeats], [(2, 3, "b")], [(3, 1, "c")], [(1, 1, "old")]):
         with warehouse.transaction() as transaction:
             keyed.upsert(transaction, frame(spark, "id int, seen int, text string", batch))
     assert tuples(keyed.read(warehouse)) == [(1, 5, "new"), (2, 3, "b"), (3, 1, "c")]
