@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructField, StructType, VariantType
 
 from tarn.errors import InvalidRequest
-from tarn.functions.identifiers import top_level
-from tarn.functions.sketches import estimated_distinct
+from tarn.functions.identifiers import quoted, text_literal
+from tarn.functions.sketches import estimated_distinct, exact_distinct
 from tarn.operators.keyed import union_all
 from tarn.operators.reads import DEFAULT_LIMIT, BoundedResult
 from tarn.session import run_concurrently
 from tarn.sources.tables import TableSource
 
-_NUMERIC_MEASURES = {"mean_value": F.mean, "stddev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+_NUMERIC_MEASURES = {"mean_value": "avg", "stddev_value": "stddev_samp", "min_value": "min", "max_value": "max"}
 _NESTED = (ArrayType, MapType, StructType, VariantType)
 
 
@@ -32,7 +33,7 @@ class Inspection:
 
 def profile_columns(
     rows: DataFrame,
-    count_distinct: Callable[[Column], Column] = estimated_distinct,
+    count_distinct: Callable[[str], str] = estimated_distinct,
     measures: Sequence[str] = tuple(_NUMERIC_MEASURES),
 ) -> DataFrame:
     """One row per top-level column: its declaration, ``row_count``, ``filled``, ``distinct_count`` and ``measures``.
@@ -40,30 +41,29 @@ def profile_columns(
     The measures are null for columns that are not numeric, and the distinct count for nested ones.
     """
 
-    def profile(ordinal: int, field: StructField) -> Column:
-        column, nothing = top_level(field.name), F.lit(None)
-        is_numeric = isinstance(field.dataType, NumericType)
-        distinct = nothing if isinstance(field.dataType, _NESTED) else count_distinct(column)
-        measured = {name: _NUMERIC_MEASURES[name](column) if is_numeric else nothing for name in measures}
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(field.nullable).alias("is_nullable"),
-            F.count("*").alias("row_count"),
-            F.count(column).alias("filled"),
-            distinct.cast("bigint").alias("distinct_count"),
-            *(value.cast("double").alias(name) for name, value in measured.items()),
-        )
-
-    profiles = F.array(*(profile(ordinal, field) for ordinal, field in enumerate(rows.schema, start=1)))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    def profile(ordinal: int, field: StructField) -> str:
+        column, is_numeric = quoted(field.name), isinstance(field.dataType, NumericType)
+        members = {
+            "column_name": text_literal(field.name),
+            "ordinal": ordinal,
+            "data_type": text_literal(field.dataType.simpleString()),
+            "is_nullable": field.nullable,
+            "row_count": "count(*)",
+            "filled": f"count({column})",
+            "distinct_count": "bigint(NULL)" if isinstance(field.dataType, _NESTED) else count_distinct(column),
+        }
+        for name in measures:
+            members[name] = f"double({_NUMERIC_MEASURES[name]}({column}))" if is_numeric else "double(NULL)"
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in members.items())})"
+
+    profiles = ", ".join(starmap(profile, enumerate(rows.schema, start=1)))
+    return rows.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
 
 
 def inspect_table(source: TableSource, table: str, sample_limit: int = DEFAULT_LIMIT) -> Inspection:
     """Profile a table's current state with exact distinct counts, and offer a bounded sample of it."""
     rows = source.read(table)
-    return Inspection(profile_columns(rows, F.count_distinct), BoundedResult(rows, sample_limit))
+    return Inspection(profile_columns(rows, exact_distinct), BoundedResult(rows, sample_limit))
 
 
 def inventory(source: TableSource, tables: Sequence[str]) -> DataFrame:

@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """``text`` as a SQL string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def top_level(name: str) -> Column:
     """The top-level column called ``name``; a dot in it is not a path into a struct."""
     return F.col(quoted(name))

@@ -1,21 +1,19 @@
-"""Mergeable distinct counts (HyperLogLog)."""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Distinct counts as SQL text, so that a profile of hundreds of columns is built with one call into the JVM."""
 
 # 2**13 registers: a standard error of 1.2%, and at most 8 KB per sketch.
 _LOG2_REGISTERS = 13
 
 
-def distinct_sketch(value: Column) -> Column:
+def distinct_sketch(value: str) -> str:
     """Aggregate: a sketch of the different non-null values. Hashing first lets it take values of any type."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_REGISTERS)
+    return f"hll_sketch_agg(xxhash64({value}), {_LOG2_REGISTERS}) FILTER (WHERE {value} IS NOT NULL)"
 
 
-def estimated_distinct(value: Column) -> Column:
+def estimated_distinct(value: str) -> str:
     """Aggregate: the approximate number of different non-null values."""
-    # Sketching null as one more value and taking it off again is a third cheaper than testing every row for it.
-    with_null = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), _LOG2_REGISTERS))
-    return with_null - (F.count(value) < F.count("*")).cast("bigint")
+    return f"hll_sketch_estimate({distinct_sketch(value)})"
+
+
+def exact_distinct(value: str) -> str:
+    """Aggregate: the exact number of different non-null values, at the price of shuffling them."""
+    return f"count(DISTINCT {value})"

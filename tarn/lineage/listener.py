@@ -54,8 +54,8 @@ def table_readers(events: DataFrame, trailing_days: int = 7) -> DataFrame:
         .groupBy("table_name", "read_day")
         .agg(
             F.count("*").alias("day_events"),
-            distinct_sketch(F.col("activity_id")).alias("activities"),
-            distinct_sketch(F.col("job_name")).alias("jobs"),
+            F.expr(distinct_sketch("activity_id")).alias("activities"),
+            F.expr(distinct_sketch("job_name")).alias("jobs"),
         )
     )
     trailing = Window.partitionBy("table_name").orderBy(F.unix_date("read_day")).rangeBetween(1 - trailing_days, 0)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tarn.functions.times import seconds_between, time_literal
 from tarn.functions.values import list_length
-from tarn.operators.keyed import union_all
 from tarn.operators.running import Running, with_running
 from tarn.session import materialize_observed
 from tarn.sources.schemas import TRANSFORM_KINDS
@@ -120,8 +119,7 @@ def _with_history(runs: DataFrame) -> DataFrame:
         list_length(F.col("inputs")).alias("input_count"),
     ).withColumn("log_seconds", F.expr("if(seconds > 0, ln(seconds), NULL)"))
 
-    submissions = described.selectExpr("*", "submitted_at AS time", "false AS is_outcome")
-    outcomes = described.selectExpr("*", "known_at AS time", "true AS is_outcome").dropna(subset=["time"])
+    moments = described.selectExpr("*", "stack(2, submitted_at, false, known_at, true) AS (time, is_outcome)")
     history = {
         "past_runs": Running("sum", F.expr("int(is_outcome)")),
         "past_failures": Running("sum", F.expr("int(is_outcome AND failed)")),
@@ -130,7 +128,7 @@ def _with_history(runs: DataFrame) -> DataFrame:
         "last_run": Running("max", F.expr("if(is_outcome, struct(time, run_id, failed), NULL)")),
         "last_timed": Running("max", F.expr("if(is_outcome AND seconds > 0, struct(time, run_id, log_seconds), NULL)")),
     }
-    timeline = with_running(union_all([submissions, outcomes]), ["transform_name"], ["time", "is_outcome"], history)
+    timeline = with_running(moments.dropna(subset=["time"]), ["transform_name"], ["time", "is_outcome"], history)
     return timeline.where("NOT is_outcome")
 
 

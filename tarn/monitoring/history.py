@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import NotFound, require_not_negative, require_one_of
-from tarn.functions.values import total
 from tarn.monitoring.applications import list_applications
 from tarn.monitoring.executors import cached_datasets
-from tarn.monitoring.jobs import JOB_STATUSES, STAGE_ATTEMPT, STAGE_STATUSES
+from tarn.monitoring.jobs import JOB_STATUSES, STAGE_ATTEMPT, STAGE_STATUSES, with_task_totals
 from tarn.monitoring.stages import DEFAULT_PAGE_LENGTH, DEFAULT_QUANTILES, task_pages, task_quantiles
 from tarn.monitoring.store import MONITORING_TABLES, MonitoringStore
-from tarn.monitoring.tasks import TASK_METRICS, status_counts
 from tarn.operators.reads import require_rows
 from tarn.sources.event_log import EventLog
 
@@ -81,11 +79,7 @@ class Application:
     def stages(self, status: str | None = None, details: bool = False) -> DataFrame:
         """Its stage attempts, optionally with one status. ``details`` adds task counts and summed metrics."""
         stages = _with_status(self._table("stages"), status, STAGE_STATUSES)
-        if not details:
-            return stages
-        sums = (total(name).alias(name) for name in TASK_METRICS)
-        totals = self._table("tasks").groupBy(*STAGE_ATTEMPT).agg(*status_counts(), *sums)
-        return stages.join(totals, STAGE_ATTEMPT, "left").fillna(0, totals.columns)
+        return with_task_totals(stages, self._table("tasks")) if details else stages
 
     def stage(self, stage_id: int, attempt: int | None = None, details: bool = False) -> DataFrame:
         """All attempts of one stage, or just one of them."""
@@ -95,11 +89,11 @@ class Application:
         self, stage_id: int | None = None, attempt: int | None = None, quantiles: Sequence[float] = DEFAULT_QUANTILES
     ) -> DataFrame:
         """Exact quantiles of the task metrics of one stage attempt, of one stage's attempts, or of all stages."""
-        return task_quantiles(self._tasks(stage_id, attempt), quantiles).drop("app_id")
+        return task_quantiles(self._tasks(stage_id, attempt), quantiles, STAGE_ATTEMPT)
 
     def tasks(self, stage_id: int, attempt: int, **page: Any) -> DataFrame:
         """A page of one stage attempt's tasks by ``offset``, ``length``, ``sort_by`` and ``status``."""
-        return task_pages(self._tasks(stage_id, attempt), **page).drop("app_id").orderBy("place")
+        return task_pages(self._tasks(stage_id, attempt), keys=STAGE_ATTEMPT, **page).orderBy("place")
 
     def executors(self, active_only: bool = False) -> DataFrame:
         """Its executors, dead ones included unless ``active_only``."""
@@ -140,8 +134,7 @@ class Application:
     def _tasks(self, stage_id: int | None, attempt: int | None) -> DataFrame:
         if stage_id is not None:
             self.stage(stage_id, attempt)
-        tasks = self._table("tasks").dropna(subset=STAGE_ATTEMPT).withColumnRenamed("log_id", "app_id")
-        return _matching(tasks, stage_id=stage_id, stage_attempt=attempt)
+        return _matching(self._table("tasks"), stage_id=stage_id, stage_attempt=attempt)
 
     def _table(self, name: str) -> DataFrame:
         return self.open_table(name, self.log_id)

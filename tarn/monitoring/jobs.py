@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.values import total, whole_number
-from tarn.monitoring.tasks import logged_tasks
+from tarn.monitoring.tasks import STATUS_COUNTS, TASK_METRICS, logged_tasks, status_counts
 from tarn.operators.keyed import join_lookup, union_all
 from tarn.sources.event_log import EventLog
 from tarn.transforms.ledger import distinct_runs
@@ -88,6 +88,12 @@ def stage_attempts(log: EventLog) -> DataFrame:
     return union_all([ran, never_ran]).select(*STAGE_ATTEMPT, "status", *details)
 
 
+def with_task_totals(stages: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Add to each stage attempt the number of its tasks in each status and the sums of their metrics."""
+    totals = tasks.groupBy(*STAGE_ATTEMPT).agg(*status_counts(), *(F.sum(name).alias(name) for name in TASK_METRICS))
+    return stages.join(totals, STAGE_ATTEMPT, "left").fillna(0, [*STATUS_COUNTS, *TASK_METRICS])
+
+
 def runaway_jobs(log: EventLog) -> DataFrame:
     """Jobs still running in unfinished applications, with their age and the progress of their tasks.
 

@@ -45,6 +45,7 @@ def task_pages(
     length: int = DEFAULT_PAGE_LENGTH,
     sort_by: str = "id",
     status: str | None = None,
+    keys: Sequence[str] = ATTEMPT,
 ) -> DataFrame:
     """The same page of every stage attempt's tasks, each with its ``place`` from 1.
 
@@ -58,16 +59,18 @@ def task_pages(
         require_one_of("status", status.upper(), STATUS_COUNTS.values())
         tasks = tasks.where(F.col("status") == status.upper())
     order = [sort_key(sort_by.replace(name, _SORT_NAMES.get(name, name))), F.asc("task_id")]
-    return first_per_key(tasks, ATTEMPT, order, offset + length).where(F.col("place") > offset)
+    return first_per_key(tasks, keys, order, offset + length).where(F.col("place") > offset)
 
 
-def task_quantiles(tasks: DataFrame, quantiles: Sequence[float] = DEFAULT_QUANTILES) -> DataFrame:
+def task_quantiles(
+    tasks: DataFrame, quantiles: Sequence[float] = DEFAULT_QUANTILES, keys: Sequence[str] = ATTEMPT
+) -> DataFrame:
     """Exact quantiles of every metric over each stage attempt's successful tasks, one row per ``quantile``."""
-    succeeded = materialize(tasks.where("status = 'SUCCESS'").select(*ATTEMPT, *TASK_METRICS))
+    succeeded = materialize(tasks.where("status = 'SUCCESS'").dropna(subset=list(keys)).select(*keys, *TASK_METRICS))
     return (
-        exact_quantiles(succeeded, ATTEMPT, TASK_METRICS, quantiles)
+        exact_quantiles(succeeded, keys, TASK_METRICS, quantiles)
         .withColumn("quantile", F.lit([float(quantile) for quantile in quantiles]))
-        .select(*ATTEMPT, F.inline(F.arrays_zip("quantile", *TASK_METRICS)))
+        .select(*keys, F.inline(F.arrays_zip("quantile", *TASK_METRICS)))
     )
 
 

@@ -103,11 +103,22 @@ class MonitoringStore:
         completion = self.table("applications").select("log_id", "completed")
         return join_lookup(self.table("line_counts"), completion, ["log_id"])
 
+    def compact(self) -> None:
+        """Rewrite the tables without the rows of superseded loads, so that reads stop scanning them."""
+        with self.warehouse.transaction() as transaction:
+            # Rewriting the list of logs too makes this commit conflict with a load that gets in between.
+            transaction.write(self._name("logs"), transaction.read(self._name("logs")), "overwrite")
+            for name in _STORED_TABLES:
+                transaction.write(self._name(name), self.table(name), "overwrite")
+
     def _replace(self, changed: DataFrame, events: DataFrame) -> None:
         log = ParsedEventLog(materialize(events, partition_by=["is_task"]))
         load_id = F.lit(uuid.uuid4().hex)
-        logs = changed.withColumn("load_id", load_id).unionByName(self._loaded_logs().join(changed, "log_id", "anti"))
         with self.warehouse.transaction() as transaction:
+            # From this look on, a concurrent load is a conflict instead of being dropped from the list of logs.
+            transaction.head(self._name("logs"))
+            unchanged = self._loaded_logs().join(changed, "log_id", "anti")
+            logs = changed.withColumn("load_id", load_id).unionByName(unchanged)
 
             def append(name: str) -> None:
                 transaction.write(self._name(name), _STORED_TABLES[name](log).withColumn("load_id", load_id))

@@ -91,10 +91,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``origins`` has one ``(node, label)`` row per origin. The search is breadth first, which keeps one row per node.
     What is still unreached after a few passes lies on long chains, and is covered by doubling.
     """
-    # With a free step from each target to itself, an inner join keeps what has been found. An outer join would too,
-    # but Spark could not split a hub's edges in it.
-    steps = edges.selectExpr("inline(array(struct(source, 1 AS step), struct(target AS source, 0 AS step)))", "target")
-    steps = materialize(steps.distinct())
+    steps = _steps(edges)
     frontier = reached = materialize(origins.withColumn("hops", F.lit(0)))
     for passes in range(1, _BREADTH_FIRST_PASSES + 1):
         for _ in range(_JOINS_PER_PASS):
@@ -113,28 +110,25 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 def dependency_levels(edges: DataFrame) -> DataFrame:
     """``(node, level)`` for every target: the longest path into it, null on a cycle and downstream of one.
 
-    A pass settles the next few levels and leaves only the edges out of deeper nodes. If a level stays empty while
-    deeper nodes remain, those nodes are fed by a cycle. ``edges`` is read many times and should be a stored table.
+    A pass settles the next few levels and goes on with the nodes that lie deeper. If a level stays empty while deeper
+    nodes remain, those nodes are fed by a cycle.
     """
-    depths, floor = [], 0
+    steps = _steps(edges)
+    frontier, ceiling, depths = steps.where("step = 0").selectExpr("target AS node", "1 AS level"), 1, []
     while True:
-        ceiling = floor + _JOINS_PER_PASS + 1
-        levels = edges.selectExpr("target AS node", f"{floor + 1} AS level").distinct()
         for _ in range(_JOINS_PER_PASS):
-            levels = (
-                join_lookup(edges, levels.withColumnRenamed("node", "source"), ["source"], "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg((F.coalesce(F.max("level"), F.lit(floor)) + 1).alias("level"))
-            )
+            stepped = frontier.join(steps, F.col("node") == F.col("source"))
+            candidates = stepped.selectExpr("target AS node", "level + step AS level")
+            frontier = group_by_key(candidates, ["node"]).agg(F.max("level").alias("level")).drop("key_hash")
+        ceiling += _JOINS_PER_PASS
         is_deeper = F.col("level") == ceiling
         levels, observed = materialize_observed(
-            levels, deeper=F.count_if(is_deeper), last_level=F.count_if(F.col("level") == ceiling - 1)
+            frontier, deeper=F.count_if(is_deeper), last_level=F.count_if(F.col("level") == ceiling - 1)
         )
         depths.append(levels)
         if not (observed["deeper"] and observed["last_level"]):
             return union_all(depths).groupBy("node").agg(F.nullif(F.max("level"), F.lit(ceiling)).alias("level"))
-        edges = materialize(edges.join(levels.where(is_deeper).selectExpr("node AS source"), "source", "semi"))
-        floor = ceiling
+        frontier = levels.where(is_deeper)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -159,6 +153,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return pairs.selectExpr("high AS node", "low AS component")
 
 
+def _steps(edges: DataFrame) -> DataFrame:
+    """The edges as steps of length 1, and a step of length 0 from each target to itself.
+
+    With those, an inner join keeps what has been found. So would an outer join, but Spark could not split a hub in it.
+    """
+    both = "inline(array(struct(source, 1 AS step), struct(target AS source, 0 AS step)))"
+    return materialize(edges.selectExpr(both, "target").distinct())
+
+
 def _nearest(candidates: DataFrame) -> DataFrame:
     nearest = group_by_key(candidates, ["node"]).agg(F.min(F.struct("hops", "label")).alias("best"))
     return nearest.select("node", "best.*")

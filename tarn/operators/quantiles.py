@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tarn.errors import InvalidRequest
 from tarn.functions.identifiers import quoted, top_level
 from tarn.operators.keyed import join_lookup, union_all
-from tarn.session import materialize_observed
+from tarn.session import materialize, materialize_observed
 
 SORTABLE_ROWS = 100_000
-_BUCKETS = 8192
+_BUCKETS = 4096
 _FINEST_DENOMINATOR = 1_000_000
 
 # Rules for the zero-based place of quantile q among n sorted values, in exact integer arithmetic.
@@ -49,9 +49,9 @@ def exact_quantiles(
     """
     fractions = as_fractions(quantiles)
     large = rows.groupBy(*keys).count().where(F.col("count") > sortable_rows)
-    large, observed = materialize_observed(large.select(*keys, F.monotonically_increasing_id().alias("group_no")))
-    if not observed["rows"]:
+    if large.isEmpty():
         return _sort_groups(rows, keys, metrics, fractions)
+    large = materialize(large.select(*keys, F.monotonically_increasing_id().alias("group_no")))
 
     def gathered(metric_no: int, metric: str) -> Column:
         own = F.when(F.col("metric_no") == metric_no, F.col("value"))
@@ -70,7 +70,7 @@ def narrow_to_quantiles(
 
     Each quantile starts with the whole range of its metric in its group. A pass counts the values into buckets of that
     range and keeps the bucket that holds the wanted place, until one value is left. Only bucket counts leave the
-    scanning tasks, and a settled metric is not read again. A pass narrows a range about 8,000 times, so a trillion
+    scanning tasks, and a settled metric is not read again. A pass narrows a range about 4,000 times, so a trillion
     evenly spread values take four.
     """
 

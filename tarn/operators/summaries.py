@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tarn.errors import InvalidRequest, require_one_of, typed_errors
-from tarn.functions.identifiers import top_level
-from tarn.functions.sketches import estimated_distinct
+from tarn.functions.identifiers import quoted, text_literal, top_level
+from tarn.functions.sketches import estimated_distinct, exact_distinct
 from tarn.operators.keyed import union_all
 from tarn.operators.quantiles import NEAREST_RANK, as_fractions, narrow_to_quantiles
 from tarn.sources.tables import TableSource, frame_of
@@ -23,13 +23,13 @@ PERCENTILE_ACCURACY = 10_000
 
 _LONG_FORM = "column_name string, statistic string, num_value double, text_value string"
 _COUNTS = {
-    "count": F.count,
-    "count_distinct": F.count_distinct,
+    "count": "count({})".format,
+    "count_distinct": exact_distinct,
     "approx_count_distinct": estimated_distinct,
     "distinct": estimated_distinct,
 }
-_MOMENTS = {"mean": F.mean, "stddev": F.stddev_samp}
-_EXTREMES = {"min": F.min, "max": F.max}
+_MOMENTS = {"mean": "avg({})".format, "stddev": "stddev_samp({})".format}
+_EXTREMES = {"min": "min({})".format, "max": "max({})".format}
 _NAMED = _COUNTS | _MOMENTS | _EXTREMES
 
 
@@ -71,31 +71,30 @@ def summarize_table(
         return union_all(parts)
 
 
-def _numeric_cells(names: Sequence[str], named: Sequence[str], percentiles: Mapping[str, Fraction]) -> Iterator[Column]:
+def _numeric_cells(names: Sequence[str], named: Sequence[str], percentiles: Mapping[str, Fraction]) -> Iterator[str]:
+    shares = ", ".join(f"{float(share)}D" for share in percentiles.values())
     for name in names:
-        column = top_level(name)
-        yield from (_cell(name, statistic, number=_NAMED[statistic](column)) for statistic in named)
-        if percentiles:
-            sketch = F.percentile_approx(column, [float(share) for share in percentiles.values()], PERCENTILE_ACCURACY)
-            yield from (_cell(name, statistic, number=sketch[place]) for place, statistic in enumerate(percentiles))
+        sketch = f"percentile_approx({quoted(name)}, array({shares}), {PERCENTILE_ACCURACY})"
+        yield from (_cell(name, statistic, number=_NAMED[statistic](quoted(name))) for statistic in named)
+        yield from (_cell(name, statistic, number=f"{sketch}[{place}]") for place, statistic in enumerate(percentiles))
 
 
-def _text_cells(names: Sequence[str], named: Sequence[str]) -> Iterator[Column]:
+def _text_cells(names: Sequence[str], named: Sequence[str]) -> Iterator[str]:
     for name, statistic in product(names, named):
         if statistic in _COUNTS:
-            yield _cell(name, statistic, number=_COUNTS[statistic](top_level(name)))
+            yield _cell(name, statistic, number=_COUNTS[statistic](quoted(name)))
         elif statistic in _EXTREMES:
-            yield _cell(name, statistic, text=_EXTREMES[statistic](top_level(name)))
+            yield _cell(name, statistic, text=_EXTREMES[statistic](quoted(name)))
 
 
-def _cell(name: str, statistic: str, number: Column | None = None, text: Column | None = None) -> Column:
-    return F.struct(F.lit(name), F.lit(statistic), F.lit(number).cast("double"), F.lit(text).cast("string"))
+def _cell(name: str, statistic: str, number: str = "NULL", text: str = "NULL") -> str:
+    return f"struct({text_literal(name)}, {text_literal(statistic)}, double({number}), string({text}))"
 
 
-def _in_one_scan(rows: DataFrame, cells: Iterable[Column]) -> DataFrame:
-    if not (cells := list(cells)):
+def _in_one_scan(rows: DataFrame, cells: Iterable[str]) -> DataFrame:
+    if not (listed := ", ".join(f"CAST({cell} AS struct<{_LONG_FORM}>)" for cell in cells)):
         return frame_of(rows.sparkSession, [], _LONG_FORM)
-    return rows.agg(F.array(*cells).cast(f"array<struct<{_LONG_FORM}>>").alias("cells")).select(F.inline("cells"))
+    return rows.selectExpr(f"array({listed}) AS cells").select(F.inline("cells"))
 
 
 def _exact_percentiles(rows: DataFrame, numbers: Sequence[str], percentiles: Mapping[str, Fraction]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.monitoring import applications as apps
-from tarn.monitoring import executors, jobs, sql_plans, tasks, triage
+from tarn.monitoring import executors, jobs, sql_plans, stages, tasks, triage
 from tarn.operators.reads import DEFAULT_LIMIT, BoundedResult
 from tarn.sources.event_log import read_event_log
 from tarn.sources.tables import read_table
@@ -54,6 +54,17 @@ def stage_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stage_attempts(read_event_log(spark, data_dir))
 
 
+def logged_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged stage attempt with its status, its task counts and its summed metrics."""
+    log = read_event_log(spark, data_dir)
+    return jobs.with_task_totals(jobs.stage_attempts(log).select(*jobs.STAGE_ATTEMPT, "status"), tasks.task_table(log))
+
+
+def logged_task_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact task summary, five quantiles of every metric, of every logged stage attempt."""
+    return stages.task_quantiles(tasks.task_table(read_event_log(spark, data_dir)), keys=jobs.STAGE_ATTEMPT)
+
+
 def runaway_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs still running in unfinished applications, with age and progress."""
     return jobs.runaway_jobs(read_event_log(spark, data_dir))
@@ -94,6 +105,11 @@ def plan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_plans.plan_nodes(read_event_log(spark, data_dir))
 
 
+def plan_node_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operator of every final plan with the value of each of its metrics."""
+    return sql_plans.node_metrics(read_event_log(spark, data_dir))
+
+
 def plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan metrics totalled per kind of operator across all applications."""
     return sql_plans.operator_totals(sql_plans.node_metrics(read_event_log(spark, data_dir)))

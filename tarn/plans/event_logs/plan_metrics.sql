@@ -1,15 +1,5 @@
-WITH RECURSIVE {{log_events}}, entries AS (
-    SELECT log_id, execution_id, regexp_extract(node ->> 'nodeName', '^[^ ]*') AS operator_name,
-           unnest(if(json_array_length(node, '$.metrics') > 0, json_extract(node, '$.metrics[*]'), [NULL])) AS metric
-    FROM plan_tree
-), reported AS (
-    SELECT log_id, a ->> 'ID' AS id,
-           last(try_cast(regexp_extract(a ->> 'Value', '^[+-]?\d+$') AS BIGINT) ORDER BY line_no) AS value
-    FROM (SELECT log_id, line_no, unnest(json_extract(info, '$.Accumulables[*]')) AS a
-          FROM stage_events WHERE completed)
-    GROUP BY ALL
-)
-SELECT operator_name, metric ->> 'name' AS metric_name, count(*) AS entries,
-       count(DISTINCT (e.log_id, execution_id)) AS executions, count(value) AS measured,
+WITH RECURSIVE {{log_events}}, {{node_metrics}}
+SELECT regexp_extract(node_name, '^[^ ]*') AS operator_name, metric_name, count(*) AS entries,
+       count(DISTINCT (log_id, execution_id)) AS executions, count(value) AS measured,
        sum(value)::BIGINT AS total, max(value) AS largest
-FROM entries e LEFT JOIN reported r ON r.log_id = e.log_id AND r.id = (metric ->> 'accumulatorId') GROUP BY ALL
+FROM node_metrics GROUP BY ALL

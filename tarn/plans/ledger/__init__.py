@@ -76,6 +76,11 @@ def stale_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_pins(_runs(spark, data_dir), read_table(spark, data_dir, "table_snapshots"))
 
 
+def misattributed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful runs whose recorded output snapshot is missing, unknown or another writer's."""
+    return audits.misattributed_snapshots(_runs(spark, data_dir), read_table(spark, data_dir, "table_snapshots"))
+
+
 def rerun_verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded rerun had the pins of its original and wrote the same rows."""
     return audits.verify_reruns(_runs(spark, data_dir), read_table(spark, data_dir, "output_rows"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.catalog.snapshots import COMMIT_ORDER
 from tarn.functions.values import is_filled
-from tarn.operators.keyed import join_lookup, union_all
+from tarn.operators.keyed import join_lookup, latest_per_key, union_all
 from tarn.operators.running import Running, with_running
 from tarn.session import materialize
 from tarn.transforms.ledger import distinct_runs, has_unpinned_input, run_inputs
@@ -61,6 +62,35 @@ def stale_pins(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def misattributed_snapshots(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Successful runs whose recorded output snapshot is not one that they committed, so their lineage is wrong.
+
+    ``problem`` is ``not_recorded``, ``unknown_snapshot`` or ``written_by_another``. ``own_snapshot_id`` is the latest
+    snapshot that the run did commit to its output table, if there is one.
+    """
+    claims = distinct_runs(runs.where("status = 'succeeded'"), "output_table", "output_snapshot_id")
+    named = snapshots.selectExpr(
+        "table_name AS output_table", "string(snapshot_id) AS output_snapshot_id", "struct(run_id) AS writer"
+    )
+    commits = snapshots.selectExpr("run_id", "table_name AS output_table", *COMMIT_ORDER)
+    own = latest_per_key(commits, ["run_id", "output_table"], COMMIT_ORDER)
+    return (
+        claims.join(named, ["output_table", "output_snapshot_id"], "left")
+        .where("writer.run_id IS DISTINCT FROM run_id")
+        .join(own, ["run_id", "output_table"], "left")
+        .selectExpr(
+            "run_id",
+            "output_table",
+            "output_snapshot_id",
+            """CASE WHEN coalesce(output_snapshot_id, '') = '' THEN 'not_recorded'
+                    WHEN writer IS NULL THEN 'unknown_snapshot'
+                    ELSE 'written_by_another' END AS problem""",
+            "writer.run_id AS written_by",
+            "snapshot_id AS own_snapshot_id",
+        )
+    )
+
+
 def verify_reruns(runs: DataFrame, output_rows: DataFrame) -> DataFrame:
     """Compare what every successful rerun wrote with what its original wrote, as bags of rows.
 

@@ -86,7 +86,10 @@ def test_only_changed_logs_are_loaded_again_even_after_a_stop(warehouse, folder,
         store.load(str(folder))
     assert store.table("jobs").where("status = 'running'").count() == 1
     assert store.load(str(folder)) == 1
-    assert tuples(store.table("jobs"), "log_id", "duration_ms") == [("open", 3), ("rolled", 7), ("rolled", 10)]
+    expected = [("open", 3), ("rolled", 7), ("rolled", 10)]
+    assert tuples(store.table("jobs"), "log_id", "duration_ms") == expected
+    store.compact()
+    assert tuples(warehouse.read("system.monitoring.jobs"), "log_id", "duration_ms") == expected
 
 
 def test_a_missing_folder_is_an_error(warehouse, tmp_path):
