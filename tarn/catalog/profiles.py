@@ -17,7 +17,7 @@ from tarn.functions.sketches import estimated_distinct, exact_distinct
 from tarn.operators.keyed import union_all
 from tarn.operators.reads import DEFAULT_LIMIT, BoundedResult
 from tarn.session import run_concurrently
-from tarn.sources.tables import TableSource
+from tarn.sources.tables import TableSource, frame_of
 
 _NUMERIC_MEASURES = {"mean_value": "avg", "stddev_value": "stddev_samp", "min_value": "min", "max_value": "max"}
 _NESTED = (ArrayType, MapType, StructType, VariantType)
@@ -60,6 +60,20 @@ def profile_columns(
     return rows.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
 
 
+def describe_table(source: TableSource, table: str) -> DataFrame:
+    """A table's columns with type and nullability. No rows are read."""
+    columns = [
+        {
+            "ordinal": ordinal,
+            "column_name": field.name,
+            "data_type": field.dataType.simpleString(),
+            "is_nullable": field.nullable,
+        }
+        for ordinal, field in enumerate(source.read(table).schema, start=1)
+    ]
+    return frame_of(source.spark, columns, "ordinal int, column_name string, data_type string, is_nullable boolean")
+
+
 def inspect_table(source: TableSource, table: str, sample_limit: int = DEFAULT_LIMIT) -> Inspection:
     """Profile a table's current state with exact distinct counts, and offer a bounded sample of it."""
     rows = source.read(table)

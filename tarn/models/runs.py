@@ -27,6 +27,8 @@ from tarn.transforms.ledger import distinct_runs, has_unpinned_input
 
 SLOW_FACTOR = 3
 
+# A run's history is that of its transform on the same output table, since one transform may serve many tables.
+_SAME_WORK = ("transform_name", "output_table")
 # What is assumed of a transform without history, and of every run if there is nothing to learn from.
 _PRIOR_FAILURES, _PRIOR_SUCCESSES, _PRIOR_SECONDS = 0.5, 3.5, 60.0
 
@@ -105,7 +107,7 @@ def _with_history(runs: DataFrame) -> DataFrame:
     seconds = seconds_between(F.col("submitted_at"), F.col("completed_at"))
     described = distinct_runs(
         runs,
-        "transform_name",
+        *_SAME_WORK,
         "submitted_at",
         # An outcome is never known before its own submission, whatever the clocks say.
         F.expr("if(completed_at < submitted_at, submitted_at, completed_at) AS known_at"),
@@ -128,7 +130,7 @@ def _with_history(runs: DataFrame) -> DataFrame:
         "last_run": Running("max", F.expr("if(is_outcome, struct(time, run_id, failed), NULL)")),
         "last_timed": Running("max", F.expr("if(is_outcome AND seconds > 0, struct(time, run_id, log_seconds), NULL)")),
     }
-    timeline = with_running(moments.dropna(subset=["time"]), ["transform_name"], ["time", "is_outcome"], history)
+    timeline = with_running(moments.dropna(subset=["time"]), _SAME_WORK, ["time", "is_outcome"], history)
     return timeline.where("NOT is_outcome")
 
 

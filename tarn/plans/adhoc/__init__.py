@@ -1,4 +1,4 @@
-"""Ad hoc reports, each one statement through the SQL entry point."""
+"""Ad hoc reports, written in SQL and run through the SQL entry point."""
 
 from __future__ import annotations
 
@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators import sql
+from tarn.operators.running import SLICE_ROWS, with_slices
 from tarn.plans.adhoc import statements
 from tarn.sources.tables import read_table
 
-# A user with more events than this is too large to be sorted in one task.
-BUSY_USER_ROWS = 250_000
-
 logger = logging.getLogger(__name__)
 
 
@@ -44,9 +42,12 @@ def parts_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, statements.PARTS_BY_PRICE_BAND, ["part"], cell=500)
 
 
-def previous_purchase(spark: SparkSession, data_dir: str, busy_rows: int = BUSY_USER_ROWS) -> DataFrame:
+def previous_purchase(spark: SparkSession, data_dir: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each event with the same user's latest purchase strictly before it."""
-    return _report(spark, data_dir, statements.PREVIOUS_PURCHASE, ["events"], busy_rows=busy_rows)
+    events = {"events": read_table(spark, data_dir, "events")}
+    timeline = sql.sql_frame(spark, statements.PURCHASE_TIMELINE, tables=events)
+    sliced = with_slices(timeline, ["user_id"], ["ts", "is_marker"], slice_rows)
+    return sql.sql_frame(spark, statements.PREVIOUS_PURCHASE, tables={**events, "sliced": sliced})
 
 
 def daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,12 @@ def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, statements.LARGEST_ORDERS, ["orders"])
 
 
-def moving_window(spark: SparkSession, data_dir: str, busy_rows: int = BUSY_USER_ROWS) -> DataFrame:
+def moving_window(spark: SparkSession, data_dir: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each user's events in order, with the previous value, a seven-row moving mean and a running sum."""
-    return _report(spark, data_dir, statements.MOVING_WINDOW, ["events"], busy_rows=busy_rows)
+    events = read_table(spark, data_dir, "events").where("user_id IS NOT NULL AND ts IS NOT NULL")
+    order = ["ts", "event_id", "value"]
+    sliced = with_slices(events.select("user_id", *order), ["user_id"], order, slice_rows)
+    return sql.sql_frame(spark, statements.MOVING_WINDOW, tables={"sliced": sliced})
 
 
 def customer_sets(spark: SparkSession, data_dir: str) -> DataFrame:

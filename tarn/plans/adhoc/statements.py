@@ -47,43 +47,35 @@ totals AS (
 SELECT band, coalesce(part_count, 0) AS part_count, mean_price FROM bands LEFT JOIN totals USING (band)
 """
 
-# A window per user would sort a very busy user in one task. Such users are cut into one slice per minute, and what
-# came before a slice is carried into it. Any user outside the top 1000 holds under a thousandth of the rows.
-_SLICED_EVENTS = """
-busy_users AS (
-    SELECT user_id, true AS is_busy FROM (SELECT user_id, count(*) AS n FROM events GROUP BY user_id)
-    WHERE n > :busy_rows ORDER BY n DESC, user_id LIMIT 1000
-), sliced AS (
-    SELECT /*+ BROADCAST(busy_users) */ *,
-           if(is_busy, bigint(ts - TIMESTAMP_NTZ '1970-01-01') div 60, 0) AS slice
-    FROM events LEFT JOIN busy_users USING (user_id)
-    WHERE user_id IS NOT NULL AND ts IS NOT NULL
-)"""
-
-PREVIOUS_PURCHASE = f"""
-WITH {_SLICED_EVENTS}, marked AS (
-    SELECT *, if(event_type = 'purchase', struct(ts, event_id), NULL) AS purchase FROM sliced
-), inside AS (
-    SELECT event_id, user_id, ts, slice,
-           max(purchase) OVER (PARTITION BY user_id, slice ORDER BY ts
-                               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS nearby
-    FROM marked
+# Each purchase is listed a second time, as a marker that sorts after all events of its instant.
+PURCHASE_TIMELINE = """
+SELECT event_id, user_id, ts, explode(if(event_type = 'purchase', array(false, true), array(false))) AS is_marker
+FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+# This and the moving window read "sliced", in which very busy users are cut into slices (see tarn.operators.running).
+# A window covers one slice, and what came before it is carried in.
+PREVIOUS_PURCHASE = """
+WITH inside AS (
+    SELECT *, max(if(is_marker, struct(ts, event_id), NULL))
+              OVER (PARTITION BY user_id, slice ORDER BY ts, is_marker ROWS UNBOUNDED PRECEDING) AS nearby
+    FROM sliced
 ), carried AS (
     SELECT user_id, slice,
-           max(max(purchase)) OVER (PARTITION BY user_id ORDER BY slice
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
-    FROM marked WHERE is_busy GROUP BY user_id, slice
+           max(max(if(is_marker, struct(ts, event_id), NULL)))
+           OVER (PARTITION BY user_id ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM sliced WHERE slice IS NOT NULL GROUP BY user_id, slice
 )
 SELECT event_id, user_id, ts,
-       coalesce(nearby, earlier).event_id AS purchase_id, coalesce(nearby, earlier).ts AS purchase_ts
-FROM inside LEFT JOIN carried USING (user_id, slice)
+       greatest(nearby, earlier).event_id AS purchase_id, greatest(nearby, earlier).ts AS purchase_ts
+FROM inside LEFT JOIN carried USING (user_id, slice) WHERE NOT is_marker
 UNION ALL
 SELECT event_id, user_id, ts, NULL, NULL FROM events WHERE user_id IS NULL OR ts IS NULL
 """
 
 # The first rows of a slice borrow up to six values from before it; "tail" lists those, latest first.
-MOVING_WINDOW = f"""
-WITH {_SLICED_EVENTS}, inside AS (
+MOVING_WINDOW = """
+WITH inside AS (
     SELECT user_id, slice, event_id, ts,
            row_number() OVER ordered AS place, lag(value) OVER ordered AS previous,
            sum(value) OVER so_far AS slice_sum, sum(value) OVER recent AS recent_sum,
@@ -95,7 +87,7 @@ WITH {_SLICED_EVENTS}, inside AS (
 ), from_end AS (
     SELECT user_id, slice, value,
            row_number() OVER (PARTITION BY user_id, slice ORDER BY ts DESC, event_id DESC, value DESC) AS back
-    FROM sliced WHERE is_busy
+    FROM sliced WHERE slice IS NOT NULL
 ), summaries AS (
     SELECT user_id, slice, count(*) AS slice_rows, sum(value) AS slice_total,
            sort_array(collect_list(struct(back, value)) FILTER (WHERE back <= 6)).value AS last_values

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.errors import CommitConflict
 from tarn.operators.keyed import latest_per_key
 from tarn.session import cached
 from tarn.sources.snapshot_log import Snapshot, Version
@@ -80,13 +82,18 @@ class KeyedTable:
         return transaction.warehouse.rows(version).where(leading.between(low, high))
 
     def _append(self, transaction: Transaction, rows: DataFrame) -> Snapshot:
-        written = transaction.write(self.name, rows)
-        version = transaction.head(self.name)
-        *appends, base = version.live
-        outweighs = sum(snapshot.row_count for snapshot in appends) >= base.row_count
-        if len(appends) >= (self.compact_after if outweighs else _MAX_APPENDS):
-            transaction.write(self.name, self._merged(transaction.warehouse.rows(version), version), "overwrite")
-        return written
+        self._compact_if_due(transaction.warehouse)
+        return transaction.write(self.name, rows)
+
+    def _compact_if_due(self, warehouse: Warehouse) -> None:
+        """Compacting changes no content, so it is a commit of its own, and losing a race only postpones it."""
+        with suppress(CommitConflict), warehouse.transaction() as transaction:
+            if (version := transaction.head(self.name)) is None:
+                return
+            *appends, base = version.live
+            outweighs = sum(snapshot.row_count for snapshot in appends) >= base.row_count
+            if len(appends) >= (self.compact_after if outweighs else _MAX_APPENDS):
+                transaction.write(self.name, self._merged(warehouse.rows(version), version), "overwrite")
 
     def _merged(self, rows: DataFrame, version: Version) -> DataFrame:
         is_single_write = len(version.live) == 1 and version.older is None

@@ -7,9 +7,8 @@ import pytest
 from tarn.errors import InvalidRequest, NotFound
 from tarn.monitoring import applications, executors, jobs, sql_plans, tasks, triage
 from tarn.monitoring.history import History
-from tarn.plans import event_logs
 from tarn.sources import event_log as event_log_module
-from tests.builders import app_start, event, event_log, job_end, job_start, plan_of, stage, task, tuples
+from tests.builders import app_start, event, event_log, job_end, job_start, plan_of, settings, stage, task, tuples
 
 
 def block(block_id, executor, memory):
@@ -151,9 +150,16 @@ def test_running_jobs_are_aged_by_the_clock_of_their_log(spark):
     assert found == [("live", 0, 80, 1, 1, 101), ("live", 1, None, 0, 0, None)]
 
 
-@pytest.mark.parametrize("job", [event_logs.stage_attempts, event_logs.rdd_storage, event_logs.read_sql_executions])
-def test_reports_on_several_event_types_scan_the_log_once(spark, data_root, job):
-    assert plan_of(job(spark, str(data_root / "sf0.01")), run=True).count("FileScan") == 1
+@pytest.mark.parametrize("report", [jobs.stage_attempts, executors.held_blocks, sql_plans.sql_executions])
+def test_reports_on_several_event_types_scan_the_log_once(spark, data_root, report):
+    log = event_log_module.read_event_log(spark, str(data_root / "sf0.01"))
+    assert plan_of(report(log), run=True).count("FileScan") == 1
+
+
+def test_a_question_about_one_log_filters_in_the_scan(spark, data_root):
+    log = event_log_module.read_event_log(spark, str(data_root / "sf0.01"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "EqualTo(log_id,wanted)" in plan_of(jobs.jobs(log.single("wanted")))
 
 
 @pytest.fixture

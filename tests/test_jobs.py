@@ -11,7 +11,7 @@ import pytest
 
 from tarn.cli import jobs
 from tarn.models.stage_profiles import PROFILE
-from tarn.plans import adhoc, lineage, live_tasks, models, tables, transforms
+from tarn.plans import lineage, live_tasks, models, tables, transforms
 from tarn.plans.expected import expected_sql
 from tarn.plans.lake import READINGS, REGISTRY, read_only_lake
 from tests.comparison import assert_job_matches_its_sql, duckdb_over
@@ -45,11 +45,6 @@ def test_job_matches_its_sql(spark, folder, name):
     assert assert_job_matches_its_sql(EXACT_JOBS[name], spark, folder) > 0
 
 
-@pytest.mark.parametrize("job", [adhoc.previous_purchase, adhoc.moving_window])
-def test_slicing_busy_users_changes_nothing(spark, folder, job):
-    assert_job_matches_its_sql(job, spark, folder, busy_rows=65)
-
-
 def test_approximate_summary_is_within_its_bounds(spark, folder, query):
     rows = tables.summarize_table_approx(spark, folder).collect()
     assert len(rows) == 24

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarn.catalog.profiles import inspect_table, inventory
+from tarn.catalog.profiles import describe_table, inspect_table, inventory
 from tarn.errors import InvalidRequest, JobFailed, NotFound, Unreachable, typed_errors
 from tarn.operators.reads import count_by_filter, count_rows, query_table
 from tarn.operators.sql import EXPLAIN_MODES, explain_sql, run_sql, sql_frame
@@ -73,7 +73,7 @@ def test_sql_takes_arguments_as_values_and_leaves_no_views(spark, source):
     assert tuples(sql_frame(spark, statement, {"name": "Beta"}, tables)) == [(2, "{x}")]
     assert tuples(sql_frame(spark, statement, {"name": "' OR true --"}, tables)) == []
     assert tuples(sql_frame(spark, "SELECT count(*) FROM items -- comment", tables=tables)) == [(4,)]
-    assert spark.catalog.listTables() == []
+    assert not any(table.isTemporary for table in spark.catalog.listTables())
 
 
 def test_sql_passes_set_operations_and_subqueries_through(spark, source):
@@ -139,6 +139,12 @@ def test_impossible_summaries_are_rejected(source, options):
         summarize_table(source, "items", **options)
 
 
+def test_description_comes_from_the_schema_alone(source):
+    description = describe_table(source, "items")
+    assert tuples(description)[-2:] == [(4, "un.set", "int", True), (5, "tags", "array<string>", True)]
+    assert description.inputFiles() == []
+
+
 def test_inspection_profiles_and_samples(source):
     inspection = inspect_table(source, "items", sample_limit=2)
     assert tuples(inspection.columns, "ordinal", "data_type", "filled", "distinct_count", "max_value") == [

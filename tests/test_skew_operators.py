@@ -13,7 +13,7 @@ from tarn.errors import InvalidRequest
 from tarn.operators.intervals import join_points_to_spans
 from tarn.operators.keyed import first_per_key, join_lookup, latest_per_key
 from tarn.operators.quantiles import NEAREST_RANK, as_fractions, exact_quantiles, narrow_to_quantiles
-from tarn.operators.running import Running, with_running
+from tarn.operators.running import Running, with_running, with_slices
 from tests.builders import at, frame, plan_of, settings, tuples
 
 TINY_SKEW_LIMITS = {
@@ -57,8 +57,8 @@ def test_join_lookup_never_matches_null_keys(spark):
     assert tuples(join_lookup(rows, lookup, ["k"], "left")) == [(None, None), (0, "zero"), (1, None)]
 
 
-@pytest.mark.parametrize("slice_seconds", [60, 3600, 10**9])
-def test_running_aggregates_do_not_depend_on_the_slices(spark, slice_seconds):
+@pytest.mark.parametrize("slice_rows", [10, 100, 1000])
+def test_running_aggregates_do_not_depend_on_the_slices(spark, slice_rows):
     draw = random.Random(1)
     rows = [(draw.choice("aaab"), at(draw.randrange(300)), n, draw.choice([None, 1, 5, -2])) for n in range(200)]
     aggregates = {
@@ -72,7 +72,13 @@ def test_running_aggregates_do_not_depend_on_the_slices(spark, slice_seconds):
         later = [other[2] for other in rows if other[0] == row[0] and other[1:3] > row[1:3]]
         expected.append((*row, sum(earlier), max(earlier, default=None), min(later, default=None)))
     given = frame(spark, "k string, t timestamp_ntz, n int, v int", rows)
-    assert tuples(with_running(given, ["k"], ["t", "n"], aggregates, slice_seconds)) == sorted(expected)
+    assert tuples(with_running(given, ["k"], ["t", "n"], aggregates, slice_rows)) == sorted(expected)
+
+
+def test_even_a_key_made_of_copies_is_sliced_evenly(spark):
+    rows = spark.range(9000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS k", "7 AS t")
+    sizes = dict(with_slices(rows, ["k"], ["t"], slice_rows=1000).groupBy("slice").count().collect())
+    assert sizes.pop(None) == 6000 and sum(sizes.values()) == 3000 and max(sizes.values()) <= 1000
 
 
 @pytest.mark.parametrize("sortable_rows", [0, 10, 10_000])

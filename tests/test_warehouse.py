@@ -130,10 +130,11 @@ def test_concurrent_appends_all_survive(spark, warehouse):
     assert read_ids(warehouse) == list(range(8))
 
 
-@pytest.mark.parametrize("mode", ["create", "overwrite"])
-def test_replacing_a_table_that_moved_on_is_a_conflict(spark, warehouse, mode):
+@pytest.mark.parametrize("modes", [["create"], ["overwrite"], ["append", "overwrite"]])
+def test_replacing_a_table_that_moved_on_is_a_conflict(spark, warehouse, modes):
     slow = warehouse.transaction()
-    slow.write("t", ids(spark, 1), mode)
+    for mode in modes:
+        slow.write("t", ids(spark, 1), mode)
     Warehouse(spark, warehouse.root).write("t", ids(spark, 2))
     with pytest.raises(CommitConflict):
         slow.commit()
