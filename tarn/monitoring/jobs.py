@@ -67,13 +67,9 @@ def stage_attempts(log: EventLog) -> DataFrame:
     )
     never_ran = (
         starts.join(ends.select(*JOB, F.lit(True).alias("job_ended")), JOB, "left")
-        .selectExpr(
-            "log_id",
-            "line_no",
-            "job_ended",
-            """inline(transform(array_compact(stage_ids), id -> struct(
-                   id AS stage_id, get(filter(stage_infos, info -> info.`Stage ID` = id), 0) AS info)))""",
-        )
+        .select("*", F.col("stage_infos.`Stage ID`").alias("described"))
+        .select("*", listed_stage())
+        .withColumn("info", F.expr("get(stage_infos, int(array_position(described, stage_id) - 1))"))
         .groupBy(*STAGE)
         .agg(F.max_by("info", "line_no").alias("info"), F.bool_or(F.isnull("job_ended")).alias("is_awaited"))
         .join(submitted.union(completed), STAGE, "anti")

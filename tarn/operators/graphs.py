@@ -67,19 +67,21 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every pair joined by a path; a node on a cycle is paired with itself.
 
     With all paths of up to ``span`` hops known, those of exactly ``span`` hops are extended by the known ones, which
-    doubles the span in each pass. Only new pairs are written.
+    doubles the span. Where hubs make those farthest pairs outnumber the edges, that join could grow with the cube of
+    the nodes, so such a pass extends by one edge only. Only new pairs are written.
     """
     newest, observed = materialize_observed(edges.distinct().withColumn("hops", F.lit(1)), farthest=F.count("hops"))
-    known, span = newest, 1
+    known, span, edge_count = newest, 1, observed["rows"]
     while observed["farthest"]:
+        stride = span if observed["farthest"] <= 2 * edge_count else 1
         first_legs = newest.where(F.col("hops") == span).selectExpr("source", "target AS via")
         longer = (
-            first_legs.join(known.withColumnRenamed("source", "via"), "via")
+            first_legs.join(known.where(F.col("hops") <= stride).withColumnRenamed("source", "via"), "via")
             .groupBy("source", "target")
             .agg((F.min("hops") + span).alias("hops"))
             .join(known, ["source", "target"], "anti")
         )
-        span *= 2
+        span += stride
         newest, observed = materialize_observed(longer, farthest=F.count_if(F.col("hops") == span))
         known = known.unionByName(newest)
     return known

@@ -70,10 +70,15 @@ class Warehouse:
         return self.rows(Version((self.snapshot(table, version),)))
 
     def rows(self, version: Version) -> DataFrame:
-        """The rows of a version. Only its non-empty snapshots' folders are listed, and filters reach the scans."""
-        schema = _declared_schema(version.snapshot.schema_json)
-        parts = [*self._own_rows(version, schema), *self._imported_rows(version, schema)] or [self._no_rows]
-        return union_all(part.drop("snapshot_id") if schema is None else part.to(schema) for part in parts)
+        """The rows of a version. Only its non-empty snapshots' folders are listed, and filters reach the scans.
+
+        A snapshot that recorded no schema has that of its nearest live ancestor, or else all stored columns.
+        """
+        schema = next(filter(None, (_declared_schema(snapshot.schema_json) for snapshot in version.live)), None)
+        parts = list(self._own_rows(version, schema))
+        for stored in self._imported_rows(version, schema):
+            parts.append(stored.drop("snapshot_id") if schema is None else stored.to(schema))
+        return union_all(parts) if parts else self._no_rows.to(schema)
 
     def transaction(self) -> Transaction:
         """Start a group of writes that become visible together."""
@@ -104,7 +109,8 @@ class Warehouse:
             yield self.spark.read.schema(schema).parquet(*(self.location(table, each.snapshot_id) for each in own))
         if version.older is not None and Folder(self.spark, self.root).holds(_table_folder(table)):
             reader = self.spark.read.schema(StructType([*schema, StructField("snapshot_id", LongType())]))
-            yield reader.parquet(f"{self.root}/{_table_folder(table)}").join(version.older, "snapshot_id", "semi")
+            stored = reader.parquet(f"{self.root}/{_table_folder(table)}")
+            yield stored.join(version.older, "snapshot_id", "semi").drop("snapshot_id")
 
     def _imported_rows(self, version: Version, schema: StructType | None) -> Iterator[DataFrame]:
         # Without a declared schema the stored rows supply one, so even empty snapshots are opened.

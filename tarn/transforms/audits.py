@@ -95,7 +95,7 @@ def verify_reruns(runs: DataFrame, output_rows: DataFrame) -> DataFrame:
     """Compare what every successful rerun wrote with what its original wrote, as bags of rows.
 
     ``output_rows`` holds the rows by ``snapshot_id``; pairs that lack rows on either side are left out. Only the
-    rerun's rows look for their match, so an original with many reruns is not copied once for each of them.
+    smaller side's rows look for their match, so a large output that is in many pairs is not copied for each of them.
     """
     succeeded = distinct_runs(
         runs.where("status = 'succeeded' AND output_snapshot_id IS NOT NULL"),
@@ -125,22 +125,23 @@ def verify_reruns(runs: DataFrame, output_rows: DataFrame) -> DataFrame:
     rows = output_rows.select(F.col("snapshot_id").cast("string").alias("snapshot"), content)
     bags = materialize(join_lookup(rows, compared, ["snapshot"], "semi").groupBy("snapshot", "content").count())
 
-    def bag(side: str) -> DataFrame:
-        return bags.toDF(side, "content", f"{side}_copies")
-
     def size(side: str) -> DataFrame:
-        return bag(side).groupBy(side).agg(F.sum(f"{side}_copies").alias(f"{side}_rows"))
+        return bags.groupBy(F.col("snapshot").alias(side)).agg(F.sum("count").alias(f"{side}_rows"))
 
+    sized = join_lookup(join_lookup(pairs, size("original"), ["original"]), size("rerun"), ["rerun"]).selectExpr(
+        "*",
+        "if(rerun_rows <= original_rows, rerun, original) AS smaller",
+        "if(rerun_rows <= original_rows, original, rerun) AS larger",
+    )
     shared = (
-        bag("rerun")
-        .join(pairs.select("rerun", "original").distinct(), "rerun")
-        .join(bag("original"), ["original", "content"])
-        .groupBy("rerun", "original")
-        .agg(F.sum(F.least("rerun_copies", "original_copies")).alias("shared_rows"))
+        bags.toDF("smaller", "content", "smaller_copies")
+        .join(sized.select("smaller", "larger").distinct(), "smaller")
+        .join(bags.toDF("larger", "content", "larger_copies"), ["larger", "content"])
+        .groupBy("smaller", "larger")
+        .agg(F.sum(F.least("smaller_copies", "larger_copies")).alias("shared_rows"))
     )
-    sized = join_lookup(join_lookup(pairs, size("original"), ["original"]), size("rerun"), ["rerun"])
     return (
-        sized.join(shared, ["rerun", "original"], "left")
+        sized.join(shared, ["smaller", "larger"], "left")
         .fillna({"shared_rows": 0})
         .selectExpr(
             "run_id",

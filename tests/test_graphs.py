@@ -24,6 +24,7 @@ GRAPHS = {
     "empty": [],
     "sparse with cycles": random_edges(1, 40, 50) + [(41, 41), (42, 43), (43, 42)],
     "dense and acyclic": [(min(edge), max(edge)) for edge in random_edges(2, 25, 90) if edge[0] != edge[1]],
+    "hub with a tail": [edge for spoke in range(1, 15) for edge in ((0, spoke), (spoke, 0))] + [(14, 20), (20, 21)],
     "long path": shuffled_path(32),
 }
 

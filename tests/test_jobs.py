@@ -15,8 +15,10 @@ from tarn.plans import lineage, live_tasks, models, tables, transforms
 from tarn.plans.expected import expected_sql
 from tarn.plans.lake import READINGS, REGISTRY, read_only_lake
 from tests.comparison import assert_job_matches_its_sql, duckdb_over
+from tests.damage import RULES, write_damaged_copy
 
 EXACT_JOBS = {name: job for name, job in jobs().items() if expected_sql(job)}
+PLATFORM_JOBS = [name for name, job in EXACT_JOBS.items() if any(table in expected_sql(job) for table in RULES)]
 
 
 @pytest.fixture
@@ -24,6 +26,13 @@ def folder(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def damaged_folder(data_root, tmp_path_factory):
+    target = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(data_root / "sf0.01", target, seed=1)
+    return target
+
+
 @pytest.fixture
 def query(folder):
     with duckdb_over(folder) as connection:
@@ -45,6 +54,11 @@ def test_job_matches_its_sql(spark, folder, name):
     assert assert_job_matches_its_sql(EXACT_JOBS[name], spark, folder) > 0
 
 
+@pytest.mark.parametrize("name", PLATFORM_JOBS)
+def test_job_matches_its_sql_on_damaged_tables(spark, damaged_folder, name):
+    assert assert_job_matches_its_sql(EXACT_JOBS[name], spark, damaged_folder) > 0
+
+
 def test_approximate_summary_is_within_its_bounds(spark, folder, query):
     rows = tables.summarize_table_approx(spark, folder).collect()
     assert len(rows) == 24

@@ -41,7 +41,7 @@ def imported(spark):
         snapshot(30, 50, "append", 3, schema_json=None),
         snapshot(10, 30, "overwrite", 4, schema_json=narrow),
         snapshot(20, 10, "append", 4, schema_json=wide),
-        snapshot(60, 70, "append", 10**8, table_name="broken", schema_json=narrow),
+        snapshot(60, 70, "append", 10**8, table_name="broken", schema_json="not json"),
     )
     stored = [(number, number, "x") for number in (10, 20, 30, 40, 50, 60, 70, 99)]
     rows = frame(spark, "snapshot_id bigint, id bigint, note string", stored)
@@ -63,8 +63,8 @@ def test_versions_follow_parents_across_rollbacks_and_overwrites(spark, imported
 
 def test_a_version_has_the_schema_of_its_snapshot(spark, imported):
     lake = Warehouse(spark, imported=imported)
-    assert lake.read("t", "40").columns == ["id"]
-    assert lake.read("t", "30").columns == ["id", "note"]
+    assert lake.read("t", "40").columns == lake.read("t", "30").columns == ["id"]
+    assert lake.read("broken").columns == ["id", "note"]
     assert lake.read("t").dtypes == [("id", "bigint"), ("note", "string"), ("new", "date")]
     with pytest.raises(InvalidRequest):
         lake.transaction()
