@@ -6,6 +6,11 @@ No traversal has a depth limit, and all of them end on cyclic graphs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +26,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     ``links`` has one row per node: ``(node, parent, label, weight)``. So has the result: ``last`` is the label of the
     last node visited, ``length`` counts the visited nodes and ``weight`` adds theirs. ``endless`` marks walks that run
-    into a cycle, whose other columns mean nothing. Walks jump along the stretches that other walks have covered, so
-    the number of passes is logarithmic in the longest chain, and only unfinished walks are rewritten.
+    into a cycle, whose other columns mean nothing.
+
+    Links between rows that lie close together are followed on the spot, so it pays to pass related rows together.
+    After that, walks jump along the stretches that other walks have covered: the number of passes is logarithmic in
+    the longest chain, and only unfinished walks are rewritten.
     """
     is_open = F.col("parent").isNotNull()
-    start = links.selectExpr("node", "parent", "label AS last", "1L AS length", "weight")
-    walks, observed = materialize_observed(start, open=F.count_if(is_open))
+    start = links.selectExpr("node", "parent", "label AS last", "1L AS length", "bigint(weight) AS weight")
+    walks, observed = materialize_observed(_advanced_within_batches(start), open=F.count_if(is_open))
     finished = []
     while observed["open"]:
         stretches = union_all([*finished, walks]).alias("ahead")
@@ -155,6 +163,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return pairs.selectExpr("high AS node", "low AS component")
 
 
+def _advanced_within_batches(walks: DataFrame) -> DataFrame:
+    """Take each walk as far as the rows of its own Arrow batch lead."""
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, parent, last, *counters = batch.columns
+            ahead = np.array(pc.index_in(parent, node).fill_null(-1))
+            end, totals = np.arange(len(batch)), np.array(counters)
+            for _ in range(len(batch).bit_length()):
+                moving = np.flatnonzero(ahead >= 0)
+                onto = ahead[moving]
+                totals[:, moving] += totals[:, onto]
+                end[moving], ahead[moving] = end[onto], ahead[onto]
+            yield pa.record_batch([node, parent.take(end), last.take(end), *totals], batch.schema.names)
+
+    return walks.mapInArrow(advance, walks.schema)
+
+
 def _steps(edges: DataFrame) -> DataFrame:
     """The edges as steps of length 1, and a step of length 0 from each target to itself.
 

@@ -136,12 +136,12 @@ def _may_be_of(types: Collection[str]) -> Column:
     line = F.col("line")
     start = F.substring_index(line, '"', 4)
     announced = F.substring_index(F.substring_index(start, '"', -1), _TYPE_MARKER, -1)
-    verdict = ~line.startswith(_USUAL_START) | announced.isin(*types) | start.contains("\\")
+    may_be = ~line.startswith(_USUAL_START) | announced.isin(*types) | start.contains("\\")
     # Most lines are about tasks, and one comparison of bytes settles those.
     for name in TASK_EVENTS:
         is_of_type = line.startswith(f'{_USUAL_START}{_TYPE_MARKER}{name}"')
-        verdict = is_of_type | verdict if name in types else ~is_of_type & verdict
-    return verdict
+        may_be = (is_of_type | may_be) if name in types else (~is_of_type & may_be)
+    return may_be
 
 
 def _parse(lines: DataFrame, wanted: Wanted) -> DataFrame:
@@ -162,8 +162,8 @@ def _flatten(parsed: DataFrame, wanted: Wanted) -> DataFrame:
             for name in wanted
             if (name, column) in fields
         }
-        # Branch only where the types differ: a generated method that grows too long is never compiled by the JVM.
-        if len(set(members.values())) == 1:
+        # Branch only where it matters: a generated method that grows too long is never compiled by the JVM.
+        if len(set(members.values())) == 1 and column not in _id_columns(wanted):
             return f"{next(iter(members.values()))} AS {column}"
         cases = " ".join(f"WHEN '{name}' THEN {member}" for name, member in members.items())
         return f"CASE event_type {cases} END AS {column}"

@@ -93,7 +93,9 @@ class KeyedTable:
             *appends, base = version.live
             outweighs = sum(snapshot.row_count for snapshot in appends) >= base.row_count
             if len(appends) >= (self.compact_after if outweighs else _MAX_APPENDS):
-                transaction.write(self.name, self._merged(warehouse.rows(version), version), "overwrite")
+                # Written in key order, the table stays cheap to search by the range of its first key.
+                merged = self._merged(warehouse.rows(version), version).repartitionByRange(*self.keys)
+                transaction.write(self.name, merged.sortWithinPartitions(*self.keys), "overwrite")
 
     def _merged(self, rows: DataFrame, version: Version) -> DataFrame:
         is_single_write = len(version.live) == 1 and version.older is None

@@ -127,18 +127,20 @@ def rerun_chains(runs: DataFrame) -> DataFrame:
 
     ``root_lost`` says that the root itself repeats a run the ledger lacks. A run whose walk never ends has only nulls.
     """
-    once = materialize(distinct_runs(runs, "rerun_of", (F.col("status") == "succeeded").alias("succeeded")))
-    links = once.selectExpr(
+    links = distinct_runs(runs, "rerun_of", "status").selectExpr(
         "run_id AS node",
         "rerun_of AS parent",
-        "struct(run_id AS root_run_id, rerun_of IS NOT NULL AS root_lost) AS label",
-        "0 AS weight",
+        "struct(run_id, rerun_of IS NOT NULL AS is_lost) AS label",
+        "int(status = 'succeeded') AS weight",
     )
-    roots = follow_chains(links).where("NOT endless").selectExpr("node AS run_id", "last.*", "int(length - 1) AS hops")
-    members = once.join(roots, "run_id", "left")
-    families = members.groupBy("root_run_id").agg(
-        F.count("*").alias("family_runs"), F.max("succeeded").alias("family_succeeded")
+    walks = follow_chains(links).selectExpr(
+        "node AS run_id",
+        "if(endless, NULL, last.run_id) AS root_run_id",
+        "int(if(endless, NULL, length - 1)) AS hops",
+        "if(endless, NULL, last.is_lost) AS root_lost",
+        "weight > 0 AS met_success",
     )
-    return join_lookup(members, families, ["root_run_id"], "left").select(
-        "run_id", "root_run_id", "hops", "root_lost", "family_runs", "family_succeeded"
+    families = walks.groupBy("root_run_id").agg(
+        F.count("*").alias("family_runs"), F.max("met_success").alias("family_succeeded")
     )
+    return join_lookup(walks, families, ["root_run_id"], "left").drop("met_success")

@@ -84,12 +84,13 @@ def test_connected_components(spark, edges):
     assert tuples(graphs.connected_components(as_frame(spark, edges))) == expected
 
 
-def test_follow_chains_through_long_broken_and_endless_chains(spark):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_follow_chains_through_long_broken_and_endless_chains(spark, partitions):
     chain = [(node, node - 1 if node else None, f"n{node}", node) for node in range(700)]
     broken = [(800, 999, None, 1), (801, 800, "child", 2)]
     endless = [(900, 901, "", 1), (901, 900, "", 1), (902, 900, "", 1), (903, 903, "", 1)]
     links = frame(spark, "node int, parent int, label string, weight long", chain + broken + endless)
-    walks = graphs.follow_chains(links)
+    walks = graphs.follow_chains(links.repartition(partitions, "node"))
     expected = [(node, "n0", node + 1, node * (node + 1) // 2, False) for node in range(700)]
     assert tuples(walks.where("NOT endless")) == [*expected, (800, None, 1, 1, False), (801, None, 2, 3, False)]
     assert tuples(walks.where("endless"), "node") == [(900,), (901,), (902,), (903,)]
