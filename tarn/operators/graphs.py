@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.keyed import group_by_key, join_lookup, union_all
+from tarn.operators.keyed import join_lookup, union_all
 from tarn.session import materialize, materialize_observed
 
 _JOINS_PER_PASS = 4
@@ -105,7 +105,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     frontier = reached = materialize(origins.withColumn("hops", F.lit(0)))
     for passes in range(1, _BREADTH_FIRST_PASSES + 1):
         for _ in range(_JOINS_PER_PASS):
-            stepped = frontier.join(steps, F.col("node") == F.col("source"))
+            stepped = join_lookup(steps, frontier.withColumnRenamed("node", "source"), ["source"])
             frontier = _nearest(stepped.selectExpr("target AS node", "hops + step AS hops", "label"))
         is_farthest = F.col("hops") == passes * _JOINS_PER_PASS
         found, observed = materialize_observed(frontier.join(reached, "node", "anti"), farthest=F.count_if(is_farthest))
@@ -127,9 +127,9 @@ def dependency_levels(edges: DataFrame) -> DataFrame:
     frontier, ceiling, depths = steps.where("step = 0").selectExpr("target AS node", "1 AS level"), 1, []
     while True:
         for _ in range(_JOINS_PER_PASS):
-            stepped = frontier.join(steps, F.col("node") == F.col("source"))
+            stepped = join_lookup(steps, frontier.withColumnRenamed("node", "source"), ["source"])
             candidates = stepped.selectExpr("target AS node", "level + step AS level")
-            frontier = group_by_key(candidates, ["node"]).agg(F.max("level").alias("level")).drop("key_hash")
+            frontier = candidates.groupBy("node").agg(F.max("level").alias("level"))
         ceiling += _JOINS_PER_PASS
         is_deeper = F.col("level") == ceiling
         levels, observed = materialize_observed(
@@ -191,5 +191,5 @@ def _steps(edges: DataFrame) -> DataFrame:
 
 
 def _nearest(candidates: DataFrame) -> DataFrame:
-    nearest = group_by_key(candidates, ["node"]).agg(F.min(F.struct("hops", "label")).alias("best"))
+    nearest = candidates.groupBy("node").agg(F.min(F.struct("hops", "label")).alias("best"))
     return nearest.select("node", "best.*")

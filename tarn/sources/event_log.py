@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tarn.functions.identifiers import quoted
 from tarn.functions.json_text import with_json
-from tarn.operators.keyed import group_by_key
 from tarn.session import materialize_observed
 from tarn.sources.event_types import EVENT_TYPES, TASK_EVENTS, Field
 from tarn.sources.files import Folder
@@ -58,7 +57,7 @@ class EventLog:
             F.max_by(F.struct("line_no", *columns), F.expr(f"if(event_type = '{name}', line_no, NULL)")).alias(name)
             for name, columns in wanted.items()
         )
-        return group_by_key(self.read(**wanted), ["log_id", *_id_columns(wanted)]).agg(*last_events).drop("key_hash")
+        return self.read(**wanted).groupBy("log_id", *_id_columns(wanted)).agg(*last_events)
 
     def last(self, **wanted: Sequence[str]) -> list[DataFrame]:
         """One frame per type, in the order asked, with the last event of each id.
@@ -66,7 +65,7 @@ class EventLog:
         The frames differ only above a common aggregate whose result is opaque to the optimizer. A query that uses
         several of them therefore scans and parses the log once and reuses that shuffle.
         """
-        groups = group_by_key(self.read(**wanted), ["log_id", "event_type", *_id_columns(wanted)])
+        groups = self.read(**wanted).groupBy("log_id", "event_type", *_id_columns(wanted))
         whole_event = F.struct("log_id", "line_no", "event_type", *_columns(wanted))
         events = groups.agg(F.max_by(whole_event, "line_no").alias("event")).select("event.*")
         return [
