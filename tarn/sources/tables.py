@@ -1,4 +1,4 @@
-"""Named tables: a folder of Parquet tables, or a namespace of the session's catalog."""
+"""Tables that are opened by name, such as those in a folder of Parquet tables."""
 
 from __future__ import annotations
 
@@ -49,26 +49,6 @@ class ParquetFolder:
         return [name.removesuffix(".parquet") for name in Folder(self.spark, self.path).names("*.parquet")]
 
 
-@dataclass(frozen=True)
-class SessionCatalog:
-    """The tables and views that the session's catalogs know, whatever their format."""
-
-    spark: SparkSession
-
-    def read(self, table: str, version: str | None = None) -> DataFrame:
-        """Open a table. A ``version`` needs a table format with time travel, such as Iceberg or Delta Lake."""
-        with typed_errors(f"reading table {table!r}"):
-            if not self.spark.catalog.tableExists(table):
-                raise NotFound(f"no table {table!r} in the session's catalog")
-            return (self.spark.read.option("versionAsOf", version) if version else self.spark.read).table(table)
-
-    def table_names(self, namespace: str, pattern: str | None = None) -> list[str]:
-        """The qualified names of a namespace's permanent tables and views."""
-        with typed_errors(f"listing namespace {namespace!r}"):
-            tables = self.spark.catalog.listTables(namespace, pattern)
-        return sorted(f"{namespace}.{table.name}" for table in tables if not table.isTemporary)
-
-
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open one table of a :class:`ParquetFolder`."""
     return ParquetFolder(spark, folder).read(table)

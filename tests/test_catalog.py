@@ -4,8 +4,9 @@ import pytest
 
 from tarn.catalog.search import describe_tables, find_tables, list_namespaces
 from tarn.catalog.snapshots import live_sets, schema_drift
-from tarn.errors import NotFound
-from tests.builders import frame, schema_json, snapshot, table, tuples
+from tarn.errors import InvalidRequest, NotFound
+from tarn.sources.session_catalog import SessionCatalog
+from tests.builders import at, frame, schema_json, snapshot, table, tuples
 
 
 @pytest.fixture
@@ -70,3 +71,25 @@ def test_live_sets_stop_at_overwrites_and_expired_parents(spark):
         (4, 4, 1, 0, 0),
         (5, None, 1, 0, 0),
     ]
+
+
+def test_the_session_catalog_lists_what_it_holds(spark):
+    spark.sql("CREATE NAMESPACE listed")
+    spark.sql("CREATE TABLE listed.visits (id bigint, day date) USING parquet PARTITIONED BY (day)")
+    live = SessionCatalog(spark)
+    assert (live.catalog_names(), live.current_namespace()) == (["spark_catalog"], "spark_catalog.default")
+    assert live.namespace_names("list*") == ["listed"] and live.function_names(pattern="max*") == ["max", "max_by"]
+    assert tuples(live.columns("listed.visits")) == [(1, "id", "bigint", True, False), (2, "day", "date", True, True)]
+    with pytest.raises(NotFound):
+        live.columns("listed.missing")
+    with pytest.raises(InvalidRequest):
+        live.write("listed.visits", spark.range(1))
+
+
+def test_the_current_version_comes_from_the_snapshots_metadata_table(spark):
+    # A namespace with a table called snapshots stands in for a table format's metadata.
+    spark.sql("CREATE NAMESPACE versioned")
+    commits = frame(spark, "snapshot_id bigint, committed_at timestamp_ntz", [(9, at(1)), (4, at(2))])
+    commits.write.saveAsTable("versioned.snapshots")
+    live = SessionCatalog(spark)
+    assert (live.current_version("versioned"), live.current_version("default.missing")) == ("4", None)

@@ -9,7 +9,8 @@ from tarn.errors import InvalidRequest, JobFailed, NotFound, Unreachable, typed_
 from tarn.operators.reads import count_by_filter, count_rows, query_table
 from tarn.operators.sql import EXPLAIN_MODES, explain_sql, run_sql, sql_frame
 from tarn.operators.summaries import summarize_table
-from tarn.sources.tables import ParquetFolder, SessionCatalog
+from tarn.sources.session_catalog import SessionCatalog
+from tarn.sources.tables import ParquetFolder
 from tests.builders import plan_of, tuples, write_table
 
 ITEMS = [(1, "alpha", 1.5), (2, "Beta", None), (3, None, 3.5), (4, "alpha", 3.5)]
