@@ -81,14 +81,14 @@ class MonitoringStore:
             )
             if not work["rows"]:
                 return 0
-            if known.isEmpty():
-                lines = read_log_lines(spark, [folder])
+            max_tasks = max(cores, work["bytes"] // _BYTES_PER_TASK + work["files"] // _FILES_PER_TASK)
+            if self.warehouse.log.find(self._name("logs")) is None:
+                lines = read_log_lines(spark, [folder], max_tasks)
             elif work["files"] <= MAX_INCREMENTAL_FILES:
-                lines = read_log_lines(spark, [row.path for row in files.join(changed, "log_id", "semi").collect()])
+                paths = [row.path for row in files.join(changed, "log_id", "semi").collect()]
+                lines = read_log_lines(spark, paths, max_tasks)
             else:
-                lines = read_log_lines(spark, [folder]).join(changed, "log_id", "semi")
-            # Spark would give every few dozen small files a task, and so a small Parquet file, of their own.
-            lines = lines.coalesce(max(cores, work["bytes"] // _BYTES_PER_TASK + work["files"] // _FILES_PER_TASK))
+                lines = read_log_lines(spark, [folder], max_tasks).join(changed, "log_id", "semi")
             self._replace(changed.select("log_id", "fingerprint"), parse_all(lines))
             return work["rows"]
 

@@ -17,7 +17,12 @@ from tarn.sources.warehouse import Transaction, Warehouse
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# The most keys, as hashes of eight bytes, that are broadcast to look a batch up.
+BROADCAST_KEYS = 2_000_000
+
 _MAX_APPENDS = 1000
+# A table of less than this many times a batch's rows is cheap enough to shuffle along with the batch.
+_SMALL_TABLE_BATCHES = 4
 
 
 def keep_one(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,17 +74,23 @@ class KeyedTable:
         return self._merged(warehouse.rows(version), version)
 
     def nearby(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
-        """The stored rows, unmerged, within the range that ``rows`` span in the first key column.
+        """The stored rows, unmerged, that may share a key with ``rows``. Callers still join on the keys.
 
-        Where that column rises with time, Parquet statistics skip all but the recent files. This reads ``rows`` once.
+        Only the range that ``rows`` span in the first key column is read; where that column rises with time, Parquet
+        statistics skip all but the recent files. A batch of at most :data:`BROADCAST_KEYS` rows also filters a much
+        larger table in place, so that a stream does not shuffle its whole history with every batch.
         """
         version = transaction.head(self.name)
         if version is None:
             return rows.limit(0)
         leading = F.col(self.keys[0])
-        span = rows.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        count, *span = rows.agg(F.count("*"), F.min(leading).cast("string"), F.max(leading).cast("string")).first()
         low, high = (F.lit(bound).cast(rows.schema[self.keys[0]].dataType) for bound in span)
-        return transaction.warehouse.rows(version).where(leading.between(low, high))
+        stored = transaction.warehouse.rows(version).where(leading.between(low, high))
+        if count > BROADCAST_KEYS or sum(each.row_count for each in version.live) < _SMALL_TABLE_BATCHES * count:
+            return stored
+        key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in self.keys))
+        return stored.join(F.broadcast(rows.select(key_hash.alias("key_hash"))), key_hash == F.col("key_hash"), "semi")
 
     def _append(self, transaction: Transaction, rows: DataFrame) -> Snapshot:
         self._compact_if_due(transaction.warehouse)

@@ -1,42 +1,64 @@
-"""Event logs as Spark leaves them in ``spark.eventLog.dir``, plain or compressed with zstd.
+"""Event logs as Spark leaves them in ``spark.eventLog.dir``, plain or compressed with zstd, lz4 or snappy.
 
 A log is one file ``<log id>``, or a folder ``eventlog_v2_<log id>`` of rolled files ``events_<n>_<log id>``. Compressed
-files end in ``.zstd``, followed by ``.inprogress`` on an unfinished single file and ``.compact`` on a compacted one.
+files end in their codec, followed by ``.inprogress`` on an unfinished single file and ``.compact`` on a compacted one.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FILE_NAME = r"^(?:events_(\d+)_)?(.+?)(?:\.zstd?)?(?:\.compact|\.inprogress)?$"
+from tarn.sources import log_codecs
+
+# A compressed file cannot be split. Beyond this size its one reader only decodes it, and other tasks parse the lines.
+UNSPLIT_BYTES = 32 << 20
+
+_FILE_NAME = r"^(?:events_(\d+)_)?(.+?)(?:\.(zstd?|lz4|snappy))?(?:\.(compact|inprogress))?$"
+_FILE_NO, _LOG_ID, _CODEC, _STATE = range(1, 5)
 _STATUS_MARKER = "appstatus_"
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_BYTES_PER_BATCH = 8 << 20
+_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The decoders travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(log_codecs)
 
 
 def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(log_id, file_no, path, length)`` of every log file. No content is read."""
-    return _files(spark, [folder]).select(*_log_and_file(), "path", "length")
+    files = spark.read.load(folder, "binaryFile", **_OPTIONS)
+    return files.where(_is_log_file()).select(*_log_and_file(), "path", "length")
+
+
+def read_log_lines(spark: SparkSession, paths: Sequence[str], max_tasks: int | None = None) -> DataFrame:
+    """``(log_id, file_no, line_no, line)`` of the given files or folders, with no large file left in one partition.
+
+    Spark gives every few dozen small files a task of their own; ``max_tasks`` packs them more tightly.
+    """
+    text, files = (spark.read.load(list(paths), source, **_OPTIONS) for source in ("text", "binaryFile"))
 
+    def lines_where(chosen: Column) -> DataFrame:
+        return number_lines(_text_lines(text.where(chosen))).union(number_lines(_decoded_lines(files.where(chosen))))
 
-def read_log_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``(log_id, file_no, line_no, line)`` of the given files or folders. Large plain files are read in parallel."""
-    text = _located(spark.read.options(**_TEXT_OPTIONS).text(list(paths)))
-    return number_lines(text).union(number_lines(_decompressed(_files(spark, paths).where(_hides_its_codec()))))
+    is_oversized = (_name_part(_CODEC) != "") & (F.col("_metadata.file_size") > UNSPLIT_BYTES)
+    in_place, spread = lines_where(~is_oversized), lines_where(is_oversized).repartition("log_id", "line_no")
+    return (in_place.coalesce(max_tasks) if max_tasks else in_place).union(spread)
 
 
 def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the lines of files as they appear. Each file is read once, so deliver files when they are closed.
 
+    Files still marked as in progress are left until they are renamed, and compacted ones only repeat earlier files.
     Lines can only be numbered batch by batch: pass each batch through :func:`number_lines`.
     """
-    return _located(spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=max_files_per_batch).text(folder))
+    options, is_new = {**_OPTIONS, "maxFilesPerTrigger": max_files_per_batch}, _name_part(_STATE) == ""
+    text = spark.readStream.load(folder, "text", **options)
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
+    return _text_lines(text.where(is_new)).union(_decoded_lines(files.where(is_new)))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -48,42 +70,38 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select("log_id", "file_no", line_no.alias("line_no"), "line")
 
 
-def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).where(_is_log_file())
-
-
-def _located(text: DataFrame) -> DataFrame:
+def _text_lines(text: DataFrame) -> DataFrame:
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    readable = text.where(_is_log_file() & ~_hides_its_codec())
+    readable = text.where(_is_log_file() & _is_read_as_text())
     return readable.select(*_log_and_file(), split_start, F.col("value").alias("line"))
 
 
-def _decompressed(files: DataFrame) -> DataFrame:
-    """The lines of zstd files, streamed out a few megabytes at a time. A cut-off last frame just ends the file."""
-
-    def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoded_lines(files: DataFrame) -> DataFrame:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for log_id, file_no, content in zip(*batch.columns):
-                frames = zstandard.ZstdDecompressor().stream_reader(content.as_buffer(), read_across_frames=True)
-                text = io.TextIOWrapper(frames, encoding="utf-8", errors="replace", newline="\n")
-                while lines := [line.removesuffix("\n") for line in text.readlines(_BYTES_PER_BATCH)]:
+            for log_id, file_no, codec, content in zip(*batch.columns):
+                for lines in log_codecs.decode_lines(codec.as_py(), pa.BufferReader(content.as_buffer())):
                     constants = [pa.repeat(value, len(lines)) for value in (log_id, file_no, 0)]
                     yield pa.record_batch([*constants, pa.array(lines)], ["log_id", "file_no", "split_start", "line"])
 
-    located = files.select(*_log_and_file(), "content")
-    return located.mapInArrow(lines_of, "log_id string, file_no int, split_start bigint, line string")
+    undecoded = files.where(_is_log_file() & ~_is_read_as_text())
+    located = undecoded.select(*_log_and_file(), _name_part(_CODEC).alias("codec"), "content")
+    return located.mapInArrow(decode, "log_id string, file_no int, split_start bigint, line string")
 
 
 def _is_log_file() -> Column:
     return ~F.col("_metadata.file_name").startswith(_STATUS_MARKER)
 
 
-def _hides_its_codec() -> Column:
-    """The text source only decompresses a file whose name ends in the codec."""
-    return F.col("_metadata.file_name").rlike(r"\.zstd?\.(compact|inprogress)$")
+def _is_read_as_text() -> Column:
+    """The text source takes plain files, and zstd files whose name ends in the codec."""
+    return (_name_part(_CODEC) == "") | F.col("_metadata.file_name").rlike(r"\.zstd?$")
+
+
+def _name_part(group: int) -> Column:
+    return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)
 
 
 def _log_and_file() -> tuple[Column, Column]:
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    file_no = F.coalesce(F.regexp_extract(name, _FILE_NAME, 1).try_cast("int"), F.lit(1))
-    return F.regexp_extract(name, _FILE_NAME, 2).alias("log_id"), file_no.alias("file_no")
+    log_id = F.url_decode(F.replace(_name_part(_LOG_ID), F.lit("+"), F.lit("%2B")))
+    return log_id.alias("log_id"), F.coalesce(_name_part(_FILE_NO).try_cast("int"), F.lit(1)).alias("file_no")

@@ -9,7 +9,7 @@ import pytest
 
 from tarn.errors import CommitConflict, InvalidRequest, JobFailed, NotFound
 from tarn.operators.changes import diff_rows, merge_rows
-from tarn.sources import snapshot_log
+from tarn.sources import keyed_table, snapshot_log
 from tarn.sources.keyed_table import KeyedTable, add_up, keep_latest
 from tarn.sources.warehouse import ImportedTables, Warehouse
 from tests.builders import at, frame, schema_json, snapshot, table, tuples
@@ -167,6 +167,16 @@ def test_insert_unseen_makes_counting_repeatable(spark, warehouse):
     assert tuples(counts.read(warehouse)) == [(0, 1), (1, 2)]
 
 
+@pytest.mark.parametrize(("bound", "looked_at"), [(3, 2), (2, 995)])
+def test_a_small_batch_filters_a_large_table_in_place(spark, warehouse, monkeypatch, bound, looked_at):
+    monkeypatch.setattr(keyed_table, "BROADCAST_KEYS", bound)
+    seen, batch = KeyedTable("seen", ("id",)), frame(spark, "id int", [(5,), (900,), (2000,)])
+    with warehouse.transaction() as transaction:
+        seen.upsert(transaction, spark.range(1000))
+        assert seen.nearby(transaction, batch).count() == looked_at
+        assert tuples(seen.insert_unseen(transaction, batch)) == [(2000,)]
+
+
 def test_diff_compares_bags_on_the_shared_columns(spark):
     old = frame(spark, "id int, gone int", [(None, 1), (1, 1), (1, 2), (2, 1)])
     new = frame(spark, "added int, id int", [(0, None), (0, 1), (0, 3)])
