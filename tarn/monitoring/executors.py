@@ -81,6 +81,41 @@ def lost_executors(log: EventLog) -> DataFrame:
     return _with_totals(removed, damage)
 
 
+def core_utilization(log: EventLog) -> DataFrame:
+    """Per log, the core time that its executors held, how much of it ended tasks used, and how much of that in vain.
+
+    An executor that was never removed is held until its application ends or, in an unfinished log, its last task does.
+    """
+    lives = (
+        log.by_id(ExecutorAdded=["cores", "added_ms"], ExecutorRemoved=["removed_ms"])
+        .select("log_id", "ExecutorAdded.cores", "ExecutorAdded.added_ms", "ExecutorRemoved.removed_ms")
+        .dropna(subset=["cores", "added_ms"])
+    )
+    duration = F.col("finish_ms") - F.col("launch_ms")
+    work = (
+        logged_tasks(log, ["launch_ms", "finish_ms"], ended_only=True)
+        .where("finish_ms >= launch_ms")
+        .groupBy("log_id")
+        .agg(
+            F.sum(duration).alias("busy_ms"),
+            F.sum(F.when(F.col("status") != "SUCCESS", duration)).alias("wasted_ms"),
+            F.max("finish_ms").alias("last_finish_ms"),
+        )
+    )
+    (ends,) = log.last(ApplicationEnd=["end_ms"])
+    held = F.expr("cores * greatest(coalesce(removed_ms, end_ms, last_finish_ms) - added_ms, 0)")
+    return (
+        join_lookup(lives, work.join(ends, "log_id", "full"), ["log_id"], "left")
+        .groupBy("log_id")
+        .agg(
+            F.count("*").alias("executors"),
+            F.sum(held).alias("held_ms"),
+            *(F.zeroifnull(F.max(name)).alias(name) for name in ("busy_ms", "wasted_ms")),
+        )
+        .withColumn("utilization", F.try_divide("busy_ms", "held_ms"))
+    )
+
+
 def held_blocks(log: EventLog) -> DataFrame:
     """The copies of cached partitions that executors hold at the end of each log, with the dataset they belong to.
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tarn.errors import NotFound, require_not_negative, require_one_of
 from tarn.monitoring.applications import list_applications
 from tarn.monitoring.executors import cached_datasets
-from tarn.monitoring.jobs import JOB_STATUSES, STAGE_ATTEMPT, STAGE_STATUSES, with_task_totals
+from tarn.monitoring.jobs import (
+    JOB_STATUSES,
+    STAGE_ATTEMPT,
+    STAGE_STATUSES,
+    job_progress,
+    task_totals,
+    with_task_totals,
+)
 from tarn.monitoring.stages import DEFAULT_PAGE_LENGTH, DEFAULT_QUANTILES, task_pages, task_quantiles
 from tarn.monitoring.store import MONITORING_TABLES, MonitoringStore
 from tarn.operators.reads import require_rows
@@ -76,6 +83,10 @@ class Application:
         """One job."""
         return _lookup(self.jobs(), "job", job_id=job_id)
 
+    def job_progress(self, job_id: int | None = None) -> DataFrame:
+        """The stage attempts and tasks, counted by status, of all its jobs or of one."""
+        return job_progress(self.jobs() if job_id is None else self.job(job_id), self.stages(), self._table("tasks"))
+
     def stages(self, status: str | None = None, details: bool = False) -> DataFrame:
         """Its stage attempts, optionally with one status. ``details`` adds task counts and summed metrics."""
         stages = _with_status(self._table("stages"), status, STAGE_STATUSES)
@@ -85,6 +96,10 @@ class Application:
         """All attempts of one stage, or just one of them."""
         return _lookup(self.stages(details=details), "stage", stage_id=stage_id, stage_attempt=attempt)
 
+    def stage_executors(self, stage_id: int, attempt: int | None = None) -> DataFrame:
+        """What each executor did for one stage, per attempt."""
+        return task_totals(self._tasks(stage_id, attempt), "executor_id")
+
     def task_summary(
         self, stage_id: int | None = None, attempt: int | None = None, quantiles: Sequence[float] = DEFAULT_QUANTILES
     ) -> DataFrame:

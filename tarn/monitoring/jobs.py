@@ -84,10 +84,43 @@ def stage_attempts(log: EventLog) -> DataFrame:
     return union_all([ran, never_ran]).select(*STAGE_ATTEMPT, "status", *details)
 
 
+def task_totals(tasks: DataFrame, *columns: str) -> DataFrame:
+    """Per stage attempt and the given columns, the number of tasks in each status and the sums of their metrics."""
+    return tasks.groupBy(*STAGE_ATTEMPT, *columns).agg(
+        *status_counts(), *(total(name).alias(name) for name in TASK_METRICS)
+    )
+
+
 def with_task_totals(stages: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Add to each stage attempt the number of its tasks in each status and the sums of their metrics."""
-    totals = tasks.groupBy(*STAGE_ATTEMPT).agg(*status_counts(), *(F.sum(name).alias(name) for name in TASK_METRICS))
-    return stages.join(totals, STAGE_ATTEMPT, "left").fillna(0, [*STATUS_COUNTS, *TASK_METRICS])
+    """Add its :func:`task_totals` to each stage attempt, zeros if it has no task."""
+    return stages.join(task_totals(tasks), STAGE_ATTEMPT, "left").fillna(0, [*STATUS_COUNTS, *TASK_METRICS])
+
+
+def job_progress(jobs: DataFrame, stages: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Every job with the number of its stage attempts and of its tasks in each status.
+
+    A job owns the attempts of its stages except those submitted before it began or after it ended, which ran for
+    another job. A stage of which it owns none is pending while the job runs, and skipped afterwards.
+    """
+    begun = ("active", "complete", "failed")
+    counts = tasks.groupBy(*STAGE_ATTEMPT).agg(*status_counts())
+    attempts = stages.where(F.col("status").isin(*begun)).join(counts, STAGE_ATTEMPT, "left")
+    listings = jobs.withColumn("stage_id", F.explode_outer("stage_ids"))
+    is_owned = """job.log_id = attempt.log_id AND job.stage_id = attempt.stage_id
+                  AND (attempt.submitted_ms BETWEEN job.submitted_ms AND job.completed_ms) IS NOT FALSE"""
+    not_begun = F.expr("job.stage_id IS NOT NULL AND attempt.stage_id IS NULL")
+    is_running = F.col("job.status") == "running"
+    return (
+        listings.alias("job")
+        .join(attempts.alias("attempt"), F.expr(is_owned), "left")
+        .groupBy("job.log_id", "job.job_id", "job.status")
+        .agg(
+            *(F.count_if(F.col("attempt.status") == status).alias(f"{status}_stages") for status in begun),
+            F.count_if(not_begun & is_running).alias("pending_stages"),
+            F.count_if(not_begun & ~is_running).alias("skipped_stages"),
+            *(total(name).alias(f"{name}_tasks") for name in STATUS_COUNTS),
+        )
+    )
 
 
 def runaway_jobs(log: EventLog) -> DataFrame:

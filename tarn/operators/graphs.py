@@ -58,17 +58,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
     return union_all([*finished, walks]).select("node", "last", "length", "weight", is_open.alias("endless"))
 
 
-def chain_members(links: DataFrame, start: DataFrame) -> DataFrame:
-    """The nodes on the acyclic chain of ``(node, parent)`` links that begins at the one ``node`` of ``start``."""
-    members = start
-    jumps = links.dropna(subset=["parent"]).select("node", "parent")
+def chain_members(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` on a chain of ``(node, parent)`` links that begins at a ``node`` of ``starts``, once.
+
+    Every pass doubles the length of the jumps, and so the distance from a start that is covered.
+    """
+    members = materialize(starts.distinct())
+    # Whatever lies beyond another start is found from there.
+    jumps = links.dropna(subset=["parent"]).join(members.toDF("parent"), "parent", "anti").select("node", "parent")
     while True:
-        found, observed = materialize_observed(jumps.join(members, "node", "semi").selectExpr("parent AS node"))
+        jumps = materialize(jumps)
+        landed = jumps.join(members, "node", "semi").selectExpr("parent AS node").distinct()
+        found, observed = materialize_observed(landed.join(members, "node", "anti"))
         if not observed["rows"]:
             return members.join(links, "node", "semi")
         members = members.union(found)
         doubled = jumps.alias("near").join(jumps.alias("far"), F.expr("near.parent = far.node"))
-        jumps = materialize(doubled.select("near.node", "far.parent"))
+        jumps = doubled.select("near.node", "far.parent")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -49,6 +49,13 @@ def app_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.jobs(read_event_log(spark, data_dir))
 
 
+def job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job's stage attempts and tasks counted by status, with its pending and skipped stages."""
+    log = read_event_log(spark, data_dir)
+    placed = tasks.logged_tasks(log, ["stage_id", "stage_attempt"])
+    return jobs.job_progress(jobs.jobs(log), jobs.stage_attempts(log), placed)
+
+
 def stage_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage attempt with its status, skipped and pending stages included."""
     return jobs.stage_attempts(read_event_log(spark, data_dir))
@@ -60,6 +67,11 @@ def logged_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.with_task_totals(jobs.stage_attempts(log).select(*jobs.STAGE_ATTEMPT, "status"), tasks.task_table(log))
 
 
+def stage_executor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task counts and summed metrics of every executor within every logged stage attempt."""
+    return jobs.task_totals(tasks.task_table(read_event_log(spark, data_dir)), "executor_id")
+
+
 def logged_task_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact task summary, five quantiles of every metric, of every logged stage attempt."""
     return stages.task_quantiles(tasks.task_table(read_event_log(spark, data_dir)), keys=jobs.STAGE_ATTEMPT)
@@ -90,6 +102,11 @@ def lost_executors(spark: SparkSession, data_dir: str) -> DataFrame:
     return executors.lost_executors(read_event_log(spark, data_dir))
 
 
+def core_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core time that every application held, used and wasted on failed or killed tasks."""
+    return executors.core_utilization(read_event_log(spark, data_dir))
+
+
 def rdd_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each application holds cached at the end of its log, per dataset and executor."""
     return executors.cached_datasets(executors.held_blocks(read_event_log(spark, data_dir)))

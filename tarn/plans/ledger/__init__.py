@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.plans.lake import open_warehouse
 from tarn.sources.tables import read_table
-from tarn.transforms import audits, history, ledger
+from tarn.transforms import audits, history, ledger, upkeep
 
 logger = logging.getLogger(__name__)
 
@@ -76,6 +76,11 @@ def stale_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_pins(_runs(spark, data_dir), read_table(spark, data_dir, "table_snapshots"))
 
 
+def outdated_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output tables that are due for another run, with each input that has moved on since their last."""
+    return upkeep.outdated_outputs(_runs(spark, data_dir), read_table(spark, data_dir, "table_snapshots"))
+
+
 def misattributed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful runs whose recorded output snapshot is missing, unknown or another writer's."""
     return audits.misattributed_snapshots(_runs(spark, data_dir), read_table(spark, data_dir, "table_snapshots"))

@@ -11,6 +11,7 @@ from tarn.operators.changes import diff_rows, merge_rows
 from tarn.operators.keyed import latest_per_key
 from tarn.plans.lake import READINGS, REPORTING_CUTOFF, read_only_lake, stored_rows, writable_lake
 from tarn.sources.tables import ParquetFolder, read_table
+from tarn.transforms import upkeep
 
 LATEST_READINGS = "lake.marts.latest_readings"
 
@@ -65,6 +66,16 @@ def snapshot_live_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.live_sets(read_table(spark, data_dir, "table_snapshots"), stored_rows(spark, data_dir))
 
 
+def expirable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots from before the reporting cutoff that no current, later or pinned version needs, with their rows."""
+    read = ParquetFolder(spark, data_dir).read
+    declarations = [read("transform_runs"), read("transform_manifests")]
+    expirable = upkeep.expirable_snapshots(read("table_snapshots"), declarations, keep_since=REPORTING_CUTOFF)
+    return snapshots.with_row_counts(expirable, stored_rows(spark, data_dir)).selectExpr(
+        "snapshot_id", "table_name", "operation", "committed_at", "row_count AS freed_rows"
+    )
+
+
 def _latest_readings(readings: DataFrame) -> DataFrame:
     usable = readings.select("sensor_id", "reading_id", "measured_at", "val")
     usable = usable.dropna(subset=["sensor_id", "measured_at"])

@@ -150,6 +150,33 @@ def test_running_jobs_are_aged_by_the_clock_of_their_log(spark):
     assert found == [("live", 0, 80, 1, 1, 101), ("live", 1, None, 0, 0, None)]
 
 
+def test_a_job_counts_only_the_attempts_that_ran_for_it(spark):
+    first = [job_start(0, 0, {0: [], 1: [0]}), stage(0, 0, 1, 4, {"Failure Reason": "lost"}), stage(0, 1, 5, 9)]
+    first += [task(0, 0, "FetchFailed"), task(1, 0, "Success", attempt=1), task(2, None, "Success"), job_end(0, 10)]
+    second = [job_start(1, 20, {0: [], 2: [0]}), stage(2, 0, None), task(3, 2), task(4, 2, "TaskKilled")]
+    log = event_log(spark, a=[*first, *second, job_start(2, None, {})])
+    assert tuples(jobs.job_progress(jobs.jobs(log), jobs.stage_attempts(log), tasks.task_table(log))) == [
+        ("a", 0, "succeeded", 0, 1, 1, 0, 1, 0, 1, 1, 0),
+        ("a", 1, "running", 1, 0, 0, 1, 0, 1, 0, 0, 1),
+        ("a", 2, "running", 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_cores_are_held_until_removal_or_the_end_of_the_log(spark):
+    def added(executor, time):
+        return event("ExecutorAdded", {"Executor ID": executor, "Timestamp": time, "Executor Info": {"Total Cores": 2}})
+
+    removed = event("ExecutorRemoved", {"Executor ID": "1", "Timestamp": 150})
+    work = [task(0, 0, "Success", 40), task(1, 0, "TaskKilled", 20), task(2, 0)]
+    done = [added("1", 100), added("2", 100), added("3", None), removed, event("ApplicationEnd", {"Timestamp": 200})]
+    log = event_log(spark, done=[*done, *work], live=[added("1", 100), *work], idle=[added("1", 5)], unknown=work)
+    assert tuples(executors.core_utilization(log)) == [
+        ("done", 2, 300, 60, 20, 0.2),
+        ("idle", 1, 0, 0, 0, None),
+        ("live", 1, 80, 60, 20, 0.75),
+    ]
+
+
 @pytest.mark.parametrize("report", [jobs.stage_attempts, executors.held_blocks, sql_plans.sql_executions])
 def test_reports_on_several_event_types_scan_the_log_once(spark, data_root, report):
     log = event_log_module.read_event_log(spark, str(data_root / "sf0.01"))

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import subprocess
 import sys
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tarn.errors import JobFailed
 from tarn.monitoring import store as store_module
 from tarn.monitoring.history import History
 from tarn.monitoring.jobs import jobs
 from tarn.monitoring.store import MonitoringStore
+from tarn.sources import log_codecs, log_files
 from tarn.sources.event_log import EventLog
-from tarn.sources.log_files import read_log_lines
-from tests.builders import app_start, event, job_end, job_start, settings, tuples
+from tarn.sources.log_files import read_log_lines, stream_log_lines
+from tarn.streaming.sink import start_stream
+from tarn.streaming.tasks import stage_progress, write_stage_progress
+from tests.builders import app_start, event, job_end, job_start, settings, task, tuples
 
 REAL_APPLICATION = """
 import contextlib, sys
@@ -37,6 +42,16 @@ def write_log(path, lines):
     path.write_bytes(b"".join(map(zstandard.compress, data) if ".zstd" in path.name else data))
 
 
+def compressed_by_spark(spark, codec, lines):
+    jvm = spark.sparkContext._jvm
+    written = jvm.java.io.ByteArrayOutputStream()
+    compressor = jvm.org.apache.spark.io.CompressionCodec.createCodec(jvm.org.apache.spark.SparkConf(), codec)
+    stream = compressor.compressedContinuousOutputStream(written)
+    stream.write("".join(f"{line}\n" for line in lines).encode())
+    stream.close()
+    return written.toByteArray()
+
+
 @pytest.fixture
 def folder(tmp_path):
     # The cut-off and blank lines are made up for the test.
@@ -105,6 +120,45 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
         assert tuples(jobs(EventLog(lines)), "duration_ms") == [(499,)]
 
 
+@pytest.mark.parametrize("codec", ["lz4", "snappy", "zstd"])
+def test_compressed_lines_come_back_exactly_and_a_cut_ends_them(spark, monkeypatch, codec):
+    def decoded(content):
+        return [line for batch in log_codecs.decode_lines(codec, io.BytesIO(content)) for line in batch]
+
+    monkeypatch.setattr(log_codecs, "_BYTES_PER_BATCH", 50_000)
+    lines = ["", "é\r\u2028" * 40_000, *(job_end(number, number) for number in range(5000)), ""]
+    content = compressed_by_spark(spark, codec, lines)
+    assert decoded(content) == lines and decoded(compressed_by_spark(spark, codec, ["x"])) == ["x"]
+    *whole, _ = decoded(content[: len(content) * 3 // 4])
+    assert 2 < len(whole) < 5000 and whole == lines[: len(whole)] and decoded(b"") == []
+
+
+def test_lz4_and_snappy_logs_are_loaded_and_streamed(spark, warehouse, tmp_path):
+    folder = tmp_path / "logs"
+    write_log(folder / "plain", [task(0, 0)])
+    for name in ("a.lz4", "events_1_b.snappy", "open.lz4.inprogress"):
+        lines = [task(0, 0, "Success", 5), task(0, 0, "Resubmitted")]
+        (folder / name).write_bytes(compressed_by_spark(spark, name.split(".")[1], lines))
+    store = MonitoringStore(warehouse)
+    store.load(str(folder))
+    statuses = dict(tuples(store.table("tasks"), "log_id", "status"))
+    assert statuses == {"a": "FAILED", "b": "FAILED", "open": "FAILED", "plain": "RUNNING"}
+    stream = stream_log_lines(spark, str(folder))
+    start_stream(stream, write_stage_progress, warehouse, str(tmp_path / "progress")).awaitTermination()
+    assert tuples(stage_progress(warehouse), "log_id", "failed") == [("a", 1), ("b", 1), ("plain", 0)]
+
+
+@pytest.mark.parametrize("name", ["long.zstd", "long.zstd.inprogress"])
+def test_a_large_compressed_log_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(log_files, "UNSPLIT_BYTES", 1000)
+    write_log(tmp_path / name, [job_start(0, 0, {}), *(job_end(0, time) for time in range(500))])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = read_log_lines(spark, [str(tmp_path)], max_tasks=1)
+        sizes = [size for (size,) in tuples(lines.groupBy(F.spark_partition_id()).count(), "count")]
+        assert sum(sizes) == 501 and max(sizes) < 100
+        assert tuples(jobs(EventLog(lines)), "duration_ms") == [(499,)]
+
+
 def test_the_log_of_a_real_application(warehouse, tmp_path):
     folder = tmp_path / "logs"
     folder.mkdir()
@@ -120,6 +174,8 @@ def test_the_log_of_a_real_application(warehouse, tmp_path):
     assert tuples(application.jobs(), "job_id", "status", "execution_id") == [(0, "succeeded", 0), (1, "failed", 1)]
     stages = tuples(application.stages(details=True), "stage_id", "status", "succeeded")
     assert stages == [(0, "complete", 8), (1, "complete", 1), (2, "failed", 0)]
+    assert tuples(application.job_progress(0), "complete_stages", "succeeded_tasks") == [(2, 9)]
+    assert tuples(application.stage_executors(0), "succeeded") == [(8,)]
     assert tuples(application.cached_datasets(), "cached_partitions", "num_partitions") == [(8, 8)]
     assert tuples(application.executors(), "total_cores", "is_active") == [(2, True)]
     assert "on purpose" in application.sql_execution(1).first().error_text
