@@ -1,43 +1,26 @@
-"""The command line: run a ready-made job, a manifest, a load of event logs or a stream."""
+"""The command line: ready-made jobs, single tables and statements, transforms, event logs and streams."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
-import json
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.commands import monitoring as monitoring_commands
+from tarn.commands import streams as stream_commands
+from tarn.commands import tables as table_commands
+from tarn.commands import transforms as transform_commands
+from tarn.commands.common import WAREHOUSE_HELP, Action
 from tarn.errors import TarnError, typed_errors
-from tarn.monitoring.store import MonitoringStore
 from tarn.plans import adhoc, event_logs, ledger, lineage, live_tasks, models, tables, transforms, versions
-from tarn.plans.lake import platform_tables
 from tarn.session import build_session
-from tarn.sources import schemas
-from tarn.sources.log_files import stream_log_lines
-from tarn.sources.warehouse import Warehouse
-from tarn.streaming.activities import write_activities
-from tarn.streaming.runs import write_lineage, write_outcome_counts
-from tarn.streaming.sink import start_stream
-from tarn.streaming.tasks import write_stage_progress, write_task_states
-from tarn.transforms.manifest import Manifest
-from tarn.transforms.runner import TransformRunner
 
 JOB_PACKAGES = (tables, adhoc, versions, transforms, ledger, lineage, event_logs, live_tasks, models)
 
-# Each stream's batch writer, and the schema of the Parquet files it reads; without one it reads event-log files.
-STREAMS = {
-    "lineage": (write_lineage, schemas.RUN_FEED),
-    "outcomes": (write_outcome_counts, schemas.RUN_FEED),
-    "activities": (write_activities, schemas.LINEAGE_EVENTS),
-    "task-states": (write_task_states, schemas.TASK_POLLS),
-    "stage-progress": (write_stage_progress, None),
-}
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made job by name."""
@@ -67,7 +50,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made job."""
     job = jobs()[options.job]
     writes = "warehouse_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, **({"warehouse_dir": options.warehouse} if writes else {}))
@@ -77,70 +61,21 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _run_transform(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, platform_tables(spark, options.data) if options.data else None)
-    runner = TransformRunner(warehouse, steps=transforms.STEPS, enable_writes=options.enable_writes)
-    if options.command == "submit":
-        run = runner.submit(Manifest.from_document(options.manifest))
-    else:
-        run = runner.rerun(options.run_id)
-    print(json.dumps(run.as_row(), default=str, indent=2))
-
-
-def _load_logs(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(f"loaded {MonitoringStore(Warehouse(spark, options.warehouse)).load(options.folder)} logs")
-
-
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    writer, schema = STREAMS[options.stream]
-    if schema is None:
-        source = stream_log_lines(spark, options.folder, options.max_files)
-    else:
-        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.max_files).parquet(options.folder)
-    warehouse = Warehouse(spark, options.warehouse)
-    progress = f"{warehouse.root}/streams/{options.stream}"
-    start_stream(source, writer, warehouse, progress, options.every).awaitTermination()
-
-
-def _json_object(path: str) -> dict:
-    try:
-        document = json.loads(Path(path).read_text(encoding="utf-8"))
-    except (OSError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
-    if not isinstance(document, dict):
-        raise argparse.ArgumentTypeError(f"{path} does not hold a JSON object")
-    return document
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tarn", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tarn", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the ready-made jobs")
 
-    def command(name: str, action: Callable[..., None], summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary)
-        subparser.set_defaults(action=action)
-        subparser.add_argument("--warehouse", required=name != "run", help="root folder of the tables that are written")
-        return subparser
+    def add(name: str, action: Action) -> ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        return command
 
-    run = command("run", _run_job, "run a ready-made job")
+    commands.add_parser("list", help="List the ready-made jobs.")
+    run = add("run", _run_job)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
+    run.add_argument("--warehouse", help=f"{WAREHOUSE_HELP} that the job writes; default: a fresh one")
     run.add_argument("--output", help="new folder for the result; without it the first rows are shown")
-
-    submit = command("submit", _run_transform, "run a transform from its JSON manifest")
-    submit.add_argument("manifest", type=_json_object)
-    rerun = command("rerun", _run_transform, "replay a recorded run")
-    rerun.add_argument("run_id")
-    for transform in (submit, rerun):
-        transform.add_argument("--data", help="folder of Parquet tables whose versioned tables may be read")
-        transform.add_argument("--enable-writes", action="store_true", help="without it the transform is refused")
-
-    command("load-logs", _load_logs, "load a folder of event logs into the monitoring tables").add_argument("folder")
-
-    stream = command("stream", _stream, "keep a table up to date from the files that arrive in a folder")
-    stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("folder")
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: catch up and stop')
-    stream.add_argument("--max-files", type=int, default=10_000, help="files per micro-batch")
+    for module in (table_commands, transform_commands, monitoring_commands, stream_commands):
+        module.register(add)
     return parser

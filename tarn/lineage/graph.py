@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tarn.errors import InvalidRequest, NotFound
 from tarn.functions.values import is_filled, list_length
 from tarn.lineage.model import EDGE_COLUMNS, RELATIONSHIPS, run_edges, run_nodes, with_properties
 from tarn.operators.keyed import join_lookup, latest_per_key
-from tarn.session import cached, materialize
+from tarn.session import cached, materialize, run_concurrently
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.warehouse import Transaction, Warehouse
 
@@ -110,14 +111,13 @@ class LineageGraph:
         with self.warehouse.transaction() as transaction:
             applied = APPLIED_CHANGESETS.nearby(transaction, changesets)
             accepted = judged.where("problem IS NULL").join(applied, "changeset_id", "anti")
-            rejected = judged.where("problem IS NOT NULL")
-            report = IngestReport(
-                nodes=NODES.upsert(transaction, _changeset_nodes(accepted)),
-                edges=EDGES.upsert(transaction, accepted.select(F.inline("links"))),
-                rejected_changesets=REJECTED_CHANGESETS.upsert(transaction, rejected, merged=True),
-            )
-            APPLIED_CHANGESETS.upsert(transaction, accepted.select("changeset_id"), merged=True)
-        return report
+            writes = [
+                partial(_stage_changesets, transaction, accepted),
+                partial(REJECTED_CHANGESETS.upsert, transaction, judged.where("problem IS NOT NULL"), merged=True),
+                partial(APPLIED_CHANGESETS.upsert, transaction, accepted.select("changeset_id"), merged=True),
+            ]
+            report, rejected, _ = run_concurrently(self.warehouse.spark, writes)
+        return replace(report, rejected_changesets=rejected)
 
 
 def stage_runs(transaction: Transaction, runs: DataFrame) -> IngestReport:
@@ -169,6 +169,11 @@ def submitted_graph(changesets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(nodes), edges
 
 
+def _stage_changesets(transaction: Transaction, accepted: DataFrame) -> IngestReport:
+    nodes = NODES.upsert(transaction, _changeset_nodes(accepted))
+    return IngestReport(nodes, EDGES.upsert(transaction, accepted.select(F.inline("links"))))
+
+
 def _changeset_problem() -> Column:
     return (
         F.when(list_length(F.col("entities")) == 0, "no_entities")

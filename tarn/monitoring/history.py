@@ -106,9 +106,18 @@ class Application:
         """Exact quantiles of the task metrics of one stage attempt, of one stage's attempts, or of all stages."""
         return task_quantiles(self._tasks(stage_id, attempt), quantiles, STAGE_ATTEMPT)
 
-    def tasks(self, stage_id: int, attempt: int, **page: Any) -> DataFrame:
-        """A page of one stage attempt's tasks by ``offset``, ``length``, ``sort_by`` and ``status``."""
-        return task_pages(self._tasks(stage_id, attempt), keys=STAGE_ATTEMPT, **page).orderBy("place")
+    def tasks(
+        self,
+        stage_id: int,
+        attempt: int,
+        offset: int = 0,
+        length: int = DEFAULT_PAGE_LENGTH,
+        sort_by: str = "id",
+        status: str | None = None,
+    ) -> DataFrame:
+        """A page of one stage attempt's tasks; see :func:`task_pages`."""
+        tasks = self._tasks(stage_id, attempt)
+        return task_pages(tasks, offset, length, sort_by, status, STAGE_ATTEMPT).orderBy("place")
 
     def executors(self, active_only: bool = False) -> DataFrame:
         """Its executors, dead ones included unless ``active_only``."""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.times import hour_start
 from tarn.lineage.graph import stage_runs
-from tarn.session import cached
+from tarn.session import cached, run_concurrently
 from tarn.sources.keyed_table import KeyedTable, add_up
 from tarn.sources.run_feed import parse_run_feed, quarantine_invalid, valid_runs
 from tarn.sources.warehouse import Transaction
@@ -23,8 +24,8 @@ _COUNTED_RUNS = KeyedTable("system.ledger.hourly_outcome_runs", (*OUTCOME_COUNTS
 def write_lineage(transaction: Transaction, messages: DataFrame) -> None:
     """Add the chains of all valid messages, corrections included, to the lineage graph; quarantine the others."""
     with cached(parse_run_feed(messages).drop("body")) as parsed:
-        quarantine_invalid(transaction, parsed)
-        stage_runs(transaction, valid_runs(parsed))
+        chains = partial(stage_runs, transaction, valid_runs(parsed))
+        run_concurrently(messages.sparkSession, [chains, partial(quarantine_invalid, transaction, parsed)])
 
 
 def write_outcome_counts(transaction: Transaction, messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tarn.monitoring.jobs import STAGE_ATTEMPT
 from tarn.monitoring.tasks import STATUS_COUNTS, TASK_EVENT_ORDER, task_events
 from tarn.operators.keyed import join_lookup
-from tarn.session import cached
+from tarn.session import cached, run_concurrently
 from tarn.sources.event_log import EventLog
 from tarn.sources.keyed_table import KeyedTable, add_up, keep_latest
 from tarn.sources.log_files import number_lines
@@ -47,6 +48,18 @@ def write_stage_progress(transaction: Transaction, lines: DataFrame) -> None:
     writes increments for the stages it touches and no stage is ever recounted.
     """
     log = EventLog(lines if "line_no" in lines.columns else number_lines(lines))
+    mark_finished = partial(_FINISHED_LOGS.upsert, transaction, log.read(ApplicationEnd=[]).select("log_id"))
+    run_concurrently(lines.sparkSession, [partial(_advance_tasks, transaction, log), mark_finished])
+
+
+def stage_progress(warehouse: Warehouse) -> DataFrame:
+    """The tasks of every stage attempt by status, their run time so far, and whether the log has ended."""
+    progress = _PROGRESS.read(warehouse).where(f"{' + '.join(STATUS_COUNTS)} > 0")
+    finished = _FINISHED_LOGS.read(warehouse).withColumn("log_finished", F.lit(True))
+    return join_lookup(progress, finished, ["log_id"], "left").fillna({"log_finished": False})
+
+
+def _advance_tasks(transaction: Transaction, log: EventLog) -> None:
     details = ["stage_id", "stage_attempt", "run_ms"]
     state = F.struct(*TASK_EVENT_ORDER, "status", *details).alias("state")
     keys = list(_LOGGED_TASKS.keys)
@@ -63,11 +76,3 @@ def write_stage_progress(transaction: Transaction, lines: DataFrame) -> None:
         "sign * coalesce(run_ms, 0) AS run_ms",
     )
     _PROGRESS.upsert(transaction, increments)
-    _FINISHED_LOGS.upsert(transaction, log.read(ApplicationEnd=[]).select("log_id"))
-
-
-def stage_progress(warehouse: Warehouse) -> DataFrame:
-    """The tasks of every stage attempt by status, their run time so far, and whether the log has ended."""
-    progress = _PROGRESS.read(warehouse).where(f"{' + '.join(STATUS_COUNTS)} > 0")
-    finished = _FINISHED_LOGS.read(warehouse).withColumn("log_finished", F.lit(True))
-    return join_lookup(progress, finished, ["log_id"], "left").fillna({"log_finished": False})

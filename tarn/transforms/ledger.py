@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tarn.errors import NotFound
 from tarn.functions.values import is_filled
 from tarn.operators.reads import BoundedResult, latest_minutes
-from tarn.session import cached
+from tarn.session import cached, run_concurrently
 from tarn.sources.keyed_table import KeyedTable, keep_latest
 from tarn.sources.run_feed import parse_run_feed, quarantine_invalid, valid_runs
 from tarn.sources.schemas import TRANSFORM_RUNS
@@ -63,6 +64,13 @@ class Run:
         return {name: value for name, value in vars(self).items() if name != "manifest"} | self.manifest.as_row()
 
 
+def stored_runs(warehouse: Warehouse) -> DataFrame:
+    """The ledger, one row per run; empty before the first."""
+    if warehouse.log.find(LEDGER.name) is None:
+        return frame_of(warehouse.spark, [], TRANSFORM_RUNS)
+    return LEDGER.read(warehouse).drop("message_id")
+
+
 def record_runs(transaction: Transaction, runs: Sequence[Run]) -> None:
     """Add finished runs to the ledger."""
     rows = frame_of(transaction.warehouse.spark, [run.as_row() for run in runs], f"{TRANSFORM_RUNS}, message_id bigint")
@@ -81,10 +89,11 @@ def load_feed(warehouse: Warehouse, messages: DataFrame) -> dict[str, int]:
     Loading the same messages again, in any order, gives the same ledger. Returns the ``runs`` and ``rejected`` counts.
     """
     with cached(parse_run_feed(messages)) as parsed, warehouse.transaction() as transaction:
-        return {
-            "rejected": quarantine_invalid(transaction, parsed),
-            "runs": LEDGER.upsert(transaction, valid_runs(parsed).drop("arrived_at")),
-        }
+        writes = [
+            partial(LEDGER.upsert, transaction, valid_runs(parsed).drop("arrived_at")),
+            partial(quarantine_invalid, transaction, parsed),
+        ]
+        return dict(zip(["runs", "rejected"], run_concurrently(warehouse.spark, writes)))
 
 
 def find_run(runs: DataFrame, run_id: str) -> Run:

@@ -2,10 +2,23 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tarn.cli import main
 from tarn.sources.warehouse import Warehouse
 from tarn.streaming.tasks import TASK_STATES
-from tests.builders import poll, write_table
+from tests.builders import app_start, job_end, job_start, poll, write_table
+
+STEPS = {"evens": lambda _, inputs: inputs["numbers"].where("id % 2 = 0")}
+
+
+@pytest.fixture
+def answer(spark, capsys):
+    def run_and_parse(*arguments):
+        assert main(arguments, spark) == 0
+        return json.loads(capsys.readouterr().out)
+
+    return run_and_parse
 
 
 def test_jobs_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
@@ -33,3 +46,42 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
     write_table(tmp_path / "inbox", "task_polls", [poll(0, 5)])
     assert main(["stream", "task-states", str(tmp_path / "inbox"), "--warehouse", warehouse.root], spark) == 0
     assert TASK_STATES.read(warehouse).count() == 1
+
+
+def test_tables_are_read_counted_summarized_and_queried(spark, tmp_path, answer, capsys):
+    write_table(tmp_path, "items", [{"id": number} for number in (1, 2, 3, None)], "id bigint")
+    data = ("--data", str(tmp_path))
+    page = answer("query", "items", "--order-by=-id", "--limit", "2", *data)
+    assert page == {"columns": ["id"], "row_count": 2, "truncated": True, "rows": [{"id": 3}, {"id": 2}]}
+    assert answer("count", "items", "--where", "id > 1", *data) == 2
+    assert answer("describe", "items", *data)["rows"][0]["data_type"] == "bigint"
+    assert answer("summarize", "items", "--statistics", "50%", *data)["rows"][0]["num_value"] == 2
+    sql = ("sql", "SELECT :tag AS tag FROM items WHERE id = :id", "id=3", "tag=x", "--tables", "items", *data)
+    assert answer(*sql)["rows"] == [{"tag": "x"}] and answer("sql", "SHOW CATALOGS")["row_count"] == 1
+    assert main([*sql, "--explain", "simple"], spark) == 0 and "FileScan" in capsys.readouterr().out
+    assert main(["count", "missing", *data], spark) == 1
+
+
+def test_a_step_is_explained_pinned_run_listed_and_ingested(spark, warehouse, tmp_path, answer, capsys):
+    version = str(warehouse.write("numbers", spark.range(5)).snapshot_id)
+    manifest, root = tmp_path / "evens.json", ("--warehouse", warehouse.root)
+    declared = {"transform": "evens", "kind": "pyspark", "body": "evens"}
+    manifest.write_text(json.dumps({**declared, "inputs": [{"table": "numbers"}], "output": {"table": "evens"}}))
+    options = (str(manifest), *root, "--steps", f"{__name__}:STEPS", "--require-pins", "--enable-writes")
+    assert main(["explain", *options], spark) == 0 and "Physical Plan" in capsys.readouterr().out
+    assert main(["submit", *options], spark) == 1 and "must be pinned" in capsys.readouterr().err
+    run = answer("submit", *options, "--pin")
+    assert run["inputs"][0]["as_of_version"] == version and answer("count", "evens", *root) == 3
+    assert [row["run_id"] for row in answer("runs", "--transform", "evens", *root)["rows"]] == [run["run_id"]]
+    assert answer("ingest", run["run_id"], *root)["edges"] == answer("ingest", *root)["edges"] == 5
+
+
+def test_loaded_applications_are_listed_and_inspected(spark, warehouse, tmp_path, answer, capsys):
+    (tmp_path / "logs").mkdir()
+    lines = [app_start("app", 0), job_start(0, 1, {}), job_end(0, 2, "JobFailed"), job_start(1, 3, {})]
+    (tmp_path / "logs" / "app").write_text("\n".join(lines))
+    root = ("--warehouse", warehouse.root)
+    assert main(["load-logs", str(tmp_path / "logs"), *root], spark) == 0 and "1 logs" in capsys.readouterr().out
+    assert answer("applications", "--status", "running", "--max-date", "1970-01-01", *root)["row_count"] == 1
+    assert [job["job_id"] for job in answer("application", "app", "jobs", "status=failed", *root)["rows"]] == [0]
+    assert main(["application", "app", "job", *root], spark) == 1 and "job_id" in capsys.readouterr().err
