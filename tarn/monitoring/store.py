@@ -34,9 +34,6 @@ MONITORING_TABLES: Mapping[str, Callable[[EventLog], DataFrame]] = {
 # Up to this many changed files are opened by name; beyond it the whole folder is scanned and filtered.
 MAX_INCREMENTAL_FILES = 100_000
 
-_BYTES_PER_TASK = 32 << 20
-_FILES_PER_TASK = 1000
-
 
 def _unreadable_lines(log: EventLog) -> DataFrame:
     return log.rows.where("NOT is_task AND event_type IS NULL").select("log_id", "file_no", "line")
@@ -69,26 +66,21 @@ class MonitoringStore:
         cleaned out of the folder stay in the tables.
         """
         spark = self.warehouse.spark
-        cores = spark.sparkContext.defaultParallelism
         with typed_errors(f"loading event logs from {folder}"):
             self.warehouse.log.prefetch(map(self._name, ["logs", *_STORED_TABLES]))
-            files = materialize(list_log_files(spark, folder).coalesce(cores))
-            known = self._loaded_logs()
-            changed, work = materialize_observed(
-                _fingerprints(files).join(known, ["log_id", "fingerprint"], "anti"),
-                files=F.sum("files"),
-                bytes=F.sum("bytes"),
-            )
+            listing = list_log_files(spark, folder).coalesce(spark.sparkContext.defaultParallelism)
+            files, listed = materialize_observed(listing)
+            unknown = _fingerprints(files).join(self._loaded_logs(), ["log_id", "fingerprint"], "anti")
+            changed, work = materialize_observed(unknown, files=F.sum("files"))
             if not work["rows"]:
                 return 0
-            max_tasks = max(cores, work["bytes"] // _BYTES_PER_TASK + work["files"] // _FILES_PER_TASK)
-            if self.warehouse.log.find(self._name("logs")) is None:
-                lines = read_log_lines(spark, [folder], max_tasks)
+            if work["files"] == listed["rows"]:
+                lines = read_log_lines(spark, [folder], listed["rows"])
             elif work["files"] <= MAX_INCREMENTAL_FILES:
-                paths = [row.path for row in files.join(changed, "log_id", "semi").collect()]
-                lines = read_log_lines(spark, paths, max_tasks)
+                paths = [row.path for row in files.join(changed, "log_id", "semi").select("path").collect()]
+                lines = read_log_lines(spark, paths, len(paths))
             else:
-                lines = read_log_lines(spark, [folder], max_tasks).join(changed, "log_id", "semi")
+                lines = read_log_lines(spark, [folder], listed["rows"]).join(changed, "log_id", "semi")
             self._replace(changed.select("log_id", "fingerprint"), parse_all(lines))
             return work["rows"]
 
@@ -138,7 +130,5 @@ class MonitoringStore:
 def _fingerprints(files: DataFrame) -> DataFrame:
     """Logs only grow, so a log has changed exactly if the numbers or lengths of its files have."""
     return files.groupBy("log_id").agg(
-        F.bit_xor(F.xxhash64("file_no", "length")).alias("fingerprint"),
-        F.count("*").alias("files"),
-        F.sum("length").alias("bytes"),
+        F.bit_xor(F.xxhash64("file_no", "length")).alias("fingerprint"), F.count("*").alias("files")
     )

@@ -17,6 +17,8 @@ from tarn.sources import log_codecs
 
 # A compressed file cannot be split. Beyond this size its one reader only decodes it, and other tasks parse the lines.
 UNSPLIT_BYTES = 32 << 20
+# A thousand files of up to this size are no more than the 128 MB that Spark gives a task by default.
+SMALL_FILE_BYTES, SMALL_FILES_PER_TASK = 128 << 10, 1000
 
 _FILE_NAME = r"^(?:events_(\d+)_)?(.+?)(?:\.(zstd?|lz4|snappy))?(?:\.(compact|inprogress))?$"
 _FILE_NO, _LOG_ID, _CODEC, _STATE = range(1, 5)
@@ -34,19 +36,23 @@ def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(_is_log_file()).select(*_log_and_file(), "path", "length")
 
 
-def read_log_lines(spark: SparkSession, paths: Sequence[str], max_tasks: int | None = None) -> DataFrame:
+def read_log_lines(spark: SparkSession, paths: Sequence[str], file_count: int | None = None) -> DataFrame:
     """``(log_id, file_no, line_no, line)`` of the given files or folders, with no large file left in one partition.
 
-    Spark gives every few dozen small files a task of their own; ``max_tasks`` packs them more tightly.
+    Spark gives every few dozen small files a task of their own. Given the ``file_count``, they are packed more tightly.
     """
     text, files = (spark.read.load(list(paths), source, **_OPTIONS) for source in ("text", "binaryFile"))
 
     def lines_where(chosen: Column) -> DataFrame:
         return number_lines(_text_lines(text.where(chosen))).union(number_lines(_decoded_lines(files.where(chosen))))
 
-    is_oversized = (_name_part(_CODEC) != "") & (F.col("_metadata.file_size") > UNSPLIT_BYTES)
-    in_place, spread = lines_where(~is_oversized), lines_where(is_oversized).repartition("log_id", "line_no")
-    return (in_place.coalesce(max_tasks) if max_tasks else in_place).union(spread)
+    size = F.col("_metadata.file_size")
+    is_oversized = (_name_part(_CODEC) != "") & (size > UNSPLIT_BYTES)
+    small = lines_where(~is_oversized & (size <= SMALL_FILE_BYTES))
+    if file_count is not None:
+        small = small.coalesce(max(spark.sparkContext.defaultParallelism, file_count // SMALL_FILES_PER_TASK + 1))
+    spread = lines_where(is_oversized).repartition("log_id", "line_no")
+    return spread.union(lines_where(~is_oversized & (size > SMALL_FILE_BYTES))).union(small)
 
 
 def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:

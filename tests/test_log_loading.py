@@ -153,12 +153,24 @@ def test_a_large_compressed_log_is_parsed_by_many_tasks(spark, tmp_path, monkeyp
     monkeypatch.setattr(log_files, "UNSPLIT_BYTES", 1000)
     write_log(tmp_path / name, [job_start(0, 0, {}), *(job_end(0, time) for time in range(500))])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lines = read_log_lines(spark, [str(tmp_path)], max_tasks=1)
+        lines = read_log_lines(spark, [str(tmp_path)], file_count=1)
         sizes = [size for (size,) in tuples(lines.groupBy(F.spark_partition_id()).count(), "count")]
         assert sum(sizes) == 501 and max(sizes) < 100
         assert tuples(jobs(EventLog(lines)), "duration_ms") == [(499,)]
 
 
+def test_packing_small_files_does_not_lump_large_ones_together(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(4 * cores):
+        write_log(tmp_path / f"small-{number}", ["x"])
+    for number in range(3):
+        write_log(tmp_path / f"large-{number}", ["x" * log_files.SMALL_FILE_BYTES])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        lines = read_log_lines(spark, [str(tmp_path)], file_count=4 * cores + 3)
+        placed = {(log_id[:5], part) for log_id, part in tuples(lines.select("log_id", F.spark_partition_id()))}
+    assert sorted(size for size, _ in placed) == ["large"] * 3 + ["small"] * cores
+
+
 def test_the_log_of_a_real_application(warehouse, tmp_path):
     folder = tmp_path / "logs"
     folder.mkdir()
