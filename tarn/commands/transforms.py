@@ -1,4 +1,4 @@
-"""Commands that run transforms, list their runs and push them into the lineage graph."""
+"""Commands that run transforms, list their runs, and store and follow their lineage."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from tarn.commands.common import WAREHOUSE_HELP, AddCommand, comma_separated, json_object_file, print_json, print_rows
+from tarn.lineage import versions
 from tarn.lineage.graph import LineageGraph
 from tarn.plans.lake import platform_tables
 from tarn.plans.transforms import STEPS
@@ -21,10 +22,10 @@ from tarn.transforms.runner import Step, TransformRunner
 
 
 def register(add: AddCommand) -> None:
-    """Add ``explain``, ``submit``, ``rerun``, ``runs`` and ``ingest``."""
+    """Add ``explain``, ``submit``, ``rerun``, ``runs``, ``ingest`` and ``trace``."""
     explain, submit, rerun = add("explain", _explain), add("submit", _submit), add("rerun", _rerun)
-    runs, ingest = add("runs", _runs), add("ingest", _ingest)
-    for command in (explain, submit, rerun, runs, ingest):
+    runs, ingest, trace = add("runs", _runs), add("ingest", _ingest), add("trace", _trace)
+    for command in (explain, submit, rerun, runs, ingest, trace):
         command.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
     for command in (explain, submit):
         command.add_argument("manifest", type=json_object_file)
@@ -40,6 +41,9 @@ def register(add: AddCommand) -> None:
     runs.add_argument("--transform", help="only the runs of this transform")
     runs.add_argument("--limit", type=int, default=DEFAULT_RUN_LIMIT)
     ingest.add_argument("run_id", nargs="?", help="default: the whole ledger")
+    trace.add_argument("direction", choices=versions.DIRECTIONS)
+    trace.add_argument("table")
+    trace.add_argument("version", nargs="?", help="default: all versions of the table")
 
 
 def _explain(spark: SparkSession, options: Namespace) -> None:
@@ -72,6 +76,13 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     print_json(asdict(graph.ingest_runs(runs) if options.run_id is None else graph.ingest_run(runs, options.run_id)))
 
 
+def _trace(spark: SparkSession, options: Namespace) -> None:
+    """List the versions that a table came from or went into, nearest first."""
+    runs = stored_runs(Warehouse(spark, options.warehouse))
+    reached = versions.trace(runs, options.table, options.version, options.direction)
+    print_rows(reached.orderBy("hops", *versions.VERSION))
+
+
 def _runner(spark: SparkSession, options: Namespace) -> TransformRunner:
     return TransformRunner(
         Warehouse(spark, options.warehouse, platform_tables(spark, options.data) if options.data else None),

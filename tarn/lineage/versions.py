@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.catalog.snapshots import rolled_back
+from tarn.errors import require_one_of
 from tarn.functions.values import is_filled
 from tarn.lineage.model import run_versions
 from tarn.operators.graphs import nearest_origins, shortest_paths
 from tarn.operators.keyed import join_lookup, union_all
+from tarn.operators.reads import require_rows
 from tarn.session import materialize
 from tarn.transforms.ledger import has_unpinned_input, run_inputs
 
 VERSION = ["table_name", "version_text"]
+DIRECTIONS = ("upstream", "downstream")
 
 
 def version_usage(runs: DataFrame) -> DataFrame:
@@ -53,6 +57,30 @@ def upstream_versions(runs: DataFrame) -> DataFrame:
     )
 
 
+def trace(runs: DataFrame, table: str, version: str | None = None, direction: str = "upstream") -> DataFrame:
+    """The versions that one version, or any version of a table, came from or went into, with the least ``hops``.
+
+    It starts at 0 hops with what was asked about, and visits only what it returns. Unknown versions are an error.
+    """
+    require_one_of("direction", direction, DIRECTIONS)
+    asked = run_versions(runs).where(F.col("table_name") == table)
+    if version:
+        asked = asked.where(F.col("version_text") == version)
+    origins = asked.select(F.struct(*VERSION).alias("node"), F.lit(0).alias("label")).distinct()
+    edges = _derivations(runs) if direction == "downstream" else _derivations(runs).toDF("target", "source")
+    return require_rows(nearest_origins(edges, origins), f"version of table {table!r}").select("node.*", "hops")
+
+
+def rolled_back_lineage(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Versions that were rolled back, at 0 ``hops``, and all versions derived from them, which keep withdrawn data.
+
+    ``rolled_back_id`` is the nearest such snapshot, and the least of them if several are as near.
+    """
+    version = "struct(table_name, string(snapshot_id) AS version_text) AS node"
+    reached = nearest_origins(_derivations(runs), rolled_back(snapshots).selectExpr(version, "snapshot_id AS label"))
+    return reached.selectExpr("node.*", "hops", "label AS rolled_back_id")
+
+
 def irreproducible_versions(runs: DataFrame) -> DataFrame:
     """Versions that cannot be rebuilt, because they or something upstream came from an unpinned read.
 

@@ -75,6 +75,11 @@ def irreproducible_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.irreproducible_versions(_runs(spark, data_dir))
 
 
+def rolled_back_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dataset versions that were rolled back or descend from one that was."""
+    return versions.rolled_back_lineage(_runs(spark, data_dir), read_table(spark, data_dir, "table_snapshots"))
+
+
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other tables a change to each table would reach."""
     return tables.table_impact(_runs(spark, data_dir))

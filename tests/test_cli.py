@@ -74,6 +74,7 @@ def test_a_step_is_explained_pinned_run_listed_and_ingested(spark, warehouse, tm
     assert run["inputs"][0]["as_of_version"] == version and answer("count", "evens", *root) == 3
     assert [row["run_id"] for row in answer("runs", "--transform", "evens", *root)["rows"]] == [run["run_id"]]
     assert answer("ingest", run["run_id"], *root)["edges"] == answer("ingest", *root)["edges"] == 5
+    assert [row["table_name"] for row in answer("trace", "upstream", "evens", *root)["rows"]] == ["evens", "numbers"]
 
 
 def test_loaded_applications_are_listed_and_inspected(spark, warehouse, tmp_path, answer, capsys):
