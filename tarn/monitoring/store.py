@@ -113,7 +113,9 @@ class MonitoringStore:
             logs = changed.withColumn("load_id", load_id).unionByName(unchanged)
 
             def append(name: str) -> None:
-                transaction.write(self._name(name), _STORED_TABLES[name](log).withColumn("load_id", load_id))
+                # In this order, Parquet statistics let a question about one application skip the others.
+                rows = _STORED_TABLES[name](log).sortWithinPartitions("log_id")
+                transaction.write(self._name(name), rows.withColumn("load_id", load_id))
 
             run_concurrently(self.warehouse.spark, (partial(append, name) for name in _STORED_TABLES))
             transaction.write(self._name("logs"), logs, "overwrite")

@@ -28,14 +28,15 @@ from tarn.transforms.manifest import Input, Manifest
 from tarn.transforms.queue import run_queue
 from tarn.transforms.runner import TransformRunner
 
+# Readings are summed per sensor and day before the join, so a hot sensor arrives as one row a day.
 SITE_DAILY = f"""
-SELECT site, date(measured_at) AS reading_day,
-       count(*) AS readings, count(DISTINCT sensor_id) AS sensors, sum(val) AS total, max(val) AS peak
-FROM {READINGS}
-LEFT JOIN (SELECT sensor_id AS registered_id, min(site) AS site FROM {REGISTRY} GROUP BY sensor_id)
-    -- Registered ids are never null; the null-safe comparison lets Spark split a hot sensor.
-    ON sensor_id <=> registered_id
-GROUP BY ALL
+WITH sensor_days AS (
+    SELECT sensor_id, date(measured_at) AS reading_day, count(*) AS readings, sum(val) AS total, max(val) AS peak
+    FROM {READINGS} GROUP BY ALL
+), sites AS (SELECT sensor_id, min(site) AS site FROM {REGISTRY} GROUP BY sensor_id)
+SELECT site, reading_day, sum(readings) AS readings, count(sensor_id) AS sensors, sum(total) AS total, max(peak) AS peak
+FROM sensor_days LEFT JOIN sites USING (sensor_id)
+GROUP BY site, reading_day
 """
 GOOD_READINGS = f"SELECT * FROM {READINGS} WHERE quality = 'good'"
 SILENT_SENSORS = f"""

@@ -37,11 +37,12 @@ Wanted = Mapping[str, Sequence[str]]
 class EventLog:
     """The lines of many logs: ``log_id``, ``line``, and a ``line_no`` of any type that sorts in log order.
 
-    ``spread`` redistributes frequent events before they are parsed, for inputs too small to give every core a split.
+    For inputs too small to give every core a split, ``spread_by`` names a column by which frequent events are
+    redistributed before they are parsed.
     """
 
     rows: DataFrame
-    spread: bool = False
+    spread_by: str | None = None
 
     def read(self, **wanted: Sequence[str]) -> DataFrame:
         """Every event of the wanted types, superseded ones too, with ``event_type``, its ids and the wanted columns."""
@@ -93,9 +94,9 @@ class EventLog:
         return replace(self, rows=self.rows.join(F.broadcast(findings.select("log_id")), "log_id", "semi")), findings
 
     def _parsed(self, wanted: Wanted) -> DataFrame:
-        lines = self.rows.select("log_id", "line_no", "line").where(_may_be_of(wanted))
-        if self.spread and wanted.keys() & _FREQUENT_EVENTS:
-            lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "log_id", "line_no")
+        lines = self.rows.where(_may_be_of(wanted))
+        if self.spread_by and wanted.keys() & _FREQUENT_EVENTS:
+            lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, self.spread_by)
         return _parse(lines, wanted)
 
 
@@ -110,7 +111,10 @@ def read_event_log(spark: SparkSession, folder: str) -> EventLog:
     """The ``event_log`` table of a Parquet folder."""
     lines = read_table(spark, folder, "event_log")
     size_per_core = Folder(spark, folder).size("event_log.parquet") / spark.sparkContext.defaultParallelism
-    return EventLog(lines, spread=size_per_core < _SPREAD_BELOW_BYTES)
+    if size_per_core >= _SPREAD_BELOW_BYTES:
+        return EventLog(lines)
+    # A row's place in its file tells copies of a line apart, and is the same when a lost task is run again.
+    return EventLog(lines.withColumn("row_index", F.col("_metadata.row_index")), spread_by="row_index")
 
 
 def parse_all(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.plans.expected import expected_sql
+from tests.builders import plan_of
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -52,8 +54,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
 
 
 def assert_job_matches_its_sql(job: Callable, spark: SparkSession, folder: str | Path, **options) -> int:
-    """Run a ready-made job on a folder and hold it to the SQL that lies beside it."""
-    return assert_matches_sql(job(spark, str(folder), **options), expected_sql(job), folder)
+    """Run a ready-made job on a folder and hold it to the SQL that lies beside it, and its plan to what scales."""
+    result = job(spark, str(folder), **options)
+    plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+    return assert_matches_sql(result, expected_sql(job), folder)
 
 
 def _sort_key(row: tuple) -> tuple:
