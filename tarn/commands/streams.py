@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarn.commands.common import WAREHOUSE_HELP, AddCommand
 from tarn.sources import schemas
 from tarn.sources.log_files import stream_log_lines
 from tarn.sources.warehouse import Warehouse
 from tarn.streaming.activities import write_activities
+from tarn.streaming.feed_health import hourly_feed_health, write_feed_health
 from tarn.streaming.runs import write_lineage, write_outcome_counts
-from tarn.streaming.sink import start_stream
+from tarn.streaming.sink import BatchWriter, start_stream
 from tarn.streaming.tasks import write_stage_progress, write_task_states
 
-# Each stream's batch writer, and the schema of the Parquet files it reads; without one it reads event-log files.
+
+class Stream(NamedTuple):
+    """A stream of Parquet files with ``schema``, or without one of event-log files, and what is done with it."""
+
+    writer: BatchWriter
+    schema: str | None
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
+
+
 STREAMS = {
-    "lineage": (write_lineage, schemas.RUN_FEED),
-    "outcomes": (write_outcome_counts, schemas.RUN_FEED),
-    "activities": (write_activities, schemas.LINEAGE_EVENTS),
-    "task-states": (write_task_states, schemas.TASK_POLLS),
-    "stage-progress": (write_stage_progress, None),
+    "lineage": Stream(write_lineage, schemas.RUN_FEED),
+    "outcomes": Stream(write_outcome_counts, schemas.RUN_FEED),
+    "feed-health": Stream(write_feed_health, schemas.RUN_FEED, hourly_feed_health),
+    "activities": Stream(write_activities, schemas.LINEAGE_EVENTS),
+    "task-states": Stream(write_task_states, schemas.TASK_POLLS),
+    "stage-progress": Stream(write_stage_progress, None),
 }
 
 
@@ -37,11 +49,13 @@ def register(add: AddCommand) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date from the files that arrive in a folder."""
-    writer, schema = STREAMS[options.stream]
+    writer, schema, aggregate = STREAMS[options.stream]
     if schema is None:
         source = stream_log_lines(spark, options.folder, options.max_files)
     else:
         source = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.max_files).parquet(options.folder)
+    if aggregate is not None:
+        source = aggregate(source)
     warehouse = Warehouse(spark, options.warehouse)
     progress = f"{warehouse.root}/streams/{options.stream}"
     start_stream(source, writer, warehouse, progress, options.every).awaitTermination()

@@ -7,6 +7,7 @@ No traversal has a depth limit, and all of them end on cyclic graphs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.keyed import join_lookup, union_all
-from tarn.session import materialize, materialize_observed
+from tarn.session import materialize, materialize_observed, run_concurrently
 
 _JOINS_PER_PASS = 4
 _BREADTH_FIRST_PASSES = 6
@@ -65,16 +66,18 @@ def chain_members(links: DataFrame, starts: DataFrame) -> DataFrame:
     """
     members = materialize(starts.distinct())
     # Whatever lies beyond another start is found from there.
-    jumps = links.dropna(subset=["parent"]).join(members.toDF("parent"), "parent", "anti").select("node", "parent")
+    jumps = materialize(links.select("node", "parent").dropna().join(members.toDF("parent"), "parent", "anti"))
     while True:
-        jumps = materialize(jumps)
         landed = jumps.join(members, "node", "semi").selectExpr("parent AS node").distinct()
-        found, observed = materialize_observed(landed.join(members, "node", "anti"))
+        doubled = jumps.alias("near").join(jumps.alias("far"), F.expr("near.parent = far.node"))
+        writes = [
+            partial(materialize_observed, landed.join(members, "node", "anti")),
+            partial(materialize, doubled.select("near.node", "far.parent")),
+        ]
+        (found, observed), jumps = run_concurrently(links.sparkSession, writes)
         if not observed["rows"]:
             return members.join(links, "node", "semi")
         members = members.union(found)
-        doubled = jumps.alias("near").join(jumps.alias("far"), F.expr("near.parent = far.node"))
-        jumps = doubled.select("near.node", "far.parent")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -26,4 +26,5 @@ def start_stream(
             writer(transaction, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+    sink = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
+    return sink.trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -11,6 +11,7 @@ from tarn.sources.log_files import stream_log_lines
 from tarn.sources.run_feed import REJECTED_MESSAGES
 from tarn.sources.warehouse import Warehouse
 from tarn.streaming.activities import activities, write_activities
+from tarn.streaming.feed_health import FEED_HEALTH, hourly_feed_health, write_feed_health
 from tarn.streaming.runs import OUTCOME_COUNTS, write_lineage, write_outcome_counts
 from tarn.streaming.sink import start_stream
 from tarn.streaming.tasks import TASK_STATES, stage_progress, write_stage_progress, write_task_states
@@ -22,11 +23,11 @@ def deliver(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def stream_all(name, writer, *deliveries):
+    def stream_all(name, writer, *deliveries, aggregate=lambda stream: stream):
         schema = schemas.PLATFORM_TABLES[name]
 
         def catch_up(batch_writer):
-            stream = spark.readStream.schema(schema).parquet(str(inbox))
+            stream = aggregate(spark.readStream.schema(schema).parquet(str(inbox)))
             reopened = Warehouse(spark, warehouse.root)
             start_stream(stream, batch_writer, reopened, str(tmp_path / "progress")).awaitTermination()
 
@@ -101,3 +102,15 @@ def test_progress_follows_a_folder_of_rolled_files(spark, warehouse, tmp_path):
     query.awaitTermination()
     assert len(query.recentProgress) == 2
     assert tuples(stage_progress(warehouse)) == [("app", 0, 0, 1, 0, 1, 0, 0, False)]
+
+
+def test_feed_health_updates_open_hours_and_forgets_closed_ones(warehouse, deliver):
+    day = 24 * 60
+    first = [message(1, arrived=1), message(2, text=None, arrived=59.99), message(3, arrived=day)]
+    second = [message(4, arrived=day + 1), message(5, kind="scala", arrived=day + 2)]
+    behind_the_watermark = [message(6, arrived=2)]
+    deliver("run_feed", write_feed_health, first, second, behind_the_watermark, aggregate=hourly_feed_health)
+    assert tuples(FEED_HEALTH.read(warehouse)) == [
+        (at(0), "gateway.test", 2, 1, 0, 60.0),
+        (at(day), "gateway.test", 3, 1, 1, (day + 1) * 60.0),
+    ]
