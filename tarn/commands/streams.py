@@ -15,7 +15,7 @@ from tarn.sources.warehouse import Warehouse
 from tarn.streaming.activities import write_activities
 from tarn.streaming.feed_health import hourly_feed_health, write_feed_health
 from tarn.streaming.runs import write_lineage, write_outcome_counts
-from tarn.streaming.sink import BatchWriter, start_stream
+from tarn.streaming.sink import BatchWriter, small_state_session, start_stream
 from tarn.streaming.tasks import write_stage_progress, write_task_states
 
 
@@ -50,12 +50,13 @@ def register(add: AddCommand) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date from the files that arrive in a folder."""
     writer, schema, aggregate = STREAMS[options.stream]
+    if aggregate is not None:
+        spark = small_state_session(spark)
     if schema is None:
         source = stream_log_lines(spark, options.folder, options.max_files)
     else:
         source = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.max_files).parquet(options.folder)
-    if aggregate is not None:
-        source = aggregate(source)
     warehouse = Warehouse(spark, options.warehouse)
     progress = f"{warehouse.root}/streams/{options.stream}"
-    start_stream(source, writer, warehouse, progress, options.every).awaitTermination()
+    rows = source if aggregate is None else aggregate(source)
+    start_stream(rows, writer, warehouse, progress, options.every).awaitTermination()

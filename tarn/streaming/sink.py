@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.sources.warehouse import Transaction, Warehouse
@@ -13,6 +13,18 @@ from tarn.sources.warehouse import Transaction, Warehouse
 BatchWriter = Callable[[Transaction, DataFrame], None]
 
 
+def small_state_session(spark: SparkSession, partitions: int = 4) -> SparkSession:
+    """A session of its own for a stream whose aggregate keeps only a few rows, however many it reads.
+
+    Spark opens a state store, and writes a file, for every shuffle partition in every batch, and never merges them.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    # Old state can just as well be dropped with the next batch that has data.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return session
+
+
 def start_stream(
     stream: DataFrame, writer: BatchWriter, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -6,8 +6,9 @@ import pytest
 
 from tarn.cli import main
 from tarn.sources.warehouse import Warehouse
+from tarn.streaming.feed_health import FEED_HEALTH
 from tarn.streaming.tasks import TASK_STATES
-from tests.builders import app_start, job_end, job_start, poll, write_table
+from tests.builders import app_start, job_end, job_start, message, poll, tuples, write_table
 
 STEPS = {"evens": lambda _, inputs: inputs["numbers"].where("id % 2 = 0")}
 
@@ -48,6 +49,15 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
     assert TASK_STATES.read(warehouse).count() == 1
 
 
+def test_an_aggregating_stream_leaves_the_callers_settings_alone(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox", "run_feed", [message(1), message(2, text=None)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert main(["stream", "feed-health", str(tmp_path / "inbox"), "--warehouse", warehouse.root], spark) == 0
+    assert tuples(FEED_HEALTH.read(warehouse), "messages", "invalid") == [(2, 1)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_tables_are_read_counted_summarized_and_queried(spark, tmp_path, answer, capsys):
     write_table(tmp_path, "items", [{"id": number} for number in (1, 2, 3, None)], "id bigint")
     data = ("--data", str(tmp_path))
