@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 def expected_sql(job: Callable[..., DataFrame]) -> str | None:
     """The DuckDB SQL beside ``job``, with ``{{name}}`` filled in from ``fragments``; ``None`` if it has none."""
-    statement = files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
-    if not statement.is_file():
+    package = sys.modules[job.__module__].__package__
+    if not package or not (statement := files(package) / f"{job.__name__}.sql").is_file():
         return None
 
     def fragment(marker: re.Match[str]) -> str:
