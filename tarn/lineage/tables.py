@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.graphs import connected_components, dependency_levels, shortest_paths
+from tarn.operators.graphs import connected_components, dependency_levels, reach_totals
 from tarn.operators.keyed import join_lookup
 from tarn.session import materialize, run_concurrently
 
@@ -24,18 +24,9 @@ def table_graph(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def table_impact(runs: DataFrame) -> DataFrame:
     """How many other tables a change to each table would reach, how far away, and whether it comes back to it."""
     tables, links = table_graph(runs)
-    is_other = F.col("source") != F.col("target")
-    reach = (
-        shortest_paths(links)
-        .groupBy(F.col("source").alias("table_name"))
-        .agg(
-            F.count_if(F.col("hops") == 1).alias("direct_tables"),
-            F.count_if(is_other).alias("downstream_tables"),
-            F.max(F.when(is_other, F.col("hops"))).alias("farthest_hops"),
-            F.max(~is_other).alias("on_cycle"),
-        )
-    )
-    return tables.join(reach, "table_name", "left").fillna(0).fillna(False)
+    direct = links.groupBy(F.col("source").alias("table_name")).agg(F.count("*").alias("direct_tables"))
+    reach = reach_totals(links).toDF("table_name", "downstream_tables", "farthest_hops", "on_cycle")
+    return tables.join(direct, "table_name", "left").join(reach, "table_name", "left").fillna(0).fillna(False)
 
 
 def rebuild_order(runs: DataFrame) -> DataFrame:

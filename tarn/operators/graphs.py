@@ -20,6 +20,8 @@ from tarn.session import materialize, materialize_observed, run_concurrently
 
 _JOINS_PER_PASS = 4
 _BREADTH_FIRST_PASSES = 6
+# How a search came by a distance. Of equal distances the first of these counts.
+_KNOWN, _BY_SHORTCUT, _BY_STEPS = range(3)
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -108,22 +110,52 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``(node, hops, label)`` for every node that an origin reaches: the distance, and the least label at it.
 
     ``origins`` has one ``(node, label)`` row per origin. The search is breadth first, which keeps one row per node.
-    What is still unreached after a few passes lies on long chains, and is covered by doubling.
+    What is still unreached after a few passes lies on long chains, and is found with one shortcut per node.
     """
     steps = _steps(edges)
     frontier = reached = materialize(origins.withColumn("hops", F.lit(0)))
     for passes in range(1, _BREADTH_FIRST_PASSES + 1):
-        for _ in range(_JOINS_PER_PASS):
-            stepped = join_lookup(steps, frontier.withColumnRenamed("node", "source"), ["source"])
-            frontier = _nearest(stepped.selectExpr("target AS node", "hops + step AS hops", "label"))
         is_farthest = F.col("hops") == passes * _JOINS_PER_PASS
-        found, observed = materialize_observed(frontier.join(reached, "node", "anti"), farthest=F.count_if(is_farthest))
+        unseen = _spread(steps, frontier).join(reached, "node", "anti")
+        found, observed = materialize_observed(unseen, farthest=F.count_if(is_farthest))
         frontier, reached = found.where(is_farthest), reached.unionByName(found)
         if not observed["farthest"]:
             return reached
-    remaining = steps.where("step = 1").drop("step").join(reached.selectExpr("node AS target"), "target", "anti")
-    beyond = shortest_paths(remaining).join(frontier.selectExpr("node AS source", "hops AS covered", "label"), "source")
-    return reached.unionByName(_nearest(beyond.selectExpr("target AS node", "covered + hops AS hops", "label")))
+    remaining = materialize(steps.join(reached.selectExpr("node AS target"), "target", "anti"))
+    return reached.unionByName(_along_chains(remaining, frontier))
+
+
+def reach_totals(edges: DataFrame) -> DataFrame:
+    """For every source ``node``: how many others it has ``reached``, the ``farthest``, and if it is ``on_cycle``.
+
+    No pair of nodes gets a row. The targets are numbered so that siblings are neighbours, and a row holds as bits which
+    of 64 of them a node reaches. Bits flow up the edges; a block whose bits have settled leaves only its totals.
+    """
+    siblings = edges.groupBy("target").agg(F.min("source").alias("parent")).orderBy("parent", "target")
+    numbered = siblings.withColumn("no", F.monotonically_increasing_id())
+    places = materialize(numbered.selectExpr("target", "no div 64 AS block", "shiftleft(1L, int(no % 64)) AS bit"))
+    direct = join_lookup(edges, places, ["target"]).groupBy(F.col("source").alias("node"), "block")
+    rows = direct.agg(F.bit_or("bit").alias("bits"), F.lit(1).alias("hops"))
+    upward = _steps(edges.selectExpr("target AS source", "source AS target"))
+    upward = materialize(join_lookup(upward, places.toDF("target", "own_block", "own_bit"), ["target"], "left"))
+    is_old, hops, totals = F.col("step") == 0, 1, []
+    while True:
+        for _ in range(_JOINS_PER_PASS):
+            hops += 1
+            stepped = join_lookup(upward, rows.withColumnRenamed("node", "source"), ["source"])
+            rows = stepped.groupBy(F.col("target").alias("node"), "block").agg(
+                F.bit_or("bits").alias("bits"),
+                F.bit_or(F.when(is_old, F.col("bits")).otherwise(0)).alias("old_bits"),
+                F.max(F.when(is_old, F.col("hops"))).alias("hops"),
+                F.expr("bit_or(if(block = own_block, own_bit, 0L)) AS own"),
+            )
+            rows = rows.withColumn("hops", F.expr(f"if(bits & ~(old_bits | own) <> 0, {hops}, hops)")).drop("old_bits")
+        rows, observed = materialize_observed(rows, growing=F.count_if(F.col("hops") == hops))
+        if not observed["growing"]:
+            return _summed_reach(union_all([*totals, _reach_of(rows)]))
+        growing = rows.where(F.col("hops") == hops).select("block").distinct()
+        totals.append(materialize(_summed_reach(_reach_of(join_lookup(rows, growing, ["block"], "anti")))))
+        rows = join_lookup(rows, growing, ["block"], "semi")
 
 
 def dependency_levels(edges: DataFrame) -> DataFrame:
@@ -133,19 +165,15 @@ def dependency_levels(edges: DataFrame) -> DataFrame:
     nodes remain, those nodes are fed by a cycle.
     """
     steps = _steps(edges)
-    frontier, ceiling, depths = steps.where("step = 0").selectExpr("target AS node", "1 AS level"), 1, []
+    frontier, ceiling, depths = _first_level(steps), 1, []
     while True:
-        for _ in range(_JOINS_PER_PASS):
-            stepped = join_lookup(steps, frontier.withColumnRenamed("node", "source"), ["source"])
-            candidates = stepped.selectExpr("target AS node", "level + step AS level")
-            frontier = candidates.groupBy("node").agg(F.max("level").alias("level"))
         ceiling += _JOINS_PER_PASS
         is_deeper = F.col("level") == ceiling
         levels, observed = materialize_observed(
-            frontier, deeper=F.count_if(is_deeper), last_level=F.count_if(F.col("level") == ceiling - 1)
+            _deepened(steps, frontier), deeper=F.count_if(is_deeper), last=F.count_if(F.col("level") == ceiling - 1)
         )
         depths.append(levels)
-        if not (observed["deeper"] and observed["last_level"]):
+        if not (observed["deeper"] and observed["last"]):
             return union_all(depths).groupBy("node").agg(F.nullif(F.max("level"), F.lit(ceiling)).alias("level"))
         frontier = levels.where(is_deeper)
 
@@ -190,6 +218,69 @@ def _advanced_within_batches(walks: DataFrame) -> DataFrame:
     return walks.mapInArrow(advance, walks.schema)
 
 
+def _along_chains(steps: DataFrame, frontier: DataFrame) -> DataFrame:
+    """What ``frontier`` reaches over ``steps``, with the best ``(hops, label)`` of each node.
+
+    Every node has one shortcut, which follows its deepest inputs back and doubles in length with each pass, so a chain
+    takes a logarithmic number of passes. A shortcut is a real path but maybe not the shortest, so the search goes on
+    from every node that improves, until none does.
+    """
+    depths = _deepened(steps, _first_level(steps)).toDF("source", "depth")
+    inputs = join_lookup(steps.where("step = 1"), depths, ["source"]).groupBy("target")
+    parents = materialize(inputs.agg(F.max(F.struct("depth", "source"))["source"].alias("source"), F.expr("1 AS step")))
+    best = frontier = materialize(_spread(steps, frontier))
+    shortcuts = parents
+    while True:
+        leaps = _stepped(shortcuts, best).withColumn("way", F.lit(_BY_SHORTCUT))
+        walks = _spread(steps, frontier).withColumn("way", F.lit(_BY_STEPS))
+        ways = union_all([best.withColumn("way", F.lit(_KNOWN)), leaps, walks]).groupBy("node")
+        winners = ways.agg(F.min(F.struct("hops", "label", "way")).alias("best")).select("node", "best.*")
+        is_new, has_leapt = F.col("way") != _KNOWN, F.col("way") == _BY_SHORTCUT
+        best, observed = materialize_observed(winners, new=F.count_if(is_new), leapt=F.count_if(has_leapt))
+        if not observed["new"]:
+            return best.drop("way")
+        frontier = best.where(is_new)
+        doubled = join_lookup(shortcuts, shortcuts.toDF("source", "start", "first_step"), ["source"])
+        doubled = doubled.selectExpr("target", "start AS source", "step + first_step AS step")
+        # Shortcuts that improve nothing overshoot the chains that are being entered now, and start short again.
+        shortcuts = materialize(doubled) if observed["leapt"] else parents
+
+
+def _spread(steps: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The best ``(hops, label)`` of the targets that lie within a pass of ``frontier``."""
+    for _ in range(_JOINS_PER_PASS):
+        frontier = _nearest(_stepped(steps, frontier))
+    return frontier
+
+
+def _stepped(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    stepped = join_lookup(steps, nodes.withColumnRenamed("node", "source"), ["source"])
+    return stepped.selectExpr("target AS node", "hops + step AS hops", "label")
+
+
+def _first_level(steps: DataFrame) -> DataFrame:
+    return steps.where("step = 0").selectExpr("target AS node", "1 AS level")
+
+
+def _deepened(steps: DataFrame, levels: DataFrame) -> DataFrame:
+    """The longest paths into the nodes of ``levels``, followed one pass further."""
+    for _ in range(_JOINS_PER_PASS):
+        stepped = join_lookup(steps, levels.withColumnRenamed("node", "source"), ["source"])
+        levels = stepped.groupBy(F.col("target").alias("node")).agg(F.expr("max(level + step) AS level"))
+    return levels
+
+
+def _reach_of(blocks: DataFrame) -> DataFrame:
+    measures = "bit_count(bits & ~own) AS reached", "hops AS farthest", "bits & own <> 0 AS on_cycle"
+    return blocks.selectExpr("node", *measures)
+
+
+def _summed_reach(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("node").agg(
+        F.sum("reached").alias("reached"), F.max("farthest").alias("farthest"), F.max("on_cycle").alias("on_cycle")
+    )
+
+
 def _steps(edges: DataFrame) -> DataFrame:
     """The edges as steps of length 1, and a step of length 0 from each target to itself.
 

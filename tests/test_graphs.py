@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
+from tarn import session
 from tarn.operators import graphs
 from tests.builders import frame, tuples
 
@@ -34,6 +36,21 @@ def edges(request):
     return GRAPHS[request.param]
 
 
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The sizes of the intermediate tables that the traversals write."""
+    sizes = []
+
+    def counted(rows, **metrics):
+        stored, observed = session.materialize_observed(rows, **metrics)
+        sizes.append(observed["rows"])
+        return stored, observed
+
+    monkeypatch.setattr(graphs, "materialize_observed", counted)
+    monkeypatch.setattr(graphs, "materialize", lambda rows: counted(rows)[0])
+    return sizes
+
+
 def as_frame(spark, edges):
     return frame(spark, "source int, target int", edges)
 
@@ -66,6 +83,34 @@ def test_nearest_origins(spark, edges):
     assert tuples(found, "node", "hops", "label") == sorted((node, *nearest) for node, nearest in best.items())
 
 
+def test_long_chains_are_searched_without_their_pairs(spark, stored_rows):
+    nodes = random.Random(6).sample(range(4002), 4002)
+    reachable, unrelated = nodes[:2001], nodes[2001:]
+    edges = [*zip(reachable, reachable[1:]), *zip(unrelated, unrelated[1:]), (reachable[1000], reachable[1500])]
+    edges += [(9999, node) for node in reachable]
+    found = graphs.nearest_origins(as_frame(spark, edges), frame(spark, "node int, label int", [(reachable[0], 7)]))
+    expected = [(node, place if place < 1500 else place - 499) for place, node in enumerate(reachable)]
+    assert tuples(found, "node", "hops") == sorted(expected)
+    assert sum(stored_rows) < 3 * len(nodes) * math.log2(len(nodes))
+
+
+def test_reach_totals(spark, edges):
+    edges = [edge for edge in edges if edge[0] != edge[1]]
+    expected = []
+    for node in sorted({source for source, _ in edges}):
+        others = distances(edges, node)
+        on_cycle = others.pop(node, None) is not None
+        expected.append((node, len(others), max(others.values()), on_cycle))
+    assert tuples(graphs.reach_totals(as_frame(spark, edges))) == expected
+
+
+def test_reach_is_counted_without_a_row_per_pair(spark, stored_rows):
+    edges = [*((source, 0) for source in range(1, 301)), *((0, target) for target in range(1000, 2000))]
+    edges += [(node, node + 1) for node in range(5000, 5009)]
+    totals = dict(tuples(graphs.reach_totals(as_frame(spark, edges)), "node", "reached"))
+    assert (totals[0], totals[300], totals[5000]) == (1000, 1001, 9) and sum(stored_rows) < sum(totals.values()) / 20
+
+
 def test_dependency_levels(spark, edges):
     cyclic = [node for node in nodes_of(edges) if node in distances(edges, node)]
     blocked = {reached for node in cyclic for reached in distances(edges, node)}
