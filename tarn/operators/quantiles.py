@@ -16,7 +16,8 @@ from tarn.session import materialize, materialize_observed
 
 SORTABLE_ROWS = 100_000
 _BUCKETS = 4096
-_FINEST_DENOMINATOR = 1_000_000
+_BROADCAST_RANGES = 500_000
+_MOST_DIGITS = 18
 
 # Rules for the zero-based place of quantile q among n sorted values, in exact integer arithmetic.
 # Spark's task summaries take floor(q * n); percentile_disc takes ceil(q * n), counted from 1.
@@ -27,11 +28,13 @@ NEAREST_RANK = "greatest(({n} * q.numerator - 1) div q.denominator, 0)"
 def as_fractions(quantiles: Sequence[float | str | Fraction]) -> list[Fraction]:
     """Quantiles as exact fractions, so that 0.29 of 100 values is place 29 and not 28.999."""
     try:
-        fractions = [Fraction(str(quantile)).limit_denominator(_FINEST_DENOMINATOR) for quantile in quantiles]
+        fractions = [Fraction(str(quantile)) for quantile in quantiles]
     except ValueError as error:
         raise InvalidRequest(f"quantiles must be numbers; got {quantiles!r}") from error
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions):
         raise InvalidRequest(f"give at least one quantile, each from 0 to 1; got {quantiles!r}")
+    if any(fraction.denominator > 10**_MOST_DIGITS for fraction in fractions):
+        raise InvalidRequest(f"a quantile may have at most {_MOST_DIGITS} decimal places; got {quantiles!r}")
     return fractions
 
 
@@ -64,7 +67,12 @@ def exact_quantiles(
 
 
 def narrow_to_quantiles(
-    rows: DataFrame, metrics: Sequence[str], quantiles: Sequence[Fraction], rule: str, group_no: Column
+    rows: DataFrame,
+    metrics: Sequence[str],
+    quantiles: Sequence[Fraction],
+    rule: str,
+    group_no: Column,
+    extents: DataFrame | None = None,
 ) -> DataFrame:
     """``(group_no, metric_no, quantile_no, value)``, found without sorting or shuffling the values.
 
@@ -72,6 +80,9 @@ def narrow_to_quantiles(
     range and keeps the bucket that holds the wanted place, until one value is left. Only bucket counts leave the
     scanning tasks, and a settled metric is not read again. A pass narrows a range about 4,000 times, so a trillion
     evenly spread values take four.
+
+    A caller that knows the ``extents`` saves the first pass: ``(series, n, low, high)`` are the count and the extremes
+    of each ``group_no * len(metrics) + metric_no``.
     """
 
     def values_of(metric_nos: Sequence[int]) -> DataFrame:
@@ -81,12 +92,10 @@ def narrow_to_quantiles(
         return values.select(series.alias("series"), "value")
 
     places = F.expr(_places(quantiles, rule, "n"))
-    ranges = (
-        values_of(range(len(metrics)))
-        .groupBy("series")
-        .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .select("series", "low", "high", F.posexplode(places).alias("quantile_no", "place"))
-    )
+    if extents is None:
+        measures = F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+        extents = values_of(range(len(metrics))).groupBy("series").agg(*measures)
+    ranges = extents.select("series", "low", "high", F.posexplode(places).alias("quantile_no", "place"))
     is_settled, metric_no = F.col("low").eqNullSafe(F.col("high")), F.expr(f"int(series % {len(metrics)})")
     settled = []
     while True:
@@ -94,7 +103,8 @@ def narrow_to_quantiles(
         settled.append(ranges.where(is_settled))
         if not observed["open_metrics"]:
             break
-        ranges = _narrow_once(values_of(sorted(observed["open_metrics"])), ranges.where(~is_settled))
+        are_few = observed["rows"] <= _BROADCAST_RANGES
+        ranges = _narrow_once(values_of(sorted(observed["open_metrics"])), ranges.where(~is_settled), are_few)
     return (
         union_all(settled)
         .withColumn("metric_no", metric_no)
@@ -104,7 +114,8 @@ def narrow_to_quantiles(
 
 def _places(quantiles: Sequence[Fraction], rule: str, count: str) -> str:
     """SQL for the list of the quantiles' places among ``count`` values."""
-    fractions = (f"struct({q.numerator}L AS numerator, {q.denominator}L AS denominator)" for q in quantiles)
+    # The numerator is a decimal, so that its product with the count cannot overflow.
+    fractions = (f"struct({q.numerator}BD AS numerator, {q.denominator}L AS denominator)" for q in quantiles)
     return f"transform(array({', '.join(fractions)}), q -> {rule.format(n=count)})"
 
 
@@ -119,7 +130,7 @@ def _sort_groups(
     return ordered.selectExpr(*keys, *(picked(quoted(metric)) for metric in metrics))
 
 
-def _narrow_once(values: DataFrame, ranges: DataFrame) -> DataFrame:
+def _narrow_once(values: DataFrame, ranges: DataFrame, are_few: bool) -> DataFrame:
     """Replace each range by the bucket of it that holds the wanted place. Quantiles with one range share its counts."""
     # The ends get buckets of their own, so every pass makes progress. A range too wide to measure is split by sign.
     bucket = F.expr(
@@ -130,7 +141,7 @@ def _narrow_once(values: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     spans = ranges.selectExpr("series", "low", "high", "try_subtract(high, low) AS width").distinct()
     histogram = (
-        values.join(spans, "series")
+        values.join(F.broadcast(spans) if are_few else spans, "series")
         .where("value BETWEEN low AND high")
         .groupBy("series", "low", bucket.alias("bucket"))
         .agg(F.count("*").alias("n"), F.min("value").alias("bucket_low"), F.max("value").alias("bucket_high"))

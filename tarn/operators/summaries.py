@@ -16,6 +16,7 @@ from tarn.functions.identifiers import quoted, text_literal, top_level
 from tarn.functions.sketches import estimated_distinct, exact_distinct
 from tarn.operators.keyed import union_all
 from tarn.operators.quantiles import NEAREST_RANK, as_fractions, narrow_to_quantiles
+from tarn.session import materialize
 from tarn.sources.tables import TableSource, frame_of
 
 DEFAULT_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
@@ -61,14 +62,12 @@ def summarize_table(
         texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         if not numbers and not texts:
             raise InvalidRequest(f"table {table!r} has no numeric or text column among {rows.columns}")
-        parts = [
-            _in_one_scan(rows, _numeric_cells(numbers, named, {} if exact else percentiles)),
-            # Text extremes would force the whole aggregate out of generated code, so those columns go separately.
-            _in_one_scan(rows, _text_cells(texts, named)),
-        ]
         if exact and percentiles and numbers:
-            parts.append(_exact_percentiles(rows, numbers, percentiles))
-        return union_all(parts)
+            numeric = _with_exact_percentiles(rows, numbers, named, percentiles)
+        else:
+            numeric = _in_one_scan(rows, _numeric_cells(numbers, named, percentiles))
+        # Text extremes would force the whole aggregate out of generated code, so those columns go separately.
+        return union_all([numeric, _in_one_scan(rows, _text_cells(texts, named))])
 
 
 def _numeric_cells(names: Sequence[str], named: Sequence[str], percentiles: Mapping[str, Fraction]) -> Iterator[str]:
@@ -91,21 +90,36 @@ def _cell(name: str, statistic: str, number: str = "NULL", text: str = "NULL") -
     return f"struct({text_literal(name)}, {text_literal(statistic)}, double({number}), string({text}))"
 
 
+def _listed(cells: Iterable[str]) -> str:
+    typed = ", ".join(f"CAST({cell} AS struct<{_LONG_FORM}>)" for cell in cells)
+    return f"CAST(array({typed}) AS array<struct<{_LONG_FORM}>>) AS cells"
+
+
 def _in_one_scan(rows: DataFrame, cells: Iterable[str]) -> DataFrame:
-    if not (listed := ", ".join(f"CAST({cell} AS struct<{_LONG_FORM}>)" for cell in cells)):
+    if not (cells := list(cells)):
         return frame_of(rows.sparkSession, [], _LONG_FORM)
-    return rows.selectExpr(f"array({listed}) AS cells").select(F.inline("cells"))
+    return rows.selectExpr(_listed(cells)).select(F.inline("cells"))
 
 
-def _exact_percentiles(rows: DataFrame, numbers: Sequence[str], percentiles: Mapping[str, Fraction]) -> DataFrame:
+def _with_exact_percentiles(
+    rows: DataFrame, numbers: Sequence[str], named: Sequence[str], percentiles: Mapping[str, Fraction]
+) -> DataFrame:
+    """The scan for the named statistics also finds the counts and extremes from which the percentiles are narrowed."""
+    extents = ", ".join(
+        f"struct({series}L AS series, count({name}) AS n, double(min({name})) AS low, double(max({name})) AS high)"
+        for series, name in enumerate(map(quoted, numbers))
+    )
+    first = materialize(rows.selectExpr(_listed(_numeric_cells(numbers, named, {})), f"array({extents}) AS extents"))
     doubles = rows.select(*(top_level(name).cast("double") for name in numbers))
-    found = narrow_to_quantiles(doubles, numbers, list(percentiles.values()), NEAREST_RANK, F.lit(0))
+    shares = list(percentiles.values())
+    found = narrow_to_quantiles(doubles, numbers, shares, NEAREST_RANK, F.lit(0), first.select(F.inline("extents")))
     wanted = [
         {"metric_no": metric_no, "quantile_no": quantile_no, "column_name": name, "statistic": statistic}
         for (metric_no, name), (quantile_no, statistic) in product(enumerate(numbers), enumerate(percentiles))
     ]
-    return (
+    picked = (
         frame_of(rows.sparkSession, wanted, "metric_no int, quantile_no int, column_name string, statistic string")
         .join(found, ["metric_no", "quantile_no"], "left")
         .selectExpr("column_name", "statistic", "value AS num_value")
     )
+    return union_all([first.select(F.inline("cells")), picked])

@@ -134,3 +134,12 @@ def test_interval_join_finds_each_match_once(spark):
     expected = [(*span, time) for span in spans for key, time in points if key == span[0] and span[1] <= time < span[2]]
     assert tuples(joined) == sorted(expected)
     assert "NestedLoop" not in plan_of(joined) and "Cartesian" not in plan_of(joined)
+
+
+def test_quantiles_are_exact_or_refused(spark):
+    assert as_fractions([0.9999996]) == [Fraction(9999996, 10**7)]
+    rows = spark.range(1000).selectExpr("0 AS k", "id AS v")
+    for sortable_rows in (10, 10_000):
+        assert exact_quantiles(rows, ["k"], ["v"], ["0.499999999999999999"], sortable_rows).first().v == [499]
+    with pytest.raises(InvalidRequest):
+        as_fractions(["1e-19"])
