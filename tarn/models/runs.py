@@ -72,6 +72,7 @@ def score_failures(runs: DataFrame, cutoff: datetime) -> Scored:
 
     means = (F.mean("label").alias("failed_share"), F.mean("failure_probability").alias("mean_probability"))
     quality = scores.agg(F.count("*").alias("runs"), *means).first().asDict()
+    quality["training_runs"] = 0 if training is None else training.count()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability")
     quality["area_under_roc"] = None if quality["failed_share"] in (None, 0, 1) else evaluator.evaluate(scores)
     return Scored(scores.select("run_id", "failed", "failure_probability"), quality)
@@ -137,8 +138,12 @@ def _with_history(runs: DataFrame) -> DataFrame:
 def _examples(
     runs: DataFrame, cutoff: datetime, features: Sequence[str], label: str
 ) -> tuple[DataFrame | None, DataFrame]:
-    """The runs whose outcome was known before the cutoff, ``None`` if there are none, and those submitted since."""
-    is_training, is_scored = F.col("known_at") < time_literal(cutoff), F.col("submitted_at") >= time_literal(cutoff)
+    """The runs submitted before the cutoff, ``None`` if there are none, and those submitted since.
+
+    A run that is known to have finished after the cutoff does not train, since the first scores could not know it.
+    """
+    is_scored = F.col("submitted_at") >= time_literal(cutoff)
+    is_training = F.greatest("submitted_at", "known_at") < time_literal(cutoff)
     values = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
     kept = ("run_id", "submitted_at", "known_at", "failed", "seconds")
     examples = runs.selectExpr(*kept, f"array({values}) AS features", f"double({label}) AS label")

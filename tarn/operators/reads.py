@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.errors import NotFound, require_not_negative, typed_errors
-from tarn.functions.identifiers import top_level
 from tarn.functions.times import epoch_seconds, time_literal
 from tarn.sources.tables import TableSource
 
@@ -47,14 +46,17 @@ class BoundedResult:
         return self.query.limit(self.limit)
 
     def numbered(self) -> DataFrame:
-        """The rows with their ``place`` from 1. The window has no partitions, but sees at most ``limit`` rows."""
-        arrived = self.rows().withColumn("place", F.monotonically_increasing_id())
-        placed = arrived.withColumn("place", F.row_number().over(Window.orderBy("place")))
-        return placed.select("place", *(top_level(name) for name in self.query.columns if name != "place"))
+        """The rows with their ``place`` from 1. The window has no partitions, but sees at most ``limit`` rows.
+
+        The query's own columns always stay; if one has the name of an added column, that one gets a ``_`` appended.
+        """
+        place = self._free_name("place")
+        arrived = self.rows().select(F.monotonically_increasing_id().alias(place), "*")
+        return arrived.withColumn(place, F.row_number().over(Window.orderBy(place)))
 
     def annotated(self) -> DataFrame:
         """The numbered rows with a ``truncated`` flag, the same in every row."""
-        return self.numbered().withColumn("truncated", F.expr("count(*) OVER ()") >= self.limit)
+        return self.numbered().withColumn(self._free_name("truncated"), F.expr("count(*) OVER ()") >= self.limit)
 
     def fetch(self) -> Page:
         """Run the query and bring the rows to the caller."""
@@ -62,6 +64,9 @@ class BoundedResult:
             rows = [row.asDict(recursive=True) for row in self.rows().collect()]
         return Page(self.query.columns, rows, len(rows) >= self.limit)
 
+    def _free_name(self, name: str) -> str:
+        return self._free_name(f"{name}_") if name in map(str.lower, self.query.columns) else name
+
 
 def sort_key(spec: str) -> Column:
     """``name`` sorts ascending with nulls first, ``-name`` descending with nulls last."""

@@ -53,6 +53,11 @@ def test_a_score_ignores_outcomes_that_were_not_known_yet(spark, history, model,
     assert scored(22_000, "succeeded") == pytest.approx(scored(29_000, "failed"))
 
 
+def test_a_run_without_a_completion_time_trains_too(spark, history):
+    runs = table(spark, "transform_runs", *history, run("never closed", 5, None, status="failed"))
+    assert score_failures(runs, CUTOFF).quality["training_runs"] == 401
+
+
 @pytest.mark.parametrize("earlier", [[], [run("only", 0)]])
 def test_scores_exist_with_next_to_nothing_to_learn_from(spark, earlier):
     runs = table(spark, "transform_runs", *earlier, run("later", 25_000, 25_001))

@@ -162,3 +162,9 @@ def test_inventory_lists_empty_tables_too(source):
     listing = inventory(source, source.table_names()).where("column_name = 'name'")
     expected = [("items", 4, 1, 2), ("nothing", 0, 0, 0)]
     assert tuples(listing, "table_name", "row_count", "null_count", "distinct_estimate") == expected
+
+
+def test_added_columns_never_replace_those_of_the_query(spark):
+    annotated = run_sql(spark, "SELECT 'Oslo' AS Place, 'no' AS truncated, 1 AS a, 2 AS a").annotated()
+    assert annotated.columns == ["place_", "Place", "truncated", "a", "a", "truncated_"]
+    assert tuples(annotated) == [(1, "Oslo", "no", 1, 2, False)]
