@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+# A name that no stored text can know, so none can imitate the envelope around it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add column ``name``: ``text`` read as ``schema``, or null unless it is exactly one whole JSON value.
 
-    A member of the wrong type becomes null on its own and leaves the other members intact.
+    ``schema`` is a struct or ``array<string>``. A member of the wrong type becomes null on its own and leaves the other
+    members intact, except that ``string`` takes any value as its JSON text. For members that must be text, declare a
+    ``variant`` and use :func:`text_of`.
 
-    ``from_json`` alone ignores whatever follows the first value. So the text is embedded in an envelope whose last
-    member is only reached if the text ends where its value does. ``from_json`` also flags wrong types and broken syntax
+    ``from_json`` alone ignores whatever follows the first value. So the text is put in a list before a sealed element,
+    which is second only if the text ends where its value does. ``from_json`` also flags wrong types and broken syntax
     alike, and reads on after both; only the few flagged texts are parsed a second time to tell which it was.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"value {schema}, whole boolean, flawed string", _OPTIONS)
+    is_struct = schema.startswith("struct<")
+    sealed = f'{{"{_SEAL}":"{_SEAL}"}}' if is_struct else f'["{_SEAL}"]'
+    element = f"{schema.removesuffix('>')}, {_SEAL}: string>" if is_struct else schema
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{sealed}]}}"))
+    parsed = F.from_json(envelope, f"{_SEAL} array<{element}>, flawed string", _OPTIONS)
 
     def checked(read: Column) -> Column:
-        return F.when(read["whole"] & (read["flawed"].isNull() | F.try_parse_json(text).isNotNull()), read["value"])
+        second = F.get(read[_SEAL], 1)
+        is_whole = (second[_SEAL] if is_struct else F.get(second, 0)) == _SEAL
+        return F.when(is_whole & (read["flawed"].isNull() | F.try_parse_json(text).isNotNull()), read[_SEAL][0])
 
     # Going through a generator keeps the optimizer from repeating the parse in every later filter and projection.
     return rows.withColumn(name, F.explode(F.transform(F.array(parsed), checked)))
+
+
+def text_of(member: Column) -> Column:
+    """A variant as text if it is a JSON string, and otherwise null."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -116,13 +116,16 @@ FROM events GROUP BY ALL
 """
 
 # The subtotals are taken over the finest groups, so the order lines are not copied once per level.
+# Spark's cube of an empty table has no overall row, so that one is a plain aggregate.
 QUANTITY_CUBE = """
 WITH finest AS (
     SELECT l_returnflag, l_linestatus, count(*) AS line_count, sum(l_quantity) AS quantity FROM lineitem GROUP BY ALL
 )
 SELECT l_returnflag, l_linestatus, grouping(l_returnflag) = 1 AS all_flags, grouping(l_linestatus) = 1 AS all_statuses,
        sum(line_count) AS line_count, sum(quantity) AS quantity
-FROM finest GROUP BY CUBE (l_returnflag, l_linestatus)
+FROM finest GROUP BY CUBE (l_returnflag, l_linestatus) HAVING grouping_id() < 3
+UNION ALL
+SELECT NULL, NULL, true, true, coalesce(sum(line_count), 0), sum(quantity) FROM finest
 """
 
 # Spark applies the bound on place before the shuffle, so each task sends at most three rows per customer.
@@ -161,14 +164,15 @@ SELECT o_orderkey,
 FROM orders
 """
 
-# The envelope's last member is only reached if props is exactly one JSON value; see tarn.functions.json_text.
+# from_json ignores what follows a value. Only one whole value fits both in an object, before a member, and in a list.
 HOURLY_JSON_FIGURES = """
 WITH parsed AS (
     SELECT CAST(date(ts) AS timestamp_ntz) + make_dt_interval(0, hour(ts)) AS hour_start,
+           json_array_length('[' || props || ']') = 1 AS single,
            inline(array(from_json('{"value":' || props || ',"whole":true}', 'value struct<k: bigint>, whole boolean',
                                   map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))))
     FROM events
-), figures AS (SELECT hour_start, if(whole, value.k, NULL) AS k FROM parsed)
+), figures AS (SELECT hour_start, if(whole AND single, value.k, NULL) AS k FROM parsed)
 SELECT hour_start, count(*) AS event_count, count(k) AS k_count, max(k) AS k_max, avg(k) AS k_mean
 FROM figures GROUP BY hour_start
 """

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.json_text import with_json
+from tarn.functions.json_text import text_of, with_json
 from tarn.functions.times import parse_iso_time
 from tarn.functions.values import is_filled
 from tarn.sources.keyed_table import KeyedTable
-from tarn.sources.schemas import INPUTS, RUN_STATUSES, TRANSFORM_KINDS
+from tarn.sources.schemas import RUN_STATUSES, TRANSFORM_KINDS
 from tarn.sources.warehouse import Transaction
 
+# Members that must be text are read as variants, since a string would take a number or a list as well.
 RUN_RECORD = """struct<
-    run_id: string, transform: string, kind: string, status: string, error: string,
-    manifest: struct<body: string, output: struct<mode: string>>,
-    inputs: array<struct<`table`: string, as_of_version: string>>,
-    output_table: string, output_snapshot_id: string, row_count: bigint,
-    submitted_at: string, completed_at: string, rerun_of: string>"""
+    run_id: variant, transform: variant, kind: string, status: string, error: variant,
+    manifest: struct<body: variant, output: struct<mode: variant>>,
+    inputs: array<variant>, output_table: variant, output_snapshot_id: variant, row_count: bigint,
+    submitted_at: string, completed_at: string, rerun_of: variant>"""
 
 REJECTED_MESSAGES = KeyedTable("system.ledger.rejected_messages", ("message_id",))
 
@@ -31,20 +31,20 @@ def parse_run_feed(messages: DataFrame) -> DataFrame:
     record = F.col("record")
     submitted_at = parse_iso_time(record["submitted_at"])
     runs = with_json(messages, "record", F.col("payload"), RUN_RECORD).select(
-        "record.run_id",
-        record["transform"].alias("transform_name"),
+        text_of(record["run_id"]).alias("run_id"),
+        text_of(record["transform"]).alias("transform_name"),
         "record.kind",
-        "record.manifest.body",
+        text_of(F.col("record.manifest.body")).alias("body"),
         "record.status",
-        record["error"].alias("error_text"),
-        record["inputs"].cast(INPUTS).alias("inputs"),
-        "record.output_table",
-        F.col("record.manifest.output.mode").alias("output_mode"),
-        "record.output_snapshot_id",
+        text_of(record["error"]).alias("error_text"),
+        F.transform(record["inputs"], _input).alias("inputs"),
+        text_of(record["output_table"]).alias("output_table"),
+        text_of(F.col("record.manifest.output.mode")).alias("output_mode"),
+        text_of(record["output_snapshot_id"]).alias("output_snapshot_id"),
         "record.row_count",
         submitted_at.alias("submitted_at"),
         parse_iso_time(record["completed_at"]).alias("completed_at"),
-        "record.rerun_of",
+        text_of(record["rerun_of"]).alias("rerun_of"),
         "remote_url",
         "message_id",
         "arrived_at",
@@ -67,13 +67,19 @@ def quarantine_invalid(transaction: Transaction, parsed: DataFrame) -> int:
     )
 
 
+def _input(source: Column) -> Column:
+    table, version = (text_of(F.try_variant_get(source, path, "variant")) for path in ("$.table", "$.as_of_version"))
+    return F.struct(table.alias("table_name"), version.alias("as_of_version"))
+
+
 def _problem(record: Column, submitted_at: Column) -> Column:
     def is_outside(field: str, allowed: tuple[str, ...]) -> Column:
         return record[field].isNull() | ~record[field].isin(*allowed)
 
+    names = (text_of(record[field]) for field in ("run_id", "transform", "output_table"))
     return (
         F.when(record.isNull(), "not_a_json_object")
-        .when(~is_filled(record["run_id"], record["transform"], record["output_table"]), "missing_field")
+        .when(~is_filled(*names), "missing_field")
         .when(is_outside("kind", TRANSFORM_KINDS), "bad_kind")
         .when(is_outside("status", RUN_STATUSES), "bad_status")
         .when(submitted_at.isNull(), "bad_submitted_at")

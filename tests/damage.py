@@ -94,7 +94,7 @@ def _damaged_json(draw: random.Random, text: str | None) -> str | None:
     if roll < 0.01:
         return text[: draw.randrange(len(text))]
     if roll < 0.015:
-        return text + draw.choice([" x", "}", text])
+        return text + draw.choice([" x", "}", text, ',"x":2', ',"whole":true} junk'])
     return json.dumps(_thinned(draw, document), separators=(",", ":") if roll < 0.94 else None, sort_keys=roll > 0.97)
 
 

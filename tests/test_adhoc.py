@@ -16,6 +16,7 @@ from tests.comparison import assert_job_matches_its_sql
 PROPS = [
     *(None, '{"k": 7}', ' { "k" : -2 } ', '{"k": "7"}', '{"k": 7.0}', '{"k": 9223372036854775808}', '{"K": 7}'),
     *('{"a": {"k": 7}}', '[{"k": 7}]', '{"k": 7', '{"k": 7, "cut": fal', '{"k": 7} x'),
+    *('{"k": 7},"x":2', '{"k": 7},"whole":true} junk', '{"k": 7}] junk'),
 ]
 DATES = [None, datetime(1996, 1, 1), datetime(1996, 12, 31, 23, 59), datetime(1997, 6, 1), datetime(1998, 1, 1)]
 

@@ -34,6 +34,11 @@ def test_only_one_whole_json_value_is_read(spark):
         '{"k": 1}{"k": 2}': None,
         '{"k": 1}}': None,
         '{"k": 1},': None,
+        '{"k": 1},"x":2': None,
+        '{"k": 1},"whole":true} junk': None,
+        '{"k": 1},{"k": 2}': None,
+        '{"k": 1}],"x":[2': None,
+        '{"k": 1},{}]} junk': None,
         '[{"k": 1}]': None,
         "{'k': 1}": None,
         "": None,
@@ -41,7 +46,7 @@ def test_only_one_whole_json_value_is_read(spark):
     }
     texts = frame(spark, "text string", [(text,) for text in cases])
     read = with_json(texts, "read", F.col("text"), "struct<k: bigint, inner: struct<k: bigint>>")
-    assert dict(read.collect()) == cases
+    assert {text: value and (value.k, value.inner) for text, value in read.collect()} == cases
 
 
 def test_damage_at_any_position_is_judged_as_a_strict_parser_would(spark):
