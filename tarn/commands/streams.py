@@ -1,62 +1,59 @@
-"""The command that keeps a table up to date from arriving files."""
+"""Commands that keep a table up to date from arriving files, and show the state of a running application."""
 
 from __future__ import annotations
 
 from argparse import Namespace
-from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tarn.commands.common import WAREHOUSE_HELP, AddCommand
+from tarn.commands.common import WAREHOUSE_HELP, AddCommand, print_rows
 from tarn.sources import schemas
-from tarn.sources.log_files import stream_log_lines
 from tarn.sources.warehouse import Warehouse
 from tarn.streaming.activities import write_activities
-from tarn.streaming.feed_health import hourly_feed_health, write_feed_health
+from tarn.streaming.app_state import app_states, write_app_states
+from tarn.streaming.feed_health import write_feed_health
+from tarn.streaming.log_tail import LogTail
 from tarn.streaming.runs import write_lineage, write_outcome_counts
-from tarn.streaming.sink import BatchWriter, small_state_session, start_stream
+from tarn.streaming.sink import start_stream
 from tarn.streaming.tasks import write_stage_progress, write_task_states
 
-
-class Stream(NamedTuple):
-    """A stream of Parquet files with ``schema``, or without one of event-log files, and what is done with it."""
-
-    writer: BatchWriter
-    schema: str | None
-    aggregate: Callable[[DataFrame], DataFrame] | None = None
-
-
-STREAMS = {
-    "lineage": Stream(write_lineage, schemas.RUN_FEED),
-    "outcomes": Stream(write_outcome_counts, schemas.RUN_FEED),
-    "feed-health": Stream(write_feed_health, schemas.RUN_FEED, hourly_feed_health),
-    "activities": Stream(write_activities, schemas.LINEAGE_EVENTS),
-    "task-states": Stream(write_task_states, schemas.TASK_POLLS),
-    "stage-progress": Stream(write_stage_progress, None),
+PARQUET_STREAMS = {
+    "lineage": (write_lineage, schemas.RUN_FEED),
+    "outcomes": (write_outcome_counts, schemas.RUN_FEED),
+    "feed-health": (write_feed_health, schemas.RUN_FEED),
+    "activities": (write_activities, schemas.LINEAGE_EVENTS),
+    "task-states": (write_task_states, schemas.TASK_POLLS),
 }
+LOG_STREAMS = {"stage-progress": write_stage_progress, "app-states": write_app_states}
 
 
 def register(add: AddCommand) -> None:
-    """Add ``stream``."""
-    stream = add("stream", _stream)
-    stream.add_argument("stream", choices=STREAMS)
+    """Add ``stream`` and ``state``."""
+    stream, state = add("stream", _stream), add("state", _state)
+    for command in (stream, state):
+        command.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
+    stream.add_argument("stream", choices=[*PARQUET_STREAMS, *LOG_STREAMS])
     stream.add_argument("folder")
-    stream.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: catch up and stop')
     stream.add_argument("--max-files", type=int, default=10_000, help="files per micro-batch")
+    state.add_argument("log_id")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table up to date from the files that arrive in a folder."""
-    writer, schema, aggregate = STREAMS[options.stream]
-    if aggregate is not None:
-        spark = small_state_session(spark)
-    if schema is None:
-        source = stream_log_lines(spark, options.folder, options.max_files)
-    else:
-        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.max_files).parquet(options.folder)
+    """Keep a table up to date from the files that arrive or grow in a folder."""
     warehouse = Warehouse(spark, options.warehouse)
-    progress = f"{warehouse.root}/streams/{options.stream}"
-    rows = source if aggregate is None else aggregate(source)
-    start_stream(rows, writer, warehouse, progress, options.every).awaitTermination()
+    if options.stream in PARQUET_STREAMS:
+        writer, schema = PARQUET_STREAMS[options.stream]
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.max_files).parquet(options.folder)
+        progress = f"{warehouse.root}/streams/{options.stream}"
+        start_stream(rows, writer, warehouse, progress, options.every).awaitTermination()
+        return
+    tail = LogTail(warehouse, options.stream, options.folder, LOG_STREAMS[options.stream], options.max_files)
+    tail.catch_up()
+    if options.every:
+        tail.start(options.every).awaitTermination()
+
+
+def _state(spark: SparkSession, options: Namespace) -> None:
+    """List the jobs, executors and SQL executions of one log, as the app-states stream last saw them."""
+    print_rows(app_states(Warehouse(spark, options.warehouse), options.log_id).orderBy("entity", "start_ms"))

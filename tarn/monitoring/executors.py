@@ -86,11 +86,10 @@ def core_utilization(log: EventLog) -> DataFrame:
 
     An executor that was never removed is held until its application ends or, in an unfinished log, its last task does.
     """
-    lives = (
-        log.by_id(ExecutorAdded=["cores", "added_ms"], ExecutorRemoved=["removed_ms"])
-        .select("log_id", "ExecutorAdded.cores", "ExecutorAdded.added_ms", "ExecutorRemoved.removed_ms")
-        .dropna(subset=["cores", "added_ms"])
+    added, removed, ends = log.last(
+        ExecutorAdded=["cores", "added_ms"], ExecutorRemoved=["removed_ms"], ApplicationEnd=["end_ms"]
     )
+    lives = added.dropna(subset=["cores", "added_ms"]).join(removed.drop("line_no"), EXECUTOR, "left")
     duration = F.col("finish_ms") - F.col("launch_ms")
     work = (
         logged_tasks(log, ["launch_ms", "finish_ms"], ended_only=True)
@@ -102,7 +101,6 @@ def core_utilization(log: EventLog) -> DataFrame:
             F.max("finish_ms").alias("last_finish_ms"),
         )
     )
-    (ends,) = log.last(ApplicationEnd=["end_ms"])
     held = F.expr("cores * greatest(coalesce(removed_ms, end_ms, last_finish_ms) - added_ms, 0)")
     return (
         join_lookup(lives, work.join(ends, "log_id", "full"), ["log_id"], "left")

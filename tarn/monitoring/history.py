@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import NotFound, require_not_negative, require_one_of
+from tarn.monitoring import diagnostics
 from tarn.monitoring.applications import list_applications
 from tarn.monitoring.executors import cached_datasets
 from tarn.monitoring.jobs import (
@@ -87,14 +88,27 @@ class Application:
         """The stage attempts and tasks, counted by status, of all its jobs or of one."""
         return job_progress(self.jobs() if job_id is None else self.job(job_id), self.stages(), self._table("tasks"))
 
-    def stages(self, status: str | None = None, details: bool = False) -> DataFrame:
-        """Its stage attempts, optionally with one status. ``details`` adds task counts and summed metrics."""
+    def stages(
+        self,
+        status: str | None = None,
+        details: bool = False,
+        with_summaries: bool = False,
+        quantiles: Sequence[float] = diagnostics.SUMMARY_QUANTILES,
+    ) -> DataFrame:
+        """Its stage attempts, optionally with one status. ``details`` adds task counts and summed metrics.
+
+        ``with_summaries`` adds the ``quantiles`` of every metric over the attempt's tasks and over its executors.
+        """
         stages = _with_status(self._table("stages"), status, STAGE_STATUSES)
-        return with_task_totals(stages, self._table("tasks")) if details else stages
+        if details:
+            stages = with_task_totals(stages, self._table("tasks"))
+        return diagnostics.with_summaries(stages, self._table("tasks"), quantiles) if with_summaries else stages
 
-    def stage(self, stage_id: int, attempt: int | None = None, details: bool = False) -> DataFrame:
+    def stage(
+        self, stage_id: int, attempt: int | None = None, details: bool = False, with_summaries: bool = False
+    ) -> DataFrame:
         """All attempts of one stage, or just one of them."""
-        return _lookup(self.stages(details=details), "stage", stage_id=stage_id, stage_attempt=attempt)
+        return _lookup(self.stages(None, details, with_summaries), "stage", stage_id=stage_id, stage_attempt=attempt)
 
     def stage_executors(self, stage_id: int, attempt: int | None = None) -> DataFrame:
         """What each executor did for one stage, per attempt."""

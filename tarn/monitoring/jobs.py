@@ -18,6 +18,13 @@ JOB = ["log_id", "job_id"]
 STAGE = ["log_id", "stage_id"]
 STAGE_ATTEMPT = [*STAGE, "stage_attempt"]
 
+_JOB_EVENTS = {
+    "JobStart": ["submitted_ms", "stage_ids", "execution_text", "job_group", "job_tags"],
+    "JobEnd": ["completed_ms", "result"],
+}
+_STAGE_DETAILS = ["stage_name", "num_tasks", "submitted_ms", "completed_ms", "failure_reason"]
+_STAGE_EVENTS = {"StageSubmitted": _STAGE_DETAILS, "StageCompleted": _STAGE_DETAILS}
+
 
 def listed_stage() -> Column:
     """Generator: one ``stage_id`` for each different stage that a job lists."""
@@ -26,28 +33,7 @@ def listed_stage() -> Column:
 
 def jobs(log: EventLog) -> DataFrame:
     """Every started job. One without an end is ``running``, even in a finished log."""
-    events = log.by_id(
-        JobStart=["submitted_ms", "stage_ids", "execution_text", "job_group", "job_tags"],
-        JobEnd=["completed_ms", "result"],
-    )
-    return (
-        events.where("JobStart IS NOT NULL")
-        .withColumn("execution_id", whole_number(F.col("JobStart.execution_text")))
-        .selectExpr(
-            *JOB,
-            """CASE WHEN JobEnd IS NULL THEN 'running'
-                    WHEN JobEnd.result = 'JobSucceeded' THEN 'succeeded'
-                    WHEN JobEnd.result = 'JobFailed' THEN 'failed'
-                    ELSE 'unknown' END AS status""",
-            "JobStart.submitted_ms",
-            "JobEnd.completed_ms",
-            "JobEnd.completed_ms - JobStart.submitted_ms AS duration_ms",
-            "coalesce(sort_array(array_distinct(array_compact(JobStart.stage_ids))), array()) AS stage_ids",
-            "execution_id",
-            "JobStart.job_group",
-            "JobStart.job_tags",
-        )
-    )
+    return _jobs(log.by_id(**_JOB_EVENTS))
 
 
 def stage_attempts(log: EventLog) -> DataFrame:
@@ -55,33 +41,15 @@ def stage_attempts(log: EventLog) -> DataFrame:
 
     Such a stage is ``pending`` while any job that lists it is still running, and ``skipped`` afterwards.
     """
-    details = ["stage_name", "num_tasks", "submitted_ms", "completed_ms", "failure_reason"]
-    starts, ends, submitted, completed = log.last(
-        JobStart=["stage_ids", "stage_infos"], JobEnd=[], StageSubmitted=details, StageCompleted=details
-    )
-    ran = union_all(
-        [
-            completed.withColumn("status", F.expr("if(failure_reason IS NULL, 'complete', 'failed')")),
-            submitted.join(completed, STAGE_ATTEMPT, "anti").withColumn("status", F.lit("active")),
-        ]
-    )
-    never_ran = (
-        starts.join(ends.select(*JOB, F.lit(True).alias("job_ended")), JOB, "left")
-        .select("*", F.col("stage_infos.`Stage ID`").alias("described"))
-        .select("*", listed_stage())
-        .withColumn("info", F.expr("get(stage_infos, int(array_position(described, stage_id) - 1))"))
-        .groupBy(*STAGE)
-        .agg(F.max_by("info", "line_no").alias("info"), F.bool_or(F.isnull("job_ended")).alias("is_awaited"))
-        .join(submitted.union(completed), STAGE, "anti")
-        .selectExpr(
-            *STAGE,
-            "0 AS stage_attempt",
-            "if(is_awaited, 'pending', 'skipped') AS status",
-            "info.`Stage Name` AS stage_name",
-            "info.`Number of Tasks` AS num_tasks",
-        )
-    )
-    return union_all([ran, never_ran]).select(*STAGE_ATTEMPT, "status", *details)
+    return _stage_attempts(*log.last(JobStart=["stage_ids", "stage_infos"], JobEnd=[], **_STAGE_EVENTS))
+
+
+def jobs_and_stage_attempts(log: EventLog) -> tuple[DataFrame, DataFrame]:
+    """:func:`jobs` and :func:`stage_attempts` from one scan of the log."""
+    of_jobs = _JOB_EVENTS | {"JobStart": [*_JOB_EVENTS["JobStart"], "stage_infos"]}
+    events = log.last(**of_jobs, **_STAGE_EVENTS)
+    starts, ends = (rows.select(*JOB, F.struct(*_JOB_EVENTS[name]).alias(name)) for name, rows in zip(of_jobs, events))
+    return _jobs(starts.join(ends, JOB, "left")), _stage_attempts(*events)
 
 
 def task_totals(tasks: DataFrame, *columns: str) -> DataFrame:
@@ -180,3 +148,50 @@ def resource_use_by_run(log: EventLog, runs: DataFrame) -> DataFrame:
         .agg(*(total(name).alias(name) for name in ["jobs", "tasks", *metrics]))
     )
     return distinct_runs(runs, "transform_name", "status").join(charges, "run_id")
+
+
+def _jobs(events: DataFrame) -> DataFrame:
+    return (
+        events.where("JobStart IS NOT NULL")
+        .withColumn("execution_id", whole_number(F.col("JobStart.execution_text")))
+        .selectExpr(
+            *JOB,
+            """CASE WHEN JobEnd IS NULL THEN 'running'
+                    WHEN JobEnd.result = 'JobSucceeded' THEN 'succeeded'
+                    WHEN JobEnd.result = 'JobFailed' THEN 'failed'
+                    ELSE 'unknown' END AS status""",
+            "JobStart.submitted_ms",
+            "JobEnd.completed_ms",
+            "JobEnd.completed_ms - JobStart.submitted_ms AS duration_ms",
+            "coalesce(sort_array(array_distinct(array_compact(JobStart.stage_ids))), array()) AS stage_ids",
+            "execution_id",
+            "JobStart.job_group",
+            "JobStart.job_tags",
+        )
+    )
+
+
+def _stage_attempts(starts: DataFrame, ends: DataFrame, submitted: DataFrame, completed: DataFrame) -> DataFrame:
+    ran = union_all(
+        [
+            completed.withColumn("status", F.expr("if(failure_reason IS NULL, 'complete', 'failed')")),
+            submitted.join(completed, STAGE_ATTEMPT, "anti").withColumn("status", F.lit("active")),
+        ]
+    )
+    never_ran = (
+        starts.join(ends.select(*JOB, F.lit(True).alias("job_ended")), JOB, "left")
+        .select("*", F.col("stage_infos.`Stage ID`").alias("described"))
+        .select("*", listed_stage())
+        .withColumn("info", F.expr("get(stage_infos, int(array_position(described, stage_id) - 1))"))
+        .groupBy(*STAGE)
+        .agg(F.max_by("info", "line_no").alias("info"), F.bool_or(F.isnull("job_ended")).alias("is_awaited"))
+        .join(submitted.union(completed), STAGE, "anti")
+        .selectExpr(
+            *STAGE,
+            "0 AS stage_attempt",
+            "if(is_awaited, 'pending', 'skipped') AS status",
+            "info.`Stage Name` AS stage_name",
+            "info.`Number of Tasks` AS num_tasks",
+        )
+    )
+    return union_all([ran, never_ran]).select(*STAGE_ATTEMPT, "status", *_STAGE_DETAILS)

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import require_one_of, typed_errors
+from tarn.functions.times import time_literal
 from tarn.monitoring import applications, executors, jobs, sql_plans, tasks
 from tarn.operators.keyed import join_lookup
-from tarn.session import materialize, materialize_observed, run_concurrently
+from tarn.session import run_concurrently
 from tarn.sources.event_log import EventLog, ParsedEventLog, parse_all
-from tarn.sources.log_files import list_log_files, read_log_lines
+from tarn.sources.keyed_table import KeyedTable, keep_latest, within_keys_of
+from tarn.sources.log_files import LOG_FILE, ChangedFiles, changed_log_files
+from tarn.sources.snapshot_log import Version
 from tarn.sources.tables import frame_of
-from tarn.sources.warehouse import Warehouse
+from tarn.sources.warehouse import Transaction, Warehouse
 
 MONITORING_TABLES: Mapping[str, Callable[[EventLog], DataFrame]] = {
     "applications": applications.attempts,
     "jobs": jobs.jobs,
     "stages": jobs.stage_attempts,
-    "tasks": tasks.task_table,
+    "tasks": partial(tasks.task_table, details=True),
     "executors": executors.executors,
     "storage_blocks": executors.held_blocks,
     "environment": applications.environment,
@@ -31,12 +34,10 @@ MONITORING_TABLES: Mapping[str, Callable[[EventLog], DataFrame]] = {
     "sql_metrics": sql_plans.node_metrics,
     "processes": applications.processes,
 }
-# Up to this many changed files are opened by name; beyond it the whole folder is scanned and filtered.
-MAX_INCREMENTAL_FILES = 100_000
 
 
 def _unreadable_lines(log: EventLog) -> DataFrame:
-    return log.rows.where("NOT is_task AND event_type IS NULL").select("log_id", "file_no", "line")
+    return log.rows.where("NOT is_task AND event_type IS NULL").select(*LOG_FILE, "line")
 
 
 def _line_counts(log: EventLog) -> DataFrame:
@@ -45,50 +46,41 @@ def _line_counts(log: EventLog) -> DataFrame:
     )
 
 
-_STORED_TABLES = {**MONITORING_TABLES, "unreadable_lines": _unreadable_lines, "line_counts": _line_counts}
+_REPORTS = {**MONITORING_TABLES, "unreadable_lines": _unreadable_lines, "line_counts": _line_counts}
+_PER_LOG = [name for name in _REPORTS if name != "tasks"]
 
 
 @dataclass(frozen=True)
 class MonitoringStore:
     """The monitoring tables of a warehouse, plus ``unreadable_lines`` and ``line_counts``.
 
-    A log is the unit of loading. Its rows carry the id of the load that wrote them, and the table ``logs`` names the
-    load that counts for each log, so a log that has grown is replaced by appending alone.
+    A file is the unit of parsing. Its events are kept in the table ``events``, and its tasks, which are most of a log,
+    are upserted. The small tables are derived again from the stored events for each log that has changed. Rows carry
+    the ``load`` that wrote them, and the table ``files`` names the load that counts for each file, so what has grown is
+    replaced by appending alone.
     """
 
     warehouse: Warehouse
     namespace: str = "system.monitoring"
 
     def load(self, folder: str) -> int:
-        """Load the logs in ``folder`` that are new or whose files have changed, and return how many those were.
+        """Parse the files in ``folder`` that are new or have grown, and return the number of logs they belong to.
 
-        All tables change in one commit, so a load that stops can simply be started again. Logs that have since been
-        cleaned out of the folder stay in the tables.
+        All tables change in one commit, so a load that stops can simply be started again, and of two concurrent loads
+        one fails. Files that have since been cleaned out of the folder stay in the tables.
         """
-        spark = self.warehouse.spark
-        with typed_errors(f"loading event logs from {folder}"):
-            self.warehouse.log.prefetch(map(self._name, ["logs", *_STORED_TABLES]))
-            listing = list_log_files(spark, folder).coalesce(spark.sparkContext.defaultParallelism)
-            files, listed = materialize_observed(listing)
-            unknown = _fingerprints(files).join(self._loaded_logs(), ["log_id", "fingerprint"], "anti")
-            changed, work = materialize_observed(unknown, files=F.sum("files"))
-            if not work["rows"]:
-                return 0
-            if work["files"] == listed["rows"]:
-                lines = read_log_lines(spark, [folder], listed["rows"])
-            elif work["files"] <= MAX_INCREMENTAL_FILES:
-                paths = [row.path for row in files.join(changed, "log_id", "semi").select("path").collect()]
-                lines = read_log_lines(spark, paths, len(paths))
-            else:
-                lines = read_log_lines(spark, [folder], listed["rows"]).join(changed, "log_id", "semi")
-            self._replace(changed.select("log_id", "fingerprint"), parse_all(lines))
-            return work["rows"]
+        with typed_errors(f"loading event logs from {folder}"), self.warehouse.transaction() as transaction:
+            self.warehouse.log.prefetch(map(self._name, ["files", "events", *_REPORTS]))
+            changed = changed_log_files(self.warehouse.spark, folder, self._files(transaction))
+            return 0 if changed is None else self._replace(transaction, changed)
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one stored table."""
-        require_one_of("table", name, _STORED_TABLES)
-        rows, current = self.warehouse.read(self._name(name)), self._loaded_logs()
-        return rows.join(current, ["log_id", "load_id"], "semi").drop("load_id")
+        require_one_of("table", name, _REPORTS)
+        if name == "tasks":
+            return self._tasks.read(self.warehouse).drop(*tasks.TASK_EVENT_ORDER)
+        current = self.warehouse.read(self._name("files")).groupBy("log_id").agg(F.max("load").alias("load"))
+        return self.warehouse.read(self._name(name)).join(current, ["log_id", "load"], "semi").drop("load")
 
     def load_report(self) -> DataFrame:
         """Lines and files per log and event type, null for unreadable lines, and whether the log is complete."""
@@ -98,39 +90,55 @@ class MonitoringStore:
     def compact(self) -> None:
         """Rewrite the tables without the rows of superseded loads, so that reads stop scanning them."""
         with self.warehouse.transaction() as transaction:
-            # Rewriting the list of logs too makes this commit conflict with a load that gets in between.
-            transaction.write(self._name("logs"), transaction.read(self._name("logs")), "overwrite")
-            for name in _STORED_TABLES:
-                transaction.write(self._name(name), self.table(name), "overwrite")
-
-    def _replace(self, changed: DataFrame, events: DataFrame) -> None:
-        log = ParsedEventLog(materialize(events, partition_by=["is_task"]))
-        load_id = F.lit(uuid.uuid4().hex)
-        with self.warehouse.transaction() as transaction:
-            # From this look on, a concurrent load is a conflict instead of being dropped from the list of logs.
-            transaction.head(self._name("logs"))
-            unchanged = self._loaded_logs().join(changed, "log_id", "anti")
-            logs = changed.withColumn("load_id", load_id).unionByName(unchanged)
-
-            def append(name: str) -> None:
-                # In this order, Parquet statistics let a question about one application skip the others.
-                rows = _STORED_TABLES[name](log).sortWithinPartitions("log_id")
-                transaction.write(self._name(name), rows.withColumn("load_id", load_id))
-
-            run_concurrently(self.warehouse.spark, (partial(append, name) for name in _STORED_TABLES))
-            transaction.write(self._name("logs"), logs, "overwrite")
-
-    def _loaded_logs(self) -> DataFrame:
-        if self.warehouse.log.find(self._name("logs")) is None:
-            return frame_of(self.warehouse.spark, [], "log_id string, fingerprint bigint, load_id string")
-        return self.warehouse.read(self._name("logs"))
+            # Rewriting the list of files too makes this commit conflict with a load that gets in between.
+            files = transaction.read(self._name("files"))
+            transaction.write(self._name("files"), files, "overwrite")
+            logs = files.groupBy("log_id").agg(F.max("load").alias("load"))
+            for name, current in {**dict.fromkeys(_PER_LOG, logs), "events": files.drop("length")}.items():
+                rows = transaction.read(self._name(name))
+                kept = rows.join(current, current.columns, "semi").select(*rows.columns)
+                transaction.write(self._name(name), kept.sortWithinPartitions("log_id"), "overwrite")
+
+    def _replace(self, transaction: Transaction, changed: ChangedFiles) -> int:
+        # A load is named by the time of the commit before it, which makes the names rise whatever the clocks say.
+        previous = transaction.head(self._name("files"))
+        load = time_literal(previous.snapshot.committed_at if previous else datetime(1970, 1, 1))
+        unchanged = self._files(transaction).join(changed.files, LOG_FILE, "anti")
+        older = previous and self._stored_events(transaction, unchanged.join(changed.files, "log_id", "semi"))
+
+        # In these orders, Parquet statistics let a question about one application, or about no task, skip the rest.
+        parsed = parse_all(changed.lines).sortWithinPartitions("is_task", "log_id").withColumn("load", load)
+        fresh = self.warehouse.rows(Version((transaction.write(self._name("events"), parsed),)))
+        whole_logs = ParsedEventLog(fresh.unionByName(older) if previous else fresh)
+
+        def derive(name: str) -> None:
+            rows = _REPORTS[name](whole_logs).sortWithinPartitions("log_id")
+            transaction.write(self._name(name), rows.withColumn("load", load))
+
+        def upsert_tasks() -> None:
+            rows = tasks.ordered_task_table(ParsedEventLog(fresh), details=True)
+            self._tasks.upsert(transaction, rows.sortWithinPartitions("log_id"), merged=True)
+
+        def list_files() -> int:
+            files = changed.files.withColumn("load", load).unionByName(unchanged)
+            transaction.write(self._name("files"), files, "overwrite")
+            return changed.files.select("log_id").distinct().count()
+
+        writes = [list_files, upsert_tasks, *(partial(derive, name) for name in _PER_LOG)]
+        return run_concurrently(self.warehouse.spark, writes)[0]
+
+    def _stored_events(self, transaction: Transaction, files: DataFrame) -> DataFrame:
+        events = transaction.read(self._name("events")).where(within_keys_of(files, ["log_id"])[0])
+        return events.join(files, [*LOG_FILE, "load"], "semi")
+
+    def _files(self, transaction: Transaction) -> DataFrame:
+        if transaction.head(self._name("files")) is None:
+            return frame_of(self.warehouse.spark, [], "log_id string, file_no int, length bigint, load timestamp_ntz")
+        return transaction.read(self._name("files"))
+
+    @property
+    def _tasks(self) -> KeyedTable:
+        return KeyedTable(self._name("tasks"), ("log_id", "task_id"), keep_latest(*tasks.TASK_EVENT_ORDER))
 
     def _name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
-
-
-def _fingerprints(files: DataFrame) -> DataFrame:
-    """Logs only grow, so a log has changed exactly if the numbers or lengths of its files have."""
-    return files.groupBy("log_id").agg(
-        F.bit_xor(F.xxhash64("file_no", "length")).alias("fingerprint"), F.count("*").alias("files")
-    )

@@ -15,10 +15,33 @@ from tarn.sources.event_types import EVENT_TYPES
 STATUS_COUNTS = {"running": "RUNNING", "succeeded": "SUCCESS", "failed": "FAILED", "killed": "KILLED"}
 BYTE_METRICS = ("input_bytes", "output_bytes", "shuffle_read_bytes", "shuffle_write_bytes", "spill_bytes")
 TASK_METRICS = ("duration_ms", "run_ms", "cpu_ns", "gc_ms", *BYTE_METRICS)
+ALL_TASK_METRICS = (
+    *TASK_METRICS,
+    "memory_spill_bytes",
+    "peak_memory_bytes",
+    "remote_read_bytes",
+    "local_read_bytes",
+    "deserialize_ms",
+    "fetch_wait_ms",
+    "input_records",
+    "output_records",
+    "shuffle_read_records",
+    "shuffle_write_records",
+)
 
 # A task's end says more than its start, and a later end, such as a resubmission, overrides an earlier one.
 TASK_EVENT_ORDER = ("has_ended", "line_no")
 
+_PLACEMENT = ("stage_id", "stage_attempt", "task_index", "task_attempt", "executor_id", "host", "speculative")
+_ERROR_TEXTS = ("description", "message", "kill_reason", "loss_reason")
+# Columns that are not logged as such: their SQL, and the logged columns that it needs.
+_DERIVED = {
+    "duration_ms": ("if(has_ended, finish_ms - launch_ms, NULL)", ("launch_ms", "finish_ms")),
+    "shuffle_read_bytes": ("remote_read_bytes + local_read_bytes", ("remote_read_bytes", "local_read_bytes")),
+    "end_reason": ("reason", ("reason",)),
+    "error_text": (f"coalesce({', '.join(_ERROR_TEXTS)})", _ERROR_TEXTS),
+}
+
 
 def task_events(log: EventLog, columns: Sequence[str], ended_only: bool = False) -> DataFrame:
     """Start and end events with the given columns, ``has_ended`` and the ``status`` that each one implies."""
@@ -44,16 +67,29 @@ def logged_tasks(log: EventLog, columns: Sequence[str], ended_only: bool = False
     return tasks.drop(*TASK_EVENT_ORDER)
 
 
-def task_table(log: EventLog) -> DataFrame:
-    """Every task with its status, timing and metrics. What needs a missing field is null, not 0."""
-    placement = ["stage_id", "stage_attempt", "task_index", "task_attempt", "executor_id", "host", "speculative"]
-    derived = {
-        "duration_ms": F.expr("if(status = 'RUNNING', NULL, finish_ms - launch_ms)"),
-        "shuffle_read_bytes": F.expr("remote_read_bytes + local_read_bytes"),
-    }
-    logged = [name for name in TASK_METRICS if name not in derived]
-    tasks = logged_tasks(log, [*placement, "launch_ms", "finish_ms", "remote_read_bytes", "local_read_bytes", *logged])
-    return tasks.withColumns(derived).select("log_id", "task_id", *placement, "status", "launch_ms", *TASK_METRICS)
+def task_columns(log: EventLog, columns: Sequence[str], ended_only: bool = False) -> DataFrame:
+    """Every task once, with ``status``, :data:`TASK_EVENT_ORDER` and the given columns, logged or derived."""
+    sources = {name: _DERIVED.get(name, (name, (name,))) for name in columns}
+    needed = dict.fromkeys(name for _, logged in sources.values() for name in logged)
+    events = task_events(log, list(needed), ended_only)
+    wanted = (f"{sql} AS {name}" for name, (sql, _) in sources.items())
+    described = events.selectExpr("log_id", "task_id", *TASK_EVENT_ORDER, "status", *wanted)
+    return latest_per_key(described, ["log_id", "task_id"], TASK_EVENT_ORDER)
+
+
+def task_table(log: EventLog, details: bool = False) -> DataFrame:
+    """Every task with its status, timing and main metrics. What needs a missing field is null, not 0.
+
+    ``details`` adds its locality, why it ended, and its memory use, waiting times and record counts.
+    """
+    return ordered_task_table(log, details).drop(*TASK_EVENT_ORDER)
+
+
+def ordered_task_table(log: EventLog, details: bool) -> DataFrame:
+    """:func:`task_table` with the columns by which the tables of several parts of a log are merged."""
+    outcome = ("locality", "end_reason", "error_class", "error_text", *ALL_TASK_METRICS) if details else TASK_METRICS
+    tasks = task_columns(log, [*_PLACEMENT, "launch_ms", *outcome])
+    return tasks.select("log_id", "task_id", *_PLACEMENT, "status", "launch_ms", *outcome, *TASK_EVENT_ORDER)
 
 
 def polled_tasks(polls: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

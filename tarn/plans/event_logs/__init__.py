@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.monitoring import applications as apps
-from tarn.monitoring import executors, jobs, sql_plans, stages, tasks, triage
+from tarn.monitoring import diagnostics, executors, jobs, sql_plans, stages, tasks, triage
 from tarn.operators.reads import DEFAULT_LIMIT, BoundedResult
 from tarn.sources.event_log import read_event_log
 from tarn.sources.tables import read_table
@@ -53,7 +53,7 @@ def job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's stage attempts and tasks counted by status, with its pending and skipped stages."""
     log = read_event_log(spark, data_dir)
     placed = tasks.logged_tasks(log, ["stage_id", "stage_attempt"])
-    return jobs.job_progress(jobs.jobs(log), jobs.stage_attempts(log), placed)
+    return jobs.job_progress(*jobs.jobs_and_stage_attempts(log), placed)
 
 
 def stage_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,16 @@ def logged_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.with_task_totals(jobs.stage_attempts(log).select(*jobs.STAGE_ATTEMPT, "status"), tasks.task_table(log))
 
 
+def stage_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage attempt that began, with how its work is spread over its tasks and over its executors."""
+    log = read_event_log(spark, data_dir)
+    of_tasks, of_executors = ["run_ms", "gc_ms", "memory_spill_bytes"], ["run_ms", "input_bytes", "shuffle_read_bytes"]
+    placement = ["stage_id", "stage_attempt", "executor_id", "remote_read_bytes", "local_read_bytes"]
+    ended = tasks.task_columns(log, [*placement, *of_tasks, *of_executors], ended_only=True)
+    begun = diagnostics.begun_stages(log).drop("submitted_ms")
+    return diagnostics.with_summaries(begun, ended, task_metrics=of_tasks, executor_metrics=of_executors)
+
+
 def stage_executor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task counts and summed metrics of every executor within every logged stage attempt."""
     return jobs.task_totals(tasks.task_table(read_event_log(spark, data_dir)), "executor_id")
@@ -92,6 +102,11 @@ def app_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.task_table(read_event_log(spark, data_dir)).drop("cpu_ns")
 
 
+def task_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why every task failed or waited, and whether another attempt made up for it."""
+    return diagnostics.task_diagnostics(read_event_log(spark, data_dir))
+
+
 def check_executors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health and task totals of every executor, active or dead."""
     return executors.executors(read_event_log(spark, data_dir))
@@ -117,6 +132,11 @@ def read_sql_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_plans.sql_executions(read_event_log(spark, data_dir))
 
 
+def sql_execution_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables, rows and files that every SQL execution read, and the bytes that it shuffled and broadcast."""
+    return sql_plans.execution_io(read_event_log(spark, data_dir))
+
+
 def plan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every execution's final plan as one row per operator."""
     return sql_plans.plan_nodes(read_event_log(spark, data_dir))
@@ -128,8 +148,8 @@ def plan_node_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan metrics totalled per kind of operator across all applications."""
-    return sql_plans.operator_totals(sql_plans.node_metrics(read_event_log(spark, data_dir)))
+    """The plan metrics that tasks report, totalled per kind of operator across all applications."""
+    return sql_plans.operator_totals(sql_plans.node_metrics(read_event_log(spark, data_dir), from_tasks_only=True))
 
 
 def triage_slow_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 WITH RECURSIVE {{log_events}}, {{node_metrics}}
-SELECT * FROM node_metrics
+SELECT * EXCLUDE (of_tasks, id) FROM node_metrics

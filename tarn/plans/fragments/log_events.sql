@@ -58,7 +58,7 @@ lines AS (
            try_cast(j ->> 'Stage ID' AS BIGINT) AS stage_id, try_cast(j ->> 'Stage Attempt ID' AS INT) AS stage_attempt,
            i ->> 'Executor ID' AS executor_id, i ->> 'Host' AS host,
            try_cast(i ->> 'Launch Time' AS BIGINT) AS launch_ms, try_cast(i ->> 'Finish Time' AS BIGINT) AS finish_ms,
-           j ->> '/Task End Reason/Reason' AS reason, j ->> '/Task End Reason/Class Name' AS class_name,
+           j -> 'Task End Reason' AS ending, ending ->> 'Reason' AS reason, ending ->> 'Class Name' AS class_name,
            CASE WHEN NOT ended THEN 'RUNNING' WHEN reason = 'Success' THEN 'SUCCESS'
                 WHEN reason = 'TaskKilled' THEN 'KILLED' ELSE 'FAILED' END AS status,
            try_cast(m ->> 'Executor Run Time' AS BIGINT) AS run_ms,

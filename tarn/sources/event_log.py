@@ -11,21 +11,22 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.functions.deep_json import with_deep_members_as_text
 from tarn.functions.identifiers import quoted
 from tarn.functions.json_text import with_json
 from tarn.session import materialize_observed
-from tarn.sources.event_types import EVENT_TYPES, TASK_EVENTS, Field
-from tarn.sources.files import Folder
+from tarn.sources.event_types import EVENT_TYPES, PLAN_EVENTS, TASK_EVENTS, Field
 from tarn.sources.tables import read_table
 
 BROADCAST_LOGS = 500_000
 
-# Spark makes no split smaller than 4 MB, and that much compressed log is a second's worth of parsing.
-_SPREAD_BELOW_BYTES = 2 << 20
-_FREQUENT_EVENTS = {*TASK_EVENTS, "StageSubmitted", "StageCompleted"}
+# The JVM's parser refuses more than 1,000 levels. A line is read inside a few, and each takes two brackets.
+_SHORTEST_DEEP_LINE = 1980
 _USUAL_START = '{"Event":"'
 # An event's type is what follows this marker in its Event member, or else all of that member.
 _TYPE_MARKER = "SparkListener"
@@ -35,14 +36,9 @@ Wanted = Mapping[str, Sequence[str]]
 
 @dataclass(frozen=True)
 class EventLog:
-    """The lines of many logs: ``log_id``, ``line``, and a ``line_no`` of any type that sorts in log order.
-
-    For inputs too small to give every core a split, ``spread_by`` names a column by which frequent events are
-    redistributed before they are parsed.
-    """
+    """The lines of many logs: ``log_id``, ``line``, and a ``line_no`` of any type that sorts in log order."""
 
     rows: DataFrame
-    spread_by: str | None = None
 
     def read(self, **wanted: Sequence[str]) -> DataFrame:
         """Every event of the wanted types, superseded ones too, with ``event_type``, its ids and the wanted columns."""
@@ -66,7 +62,8 @@ class EventLog:
         The frames differ only above a common aggregate whose result is opaque to the optimizer. A query that uses
         several of them therefore scans and parses the log once and reuses that shuffle.
         """
-        groups = self.read(**wanted).groupBy("log_id", "event_type", *_id_columns(wanted))
+        own_lines = (f"if(event_type = '{name}', line_no, NULL)" for name in wanted if EVENT_TYPES[name].accumulates)
+        groups = self.read(**wanted).groupBy("log_id", "event_type", *_id_columns(wanted), *map(F.expr, own_lines))
         whole_event = F.struct("log_id", "line_no", "event_type", *_columns(wanted))
         events = groups.agg(F.max_by(whole_event, "line_no").alias("event")).select("event.*")
         return [
@@ -94,14 +91,11 @@ class EventLog:
         return replace(self, rows=self.rows.join(F.broadcast(findings.select("log_id")), "log_id", "semi")), findings
 
     def _parsed(self, wanted: Wanted) -> DataFrame:
-        lines = self.rows.where(_may_be_of(wanted))
-        if self.spread_by and wanted.keys() & _FREQUENT_EVENTS:
-            lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, self.spread_by)
-        return _parse(lines, wanted)
+        return _parse(self.rows.where(_may_be_of(wanted)), wanted)
 
 
 class ParsedEventLog(EventLog):
-    """The same interface over the stored result of :func:`parse_all`, partitioned by ``is_task``."""
+    """The same interface over the stored result of :func:`parse_all`, clustered by ``is_task``."""
 
     def _parsed(self, wanted: Wanted) -> DataFrame:
         return self.rows.where(F.col("is_task").isin(*{name in TASK_EVENTS for name in wanted}))
@@ -109,12 +103,7 @@ class ParsedEventLog(EventLog):
 
 def read_event_log(spark: SparkSession, folder: str) -> EventLog:
     """The ``event_log`` table of a Parquet folder."""
-    lines = read_table(spark, folder, "event_log")
-    size_per_core = Folder(spark, folder).size("event_log.parquet") / spark.sparkContext.defaultParallelism
-    if size_per_core >= _SPREAD_BELOW_BYTES:
-        return EventLog(lines)
-    # A row's place in its file tells copies of a line apart, and is the same when a lost task is run again.
-    return EventLog(lines.withColumn("row_index", F.col("_metadata.row_index")), spread_by="row_index")
+    return EventLog(read_table(spark, folder, "event_log"))
 
 
 def parse_all(lines: DataFrame) -> DataFrame:
@@ -149,12 +138,36 @@ def _may_be_of(types: Collection[str]) -> Column:
 
 def _parse(lines: DataFrame, wanted: Wanted) -> DataFrame:
     """Add ``event``, a struct of the wanted members nested as in the JSON, and ``event_type``."""
-    parsed = with_json(lines, "event", F.col("line"), _json_schema([Field("Event"), *_fields(wanted).values()]))
+    schema = _json_schema([Field("Event"), *_fields(wanted).values()])
+    if wanted.keys() & PLAN_EVENTS:
+        lines = lines.withColumn("text", F.coalesce(_made_shallow(F.col("line")), "line"))
+        parsed = with_json(lines, "event", F.col("text"), schema).drop("text")
+    else:
+        parsed = with_json(lines, "event", F.col("line"), schema)
     marker = F.instr("event.Event", _TYPE_MARKER)
     type_start = F.when(marker > 0, marker + len(_TYPE_MARKER)).otherwise(1)
     return parsed.withColumn("event_type", F.substr("event.Event", type_start))
 
 
+def _made_shallow(line: Column) -> Column:
+    """A line with its deep plan as a string, which is how a plan is read anyway. Null for all but a few lines.
+
+    Only a line with enough brackets to be too deep for the JVM's parser is shown to Python.
+    """
+
+    def rewritten(lines: pa.Array) -> pa.Array:
+        chosen = lines.is_valid()
+        texts = pa.array(map(with_deep_members_as_text, lines.filter(chosen).to_pylist()), lines.type)
+        return pc.replace_with_mask(lines, chosen, texts)
+
+    def occurrences(bracket: str) -> Column:
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(bracket)))
+
+    is_long = F.octet_length(line) >= _SHORTEST_DEEP_LINE
+    may_be_deep = F.when(is_long, 2 * (occurrences("{") + occurrences("[")) >= _SHORTEST_DEEP_LINE)
+    return F.arrow_udf(rewritten, "string")(F.when(may_be_deep, line))
+
+
 def _flatten(parsed: DataFrame, wanted: Wanted) -> DataFrame:
     """The wanted members of ``event`` as top-level columns."""
     fields = _fields(wanted)

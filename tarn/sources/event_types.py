@@ -18,11 +18,12 @@ class Field:
 class EventType:
     """Within one log, a later event supersedes an earlier one of the same type with the same ``ids``.
 
-    A column name has the same data type in every event type that uses it.
+    The events of a type that ``accumulates`` all count. A column name has the same data type in every event type.
     """
 
     ids: tuple[str, ...]
     fields: Mapping[str, Field]
+    accumulates: bool = False
 
 
 ENVIRONMENT_SECTIONS = {
@@ -53,6 +54,7 @@ _TASK = {
     "task_attempt": Field("Task Info/Attempt", "int"),
     "executor_id": Field("Task Info/Executor ID"),
     "host": Field("Task Info/Host"),
+    "locality": Field("Task Info/Locality"),
     "speculative": Field("Task Info/Speculative", "boolean"),
     "launch_ms": Field("Task Info/Launch Time", "bigint"),
     "finish_ms": Field("Task Info/Finish Time", "bigint"),
@@ -60,6 +62,10 @@ _TASK = {
 _TASK_OUTCOME = {
     "reason": Field("Task End Reason/Reason"),
     "error_class": Field("Task End Reason/Class Name"),
+    "description": Field("Task End Reason/Description"),
+    "message": Field("Task End Reason/Message"),
+    "kill_reason": Field("Task End Reason/Kill Reason"),
+    "loss_reason": Field("Task End Reason/Loss Reason"),
     "run_ms": Field("Task Metrics/Executor Run Time", "bigint"),
     "cpu_ns": Field("Task Metrics/Executor CPU Time", "bigint"),
     "gc_ms": Field("Task Metrics/JVM GC Time", "bigint"),
@@ -69,6 +75,14 @@ _TASK_OUTCOME = {
     "local_read_bytes": Field("Task Metrics/Shuffle Read Metrics/Local Bytes Read", "bigint"),
     "shuffle_write_bytes": Field("Task Metrics/Shuffle Write Metrics/Shuffle Bytes Written", "bigint"),
     "spill_bytes": Field("Task Metrics/Disk Bytes Spilled", "bigint"),
+    "memory_spill_bytes": Field("Task Metrics/Memory Bytes Spilled", "bigint"),
+    "peak_memory_bytes": Field("Task Metrics/Peak Execution Memory", "bigint"),
+    "deserialize_ms": Field("Task Metrics/Executor Deserialize Time", "bigint"),
+    "fetch_wait_ms": Field("Task Metrics/Shuffle Read Metrics/Fetch Wait Time", "bigint"),
+    "input_records": Field("Task Metrics/Input Metrics/Records Read", "bigint"),
+    "output_records": Field("Task Metrics/Output Metrics/Records Written", "bigint"),
+    "shuffle_read_records": Field("Task Metrics/Shuffle Read Metrics/Total Records Read", "bigint"),
+    "shuffle_write_records": Field("Task Metrics/Shuffle Write Metrics/Shuffle Records Written", "bigint"),
 }
 _SQL_PLAN = {
     "execution_id": Field("executionId", "bigint"),
@@ -146,6 +160,7 @@ EVENT_TYPES = {
             "executor_id": Field("Block Manager ID/Executor ID"),
             "host": Field("Block Manager ID/Host"),
             "max_memory": Field("Maximum Memory", "bigint"),
+            "added_ms": Field("Timestamp", "bigint"),
         },
     ),
     "BlockUpdated": EventType(
@@ -170,6 +185,7 @@ EVENT_TYPES = {
             "message": Field("errorMessage"),
         },
     ),
+    "DriverAccumUpdates": EventType((), {"updates": Field("accumUpdates", "array<array<string>>")}, accumulates=True),
     "MiscellaneousProcessAdded": EventType(
         ("process_id",),
         {
@@ -181,3 +197,4 @@ EVENT_TYPES = {
     ),
 }
 TASK_EVENTS = ("TaskStart", "TaskEnd")
+PLAN_EVENTS = ("SQLExecutionStart", "SQLAdaptiveExecutionUpdate")

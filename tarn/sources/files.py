@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+import warnings
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +12,12 @@ from pyspark.sql import SparkSession
 
 # HDFS refuses a taken name atomically. Other file systems check first and rename afterwards, so threads take turns.
 _RENAME_LOCK = threading.Lock()
+# URI schemes of the file systems on which a rename moves a file in one step. Object stores copy it.
+_ATOMIC_RENAME = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs", "o3fs")
+
+
+class UnsafeCommitWarning(UserWarning):
+    """Commits go to a file system on which two processes can both take the same name, so that one commit is lost."""
 
 
 class Folder:
@@ -45,6 +52,9 @@ class Folder:
 
     def publish(self, name: str, text: str) -> bool:
         """Make a small file appear whole under ``name``, unless that name is taken. Returns whether it did."""
+        if (scheme := self._system.getUri().getScheme()) not in _ATOMIC_RENAME:
+            message = f"{scheme} has no atomic rename: only one process at a time may write under {self.path}"
+            warnings.warn(message, UnsafeCommitWarning, stacklevel=2)
         draft = self._new_path(self._root, f".draft-{uuid.uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())

@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import CommitConflict
+from tarn.functions.identifiers import quoted, text_literal
 from tarn.operators.keyed import latest_per_key
 from tarn.session import cached
 from tarn.sources.snapshot_log import Snapshot, Version
@@ -20,6 +21,9 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 # The most keys, as hashes of eight bytes, that are broadcast to look a batch up.
 BROADCAST_KEYS = 2_000_000
 
+# The most values of a first key that a scan is told by name, and the most that get a range of the second key too.
+NAMED_VALUES, RANGED_VALUES = 10_000, 32
+
 _MAX_APPENDS = 1000
 # A table of less than this many times a batch's rows is cheap enough to shuffle along with the batch.
 _SMALL_TABLE_BATCHES = 4
@@ -40,6 +44,32 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def within_keys_of(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """A filter that reaches the scan and passes every row that shares its keys with ``rows``, and their number.
+
+    Numbers and times rise as a table grows, so the range of the first key selects the recent files. Texts do not, and
+    one long-lived value would stretch their range over the whole history. They are named instead, while they are few
+    enough, and the busiest of them are narrowed further to their range of the second key.
+    """
+    types, bounded = dict(rows.dtypes), keys[:2]
+    measures = [F.count("*"), *(extreme(key).cast("string") for key in bounded for extreme in (F.min, F.max))]
+
+    def between(key: str, *bounds: str | None) -> str:
+        low, high = (f"CAST({'NULL' if bound is None else text_literal(bound)} AS {types[key]})" for bound in bounds)
+        return f"{quoted(key)} >= {low} AND {quoted(key)} <= {high}"
+
+    if types[keys[0]] == "string":
+        groups = rows.dropna(subset=keys[0]).groupBy(keys[0]).agg(*measures).take(NAMED_VALUES + 1)
+        if len(groups) <= NAMED_VALUES:
+            groups.sort(key=lambda group: -group[1])
+            ranged = [" AND ".join(map(between, bounded, group[2::2], group[3::2])) for group in groups[:RANGED_VALUES]]
+            if named := [text_literal(group[0]) for group in groups[RANGED_VALUES:]]:
+                ranged.append(f"{quoted(keys[0])} IN ({', '.join(named)})")
+            return F.expr(" OR ".join(ranged) or "false"), sum(group[1] for group in groups)
+    count, low, high = rows.agg(*measures[:3]).first()
+    return F.expr(between(keys[0], low, high)), count
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A versioned table that is merged on read.
@@ -76,17 +106,14 @@ class KeyedTable:
     def nearby(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
         """The stored rows, unmerged, that may share a key with ``rows``. Callers still join on the keys.
 
-        Only the range that ``rows`` span in the first key column is read; where that column rises with time, Parquet
-        statistics skip all but the recent files. A batch of at most :data:`BROADCAST_KEYS` rows also filters a much
-        larger table in place, so that a stream does not shuffle its whole history with every batch.
+        Only what passes :func:`within_keys_of` is read. A batch of at most :data:`BROADCAST_KEYS` rows also filters a
+        much larger table in place, so that a stream does not shuffle its whole history with every batch.
         """
         version = transaction.head(self.name)
         if version is None:
             return rows.limit(0)
-        leading = F.col(self.keys[0])
-        count, *span = rows.agg(F.count("*"), F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        low, high = (F.lit(bound).cast(rows.schema[self.keys[0]].dataType) for bound in span)
-        stored = transaction.warehouse.rows(version).where(leading.between(low, high))
+        is_near, count = within_keys_of(rows, self.keys)
+        stored = transaction.warehouse.rows(version).where(is_near)
         if count > BROADCAST_KEYS or sum(each.row_count for each in version.live) < _SMALL_TABLE_BATCHES * count:
             return stored
         key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in self.keys))

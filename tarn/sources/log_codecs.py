@@ -1,4 +1,4 @@
-"""Decoding the compressed event logs that Spark's text source cannot.
+"""Decoding compressed event logs, finished or not, which Spark's text source cannot.
 
 Spark frames lz4 and snappy logs as the lz4-java and snappy-java libraries do, which is not Hadoop's framing. In every
 codec a cut-off last block just ends the file, since the application may still be writing it.
@@ -13,6 +13,8 @@ from typing import BinaryIO
 import pyarrow as pa
 import zstandard
 
+CODECS = ("zstd", "zst", "lz4", "snappy")
+
 _BYTES_PER_BATCH = 8 << 20
 
 # An lz4 block starts with a magic text, its method, its stored and its original length, and a checksum.
@@ -23,6 +25,8 @@ _SNAPPY_PREAMBLE_BYTES, _SNAPPY_HEADER = 16, ">I"
 
 def decode_lines(codec: str, content: BinaryIO) -> Iterator[list[str]]:
     """The lines of a compressed file, a few megabytes at a time."""
+    if codec not in CODECS:
+        raise ValueError(f"unsupported codec {codec!r}")
     pending = bytearray()
     for block in {"lz4": _lz4_blocks, "snappy": _snappy_blocks}.get(codec, _zstd_blocks)(content):
         pending += block

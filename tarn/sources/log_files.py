@@ -6,102 +6,139 @@ files end in their codec, followed by ``.inprogress`` on an unfinished single fi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.errors import InvalidRequest
+from tarn.session import materialize_observed
 from tarn.sources import log_codecs
 
-# A compressed file cannot be split. Beyond this size its one reader only decodes it, and other tasks parse the lines.
+# A compressed file cannot be split. Beyond this size its one reader streams it, and other tasks parse the lines.
 UNSPLIT_BYTES = 32 << 20
 # A thousand files of up to this size are no more than the 128 MB that Spark gives a task by default.
 SMALL_FILE_BYTES, SMALL_FILES_PER_TASK = 128 << 10, 1000
+# Up to this many changed files are opened by name; beyond it the whole folder is scanned and filtered.
+MAX_NAMED_FILES = 100_000
 
-_FILE_NAME = r"^(?:events_(\d+)_)?(.+?)(?:\.(zstd?|lz4|snappy))?(?:\.(compact|inprogress))?$"
-_FILE_NO, _LOG_ID, _CODEC, _STATE = range(1, 5)
+LOG_FILE = ["log_id", "file_no"]
+
+_FILE_NAME = r"^(?:events_(\d+)_)?(.+?)(?:\.(zstd?|lz4|snappy|lzf))?(?:\.(compact|inprogress))?$"
+_FILE_NO, _LOG_ID, _CODEC = range(1, 4)
 _STATUS_MARKER = "appstatus_"
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The decoders travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(log_codecs)
 
 
-def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(log_id, file_no, path, length)`` of every log file. No content is read."""
-    files = spark.read.load(folder, "binaryFile", **_OPTIONS)
-    return files.where(_is_log_file()).select(*_log_and_file(), "path", "length")
+@dataclass(frozen=True)
+class ChangedFiles:
+    """Log files that are new or have grown: ``count`` rows ``(log_id, file_no, length)``, and all their lines."""
+
+    files: DataFrame
+    count: int
+    lines: DataFrame
+
+
+def changed_log_files(
+    spark: SparkSession, folder: str, known: DataFrame, limit: int | None = None
+) -> ChangedFiles | None:
+    """The files of ``folder`` that ``known`` lacks or lists with another length, or ``None`` if there are none.
+
+    Logs only grow, so the length tells whether a file has changed. With a ``limit`` the others wait for the next call.
+    A codec that cannot be read is an error, since skipping its logs would look like an idle cluster.
+    """
+    listing = spark.read.load(folder, "binaryFile", **_OPTIONS).where(_is_log_file())
+    named = listing.select(*_log_and_file(), "path", "length", _name_part(_CODEC).alias("codec"))
+    # While a log is being compacted or renamed, two files may have the same number.
+    files = named.coalesce(spark.sparkContext.defaultParallelism).groupBy(*LOG_FILE)
+    unreadable = F.min(F.when(~F.col("codec").isin("", *log_codecs.CODECS), F.col("path"))).alias("unreadable")
+    files = files.agg(F.sum("length").alias("length"), F.collect_list("path").alias("paths"), unreadable)
+    marks = known.select(*LOG_FILE, "length", F.lit(True).alias("is_known"))
+    files, seen = materialize_observed(
+        files.join(marks, [*LOG_FILE, "length"], "left"), known=F.count("is_known"), unreadable=F.min("unreadable")
+    )
+    if path := seen["unreadable"]:
+        raise InvalidRequest(f"{path} has an unsupported codec; use one of {', '.join(log_codecs.CODECS)}")
+
+    changed, count = files.where("is_known IS NULL"), seen["rows"] - seen["known"]
+    if limit is not None and count > limit:
+        changed, count = changed.orderBy("file_no", "log_id").limit(limit), limit
+    if not count:
+        return None
+    if count == seen["rows"]:
+        lines = read_log_lines(spark, [folder], count)
+    elif count <= MAX_NAMED_FILES:
+        lines = read_log_lines(spark, [row.col for row in changed.select(F.explode("paths")).collect()], count)
+    else:
+        lines = read_log_lines(spark, [folder], seen["rows"]).join(changed, LOG_FILE, "semi")
+    return ChangedFiles(changed.select(*LOG_FILE, "length"), count, lines)
 
 
 def read_log_lines(spark: SparkSession, paths: Sequence[str], file_count: int | None = None) -> DataFrame:
     """``(log_id, file_no, line_no, line)`` of the given files or folders, with no large file left in one partition.
 
+    ``line_no`` sorts in log order. It is made of the file, its size, its split and the place in the task, which needs
+    no shuffle and no counting; all lines of a file that has grown come after those of an earlier reading of it.
+
     Spark gives every few dozen small files a task of their own. Given the ``file_count``, they are packed more tightly.
     """
     text, files = (spark.read.load(list(paths), source, **_OPTIONS) for source in ("text", "binaryFile"))
+    plain = text.where(_is_log_file() & (_name_part(_CODEC) == ""))
+    compressed = files.where(_is_log_file() & (_name_part(_CODEC) != ""))
+    size = F.col("_metadata.file_size")
 
     def lines_where(chosen: Column) -> DataFrame:
-        return number_lines(_text_lines(text.where(chosen))).union(number_lines(_decoded_lines(files.where(chosen))))
+        in_cells = _decoded_lines(compressed.where(chosen & (size <= UNSPLIT_BYTES)), F.col("content"))
+        return _plain_lines(plain.where(chosen)).union(in_cells)
 
-    size = F.col("_metadata.file_size")
-    is_oversized = (_name_part(_CODEC) != "") & (size > UNSPLIT_BYTES)
-    small = lines_where(~is_oversized & (size <= SMALL_FILE_BYTES))
+    small = lines_where(size <= SMALL_FILE_BYTES)
     if file_count is not None:
         small = small.coalesce(max(spark.sparkContext.defaultParallelism, file_count // SMALL_FILES_PER_TASK + 1))
-    spread = lines_where(is_oversized).repartition("log_id", "line_no")
-    return spread.union(lines_where(~is_oversized & (size > SMALL_FILE_BYTES))).union(small)
+    streamed = _decoded_lines(compressed.where(size > UNSPLIT_BYTES), F.lit(None).cast("binary"))
+    return streamed.repartition("log_id", "line_no").union(lines_where(size > SMALL_FILE_BYTES)).union(small)
 
 
-def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the lines of files as they appear. Each file is read once, so deliver files when they are closed.
+def _plain_lines(text: DataFrame) -> DataFrame:
+    places = "_metadata.file_size", F.col("_metadata.file_block_start").alias("split_start")
+    return _numbered(text.select(*_log_and_file(), *places, F.col("value").alias("line")))
 
-    Files still marked as in progress are left until they are renamed, and compacted ones only repeat earlier files.
-    Lines can only be numbered batch by batch: pass each batch through :func:`number_lines`.
-    """
-    options, is_new = {**_OPTIONS, "maxFilesPerTrigger": max_files_per_batch}, _name_part(_STATE) == ""
-    text = spark.readStream.load(folder, "text", **options)
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return _text_lines(text.where(is_new)).union(_decoded_lines(files.where(is_new)))
 
+def _decoded_lines(files: DataFrame, content: Column) -> DataFrame:
+    """The lines of compressed files. Where ``content`` is null the file is streamed, so it may have any size."""
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines, still in the order in which they were read, a ``line_no`` that sorts in log order.
+    def opened(uri: str) -> pa.NativeFile:
+        system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        return system.open_input_stream(path, compression=None, buffer_size=1 << 20)
 
-    It is made of the file, the split of that file and the place in the task, which needs no shuffle and no counting.
-    """
-    line_no = F.struct("file_no", "split_start", F.monotonically_increasing_id().alias("place"))
-    return lines.select("log_id", "file_no", line_no.alias("line_no"), "line")
-
-
-def _text_lines(text: DataFrame) -> DataFrame:
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    readable = text.where(_is_log_file() & _is_read_as_text())
-    return readable.select(*_log_and_file(), split_start, F.col("value").alias("line"))
-
-
-def _decoded_lines(files: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for log_id, file_no, codec, content in zip(*batch.columns):
-                for lines in log_codecs.decode_lines(codec.as_py(), pa.BufferReader(content.as_buffer())):
-                    constants = [pa.repeat(value, len(lines)) for value in (log_id, file_no, 0)]
-                    yield pa.record_batch([*constants, pa.array(lines)], ["log_id", "file_no", "split_start", "line"])
+            for *origin, codec, uri, cell in zip(*batch.columns):
+                with pa.BufferReader(cell.as_buffer()) if cell.is_valid else opened(uri.as_py()) as stream:
+                    for lines in log_codecs.decode_lines(codec.as_py(), stream):
+                        columns = [*(pa.repeat(value, len(lines)) for value in (*origin, 0)), pa.array(lines)]
+                        yield pa.record_batch(columns, ["log_id", "file_no", "file_size", "split_start", "line"])
 
-    undecoded = files.where(_is_log_file() & ~_is_read_as_text())
-    located = undecoded.select(*_log_and_file(), _name_part(_CODEC).alias("codec"), "content")
-    return located.mapInArrow(decode, "log_id string, file_no int, split_start bigint, line string")
+    sources = _name_part(_CODEC).alias("codec"), "_metadata.file_path", content.alias("content")
+    located = files.select(*_log_and_file(), "_metadata.file_size", *sources)
+    schema = "log_id string, file_no int, file_size bigint, split_start bigint, line string"
+    return _numbered(located.mapInArrow(decode, schema))
 
 
-def _is_log_file() -> Column:
-    return ~F.col("_metadata.file_name").startswith(_STATUS_MARKER)
+def _numbered(lines: DataFrame) -> DataFrame:
+    line_no = F.struct("file_no", "file_size", "split_start", F.monotonically_increasing_id().alias("place"))
+    return lines.select(*LOG_FILE, line_no.alias("line_no"), "line")
 
 
-def _is_read_as_text() -> Column:
-    """The text source takes plain files, and zstd files whose name ends in the codec."""
-    return (_name_part(_CODEC) == "") | F.col("_metadata.file_name").rlike(r"\.zstd?$")
+def _is_log_file() -> Column:
+    return ~F.col("_metadata.file_name").startswith(_STATUS_MARKER)
 
 
 def _name_part(group: int) -> Column:

@@ -1,7 +1,6 @@
 """Streams that keep warehouse tables up to date.
 
-Most results must count every event, however late, so there is no watermark behind which state could be dropped. Their
-state is therefore the stored table itself and not a state store that would grow without end; only the feed's health,
-which goes by arrival time, is a watermarked aggregate. Each micro-batch is one commit, and applying a batch twice
-changes nothing, so restarts do not show in the result.
+The results must count every event, however late, so there is no watermark behind which state could be dropped. Their
+state is therefore the stored table itself and not a state store that would grow without end. Each micro-batch is one
+commit, and applying a batch twice changes nothing, so restarts do not show in the result.
 """

@@ -2,43 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.times import epoch_seconds, hour_start, seconds_between
+from tarn.functions.times import hour_start, seconds_between
 from tarn.lineage.model import endpoint
-from tarn.sources.keyed_table import KeyedTable, keep_latest
+from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_feed import parse_run_feed
 from tarn.sources.warehouse import Transaction
 from tarn.streaming.runs import ALLOWED_LATENESS
 
-# An hour's totals only grow, so its row with the most messages is the latest.
-FEED_HEALTH = KeyedTable("system.ledger.feed_health", ("window_start", "endpoint"), keep_latest("messages"))
 
+def _merge_hours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counters = (F.sum(name).alias(name) for name in ("messages", "invalid", "late"))
+    return rows.groupBy(*keys).agg(*counters, F.max("max_delay_seconds").alias("max_delay_seconds"))
+
+
+FEED_HEALTH = KeyedTable("system.ledger.hourly_feed_health", ("window_start", "endpoint"), _merge_hours)
+_COUNTED_MESSAGES = KeyedTable("system.ledger.counted_messages", ("message_id",))
 
-def hourly_feed_health(messages: DataFrame, disorder: str = "1 hour") -> DataFrame:
-    """Per hour of arrival and server: all messages, the invalid ones, the late ones and the longest delay.
 
-    Arrival time only moves forward, so a watermark lets Spark forget past hours. ``disorder`` is how far behind the
-    newest message another may be read and still be sure to count.
+def write_feed_health(transaction: Transaction, messages: DataFrame) -> None:
+    """Per hour of arrival and server, count all, invalid and late messages and the longest delay.
+
+    Every message counts once in :data:`FEED_HEALTH`, in whatever order and however often it is delivered.
     """
     delay = F.when(F.col("problem").isNull(), seconds_between(F.col("submitted_at"), F.col("arrived_at")))
-    return (
-        parse_run_feed(messages)
-        .withColumn("arrival", F.timestamp_seconds(epoch_seconds(F.col("arrived_at"))))
-        .withWatermark("arrival", disorder)
-        .groupBy(F.window("arrival", "1 hour"), endpoint(F.col("remote_url")).alias("endpoint"))
-        .agg(
-            hour_start(F.min("arrived_at")).alias("window_start"),
-            F.count("*").alias("messages"),
-            F.count("problem").alias("invalid"),
-            F.count_if(delay > ALLOWED_LATENESS.total_seconds()).alias("late"),
-            F.max(delay).alias("max_delay_seconds"),
-        )
-        .select(*FEED_HEALTH.keys, "messages", "invalid", "late", "max_delay_seconds")
+    judged = parse_run_feed(messages).select(
+        "message_id",
+        hour_start(F.col("arrived_at")).alias("window_start"),
+        endpoint(F.col("remote_url")).alias("endpoint"),
+        F.lit(1).alias("messages"),
+        F.col("problem").isNotNull().cast("int").alias("invalid"),
+        F.when(delay > ALLOWED_LATENESS.total_seconds(), 1).otherwise(0).alias("late"),
+        delay.alias("max_delay_seconds"),
     )
-
-
-def write_feed_health(transaction: Transaction, updated_hours: DataFrame) -> None:
-    """Upsert the rows of :func:`hourly_feed_health` that a batch changed into :data:`FEED_HEALTH`."""
-    FEED_HEALTH.upsert(transaction, updated_hours, merged=True)
+    FEED_HEALTH.upsert(transaction, _COUNTED_MESSAGES.insert_unseen(transaction, judged))

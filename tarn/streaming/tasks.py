@@ -14,7 +14,6 @@ from tarn.operators.keyed import join_lookup
 from tarn.session import cached, run_concurrently
 from tarn.sources.event_log import EventLog
 from tarn.sources.keyed_table import KeyedTable, add_up, keep_latest
-from tarn.sources.log_files import number_lines
 from tarn.sources.warehouse import Transaction, Warehouse
 
 _POLLED_STATE = ("stage_id", "stage_attempt", "status", "executor_id", "duration_ms", "run_ms", "polled_at")
@@ -47,7 +46,7 @@ def write_stage_progress(transaction: Transaction, lines: DataFrame) -> None:
     Only tasks whose state advances count: each is taken out of its old status and put into its new one, so a batch
     writes increments for the stages it touches and no stage is ever recounted.
     """
-    log = EventLog(lines if "line_no" in lines.columns else number_lines(lines))
+    log = EventLog(lines)
     mark_finished = partial(_FINISHED_LOGS.upsert, transaction, log.read(ApplicationEnd=[]).select("log_id"))
     run_concurrently(lines.sparkSession, [partial(_advance_tasks, transaction, log), mark_finished])
 

@@ -8,6 +8,7 @@ from tarn.errors import InvalidRequest, NotFound
 from tarn.monitoring import applications, executors, jobs, sql_plans, tasks, triage
 from tarn.monitoring.history import History
 from tarn.sources import event_log as event_log_module
+from tarn.sources.event_log import parse_all
 from tests.builders import app_start, event, event_log, job_end, job_start, plan_of, settings, stage, task, tuples
 
 
@@ -115,6 +116,35 @@ def test_the_final_plan_is_flattened_however_deep(spark):
     assert tuples(totals) == [("Project", None, 300, 1, 0, None, None), ("Scan", "rows", 2, 1, 1, 8, 8)]
 
 
+def test_a_plan_beyond_the_depth_of_any_recursive_parser_keeps_every_node_and_its_execution(spark):
+    def start(execution, levels, leaf='{"nodeName": "Scan \\"]}\\" é"}'):
+        plan = '{"nodeName": "Project", "children": [' * levels + leaf + "]}" * levels
+        return event("SQLExecutionStart", {"sparkPlanInfo": 0, "executionId": execution}).replace(":0,", f":{plan},")
+
+    # The last three lines are damaged on purpose.
+    lines = [start(1, 497), start(2, 2000), start(3, 6000), start(4, 600, "{oops}"), start(5, 600, "NaN")]
+    log = event_log(spark, a=[*lines, start(6, 600)[:-700]])
+    assert tuples(sql_plans.sql_executions(log), "execution_id") == [(1,), (2,), (3,)]
+    nodes = sql_plans.plan_nodes(log)
+    assert tuples(nodes.groupBy("execution_id").count()) == [(1, 498), (2, 2001), (3, 6001)]
+    assert tuples(nodes.where("node_depth = 6000"), "node_name") == [('Scan "]}" é',)]
+    assert tuples(parse_all(log.rows).groupBy("event_type").count()) == [(None, 3), ("SQLExecutionStart", 3)]
+
+
+def test_what_an_execution_read_counts_each_accumulator_once_at_its_last_value(spark):
+    def measured(name, **metrics):
+        entries = [{"name": metric.replace("_", " "), "accumulatorId": number} for metric, number in metrics.items()]
+        return {"nodeName": name, "metrics": entries}
+
+    scan = measured("Scan parquet lake.a b", number_of_output_rows=1, number_of_files_read=2)
+    plan = node("Union", scan, scan, measured("Scan json "), measured("BroadcastExchange", data_size=3))
+    lines = [event("SQLExecutionStart", {"executionId": 0, "sparkPlanInfo": plan})]
+    lines += [event("DriverAccumUpdates", {"accumUpdates": pairs}) for pairs in ([[1, 5], [2, 4], [3, 1]], [[3, 9]])]
+    lines += [stage(0, 0, 1, 2, {"Accumulables": [{"ID": 1, "Value": "70"}]})]
+    log = event_log(spark, a=[*lines, event("SQLExecutionStart", {"executionId": 1})])
+    assert tuples(sql_plans.execution_io(log)) == [("a", 0, ["lake.a b"], 70, 4, None, 9), ("a", 1, [], *[None] * 4)]
+
+
 def test_critical_path_ignores_reused_stages_and_stage_numbering(spark):
     lines = [stage(9, 0, 0, 5), job_start(0, 10, {1: [5, 7, 404], 5: [9], 7: [9], 9: []})]
     lines += [stage(5, 0, 10, 13), stage(5, 1, 13, 17), stage(7, 0, 10, 16), stage(1, 0, 17, 19)]

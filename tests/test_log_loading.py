@@ -10,17 +10,17 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from tarn.errors import JobFailed
-from tarn.monitoring import store as store_module
+from tarn.errors import InvalidRequest, JobFailed
 from tarn.monitoring.history import History
 from tarn.monitoring.jobs import jobs
+from tarn.monitoring.sql_plans import execution_io
 from tarn.monitoring.store import MonitoringStore
 from tarn.sources import log_codecs, log_files
 from tarn.sources.event_log import EventLog
-from tarn.sources.log_files import read_log_lines, stream_log_lines
-from tarn.streaming.sink import start_stream
+from tarn.sources.log_files import read_log_lines
+from tarn.streaming.log_tail import LogTail
 from tarn.streaming.tasks import stage_progress, write_stage_progress
-from tests.builders import app_start, event, job_end, job_start, settings, task, tuples
+from tests.builders import app_start, event, job_end, job_start, settings, task, tuples, write_table
 
 REAL_APPLICATION = """
 import contextlib, sys
@@ -32,6 +32,7 @@ numbers = spark.range(1000, numPartitions=8).cache()
 numbers.count()
 with contextlib.suppress(Exception):
     numbers.selectExpr("raise_error('on purpose')").collect()
+spark.range(9).join(spark.read.schema("id bigint").parquet("small.parquet").hint("broadcast"), "id").collect()
 spark.stop()
 """
 
@@ -87,11 +88,11 @@ def test_plain_compressed_rolled_and_unfinished_logs_load(warehouse, folder):
 
 
 @pytest.mark.parametrize("max_files", [0, 100])
-def test_only_changed_logs_are_loaded_again_even_after_a_stop(warehouse, folder, monkeypatch, max_files):
+def test_only_changed_files_are_parsed_again_even_after_a_stop(warehouse, folder, monkeypatch, max_files):
     def stop(_):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(store_module, "MAX_INCREMENTAL_FILES", max_files)
+    monkeypatch.setattr(log_files, "MAX_NAMED_FILES", max_files)
     store = MonitoringStore(warehouse)
     store.load(str(folder))
     assert store.load(str(folder)) == 0
@@ -100,13 +101,33 @@ def test_only_changed_logs_are_loaded_again_even_after_a_stop(warehouse, folder,
         patch.setattr(warehouse.log, "commit", stop)
         store.load(str(folder))
     assert store.table("jobs").where("status = 'running'").count() == 1
-    assert store.load(str(folder)) == 1
+    assert store.load(str(folder)) == 1 and warehouse.snapshot("system.monitoring.events").row_count == 1
     expected = [("open", 3), ("rolled", 7), ("rolled", 10)]
     assert tuples(store.table("jobs"), "log_id", "duration_ms") == expected
     store.compact()
     assert tuples(warehouse.read("system.monitoring.jobs"), "log_id", "duration_ms") == expected
 
 
+def test_a_growing_log_adds_only_its_new_tasks_and_replaces_its_cut_off_line(warehouse, tmp_path):
+    folder, store, ended = tmp_path / "logs", MonitoringStore(warehouse), task(0, 0, "Success", 5)
+    write_log(folder / "events_1_app", [task(number, 0) for number in range(3)])
+    write_log(folder / "events_2_app.zstd", [ended[:20]])
+    # The start of a frame that the application is still writing.
+    (folder / "events_3_app.zstd").write_bytes(zstandard.compress(ended.encode())[:15])
+    store.load(str(folder))
+    assert store.table("unreadable_lines").count() == 1
+    write_log(folder / "events_2_app.zstd", [ended])
+    store.load(str(folder))
+    assert warehouse.snapshot("system.monitoring.tasks").row_count == 1 and store.table("unreadable_lines").isEmpty()
+    assert tuples(store.table("tasks"), "task_id", "status") == [(0, "SUCCESS"), (1, "RUNNING"), (2, "RUNNING")]
+
+
+def test_an_unsupported_codec_is_an_error(warehouse, folder):
+    (folder / "old.lzf").write_bytes(b"ZV")
+    with pytest.raises(InvalidRequest, match="old.lzf has an unsupported codec"):
+        MonitoringStore(warehouse).load(str(folder))
+
+
 def test_a_missing_folder_is_an_error(warehouse, tmp_path):
     with pytest.raises(JobFailed):
         MonitoringStore(warehouse).load(str(tmp_path / "missing"))
@@ -143,16 +164,16 @@ def test_lz4_and_snappy_logs_are_loaded_and_streamed(spark, warehouse, tmp_path)
     store.load(str(folder))
     statuses = dict(tuples(store.table("tasks"), "log_id", "status"))
     assert statuses == {"a": "FAILED", "b": "FAILED", "open": "FAILED", "plain": "RUNNING"}
-    stream = stream_log_lines(spark, str(folder))
-    start_stream(stream, write_stage_progress, warehouse, str(tmp_path / "progress")).awaitTermination()
-    assert tuples(stage_progress(warehouse), "log_id", "failed") == [("a", 1), ("b", 1), ("plain", 0)]
+    LogTail(warehouse, "progress", str(folder), write_stage_progress).catch_up()
+    assert tuples(stage_progress(warehouse), "log_id", "failed") == [("a", 1), ("b", 1), ("open", 1), ("plain", 0)]
 
 
-@pytest.mark.parametrize("name", ["long.zstd", "long.zstd.inprogress"])
-def test_a_large_compressed_log_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize("name", ["long 100%.zstd", "long.zstd.inprogress"])
+def test_a_large_compressed_log_is_streamed_and_parsed_by_many_tasks(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(log_files, "UNSPLIT_BYTES", 1000)
     write_log(tmp_path / name, [job_start(0, 0, {}), *(job_end(0, time) for time in range(500))])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    largest_cell = {"spark.sql.sources.binaryFile.maxLength": "1000"}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", **largest_cell}):
         lines = read_log_lines(spark, [str(tmp_path)], file_count=1)
         sizes = [size for (size,) in tuples(lines.groupBy(F.spark_partition_id()).count(), "count")]
         assert sum(sizes) == 501 and max(sizes) < 100
@@ -174,6 +195,7 @@ def test_packing_small_files_does_not_lump_large_ones_together(spark, tmp_path):
 def test_the_log_of_a_real_application(warehouse, tmp_path):
     folder = tmp_path / "logs"
     folder.mkdir()
+    write_table(tmp_path, "small", [{"id": 1}, {"id": 2}], "id bigint")
     command = [sys.executable, "-c", REAL_APPLICATION, str(folder)]
     subprocess.run(command, check=True, capture_output=True, timeout=180, cwd=tmp_path)
     store = MonitoringStore(warehouse)
@@ -183,9 +205,10 @@ def test_the_log_of_a_real_application(warehouse, tmp_path):
     [listed] = history.applications(status="completed").collect()
     application = history.application(listed.app_id)
     assert (listed.app_name, application.spark_version) == ("sample", warehouse.spark.version)
-    assert tuples(application.jobs(), "job_id", "status", "execution_id") == [(0, "succeeded", 0), (1, "failed", 1)]
+    outcomes = [(0, "succeeded", 0), (1, "failed", 1), (2, "succeeded", 2), (3, "succeeded", 2)]
+    assert tuples(application.jobs(), "job_id", "status", "execution_id") == outcomes
     stages = tuples(application.stages(details=True), "stage_id", "status", "succeeded")
-    assert stages == [(0, "complete", 8), (1, "complete", 1), (2, "failed", 0)]
+    assert stages == [(0, "complete", 8), (1, "complete", 1), (2, "failed", 0), (3, "complete", 1), (4, "complete", 2)]
     assert tuples(application.job_progress(0), "complete_stages", "succeeded_tasks") == [(2, 9)]
     assert tuples(application.stage_executors(0), "succeeded") == [(8,)]
     assert tuples(application.cached_datasets(), "cached_partitions", "num_partitions") == [(8, 8)]
@@ -195,3 +218,13 @@ def test_the_log_of_a_real_application(warehouse, tmp_path):
     assert ("Range", "number of output rows", 1000) in metrics
     assert ("spark.master", "local[2]") in tuples(application.environment(), "setting", "setting_value")
     assert store.table("unreadable_lines").count() == 0
+
+    failed = application.tasks(2, 0, status="failed").first()
+    assert failed.end_reason == "ExceptionFailure" and "on purpose" in failed.error_text and "LOCAL" in failed.locality
+    reducer = application.tasks(1, 0).first()
+    assert reducer.shuffle_read_records == 8 and None not in (reducer.fetch_wait_ms, reducer.deserialize_ms)
+    assert reducer.peak_memory_bytes is not None and application.tasks(3, 0).first().input_records == 2
+    summary = application.stage(0, with_summaries=True).first()
+    assert (summary.task_shuffle_write_records, summary.executor_tasks) == ([1] * 5, [8] * 5)
+    read = execution_io(EventLog(read_log_lines(warehouse.spark, [str(folder)]))).where("execution_id = 2").first()
+    assert (read.scanned_rows, read.files_read, read.shuffle_bytes) == (2, 1, None) and read.broadcast_bytes > 0

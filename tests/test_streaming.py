@@ -7,11 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from tarn.lineage.graph import LineageGraph
 from tarn.sources import schemas
-from tarn.sources.log_files import stream_log_lines
 from tarn.sources.run_feed import REJECTED_MESSAGES
 from tarn.sources.warehouse import Warehouse
 from tarn.streaming.activities import activities, write_activities
-from tarn.streaming.feed_health import FEED_HEALTH, hourly_feed_health, write_feed_health
+from tarn.streaming.feed_health import FEED_HEALTH, write_feed_health
 from tarn.streaming.runs import OUTCOME_COUNTS, write_lineage, write_outcome_counts
 from tarn.streaming.sink import start_stream
 from tarn.streaming.tasks import TASK_STATES, stage_progress, write_stage_progress, write_task_states
@@ -23,11 +22,11 @@ def deliver(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def stream_all(name, writer, *deliveries, aggregate=lambda stream: stream):
+    def stream_all(name, writer, *deliveries):
         schema = schemas.PLATFORM_TABLES[name]
 
         def catch_up(batch_writer):
-            stream = aggregate(spark.readStream.schema(schema).parquet(str(inbox)))
+            stream = spark.readStream.schema(schema).parquet(str(inbox))
             reopened = Warehouse(spark, warehouse.root)
             start_stream(stream, batch_writer, reopened, str(tmp_path / "progress")).awaitTermination()
 
@@ -92,25 +91,12 @@ def test_progress_moves_tasks_between_statuses_and_stages(warehouse, deliver):
     assert tuples(stage_progress(warehouse)) == [("a", None, 0, 1, 0, 0, 0, 0, True), ("a", 0, 0, 0, 1, 1, 1, 6, True)]
 
 
-def test_progress_follows_a_folder_of_rolled_files(spark, warehouse, tmp_path):
-    folder = tmp_path / "logs" / "eventlog_v2_app"
-    folder.mkdir(parents=True)
-    (folder / "events_2_app").write_text("\n".join([task(0, 0, "Success", 1), task(0, 0, "Resubmitted")]))
-    (folder / "events_1_app").write_text("\n".join([task(1, 0), task(0, 0, "Success", 5)]))
-    lines = stream_log_lines(spark, str(tmp_path / "logs"), max_files_per_batch=1)
-    query = start_stream(lines, write_stage_progress, warehouse, str(tmp_path / "progress"))
-    query.awaitTermination()
-    assert len(query.recentProgress) == 2
-    assert tuples(stage_progress(warehouse)) == [("app", 0, 0, 1, 0, 1, 0, 0, False)]
-
-
-def test_feed_health_updates_open_hours_and_forgets_closed_ones(warehouse, deliver):
+def test_feed_health_counts_every_message_once_in_any_order(warehouse, deliver):
     day = 24 * 60
     first = [message(1, arrived=1), message(2, text=None, arrived=59.99), message(3, arrived=day)]
-    second = [message(4, arrived=day + 1), message(5, kind="scala", arrived=day + 2)]
-    behind_the_watermark = [message(6, arrived=2)]
-    deliver("run_feed", write_feed_health, first, second, behind_the_watermark, aggregate=hourly_feed_health)
+    second = [message(4, arrived=day + 1), message(5, kind="scala", arrived=day + 2), first[2]]
+    deliver("run_feed", write_feed_health, first, second, [message(0, arrived=2), *first])
     assert tuples(FEED_HEALTH.read(warehouse)) == [
-        (at(0), "gateway.test", 2, 1, 0, 60.0),
+        (at(0), "gateway.test", 3, 1, 0, 120.0),
         (at(day), "gateway.test", 3, 1, 1, (day + 1) * 60.0),
     ]

@@ -9,7 +9,7 @@ import pytest
 
 from tarn.errors import CommitConflict, InvalidRequest, JobFailed, NotFound
 from tarn.operators.changes import diff_rows, merge_rows
-from tarn.sources import keyed_table, snapshot_log
+from tarn.sources import files, keyed_table, snapshot_log
 from tarn.sources.keyed_table import KeyedTable, add_up, keep_latest
 from tarn.sources.warehouse import ImportedTables, Warehouse
 from tests.builders import at, frame, schema_json, snapshot, table, tuples
@@ -177,6 +177,25 @@ def test_a_small_batch_filters_a_large_table_in_place(spark, warehouse, monkeypa
         assert tuples(seen.insert_unseen(transaction, batch)) == [(2000,)]
 
 
+@pytest.mark.parametrize(("ranged", "named", "looked_at"), [(2, 2, 4), (1, 2, 103), (1, 1, 300)])
+def test_a_batch_reads_no_state_of_the_logs_that_it_does_not_name(
+    spark, warehouse, monkeypatch, ranged, named, looked_at
+):
+    for name, bound in {"BROADCAST_KEYS": 0, "RANGED_VALUES": ranged, "NAMED_VALUES": named}.items():
+        monkeypatch.setattr(keyed_table, name, bound)
+    states = KeyedTable("states", ("log_id", "id"))
+    batch = frame(spark, "log_id string, id bigint", [("a'", 97), ("a'", 99), ("z", 0)])
+    with warehouse.transaction() as transaction:
+        states.upsert(transaction, spark.range(100).selectExpr("explode(array(\"a'\", 'm', 'z')) AS log_id", "id"))
+        assert states.nearby(transaction, batch).count() == looked_at
+
+
+def test_commits_warn_where_a_rename_is_not_atomic(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(files, "_ATOMIC_RENAME", ("hdfs",))
+    with pytest.warns(files.UnsafeCommitWarning, match="one process at a time"):
+        warehouse.write("t", spark.range(1))
+
+
 def test_diff_compares_bags_on_the_shared_columns(spark):
     old = frame(spark, "id int, gone int", [(None, 1), (1, 1), (1, 2), (2, 1)])
     new = frame(spark, "added int, id int", [(0, None), (0, 1), (0, 3)])
