@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest, NotFound
 from tarn.functions.values import is_filled, list_length
-from tarn.lineage.model import EDGE_COLUMNS, RELATIONSHIPS, run_edges, run_nodes, with_properties
+from tarn.lineage.model import EDGE_COLUMNS, RELATIONSHIPS, RUN_NODE_PREFIX, run_edges, run_nodes, with_properties
 from tarn.operators.keyed import join_lookup, latest_per_key
+from tarn.operators.reads import require_rows
 from tarn.session import cached, materialize, run_concurrently
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.warehouse import Transaction, Warehouse
@@ -86,6 +87,10 @@ class LineageGraph:
         )
         return transforms.join(versions, "source_id").withColumnRenamed("source_id", "run_node_id")
 
+    def verify_run(self, run_id: str) -> DataFrame:
+        """Read one run's chain back, as :func:`verify_chains` does. A run that is not in the graph is an error."""
+        return verify_chains(self.nodes(), self.edges(), f"{RUN_NODE_PREFIX}{run_id}")
+
     def ingest_runs(self, runs: DataFrame) -> IngestReport:
         """Upsert the chains of all given runs. An empty batch is an error."""
         with self.warehouse.transaction() as transaction:
@@ -159,6 +164,46 @@ def invalid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return judged.dropna(subset=["problem"])
 
 
+def verify_chains(nodes: DataFrame, edges: DataFrame, run_node_id: str | None = None) -> DataFrame:
+    """For every run node, or for one, the transform and the application it links to and the versions it names.
+
+    ``broken_links`` counts its links to a version that is missing or of another type, and the chain ``is_complete`` if
+    there are none and both ends are found. ``edges`` holds each link once. An id that is no run's is an error.
+    """
+    runs = nodes.where("node_type = 'TransformRun'").select("node_id")
+    if run_node_id is not None:
+        runs = require_rows(runs.where(F.col("node_id") == run_node_id), f"run node {run_node_id!r}")
+        touches_run = F.lit(run_node_id).isin(F.col("source_id"), F.col("target_id"))
+        edges = edges.where(touches_run | (F.col("relationship") == "hasJob"))
+    typed = materialize(with_end_types(edges.where(F.col("relationship").isin(*RELATIONSHIPS)), nodes))
+
+    def proper(relationship: str) -> Column:
+        source_type, target_type = RELATIONSHIPS[relationship]
+        ends = (F.col("source_type") == source_type) & (F.col("target_type") == target_type)
+        return (F.col("relationship") == relationship) & ends
+
+    is_broken = "relationship IN ('producedVersion', 'consumedVersion') AND NOT target_type <=> 'DatasetVersion'"
+    outgoing = typed.groupBy(F.col("source_id").alias("node_id")).agg(
+        F.min(F.when(proper("executesTransform"), F.col("target_id"))).alias("transform_id"),
+        F.count_if(proper("producedVersion")).alias("produced"),
+        F.count_if(proper("consumedVersion")).alias("consumed"),
+        F.count_if(F.expr(is_broken)).alias("broken_links"),
+    )
+    owners = typed.where(proper("hasJob")).groupBy("target_id").agg(F.min("source_id")).toDF("source_id", "owner_id")
+    incoming = join_lookup(typed.where(proper("runs")), owners, ["source_id"])
+    incoming = incoming.groupBy(F.col("target_id").alias("node_id")).agg(F.min("owner_id").alias("application_id"))
+    chains = runs.join(outgoing, "node_id", "left").join(incoming, "node_id", "left").fillna(0)
+    return chains.selectExpr(
+        "node_id",
+        "transform_id",
+        "application_id",
+        "produced",
+        "consumed",
+        "broken_links",
+        "transform_id IS NOT NULL AND application_id IS NOT NULL AND broken_links = 0 AS is_complete",
+    )
+
+
 def submitted_graph(changesets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The node types and edges that change sets describe, rejecting no set and skipping only blank entries."""
     entities = changesets.select("changeset_id", F.posexplode("entities").alias("place", "entity"))

@@ -15,6 +15,7 @@ RELATIONSHIPS = {
     "producedVersion": ("TransformRun", "DatasetVersion"),
     "consumedVersion": ("TransformRun", "DatasetVersion"),
 }
+RUN_NODE_PREFIX = "spark:TransformRun:"
 EDGE_COLUMNS = ("source_id", "target_id", "relationship")
 
 # The members that the JSON properties of a node may have.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.lineage import listener, model, tables, versions
-from tarn.lineage.graph import LineageGraph, invalid_edges, submitted_graph, with_end_types
+from tarn.lineage.graph import LineageGraph, invalid_edges, submitted_graph, verify_chains, with_end_types
 from tarn.plans.lake import open_warehouse
 from tarn.sources.tables import read_table
 
@@ -60,6 +60,11 @@ def graph_validate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_edges(*submitted_graph(read_table(spark, data_dir, "graph_changesets")))
 
 
+def graph_verify_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every run in the submitted graph links to its transform, its application and existing versions."""
+    return verify_chains(*submitted_graph(read_table(spark, data_dir, "graph_changesets")))
+
+
 def version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every dataset version, the run that produced it and the runs that consumed it."""
     return versions.version_usage(_runs(spark, data_dir))

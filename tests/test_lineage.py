@@ -130,3 +130,11 @@ def test_impact_and_rebuild_order_with_a_cycle(spark):
         ("y", None, "x", 3),
         ("z", None, "x", 3),
     ]
+
+
+def test_an_ingested_chain_is_read_back_complete_and_an_unknown_run_is_an_error(spark, graph):
+    runs = [run("a", reads=[("t", "1"), ("u", "2")], output_snapshot_id="3"), run("b")]
+    graph.ingest_runs(table(spark, "transform_runs", *runs))
+    assert tuples(graph.verify_run("a"), "produced", "consumed", "broken_links", "is_complete") == [(1, 2, 0, True)]
+    with pytest.raises(NotFound):
+        graph.verify_run("c")
