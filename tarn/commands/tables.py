@@ -11,6 +11,7 @@ from tarn.commands.common import WAREHOUSE_HELP, AddCommand, comma_separated, na
 from tarn.operators.reads import DEFAULT_LIMIT, count_rows, query_table
 from tarn.operators.sql import DEFAULT_ROW_LIMIT, EXPLAIN_MODES, explain_sql, run_sql
 from tarn.operators.summaries import summarize_table
+from tarn.operators.versioned_sql import bind_tables
 from tarn.sources.session_catalog import SessionCatalog
 from tarn.sources.tables import ParquetFolder, TableSource
 from tarn.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def register(add: AddCommand) -> None:
     sql = add("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("args", nargs="*", type=named_value, metavar="name=value", help="values of the :name markers")
-    sql.add_argument("--tables", type=comma_separated, help="tables of --data or --warehouse that the query reads")
+    sql.add_argument("--tables", type=comma_separated, help="the tables of --data that the query reads")
     sql.add_argument("--limit", type=int, default=DEFAULT_ROW_LIMIT)
     sql.add_argument("--explain", choices=EXPLAIN_MODES, help="print the plan instead of running it")
     _add_source(sql)
@@ -66,11 +67,13 @@ def _summarize(spark: SparkSession, options: Namespace) -> None:
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run or explain one SQL statement."""
     source = _source(spark, options)
-    tables = options.tables and {table: source.read(table) for table in options.tables}
+    statement, tables = options.statement, options.tables and {table: source.read(table) for table in options.tables}
+    if options.warehouse and not options.tables:
+        statement, tables = bind_tables(source, statement)
     if options.explain:
-        print(explain_sql(spark, options.statement, dict(options.args), tables, options.explain))
+        print(explain_sql(spark, statement, dict(options.args), tables, options.explain))
     else:
-        print_page(run_sql(spark, options.statement, dict(options.args), tables, options.limit))
+        print_page(run_sql(spark, statement, dict(options.args), tables, options.limit))
 
 
 def _add_source(command: ArgumentParser) -> None:

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+# Patterns, for use with DOTALL, of the parts of a statement in which a name is not a name.
+SQL_COMMENT = r"--[^\n]*|/\*.*?\*/"
+SQL_STRING = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
+
+
+def defines_name(statement: str, name: str) -> bool:
+    """Whether the statement may have a common table expression called ``name``."""
+    return bool(re.search(rf"\b{re.escape(name)}`?\s*(\([^()]*\)\s*)?AS\s*\(", statement, re.IGNORECASE))
+
 
 def quoted(name: str) -> str:
     """``name`` as one SQL identifier, whatever characters it holds."""

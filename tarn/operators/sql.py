@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -14,6 +15,10 @@ from tarn.operators.reads import BoundedResult
 DEFAULT_ROW_LIMIT = 1000
 EXPLAIN_MODES = ("simple", "extended", "codegen", "cost", "formatted")
 
+# What may stand before a query: a request for its plan or its columns. DESCRIBE also takes a bare table.
+_ABOUT_QUERY = re.compile(rf"\s*(?:EXPLAIN(?:\s+(?:{'|'.join(EXPLAIN_MODES)}))?|DESC(?:RIBE)?(?:\s+QUERY)?)\s", re.I)
+_ABOUT_TABLE = re.compile(r"\A\s*DESC(?:RIBE)?\s+(?:TABLE\s+)?(`(?:[^`]|``)+`|\w+)[\s;]*\Z", re.I)
+
 
 def sql_frame(
     spark: SparkSession,
@@ -23,8 +28,9 @@ def sql_frame(
 ) -> DataFrame:
     """The whole result of one statement. ``:name`` markers take their values from ``args``.
 
-    If ``tables`` is given, even empty, the statement must be a query, and it may read them by name. They are visible
-    to this statement only and hide catalog tables of the same name, so concurrent callers never see each other's.
+    If ``tables`` is given, even empty, the statement must be a query, or explain or describe one, and it may read them
+    by name. They are visible to this statement only and hide catalog tables of the same name, so concurrent callers
+    never see each other's.
     """
     with typed_errors("running SQL"):
         return _submit(spark, "", statement, args, tables)
@@ -69,6 +75,9 @@ def _submit(
     values = dict(args) if args else None
     if tables is None:
         return spark.sql(prefix + statement, values)
+    statement = _ABOUT_TABLE.sub(r"DESCRIBE QUERY TABLE \1", statement)
+    if about := _ABOUT_QUERY.match(statement):
+        prefix, statement = prefix + about[0], statement[about.end() :]
     query = f"({statement.rstrip().rstrip(';')}\n)"
     if not tables:
         return spark.sql(prefix + query, values)

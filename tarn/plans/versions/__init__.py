@@ -9,12 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.catalog import profiles, snapshots
 from tarn.operators.changes import diff_rows, merge_rows
 from tarn.operators.keyed import latest_per_key
-from tarn.plans.lake import READINGS, REPORTING_CUTOFF, read_only_lake, stored_rows, writable_lake
+from tarn.operators.versioned_sql import versioned_sql
+from tarn.plans.lake import READINGS, REGISTRY, REPORTING_CUTOFF, read_only_lake, stored_rows, writable_lake
 from tarn.sources.tables import ParquetFolder, read_table
 from tarn.transforms import upkeep
 
 LATEST_READINGS = "lake.marts.latest_readings"
 
+# Each version is reduced to one row per sensor before anything is joined on the sensor, so a busy one costs nothing.
+SENSORS_THEN_AND_NOW = f"""
+WITH old AS (SELECT sensor_id, reading_id, val FROM {READINGS} VERSION AS OF {{pin}}),
+     new AS (SELECT sensor_id, reading_id, val FROM {READINGS}),
+     sites AS (SELECT sensor_id, min(site) AS site FROM {REGISTRY} GROUP BY sensor_id),
+     dropped AS (
+         SELECT old.sensor_id, count(DISTINCT reading_id) AS readings FROM old ANTI JOIN new USING (reading_id)
+         GROUP BY ALL
+     ),
+     sensors AS (
+         SELECT sensor_id, count_if(is_old) AS old_readings, count_if(NOT is_old) AS new_readings,
+                avg(val) FILTER (WHERE is_old) AS old_mean, avg(val) FILTER (WHERE NOT is_old) AS new_mean
+         FROM (SELECT *, true AS is_old FROM old UNION ALL SELECT *, false FROM new)
+         WHERE sensor_id IS NOT NULL GROUP BY sensor_id
+     )
+SELECT sensor_id, site, old_readings, new_readings, old_mean, new_mean, coalesce(readings, 0) AS dropped_readings
+FROM sensors LEFT JOIN sites USING (sensor_id) LEFT JOIN dropped USING (sensor_id)
+"""
+
 logger = logging.getLogger(__name__)
 
 
@@ -39,6 +59,12 @@ def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_rows(lake.read(READINGS, lake.pin(READINGS, before=REPORTING_CUTOFF)), lake.read(READINGS))
 
 
+def sensors_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's readings at the reporting cutoff and now, from one statement that names both versions."""
+    lake = read_only_lake(spark, data_dir)
+    return versioned_sql(lake, SENSORS_THEN_AND_NOW.format(pin=lake.pin(READINGS, before=REPORTING_CUTOFF)))
+
+
 def merge_latest_readings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a table of each sensor's latest reading: seed it as of the reporting cutoff, then merge the current ones."""
     lake = writable_lake(spark, data_dir, warehouse_dir)

@@ -96,3 +96,17 @@ def test_loaded_applications_are_listed_and_inspected(spark, warehouse, tmp_path
     assert answer("applications", "--status", "running", "--max-date", "1970-01-01", *root)["row_count"] == 1
     assert [job["job_id"] for job in answer("application", "app", "jobs", "status=failed", *root)["rows"]] == [0]
     assert main(["application", "app", "job", *root], spark) == 1 and "job_id" in capsys.readouterr().err
+
+
+def test_a_running_application_is_followed_and_shown(spark, warehouse, tmp_path, answer):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "app.inprogress").write_text(job_start(0, 1, {}))
+    assert main(["stream", "app-states", str(tmp_path / "logs"), "--warehouse", warehouse.root], spark) == 0
+    assert [row["status"] for row in answer("state", "app", "--warehouse", warehouse.root)["rows"]] == ["running"]
+
+
+def test_a_statement_finds_the_tables_of_the_warehouse_by_itself(spark, warehouse, answer):
+    first = warehouse.write("lake.numbers", spark.range(2)).snapshot_id
+    warehouse.write("lake.numbers", spark.range(5))
+    statement = f"SELECT count(*) AS n FROM lake.numbers VERSION AS OF {first}"
+    assert answer("sql", statement, "--warehouse", warehouse.root)["rows"] == [{"n": 2}]
