@@ -42,7 +42,11 @@ class InvalidRequest(JobFailed):
 
 
 class CommitConflict(JobFailed):
-    """Another writer changed a table between the start of a write and its commit."""
+    """Another writer changed ``table`` between the start of a write and its commit."""
+
+    def __init__(self, table: str) -> None:
+        super().__init__(f"table {table!r} was changed by another writer")
+        self.table = table
 
 
 @contextmanager

@@ -20,6 +20,11 @@ def first_line(text: Column) -> Column:
     return F.substring_index(text, "\n", 1)
 
 
+def uuid_of(name: Column) -> Column:
+    """An id in the form of a UUID that follows from ``name``."""
+    return F.regexp_replace(F.md5(name), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+
+
 def whole_number(text: Column) -> Column:
     """Decimal digits as a bigint. Null for fractions, padding, other text and overflow."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))

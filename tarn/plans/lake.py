@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarn.session import scratch_folder
+from tarn.catalog.snapshots import with_row_counts
+from tarn.session import materialize, scratch_folder
 from tarn.sources.tables import ParquetFolder, read_table
 from tarn.sources.warehouse import ImportedTables, Warehouse
 
@@ -33,6 +36,22 @@ def platform_tables(spark: SparkSession, data_dir: str) -> ImportedTables:
     return ImportedTables(read("table_snapshots"), lambda table: read(ROW_STORES.get(table, SHARED_ROW_STORE)))
 
 
+def runnable_tables(spark: SparkSession, data_dir: str) -> ImportedTables:
+    """The same history prepared for thousands of runs, with the rows of ``source_rows`` too.
+
+    The shared stores keep three columns of each table, so those are its schema. They are copied once in the order of
+    their snapshots, so that a run reads little more than its own inputs, and counted, so that it reads no empty one.
+    """
+    read = cache(ParquetFolder(spark, data_dir).read)
+    shared = read(SHARED_ROW_STORE).unionByName(read("source_rows"))
+    shared = materialize(shared.repartitionByRange("snapshot_id", "row_id").sortWithinPartitions("snapshot_id"))
+    kept = json.dumps([{"name": name, "type": kind} for name, kind in shared.drop("snapshot_id").dtypes])
+    schema = F.when(F.col("table_name").isin(*ROW_STORES), F.col("schema_json")).otherwise(kept)
+    stores = {table: read(store) for table, store in ROW_STORES.items()}
+    snapshots = with_row_counts(read("table_snapshots").withColumn("schema_json", schema), [shared, *stores.values()])
+    return ImportedTables(materialize(snapshots), lambda table: stores.get(table, shared))
+
+
 def read_only_lake(spark: SparkSession, data_dir: str) -> Warehouse:
     """The platform's tables at any of their versions."""
     return Warehouse(spark, imported=platform_tables(spark, data_dir))

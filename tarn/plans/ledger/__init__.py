@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.plans.lake import open_warehouse
 from tarn.sources.tables import read_table
-from tarn.transforms import audits, history, ledger, upkeep
+from tarn.transforms import audits, history, ledger, recovery, upkeep
 
 logger = logging.getLogger(__name__)
 
@@ -21,8 +21,7 @@ def list_transform_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the feed of raw run records into a stored copy of the ledger, and give the result."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    if warehouse.log.find(ledger.LEDGER.name) is None:
-        ledger.import_runs(warehouse, _runs(spark, data_dir))
+    logger.info("imported %d runs", ledger.import_runs(warehouse, _runs(spark, data_dir)))
     logger.info("loaded the run feed: %s", ledger.load_feed(warehouse, read_table(spark, data_dir, "run_feed")))
     return ledger.LEDGER.read(warehouse).selectExpr(
         "run_id",
@@ -41,6 +40,13 @@ def ledger_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     )
 
 
+def recover_lost_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the records of the runs that left traces but are in neither the ledger nor the feed, and store them."""
+    sources = "transform_runs", "run_feed", "table_snapshots", "lineage_events", "graph_changesets"
+    lost = recovery.lost_runs(*(read_table(spark, data_dir, table) for table in sources))
+    return recovery.store_recovered(open_warehouse(spark, warehouse_dir), lost)
+
+
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures, reruns, rows, duration and last success per transform."""
     return history.run_stats(_runs(spark, data_dir))

@@ -3,27 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.catalog.snapshots import with_row_counts
 from tarn.lineage.graph import LineageGraph
 from tarn.operators.keyed import union_all
-from tarn.plans.lake import (
-    READINGS,
-    REGISTRY,
-    REPORTING_CUTOFF,
-    open_warehouse,
-    platform_tables,
-    stored_rows,
-    writable_lake,
-)
-from tarn.session import materialize
+from tarn.plans.lake import READINGS, REGISTRY, REPORTING_CUTOFF, open_warehouse, runnable_tables, writable_lake
 from tarn.sources.tables import ParquetFolder, read_table
-from tarn.transforms import intake
+from tarn.transforms import intake, rebuild
 from tarn.transforms.manifest import Input, Manifest
 from tarn.transforms.queue import run_queue
 from tarn.transforms.runner import TransformRunner
@@ -117,12 +106,24 @@ def manifest_resolve_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_queue_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the whole queue of manifests and give each one's outcome. On the same warehouse it resumes."""
-    tables = platform_tables(spark, data_dir)
-    # One count up front saves each of the many runs a scan for inputs that have no stored rows.
-    counted = materialize(with_row_counts(tables.snapshots, stored_rows(spark, data_dir)))
-    lake = open_warehouse(spark, warehouse_dir, replace(tables, snapshots=counted))
-    runner = TransformRunner(lake, steps=STEPS, enable_writes=True)
-    return run_queue(runner, read_table(spark, data_dir, "transform_manifests"))
+    read, runner = ParquetFolder(spark, data_dir).read, _bulk_runner(spark, data_dir, warehouse_dir)
+    outcomes = run_queue(runner, read("transform_manifests"), steps=read("transform_steps"))
+    return outcomes.select("manifest_id", "status", "row_count", _total(), "visible_rows")
+
+
+def rebuild_outputs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild every output table from current data in dependency order, holding back what depends on a failure."""
+    read, runner = ParquetFolder(spark, data_dir).read, _bulk_runner(spark, data_dir, warehouse_dir)
+    outcomes = rebuild.rebuild_outputs(runner, read("transform_runs"), read("transform_steps"))
+    return outcomes.select("table_name", "status", "row_count", _total())
+
+
+def _total() -> Column:
+    return F.try_element_at("totals", F.lit("val")).alias("total")
+
+
+def _bulk_runner(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> TransformRunner:
+    return TransformRunner(open_warehouse(spark, warehouse_dir, runnable_tables(spark, data_dir)), enable_writes=True)
 
 
 def _runner(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> TransformRunner:

@@ -88,8 +88,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions side by side, under the caller's job group, and return their results."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

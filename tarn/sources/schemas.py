@@ -13,6 +13,8 @@ CATALOG_TABLES = "table_name string, table_type string, description string, part
 
 OUTPUT_ROWS = "snapshot_id bigint, row_id bigint, label string, val double"
 
+TRANSFORM_STEPS = "step_id bigint, step_name string, operation string, min_val double"
+
 TRANSFORM_MANIFESTS = f"""
     manifest_id bigint, queued_at timestamp_ntz, transform_name string, kind string, body string, inputs {INPUTS},
     output_table string, output_mode string"""
@@ -46,6 +48,8 @@ PLATFORM_TABLES = {
     "table_snapshots": TABLE_SNAPSHOTS,
     "catalog_tables": CATALOG_TABLES,
     "output_rows": OUTPUT_ROWS,
+    "source_rows": OUTPUT_ROWS,
+    "transform_steps": TRANSFORM_STEPS,
     "transform_manifests": TRANSFORM_MANIFESTS,
     "transform_runs": TRANSFORM_RUNS,
     "run_feed": RUN_FEED,

@@ -191,6 +191,11 @@ class Transaction:
         self._staged.append(snapshot)
         return snapshot
 
+    def discard(self, *tables: str) -> None:
+        """Give up the writes to some tables, and see those tables afresh."""
+        self._staged = [snapshot for snapshot in self._staged if snapshot.table_name not in tables]
+        self._heads = {table: head for table, head in self._heads.items() if table not in tables}
+
     def commit(self) -> None:
         """Make all writes visible, in the order they were made."""
         if self._staged:

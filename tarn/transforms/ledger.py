@@ -26,11 +26,15 @@ DEFAULT_RUN_LIMIT = 100
 
 # A record from the feed carries its message_id. The highest one wins, and any of them beats a record without one.
 LEDGER = KeyedTable("system.ledger.runs", ("run_id",), keep_latest("message_id"))
+_TOTALS = "map<string, double>"
 
 
 @dataclass(frozen=True)
 class Run:
-    """One finished execution of a manifest. A failed run has ``error_text`` and neither snapshot nor row count."""
+    """One finished execution of a manifest. A failed run has ``error_text`` and neither snapshot nor row count.
+
+    ``totals`` are control totals: the sum of each numeric column of the rows written. Imported runs have none.
+    """
 
     run_id: str
     manifest: Manifest
@@ -42,16 +46,18 @@ class Run:
     output_snapshot_id: str | None = None
     row_count: int | None = None
     error_text: str | None = None
+    totals: Mapping[str, float | None] | None = None
 
     @classmethod
     def from_row(cls, row: Mapping[str, Any]) -> Run:
         """From a ledger row."""
-        outcome = {field.name: row[field.name] for field in fields(cls) if field.name != "manifest"}
+        outcome = {field.name: row.get(field.name) for field in fields(cls) if field.name != "manifest"}
         return cls(manifest=Manifest.from_row(row), **outcome)
 
     def failed_with(self, error_text: str) -> Run:
         """This run as a failure, for when its output could not be committed."""
-        return replace(self, status="failed", error_text=error_text, output_snapshot_id=None, row_count=None)
+        unwritten = dict.fromkeys(("output_snapshot_id", "row_count", "totals"))
+        return replace(self, status="failed", error_text=error_text, **unwritten)
 
     def output(self) -> tuple[str, str]:
         """The table and the version that this run committed."""
@@ -67,20 +73,23 @@ class Run:
 def stored_runs(warehouse: Warehouse) -> DataFrame:
     """The ledger, one row per run; empty before the first."""
     if warehouse.log.find(LEDGER.name) is None:
-        return frame_of(warehouse.spark, [], TRANSFORM_RUNS)
-    return LEDGER.read(warehouse).drop("message_id")
+        return _with_totals(frame_of(warehouse.spark, [], TRANSFORM_RUNS))
+    return _with_totals(LEDGER.read(warehouse).drop("message_id"))
 
 
 def record_runs(transaction: Transaction, runs: Sequence[Run]) -> None:
     """Add finished runs to the ledger."""
-    rows = frame_of(transaction.warehouse.spark, [run.as_row() for run in runs], f"{TRANSFORM_RUNS}, message_id bigint")
+    schema = f"{TRANSFORM_RUNS}, message_id bigint, totals {_TOTALS}"
+    rows = frame_of(transaction.warehouse.spark, [run.as_row() for run in runs], schema)
     LEDGER.upsert(transaction, rows.coalesce(1), merged=True)
 
 
 def import_runs(warehouse: Warehouse, runs: DataFrame) -> int:
-    """Copy a table of runs into the ledger, repeated rows once. Returns the number of runs."""
+    """Copy the runs that the ledger lacks into it, repeated rows once. Returns their number."""
     with warehouse.transaction() as transaction:
-        return LEDGER.upsert(transaction, runs.withColumn("message_id", F.lit(None).cast("bigint")))
+        if transaction.head(LEDGER.name):
+            runs = runs.join(transaction.read(LEDGER.name), "run_id", "anti")
+        return LEDGER.upsert(transaction, _with_totals(runs.withColumn("message_id", F.lit(None).cast("bigint"))))
 
 
 def load_feed(warehouse: Warehouse, messages: DataFrame) -> dict[str, int]:
@@ -90,7 +99,7 @@ def load_feed(warehouse: Warehouse, messages: DataFrame) -> dict[str, int]:
     """
     with cached(parse_run_feed(messages)) as parsed, warehouse.transaction() as transaction:
         writes = [
-            partial(LEDGER.upsert, transaction, valid_runs(parsed).drop("arrived_at")),
+            partial(LEDGER.upsert, transaction, _with_totals(valid_runs(parsed).drop("arrived_at"))),
             partial(quarantine_invalid, transaction, parsed),
         ]
         return dict(zip(["runs", "rejected"], run_concurrently(warehouse.spark, writes)))
@@ -127,3 +136,7 @@ def run_inputs(runs: DataFrame, *columns: Column | str) -> DataFrame:
 def has_unpinned_input() -> Column:
     """Whether a run read any input without a version."""
     return F.coalesce(F.exists("inputs", lambda source: ~is_filled(source["as_of_version"])), F.lit(False))
+
+
+def _with_totals(runs: DataFrame) -> DataFrame:
+    return runs if "totals" in runs.columns else runs.withColumn("totals", F.lit(None).cast(_TOTALS))

@@ -11,10 +11,12 @@ import pytest
 
 from tarn.cli import jobs
 from tarn.models.stage_profiles import PROFILE
-from tarn.plans import lineage, live_tasks, models, tables, transforms
+from tarn.plans import event_logs, lineage, live_tasks, models, tables, transforms
 from tarn.plans.expected import expected_sql
 from tarn.plans.lake import READINGS, REGISTRY, read_only_lake
-from tests.comparison import assert_job_matches_its_sql, duckdb_over
+from tests import replay
+from tests.builders import plan_of
+from tests.comparison import assert_job_matches_its_sql, assert_same_rows, duckdb_over
 from tests.damage import RULES, write_damaged_copy
 
 EXACT_JOBS = {name: job for name, job in jobs().items() if expected_sql(job)}
@@ -142,14 +144,25 @@ def test_chained_transforms_meet_in_the_graph(spark, folder):
     assert f"spark:DatasetVersion:{READINGS}.{lake.pin(READINGS)}" in {row.version_id for row in rows}
 
 
-def test_queue_settles_every_manifest(spark, folder, query):
+def test_the_queue_writes_what_running_each_manifest_in_turn_does(spark, folder, query):
     rows = transforms.manifest_queue_run(spark, folder).collect()
-    verdicts = {row[0]: row[2] for row in query(expected_sql(transforms.manifest_validate))}
-    assert len(rows) == len(verdicts)
-    assert {row.manifest_id: row.problem if row.status == "rejected" else None for row in rows} == verdicts
+    rejected = {row[0] for row in query(expected_sql(transforms.manifest_validate)) if row[2]}
+    with duckdb_over(folder) as connection:
+        assert_same_rows(rows, replay.queue_outcomes(replay.Lake(connection), rejected))
     assert {row.status for row in rows} == {"rejected", "failed", "succeeded"}
-    for row in rows:
-        assert (row.status == "succeeded") == (row.problem is None) == (row.row_count is not None)
+    assert sum(bool(row.row_count) for row in rows) > len(rows) / 4
+
+
+def test_a_rebuild_writes_what_running_each_transform_after_its_inputs_does(spark, folder):
+    rows = transforms.rebuild_outputs(spark, folder).collect()
+    with duckdb_over(folder) as connection:
+        assert_same_rows(rows, replay.rebuild_outcomes(replay.Lake(connection)))
+    assert any(row.row_count for row in rows)
+
+
+@pytest.mark.parametrize("job", [event_logs.job_progress, event_logs.core_utilization, event_logs.sql_execution_io])
+def test_the_log_is_scanned_at_most_twice(spark, folder, job):
+    assert plan_of(job(spark, folder), run=True).count("FileScan parquet") <= 2
 
 
 def test_failure_model_ranks_and_calibrates_held_out_runs(spark, data_root):

@@ -7,9 +7,10 @@ from datetime import datetime
 import pytest
 
 from tarn.errors import NotFound
-from tarn.sources.run_feed import REJECTED_MESSAGES
+from tarn.plans.ledger import ledger_load
+from tarn.sources.run_feed import REJECTED_MESSAGES, parse_run_feed, valid_runs
 from tarn.transforms import audits, history, ledger
-from tests.builders import at, message, run, snapshot, table, tuples
+from tests.builders import at, message, run, snapshot, table, tuples, write_table
 
 
 @pytest.fixture
@@ -56,6 +57,26 @@ def test_feed_records_replace_ledger_rows_and_invalid_ones_are_set_aside(spark,
         ledger.find_run(stored, "r5")
 
 
+def test_members_that_must_be_text_are_never_read_from_other_values(spark):
+    # The mistyped messages are made up for the test.
+    optional = {"rerun_of": False, "error": {"code": 1}, "output_snapshot_id": 7, "inputs": [{"table": 1}, "t"]}
+    messages = [message(1, **optional), message(2, run_id=[]), message(3, transform={}), message(4, output_table=1)]
+    parsed = parse_run_feed(table(spark, "run_feed", *messages, message(5, text=message(5)["payload"] + ',"x":2')))
+    problems = [None, "missing_field", "missing_field", "missing_field", "not_a_json_object"]
+    assert tuples(parsed, "message_id", "problem") == list(enumerate(problems, 1))
+    read = tuples(valid_runs(parsed), "rerun_of", "error_text", "output_snapshot_id", "inputs")
+    assert read == [(None, None, None, [(None, None)] * 2)]
+
+
+def test_loading_into_a_used_warehouse_and_after_growth_loses_no_run(spark, warehouse, runs, tmp_path):
+    ledger.import_runs(warehouse, runs(run("earlier")))
+    write_table(tmp_path, "run_feed", [message(1, run_id="a")])
+    for names in (["a", "b"], ["a", "b", "c"]):
+        write_table(tmp_path, "transform_runs", list(map(run, names)))
+        loaded = tuples(ledger_load(spark, str(tmp_path), warehouse.root), "run_id", "origin")
+        assert loaded == [("a", "feed"), *((name, "ledger") for name in [*names[1:], "earlier"])]
+
+
 def test_listing_is_newest_first_with_the_total_before_the_limit(runs):
     repeated = run("a", end=5)
     given = runs(run("b", end=5), repeated, repeated, run("c", end=None), run("d", transform_name="other"))
