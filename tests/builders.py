@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import io
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -50,9 +49,7 @@ def plan_of(rows: DataFrame, run: bool = False) -> str:
     """The physical plan; after ``run``, only the one that adaptive execution ended with."""
     if run:
         rows.collect()
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().simpleString().split("== Initial Plan ==")[0]
 
 
 @contextlib.contextmanager

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tarn.plans.expected import expected_sql
 from tests.builders import plan_of
@@ -54,10 +55,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
 
 
 def assert_job_matches_its_sql(job: Callable, spark: SparkSession, folder: str | Path, **options) -> int:
-    """Run a ready-made job on a folder and hold it to the SQL that lies beside it, and its plan to what scales."""
-    result = job(spark, str(folder), **options)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+    """Run a ready-made job on a folder and hold it to the SQL that lies beside it, and its plans to what scales.
+
+    The plans are that of the result and those of all the steps that the job stores on the way.
+    """
+    stored, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *args, **kwargs) -> None:
+        stored.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        result = job(spark, str(folder), **options)
+    for plan in (*stored, plan_of(result)):
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
     return assert_matches_sql(result, expected_sql(job), folder)
 
 
