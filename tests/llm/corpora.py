@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "12 345",
-    "﻿ÉtÉ İstanbul ΟΔΟΣ straße 漢字かな 😀😀 é no break\x00nul",
+    "\ufeffÉtÉ İstanbul ΟΔΟΣ straße 漢字かな 😀😀 e\u0301\u00a0no\u2003break\x00nul",
     "a" * 700,
     "ab " * 300,
 ]

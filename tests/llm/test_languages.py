@@ -70,7 +70,8 @@ def test_the_job_is_accurate_on_held_out_documents_whatever_their_labels(spark,
 
 
 def test_scores_follow_words_first_and_then_ever_shorter_grams(spark):
-    texts = ["THE", "thing", "Schönung", "тексты", "die—the «ist»", "q ü", "漢字", ODD_TEXTS[5], prose(random.Random(22), 50)]
+    texts = ["THE", "thing", "Schönung", "тексты", "die—the «ist»", "q ü", "漢字", ODD_TEXTS[5]]
+    texts.append(prose(random.Random(22), 50))
     with small_batches(spark):
         model = train_language_model(labelled(spark, TRAINING))
         rows = sorted(identify_languages(documents_of(spark, texts), model).collect())
@@ -80,7 +81,7 @@ def test_scores_follow_words_first_and_then_ever_shorter_grams(spark):
 
 
 def test_texts_without_letters_and_an_empty_model_are_undetermined(spark):
-    documents = documents_of(spark, [None, "", " 12 — 😀 ́", "the " * 300_000, "thinking" * 50_000])
+    documents = documents_of(spark, [None, "", " 12 — 😀 \u0301", "the " * 300_000, "thinking" * 50_000])
     predicted = identify_languages(documents, train_language_model(labelled(spark, TRAINING)))
     assert column_of(predicted, "lang_pred") == ["und", "und", "und", "en", "en"]
     untrained = identify_languages(documents, train_language_model(labelled(spark, [])))

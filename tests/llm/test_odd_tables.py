@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -80,7 +81,7 @@ def test_no_step_of_a_built_in_operator_runs_python(spark, monkeypatch, result):
 
     monkeypatch.setattr(frames, "write_observed", recorded)
     plans.append(plan_of(OPERATORS[result](odd_rows(spark, []))))
-    assert not [plan for plan in plans if any(word in plan for word in ("Python", "InArrow", "Cartesian", "NestedLoop"))]
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 
 @pytest.mark.parametrize(("name", "rows"), list(zip(dict(corpus_pipeline.STAGES), [3, 11, 13, 13, 13])))

@@ -34,7 +34,7 @@ def test_the_job_measures_exactly_and_agrees_with_the_labels(spark, data_root):
 
 def test_measures_of_odd_and_long_texts(spark):
     rng = random.Random(19)
-    parts = ["a ", "b ", "é\t", "\n", "\r\n", "a b\n", "<#> ", " ", "\x0c"]
+    parts = ["a ", "b ", "é\t", "\n", "\r\n", "a b\n", "<#> ", "\u00a0", "\x0c"]
     mixed = ("".join(rng.choices(parts, k=rng.randint(0, 70))) for _ in range(400))
     texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", prose(rng, 40_000) * 2, "Same line.\n" * 30_000, *mixed]
     rows = sorted(apply_quality_rules(documents_of(spark, texts)).select("doc_id", *MEASURES, "kept").collect())
@@ -47,7 +47,7 @@ def test_failing_lines_are_removed_and_named(spark):
     lines = ["Home | News | About us", body, "", "» Read more", "BUY!! NOW!! CHEAP!!", "a heading without an end"]
     lines += ["Is 3 > 2 & 2 > 1? It is, as everyone who has counted knows.", "© 2020. All Rights Reserved.", "好。"]
     lines += [f"{body} Their privacy policy was discussed at length, and"]
-    (row,) = apply_quality_rules(documents_of(spark, ["\n".join(lines)]), QualityRules(max_repeat_percent=100)).collect()
+    row = apply_quality_rules(documents_of(spark, ["\n".join(lines)]), QualityRules(max_repeat_percent=100)).first()
     rules = {0: "navigation", 3: "navigation", 4: "punctuation", 5: "punctuation", 7: "boilerplate"}
     assert {line.line_no: line.rule for line in row.removed_lines} == rules
     assert row.cleaned.split("\n") == [line for number, line in enumerate(lines) if number not in rules]

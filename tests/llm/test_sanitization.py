@@ -48,16 +48,16 @@ def test_the_job_reports_the_plain_matches(spark, data_root):
 
 def test_identifiers_are_those_of_the_plain_patterns(spark):
     rng = random.Random(2)
-    parts = ["a@b.c", "_x@y.z", "1.2.3.4", "256.", "0001.", "4111 1111-1111 1111", "+1 (555) 010-0199", "+", "@", ".", "-"]
-    parts += [" ", "7", "é", "😀", "﻿", "\n", "x", "18"]
+    parts = ["a@b.c", "_x@y.z", "1.2.3.4", "256.", "0001.", "4111 1111-1111 1111", "+1 (555) 010-0199"]
+    parts += ["+", "@", ".", "-", " ", "7", "é", "😀", "\ufeff", "\n", "x", "18"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500))]
     found = column_of(sanitize(documents_of(spark, texts)), "spans")
     assert list(map(identifiers, found)) == list(map(plain_spans, texts))
 
 
 def test_masks_replace_spans_that_overlap_and_leave_the_rest(spark):
-    texts = ["😀 to 1.2.3.4@mail.test,﻿ 10.0.0.1﻿ and +4111 1111 1111 1111.", "+1 555 010 0199", *ODD_TEXTS]
-    expected = ["😀 to [EMAIL],﻿ [IP]﻿ and +[CARD].", "[PHONE]", *ODD_TEXTS]
+    texts = ["😀 to 1.2.3.4@mail.test,\ufeff 10.0.0.1\ufeff and +4111 1111 1111 1111.", "+1 555 010 0199", *ODD_TEXTS]
+    expected = ["😀 to [EMAIL],\ufeff [IP]\ufeff and +[CARD].", "[PHONE]", *ODD_TEXTS]
     assert column_of(sanitize(documents_of(spark, texts)), "sanitized") == expected
 
 

@@ -34,7 +34,7 @@ def test_the_job_reads_back_what_the_library_encodes(spark, data_root):
 
 def test_any_text_gets_the_ids_of_encoding_it_whole(spark, tmp_path):
     rng = random.Random(7)
-    parts = [" ", "  ", "\n", "\t", "a", "It", "'s", "'", ".", ",", "!", "7", "é", " ", " ", "　", "\x85"]
+    parts = [" ", "  ", "\n", "\t", "a", "It", "'s", "'", ".", ",", "!", "7", "é", "\u00a0", "\u2003", "\u3000", "\x85"]
     parts += ["\x1c", "😀", "<|endoftext|>", "<", "“"]
     mixed = ("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000))
     texts = [*ODD_TEXTS, prose(rng, 100_000), *mixed]
