@@ -25,7 +25,7 @@ KEYS_PER_RANGE = 500_000
 
 _KEYS = {"high": np.uint64, "low": np.uint32, "uses": np.uint32}
 _KEYS_SCHEMA = "high binary, low binary, uses binary"
-_ANSWERS_SCHEMA = "block bigint, key_range bigint, ranks binary, counts binary"
+_ANSWERS = {"ranks": ("bigint", np.int64), "counts": ("bigint", np.int64), "leads": ("boolean", np.bool_)}
 _RANK_BITS_IN_RANGE = 24
 
 
@@ -44,13 +44,16 @@ def paired(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Ranking:
-    """The rows that ``keys_of`` makes from each batch of ``rows``, with the ``ranks`` and ``counts`` of their keys.
+    """The rows that ``keys_of`` makes from each batch of ``rows``, with a list for each ``wanted`` fact of their keys.
 
-    A key's count is the number of its occurrences in all rows. Its rank is 0 if it occurs once, and otherwise a number
-    below 2^48 that only equal keys share. ``ranked`` holds the rows that have keys and ``idle`` those without.
+    - ``counts``: the number of the key's occurrences in all rows.
+    - ``ranks``: 0 if it occurs once, and otherwise a number below 2^48 that only equal keys share.
+    - ``leads``: true for exactly one of its occurrences.
+
+    ``ranked`` holds the rows that have keys and ``idle`` those without.
     """
 
-    def __init__(self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Keyed], schema: str) -> None:
+    def __init__(self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Keyed], schema: str, *wanted: str) -> None:
         limit_batches(rows.sparkSession)
         layout = f"{schema}, slots array<int>, block bigint, {_KEYS_SCHEMA}"
         blocks = rows.mapInArrow(partial(_blocks, keys_of, arrow_schema(layout)), layout)
@@ -60,12 +63,17 @@ class Ranking:
         ask = partial(_questions, math.ceil(self.keys / KEYS_PER_RANGE))
         sorted_keys = self._table.rows.where("high IS NOT NULL").select("block", *_KEYS)
         questions = sorted_keys.mapInArrow(ask, f"block bigint, key_range bigint, {_KEYS_SCHEMA}")
-        answers = questions.groupBy("key_range").applyInArrow(_answers, _ANSWERS_SCHEMA)
 
-        owners = self._table.rows.drop(*_KEYS)
+        def answer(messages: pa.Table) -> pa.Table:
+            return _answers(messages, wanted)
+
+        replies = ", ".join(["block bigint, key_range bigint", *(f"{name} binary" for name in wanted)])
+        answers = questions.groupBy("key_range").applyInArrow(answer, replies)
+
+        owners, types = self._table.rows.drop(*_KEYS), {name: f"array<{_ANSWERS[name][0]}>" for name in wanted}
         together = owners.where("array_size(slots) > 0").groupBy("block").cogroup(answers.groupBy("block"))
-        self.ranked = together.applyInArrow(_answered, f"{schema}, ranks array<bigint>, counts array<bigint>")
-        nothing = dict.fromkeys(("ranks", "counts"), F.array().cast("array<bigint>"))
+        self.ranked = together.applyInArrow(_answered, ", ".join([schema, *map(" ".join, types.items())]))
+        nothing = {name: F.array().cast(data_type) for name, data_type in types.items()}
         self.idle = owners.where("array_size(slots) = 0").drop("slots", "block").withColumns(nothing)
 
     @property
@@ -118,25 +126,37 @@ def _questions(key_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch([blocks[starts], targets[starts], *messages], ["block", "key_range", *_KEYS])
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """Sort the keys of one range, and give each message the ranks and counts of its keys."""
+def _answers(questions: pa.Table, wanted: Sequence[str]) -> pa.Table:
+    """Sort the keys of one range, and tell each message about its keys."""
+    # In a fixed order, a task that is run again lets the same blocks lead.
+    questions = questions.sort_by("block")
     (high, low, uses), offsets = _unpacked(questions)
-    places = _distinct(high, low)[1].astype(np.int64)
+    firsts, places = _distinct(high, low)
     counts = np.bincount(places, uses).astype(np.int64)[places]
-    ranks = np.where(counts > 1, (questions["key_range"][0].as_py() << _RANK_BITS_IN_RANGE) + places + 1, 0)
-    answers = questions.select(["block", "key_range"]).append_column("ranks", binary_array(ranks, offsets))
-    return answers.append_column("counts", binary_array(counts, offsets))
+    first_rank = np.int64((questions["key_range"][0].as_py() << _RANK_BITS_IN_RANGE) + 1)
+    facts = {"counts": counts, "ranks": np.where(counts > 1, first_rank + places, 0), "leads": _marks(firsts, places)}
+    answers = questions.select(["block", "key_range"])
+    for name in wanted:
+        answers = answers.append_column(name, binary_array(facts[name], offsets))
+    return answers
 
 
 def _answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Hand the answers for one block to its rows."""
     slots, offsets = flat(rows["slots"])
     answers, rows = answers.sort_by("key_range"), rows.drop_columns(["slots", "block"])
-    for name in ("ranks", "counts"):
-        rows = rows.append_column(name, list_array(Texts.of(answers[name]).data.view(np.int64)[slots], offsets))
+    for name in (name for name in answers.column_names if name in _ANSWERS):
+        values = Texts.of(answers[name]).data.view(_ANSWERS[name][1])[slots]
+        if name == "leads":
+            values &= _marks(np.unique(slots, return_index=True)[1], slots)
+        rows = rows.append_column(name, list_array(values, offsets))
     return rows
 
 
+def _marks(chosen: np.ndarray, among: np.ndarray) -> np.ndarray:
+    return np.bincount(chosen, minlength=len(among)) > 0
+
+
 def _unpacked(messages: pa.RecordBatch | pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     keys = [Texts.of(messages[name]).data.view(kind) for name, kind in _KEYS.items()]
     return keys, Texts.of(messages["high"]).offsets // 8

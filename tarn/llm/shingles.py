@@ -23,7 +23,8 @@ def screened(texts: DataFrame, words: int, threshold: Fraction) -> Stored:
     the shingles in that part are counted. Every document without such a proof may link, so no link is lost.
     """
     last_counted = int(min(1, (1 - threshold) * Fraction(5, 3)) * (2**64 - 1))
-    ranking = Ranking(texts, partial(_counted_keys, words, last_counted), f"{ROW_KEY_SCHEMA}, n_shingles bigint")
+    keys_of = partial(_counted_keys, words, last_counted)
+    ranking = Ranking(texts, keys_of, f"{ROW_KEY_SCHEMA}, n_shingles bigint", "counts")
     size, lone = F.col("n_shingles"), F.size("counts") - F.size(F.array_remove("counts", F.lit(1).cast("bigint")))
     may_link = (size > 0) & ((size - lone) * threshold.denominator >= size * threshold.numerator)
     verdicts = Stored(ranking.rows.select(*ROW_KEY, size, may_link.alias("may_link")).distinct())
@@ -47,9 +48,9 @@ def with_prefixes(sets: DataFrame, threshold: Fraction) -> Stored:
     the smaller set one of the even fewer that are marked ``early``: see Xiao et al., "Efficient Similarity Joins for
     Near Duplicate Detection" (WWW 2008). Passages that many documents share come last and are in few prefixes.
     """
-    ranking = Ranking(sets, _all_keys, "node bigint, shingles binary")
+    ranking = Ranking(sets, _all_keys, "node bigint, shingles binary", "counts")
     schema = "node bigint, shingles binary, least bigint, prefix array<struct<token: bigint, early: boolean>>"
-    listed = map_batches(ranking.ranked.drop("ranks"), partial(_prefixes, threshold), schema)
+    listed = map_batches(ranking.ranked, partial(_prefixes, threshold), schema)
     result = Stored(listed.where("size(prefix) > 0"), bytes=F.sum(F.length("shingles")))
     ranking.release()
     return result

@@ -41,8 +41,8 @@ _SUFFIXES = f"{ROW_KEY_SCHEMA}, gaps array<smallint>, reaches array<smallint>, l
 # Per run of windows around one core: where the first starts, how many there are, where the core lies, and its name.
 _RUN_COLUMNS = ("starts", "windows", "core_starts", "core_ends", "cores")
 _RUNS = f"{ROW_KEY_SCHEMA}, text string, " + ", ".join(f"{name} array<bigint>" for name in _RUN_COLUMNS)
-# Per repeated or contested run: as above, and whether each of its windows has a key of its own.
-_VERDICTS = f"{ROW_KEY_SCHEMA}, starts array<bigint>, windows array<bigint>, contested array<boolean>"
+# Per run whose core repeats: whether the whole run does, and whether each of its windows has a key of its own.
+_VERDICTS = f"{ROW_KEY_SCHEMA}, starts array<bigint>, windows array<bigint>, whole array<boolean>, keyed array<boolean>"
 
 
 @keeps_columns
@@ -63,9 +63,9 @@ def remove_repeated_bytes(documents: DataFrame, *, min_bytes: int = 200) -> Data
     texts = keyed.select(*ROW_KEY, "text").where(F.octet_length("text") >= min_bytes)
 
     cores = _named_cores(texts, min_bytes)
-    runs = Ranking(texts.join(cores.rows, ROW_KEY), partial(_run_keys, min_bytes), _RUNS)
+    runs = Ranking(texts.join(cores.rows, ROW_KEY), partial(_run_keys, min_bytes), _RUNS, "counts", "leads")
     cores.release()
-    windows = Ranking(runs.ranked, partial(_window_keys, min_bytes), _VERDICTS)
+    windows = Ranking(runs.ranked, partial(_window_keys, min_bytes), _VERDICTS, "counts")
     runs.release()
     spans = map_batches(windows.rows, partial(_repeated_spans, min_bytes), f"{ROW_KEY_SCHEMA}, removed_spans {SPANS}")
     removed = Stored(spans.where("size(removed_spans) > 0").dropDuplicates(ROW_KEY))
@@ -76,11 +76,12 @@ def remove_repeated_bytes(documents: DataFrame, *, min_bytes: int = 200) -> Data
 
 def _named_cores(texts: DataFrame, window: int) -> Stored:
     """``cores`` for each text that may have a repeated one: a name per anchor, or 0 where the core is unique."""
-    phrases = Ranking(texts, partial(_phrase_keys, window), _SUFFIXES)
-    passes = [Ranking(phrases.ranked, partial(_doubled_keys, window, 1), _SUFFIXES)]
+    phrases = Ranking(texts, partial(_phrase_keys, window), _SUFFIXES, "ranks")
+    passes = [Ranking(phrases.ranked, partial(_doubled_keys, window, 1), _SUFFIXES, "ranks")]
     phrases.release()
     while passes[-1].keys:
-        passes.append(Ranking(passes[-1].ranked, partial(_doubled_keys, window, 2 ** len(passes)), _SUFFIXES))
+        doubled = partial(_doubled_keys, window, 2 ** len(passes))
+        passes.append(Ranking(passes[-1].ranked, doubled, _SUFFIXES, "ranks"))
     cores = Stored(union_all(ranking.idle for ranking in passes).select(*ROW_KEY, "cores").dropDuplicates(ROW_KEY))
     for ranking in passes:
         ranking.release()
@@ -196,27 +197,27 @@ def _run_keys(window: int, batch: pa.RecordBatch) -> Keyed:
 
 
 def _window_keys(window: int, batch: pa.RecordBatch) -> Keyed:
-    """A key for every window of each contested run, one whose core also occurs in other surroundings."""
+    """A key for every window of each run whose core also occurs in other surroundings. Of equal runs, one is enough."""
     texts, offsets = Texts.of(batch["text"]), flat(batch["cores"])[1]
     starts, windows, core_starts, core_ends, cores = (flat(batch[name])[0] for name in _RUN_COLUMNS)
     with_core, with_surroundings = flat(batch["counts"])[0].reshape(-1, 2).T
-    shared, contested = with_core > 1, with_core > with_surroundings
+    whole, keyed = with_surroundings > 1, (with_core > with_surroundings) & flat(batch["leads"])[0][1::2]
 
-    asked, base = windows * contested, texts.offsets[owners_of(offsets)]
+    asked, base = windows * keyed, texts.offsets[owners_of(offsets)]
     run, first = owners_of(offsets_of(asked)), ranges(base + starts, asked)
     keys = _extended(texts, cores[run], first, (base + core_starts)[run], (base + core_ends)[run], first + window)
-    columns = _with_lists(batch, offsets_of(shared)[offsets], starts[shared], windows[shared], contested[shared])
+    verdicts = (column[with_core > 1] for column in (starts, windows, whole, keyed))
+    columns = _with_lists(batch, offsets_of(with_core > 1)[offsets], *verdicts)
     return Keyed(columns, offsets_of(asked)[offsets], keys, cores[run])
 
 
 def _repeated_spans(window: int, batch: pa.RecordBatch) -> list:
     """The bytes under the runs that are repeated as a whole, and under the repeated windows of the others."""
-    (starts, offsets), (windows, _), (contested, _) = (flat(batch[name]) for name in ("starts", "windows", "contested"))
-    owners, asked, repeated = owners_of(offsets), windows * contested, flat(batch["counts"])[0] > 1
+    starts, windows, whole, keyed = (flat(batch[name])[0] for name in ("starts", "windows", "whole", "keyed"))
+    owners, asked, repeated = owners_of(flat(batch["starts"])[1]), windows * keyed, flat(batch["counts"])[0] > 1
     singles = ranges(starts, asked)[repeated]
-    owners = np.concatenate((owners[~contested], np.repeat(owners, asked)[repeated]))
-    firsts = np.concatenate((starts[~contested], singles))
-    lasts = np.concatenate(((starts + windows - 1)[~contested], singles))
+    owners = np.concatenate((owners[whole], np.repeat(owners, asked)[repeated]))
+    firsts, lasts = np.concatenate((starts[whole], singles)), np.concatenate(((starts + windows - 1)[whole], singles))
     return [*(batch[name] for name in ROW_KEY), span_array(owners, firsts, lasts + window, len(batch))]
 
 
