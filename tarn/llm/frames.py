@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 from typing import Any
 
@@ -21,7 +22,10 @@ NON_SPACE = r"[^\x20\x09-\x0D]"
 LEAST_LONG = -(2**63)
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -105,12 +109,8 @@ class Stored:
     def __init__(self, frame: DataFrame, **metrics: Column) -> None:
         spark = frame.sparkSession
         self._path = scratch_folder(spark, "corpus")
-        cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _settings(spark, _WHILE_STORING):
             self.observed = write_observed(frame, self._path, **metrics)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
         self.rows = spark.read.schema(frame.schema).parquet(self._path)
 
     def release(self) -> None:
@@ -120,6 +120,15 @@ class Stored:
         table.getFileSystem(context._jsc.hadoopConfiguration()).delete(table, True)
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as undo:
+        for name, value in values.items():
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def _neutral_names(documents: DataFrame) -> dict[str, str]:
     """For each column in turn, a name that no operator gives a result, and its own name."""
     return {

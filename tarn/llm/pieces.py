@@ -63,7 +63,7 @@ def encode_pieces(documents: DataFrame, model: str | os.PathLike, *, chunk_chars
     encode = column_udf(spark, lambda: _Model(shared.value).encode_column, "array<int>")
     single = documents.where(~is_giant).withColumn("ids", encode("text"))
     giants = Stored(documents.where(is_giant).withColumn("row_no", F.monotonically_increasing_id())).rows
-    scanned = _scanned(giants.select("row_no", "text"), shared, chunk_chars)
+    scanned = _scanned(giants.select("row_no", "text"), shared, chunk_chars, probe.size)
     return single.unionByName(giants.join(scanned, "row_no").drop("row_no"))
 
 
@@ -86,16 +86,18 @@ def _decoded(processor: SentencePieceProcessor, column: pa.Array) -> pa.Array:
     return pa.array([processor.decode(row.tolist()) or "" for row in np.split(ids, offsets[1:-1])], pa.string())
 
 
-def _scanned(giants: DataFrame, shared: Broadcast, chunk_chars: int) -> DataFrame:
+def _scanned(giants: DataFrame, shared: Broadcast, chunk_chars: int, pieces: int) -> DataFrame:
     """``(row_no, ids)`` for texts of several chunks."""
     chunks = _per_row(giants, shared, partial(_chunks, chunk_chars), _CHUNKS).repartition("row_no", "chunk_no")
     scored = Stored(_per_row(chunks, shared, _with_matrix, f"{_CHUNKS}, matrix array<array<double>>")).rows
     matrices = scored.select("row_no", "chunk_no", "matrix").groupBy("row_no")
     states = matrices.applyInArrow(_path, f"{_CHUNK_KEY}, entry int, exit int")
     settled = scored.drop("matrix").join(states, ["row_no", "chunk_no"])
-    traced = _per_row(settled, shared, _traced, f"{_CHUNK_KEY}, ids array<int>")
+    # The ids are the largest shuffle, so they travel in the narrowest type that holds them.
+    id_type = "smallint" if pieces <= 2**15 else "int"
+    traced = _per_row(settled, shared, _traced, f"{_CHUNK_KEY}, ids array<{id_type}>")
     in_order = F.array_sort(F.collect_list(F.struct("chunk_no", "ids")), lambda a, b: a["chunk_no"] - b["chunk_no"])
-    return traced.groupBy("row_no").agg(F.flatten(in_order["ids"]).alias("ids"))
+    return traced.groupBy("row_no").agg(F.flatten(in_order["ids"]).cast("array<int>").alias("ids"))
 
 
 def _per_row(rows: DataFrame, shared: Broadcast, step: Callable[[_Model, dict], Iterator], schema: str) -> DataFrame:
@@ -148,7 +150,7 @@ class _Model:
         self._fragments = FragmentEncoder(self._encode)
         self._splits_words = not re.search(f"[^{_SPACE}\n]{_SPACE}", "\n".join(self._pieces))
         self._merges = not self._has_lattice()
-        self.longest = max(map(len, self._pieces))
+        self.size, self.longest = len(numbers), max(map(len, self._pieces))
         self.has_byte_fallback = self._part.is_byte(self._part.piece_to_id("<0x00>"))
 
     def normalized(self, text: str | None) -> str:
