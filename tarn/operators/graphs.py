@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.operators.fan_out import join_in_tiles
 from tarn.operators.keyed import join_lookup, union_all
 from tarn.session import materialize, materialize_observed, run_concurrently
 
@@ -90,19 +91,20 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     the nodes, so such a pass extends by one edge only. Only new pairs are written.
     """
     newest, observed = materialize_observed(edges.distinct().withColumn("hops", F.lit(1)), farthest=F.count("hops"))
-    known, span, edge_count = newest, 1, observed["rows"]
+    known, span, edge_count, pair_count = newest, 1, observed["rows"], observed["rows"]
     while observed["farthest"]:
         stride = span if observed["farthest"] <= 2 * edge_count else 1
         first_legs = newest.where(F.col("hops") == span).selectExpr("source", "target AS via")
+        second_legs = known.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
         longer = (
-            first_legs.join(known.where(F.col("hops") <= stride).withColumnRenamed("source", "via"), "via")
+            join_in_tiles(first_legs, second_legs, ["via"], most_pairs=observed["farthest"] * pair_count)
             .groupBy("source", "target")
             .agg((F.min("hops") + span).alias("hops"))
             .join(known, ["source", "target"], "anti")
         )
         span += stride
         newest, observed = materialize_observed(longer, farthest=F.count_if(F.col("hops") == span))
-        known = known.unionByName(newest)
+        known, pair_count = known.unionByName(newest), pair_count + observed["rows"]
     return known
 
 

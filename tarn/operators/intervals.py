@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.times import epoch_seconds
+from tarn.operators.fan_out import join_in_tiles
 from tarn.operators.keyed import join_lookup
 
 _WIDTH_STEP = 8.0
@@ -34,7 +35,7 @@ def join_points_to_spans(
     grids = gridded.select(*keys, "cell_seconds").distinct()
     point_cells = join_lookup(points, grids, keys).withColumn("cell", cell(time))
     return (
-        span_cells.join(point_cells, [*keys, "cell_seconds", "cell"])
+        join_in_tiles(span_cells, point_cells, [*keys, "cell_seconds", "cell"])
         .where((F.col(start) <= F.col(time)) & (F.col(time) < F.col(end)))
         .drop("cell_seconds", "cell")
     )

@@ -21,7 +21,7 @@ _NAMES = re.compile(rf"{SQL_STRING}|{SQL_COMMENT}|[:.]\w+|{_NAME}", re.IGNORECAS
 _COMMITS = "snapshots"
 
 
-class _Reference(NamedTuple):
+class _Read(NamedTuple):
     table: str
     version: str | None
     lists_commits: bool
@@ -50,21 +50,21 @@ def bind_tables(warehouse: Warehouse, statement: str) -> tuple[str, dict[str, Da
     warehouse.log.prefetch(candidates)
     current = {table: str(found.snapshot_id) for table in candidates if (found := warehouse.log.find(table))}
 
-    def resolved(match: re.Match[str]) -> tuple[_Reference, list[str]] | None:
+    def resolved(match: re.Match[str]) -> tuple[_Read, list[str]] | None:
         """What the longest start of a name refers to, and the rest of it, which is a column."""
         for table, rest in _spellings(_parts(match["name"] or "")):
             if table in current and [part.lower() for part in rest[:1]] == [_COMMITS] and not match["pin"]:
-                return _Reference(table, None, True), rest[1:]
+                return _Read(table, None, True), rest[1:]
             if table in current and not (rest and match["pin"]):
-                return _Reference(table, (match["pin"] or current[table]).strip("'"), False), rest
+                return _Read(table, (match["pin"] or current[table]).strip("'"), False), rest
         return None
 
-    references = list(dict.fromkeys(found[0] for match in _NAMES.finditer(statement) if (found := resolved(match))))
+    reads = list(dict.fromkeys(found[0] for match in _NAMES.finditer(statement) if (found := resolved(match))))
     # The last piece of a name keeps qualifiers such as readings.val working, as long as it means only one thing.
-    uses = Counter(reference.alias for reference in references)
+    uses = Counter(read.alias for read in reads)
     bound = {
         each: each.alias if uses[each.alias] == 1 and not defines_name(statement, each.alias) else f"{each.alias} {no}"
-        for no, each in enumerate(references)
+        for no, each in enumerate(reads)
     }
 
     def renamed(match: re.Match[str]) -> str:
@@ -72,15 +72,15 @@ def bind_tables(warehouse: Warehouse, statement: str) -> tuple[str, dict[str, Da
             return match[0]
         return ".".join(map(quoted, [bound[found[0]], *found[1]]))
 
-    tables = {name: _opened(warehouse, reference) for reference, name in bound.items()}
+    tables = {name: _opened(warehouse, read) for read, name in bound.items()}
     undotted = {table: warehouse.read(table, version) for table, version in current.items() if "." not in table}
     return _NAMES.sub(renamed, statement), ({name.lower(): rows for name, rows in undotted.items()} | tables) or None
 
 
-def _opened(warehouse: Warehouse, reference: _Reference) -> DataFrame:
-    if reference.lists_commits:
-        return warehouse.log.frame().where(F.col("table_name") == reference.table).drop("table_name", "imported")
-    return warehouse.read(reference.table, reference.version)
+def _opened(warehouse: Warehouse, read: _Read) -> DataFrame:
+    if read.lists_commits:
+        return warehouse.log.frame().where(F.col("table_name") == read.table).drop("table_name", "imported")
+    return warehouse.read(read.table, read.version)
 
 
 def _parts(name: str) -> list[str]:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
+from tarn.operators import fan_out
 from tarn.operators.intervals import join_points_to_spans
 from tarn.operators.keyed import first_per_key, join_lookup, latest_per_key
 from tarn.operators.quantiles import NEAREST_RANK, as_fractions, exact_quantiles, narrow_to_quantiles
@@ -51,6 +52,14 @@ def test_join_lookup_lets_spark_split_a_hot_key(spark):
         assert "skew=true" not in plan_of(rows.join(sizes, "k"), run=True)
 
 
+def test_the_pairs_of_a_hub_are_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fan_out, "PAIRS_PER_TILE", 400)
+    left, right = (spark.range(200).selectExpr("if(id < 150, 0, nullif(id, 199)) AS k", f"id AS {s}") for s in "ab")
+    joined = fan_out.join_in_tiles(left, right, ["k"])
+    assert tuples(joined) == tuples(left.join(right, "k"))
+    assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (150 * 150 / 8,)
+
+
 def test_join_lookup_never_matches_null_keys(spark):
     rows = frame(spark, "k int", [(None,), (0,), (1,)])
     lookup = frame(spark, "k int, v string", [(None, "null"), (0, "zero")])
