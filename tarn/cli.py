@@ -17,7 +17,7 @@ from tarn.commands import transforms as transform_commands
 from tarn.commands.common import WAREHOUSE_HELP, Action
 from tarn.errors import TarnError, typed_errors
 from tarn.plans import adhoc, event_logs, ledger, lineage, live_tasks, models, tables, transforms, versions
-from tarn.session import build_session
+from tarn.session import build_session, scratch_scope
 
 JOB_PACKAGES = (tables, adhoc, versions, transforms, ledger, lineage, event_logs, live_tasks, models)
 
@@ -43,7 +43,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tarn").setLevel(logging.INFO)
     try:
         with typed_errors(options.command):
-            options.action(spark or build_session(), options)
+            spark = spark or build_session()
+            with scratch_scope(spark):
+                options.action(spark, options)
     except TarnError as error:
         print(f"{error.kind}: {error}", file=sys.stderr)
         return 1

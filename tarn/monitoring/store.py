@@ -14,7 +14,7 @@ from tarn.errors import require_one_of, typed_errors
 from tarn.functions.times import time_literal
 from tarn.monitoring import applications, executors, jobs, sql_plans, tasks
 from tarn.operators.keyed import join_lookup
-from tarn.session import run_concurrently
+from tarn.session import run_concurrently, scratch_scope
 from tarn.sources.event_log import EventLog, ParsedEventLog, parse_all
 from tarn.sources.keyed_table import KeyedTable, keep_latest, within_keys_of
 from tarn.sources.log_files import LOG_FILE, ChangedFiles, changed_log_files
@@ -69,9 +69,10 @@ class MonitoringStore:
         All tables change in one commit, so a load that stops can simply be started again, and of two concurrent loads
         one fails. Files that have since been cleaned out of the folder stay in the tables.
         """
-        with typed_errors(f"loading event logs from {folder}"), self.warehouse.transaction() as transaction:
+        spark, action = self.warehouse.spark, f"loading event logs from {folder}"
+        with typed_errors(action), scratch_scope(spark), self.warehouse.transaction() as transaction:
             self.warehouse.log.prefetch(map(self._name, ["files", "events", *_REPORTS]))
-            changed = changed_log_files(self.warehouse.spark, folder, self._files(transaction))
+            changed = changed_log_files(spark, folder, self._files(transaction))
             return 0 if changed is None else self._replace(transaction, changed)
 
     def table(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,8 @@ SESSION_DEFAULTS = {
 }
 CONCURRENT_JOBS = 8
 
+_SCOPED_STEPS: ContextVar[list[str] | None] = ContextVar("scoped_steps", default=None)
+
 
 def build_session(
     app_name: str = "tarn", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,21 +66,35 @@ def write_observed(frame: DataFrame, path: str, **metrics: Column) -> dict[str,
 
 def materialize_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return ``rows`` and the given aggregates of the stored frame."""
-    path = scratch_folder(frame.sparkSession, "step")
+    path = _step_folder(frame.sparkSession)
     observed = write_observed(frame, path, **metrics)
     return frame.sparkSession.read.schema(frame.schema).parquet(path), observed
 
 
-def materialize(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in the shared scratch folder and return that table.
 
     This cuts the lineage, and tells the optimizer the true size, so it broadcasts the result only while it is small.
     """
-    path = scratch_folder(frame.sparkSession, "step")
-    frame.write.partitionBy(*partition_by).parquet(path)
+    path = _step_folder(frame.sparkSession)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block when it ends. None may be read afterwards."""
+    steps = []
+    token = _SCOPED_STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _SCOPED_STEPS.reset(token)
+        for step in steps:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(step)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions inside the block. Lost partitions are recomputed."""
@@ -91,5 +108,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions side by side, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _step_folder(spark: SparkSession) -> str:
+    path = scratch_folder(spark, "step")
+    if (steps := _SCOPED_STEPS.get()) is not None:
+        steps.append(path)
+    return path

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarn.errors import JobFailed, typed_errors
 from tarn.functions.times import time_literal, utc_now
+from tarn.session import scratch_scope
 from tarn.sources.keyed_table import KeyedTable, keep_latest
 from tarn.sources.log_files import LOG_FILE, changed_log_files
 from tarn.sources.tables import frame_of
@@ -39,9 +40,9 @@ class LogTail:
 
     def advance(self) -> int:
         """Commit one batch, and return the number of files in it."""
-        spark = self.warehouse.spark
+        spark, action = self.warehouse.spark, f"following the event logs in {self.folder}"
         progress = KeyedTable(f"system.live.read_files.{self.name}", tuple(LOG_FILE), keep_latest("read_at"))
-        with typed_errors(f"following the event logs in {self.folder}"), self.warehouse.transaction() as transaction:
+        with typed_errors(action), scratch_scope(spark), self.warehouse.transaction() as transaction:
             known = frame_of(spark, [], "log_id string, file_no int, length bigint")
             if transaction.head(progress.name):
                 known = progress.read(self.warehouse)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.session import scratch_scope
 from tarn.sources.warehouse import Transaction, Warehouse
 
 # Writes one micro-batch into an open transaction. It may be given the same rows again and must then change nothing.
@@ -22,7 +23,7 @@ def start_stream(
     """
 
     def commit_batch(batch: DataFrame, _: int) -> None:
-        with warehouse.transaction() as transaction:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as transaction:
             writer(transaction, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

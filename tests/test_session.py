@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tarn.errors import InvalidRequest
-from tarn.session import materialize, run_concurrently, scratch_folder
+from tarn.session import materialize, run_concurrently, scratch_folder, scratch_scope
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
@@ -14,6 +16,18 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def files_of(frames):
+        return [Path(urlparse(path).path) for rows in frames for path in rows.inputFiles()]
+
+    outside = files_of([materialize(spark.range(3))])
+    with scratch_scope(spark):
+        in_thread = run_concurrently(spark, [lambda: materialize(spark.range(3))])
+        inside = files_of([materialize(spark.range(3)), *in_thread])
+        assert inside and all(path.exists() for path in inside)
+    assert all(path.exists() for path in outside) and not any(path.parent.exists() for path in inside)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InvalidRequest, match="spark.checkpoint.dir"):
