@@ -121,6 +121,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+JOBS = (
+    balanced_shards,
+    personal_data,
+    piece_round_trip,
+    token_file_round_trip,
+    near_duplicates,
+    repeated_bytes,
+    repeated_sentences,
+    benchmark_contamination,
+    quality_verdicts,
+    predicted_languages,
+)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

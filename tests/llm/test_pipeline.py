@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tarn.llm import jobs
+from tarn.llm.__main__ import main
 from tarn.llm.fragments import read_vocabulary
 from tests.llm.corpora import documents_of, edited, prose, rows_of
 
@@ -39,3 +40,8 @@ def test_the_length_of_a_changed_text_is_corrected(spark):
     documents = documents_of(spark, ["é someone@mail.test", "untouched"]).withColumn("n_chars", F.lit(99))
     rows = sorted(corpus_pipeline.hide_personal_data(spark, documents, "").collect())
     assert rows == [(0, "é [EMAIL]", 9), (1, "untouched", 99)]
+
+
+def test_a_job_runs_from_the_command_line(spark, data_root, tmp_path):
+    main(["quality_verdicts", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 200
