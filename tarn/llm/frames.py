@@ -56,6 +56,11 @@ def revised(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], te
     return operator(documents.toDF(*names)).select(*(values[alias].alias(name) for alias, name in names.items()))
 
 
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``."""
+    return documents.toDF(*_neutral_names(documents)).select("doc_id", F.col("text").cast("string"))
+
+
 def with_row_key(documents: DataFrame) -> DataFrame:
     """Add a key that results can be joined back on even if ids are null or repeated. A null id orders first."""
     row_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LEAST_LONG))
@@ -130,8 +135,12 @@ def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def _neutral_names(documents: DataFrame) -> dict[str, str]:
-    """For each column in turn, a name that no operator gives a result, and its own name."""
-    return {
-        name.lower() if name.lower() in ("doc_id", "text") else f"carried_{place}": name
-        for place, name in enumerate(documents.columns)
-    }
+    """For each column in turn, a name that no operator gives a result, and its own name.
+
+    Should several columns be called ``doc_id`` or ``text``, the first one is meant.
+    """
+    names = {}
+    for place, name in enumerate(documents.columns):
+        is_own = name.lower() in ("doc_id", "text") and name.lower() not in names
+        names[name.lower() if is_own else f"carried_{place}"] = name
+    return names

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarn.llm.decontamination import find_contamination
 from tarn.llm.expressions import text_or_empty
+from tarn.llm.frames import ids_and_texts
 from tarn.llm.identifiers import KINDS
 from tarn.llm.languages import identify_languages, train_language_model
 from tarn.llm.pieces import decode_pieces, encode_pieces
@@ -64,7 +65,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(documents: DataFrame, model: str = PIECE_MODEL) -> DataFrame:
     """``(doc_id, ids, n_tokens, round_trip)``; the last says whether the ids decode to the text, null being empty."""
-    decoded = decode_pieces(encode_pieces(documents.select("doc_id", "text"), model), model)
+    decoded = decode_pieces(encode_pieces(ids_and_texts(documents), model), model)
     round_trip = (F.col("decoded") == text_or_empty()).alias("round_trip")
     return decoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip)
 
@@ -136,7 +137,7 @@ JOBS = (
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return ids_and_texts(read_table(spark, data_dir, "documents"))
 
 
 def _removal_figures() -> list[Column]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
 from tarn.llm.count_tree import CountTree, count_vectors, reaches
-from tarn.llm.frames import LEAST_LONG, ROW_KEY, Stored, keeps_columns, with_row_key
+from tarn.llm.frames import LEAST_LONG, ROW_KEY, Stored, ids_and_texts, keeps_columns, with_row_key
 from tarn.llm.shingles import screened, shingle_sets, unpacked, with_prefixes
 from tarn.operators.graphs import connected_components
 from tarn.operators.keyed import join_lookup
@@ -68,7 +68,7 @@ def similar_pairs(
     n_shared, n_either, jaccard)``, each once. The members are ``(doc_id, class_id)`` and include every document that
     has a link. Unlike groups, pairs grow with the square of the number of different near copies of a text.
     """
-    index = _Index(with_row_key(documents.select("doc_id", "text")), words, threshold, page_bytes)
+    index = _Index(with_row_key(ids_and_texts(documents)), words, threshold, page_bytes)
     links = index.all_links()
     index.release()
     classes = index.members.groupBy("node").agg(_doc_id(F.min(_rank_of_row())).alias("class_id"))

@@ -28,7 +28,7 @@ from tarn.errors import InvalidRequest, typed_errors
 from tarn.llm.arrays import Texts, binary_array, changes, list_array, offsets_of
 from tarn.llm.expressions import constant
 from tarn.llm.fragments import FragmentEncoder, read_vocabulary
-from tarn.llm.frames import arrow_schema, limit_batches
+from tarn.llm.frames import arrow_schema, ids_and_texts, limit_batches
 from tarn.llm.seekable import TokenFile, TokenFileWriter
 
 _MANIFEST = "part int, file string, documents bigint, tokens bigint, least_doc_id bigint, greatest_doc_id bigint"
@@ -62,7 +62,7 @@ def write_token_files(
     spark = documents.sparkSession
     limit_batches(spark)
     definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    texts = ids_and_texts(documents).selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     busy = min(spark.sparkContext.defaultParallelism, total // _SMALLEST_FILE_BYTES)
     files = max(1, busy, math.ceil(total / text_bytes_per_file))

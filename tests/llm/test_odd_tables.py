@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tarn.llm import frames, jobs
 from tarn.llm.decontamination import find_contamination
+from tarn.llm.frames import ids_and_texts
 from tarn.llm.languages import identify_languages, train_language_model
 from tarn.llm.pieces import encode_pieces
 from tarn.llm.quality import apply_quality_rules
@@ -30,14 +31,14 @@ OPERATORS = {
     "component_id": near_duplicate_groups,
     "kept_bytes": remove_repeated_bytes,
     "deduplicated": remove_repeated_sentences,
-    "contaminated": lambda rows: find_contamination(rows, rows.selectExpr("doc_id AS item_id", "text")),
+    "contaminated": lambda rows: find_contamination(rows, ids_and_texts(rows).toDF("item_id", "text")),
     "kept": apply_quality_rules,
-    "lang_pred": lambda rows: identify_languages(rows, train_language_model(rows.withColumn("lang", F.lit("aa")))),
+    "lang_pred": lambda rows: identify_languages(rows, train_language_model(ids_and_texts(rows).toDF("lang", "text"))),
 }
 BUILT_IN_ONLY = ("shard", "sanitized", "kept")
-# Names that the operators use for their own work, and names that need quoting.
+# Names that the operators use for their own work, names that need quoting, and a second text.
 WORKING_NAMES = ["row_id", "row_hash", "row_no", "key_range", "words", "lines", "found", "verdict", "leader", "term"]
-WORKING_NAMES += ["identifiers", "carried_0", "block", "a.b", "odd `name`"]
+WORKING_NAMES += ["identifiers", "carried_0", "block", "a.b", "odd `name`", "TEXT"]
 RESULT_NAMES = [*OPERATORS, "n_words", "cleaned", "spans", "is_first", "decoded"]
 
 
