@@ -34,7 +34,7 @@ _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>
 
 @keeps_columns
 def sanitize(
-    documents: DataFrame, *, max_disclosure: float = 0.9, context_chars: int = 100, min_contexts: int = 3
+    documents: DataFrame, *, max_disclosure: float = 0.9, context_chars: int = 100, min_contexts: int = 2
 ) -> DataFrame:
     """Add ``spans``, all that is hidden in the text, and ``sanitized``, the text with their replacements.
 
