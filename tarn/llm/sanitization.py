@@ -90,17 +90,21 @@ def _disclosures(documents: DataFrame, mentions: DataFrame, min_contexts: int) -
     total = documents.count()
     all_terms = documents.select(F.explode(let(_terms(text_or_empty()), _with_stems)).alias("term"))
     with_term = all_terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
+
+    # Most entities stand in too few surroundings for any term to keep meeting them, and are never paired with one.
+    entities = mentions.groupBy("entity").agg(
+        F.count_distinct("row_no").alias("with_entity"), F.count_distinct("context").alias("contexts")
+    )
     pairs = (
-        mentions.select("row_no", "entity", "context", F.explode(_with_stems(F.col("terms"))).alias("term"))
-        .groupBy("entity", "term")
+        join_lookup(mentions, entities.where(F.col("contexts") >= min_contexts), ["entity"])
+        .select("row_no", "entity", "with_entity", "context", F.explode(_with_stems(F.col("terms"))).alias("term"))
+        .groupBy("entity", "with_entity", "term")
         .agg(F.count_distinct("row_no").alias("together"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
     )
     content = F.log(total / F.col("with_entity"))
-    shared = content + F.log(F.col("together") / F.col("with_term"))
-    counted = join_lookup(join_lookup(pairs, with_entity, ["entity"]), with_term, ["term"])
-    return counted.select("entity", "term", F.try_divide(shared, content).alias("disclosure"))
+    disclosure = F.try_divide(content + F.log(F.col("together") / F.col("with_term")), content)
+    return join_lookup(pairs, with_term, ["term"]).select("entity", "term", disclosure.alias("disclosure"))
 
 
 def _hidden_terms(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
