@@ -22,13 +22,14 @@ _COMMITS = "snapshots"
 
 
 class _Read(NamedTuple):
+    """A table at a version or, without one, the list of its commits."""
+
     table: str
     version: str | None
-    lists_commits: bool
 
     @property
     def alias(self) -> str:
-        return _COMMITS if self.lists_commits else self.table.rpartition(".")[2].lower()
+        return self.table.rpartition(".")[2].lower() if self.version else _COMMITS
 
 
 def versioned_sql(warehouse: Warehouse, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
@@ -45,50 +46,51 @@ def bind_tables(warehouse: Warehouse, statement: str) -> tuple[str, dict[str, Da
     so do names that the warehouse lacks, for the session's catalog to resolve or refuse. An unknown version is an
     error. A statement that names a table of the warehouse can query, explain or describe it, but only transforms write.
     """
-    names = [_parts(match["name"]) for match in _NAMES.finditer(statement) if match["name"]]
-    candidates = {table for parts in names for table, _ in _spellings(parts)}
+    names = [match for match in _NAMES.finditer(statement) if match["name"]]
+    candidates = {table for match in names for table, _ in _spellings(match["name"])}
     warehouse.log.prefetch(candidates)
     current = {table: str(found.snapshot_id) for table in candidates if (found := warehouse.log.find(table))}
-
-    def resolved(match: re.Match[str]) -> tuple[_Read, list[str]] | None:
-        """What the longest start of a name refers to, and the rest of it, which is a column."""
-        for table, rest in _spellings(_parts(match["name"] or "")):
-            if table in current and [part.lower() for part in rest[:1]] == [_COMMITS] and not match["pin"]:
-                return _Read(table, None, True), rest[1:]
-            if table in current and not (rest and match["pin"]):
-                return _Read(table, (match["pin"] or current[table]).strip("'"), False), rest
-        return None
-
-    reads = list(dict.fromkeys(found[0] for match in _NAMES.finditer(statement) if (found := resolved(match))))
-    # The last piece of a name keeps qualifiers such as readings.val working, as long as it means only one thing.
-    uses = Counter(read.alias for read in reads)
-    bound = {
-        each: each.alias if uses[each.alias] == 1 and not defines_name(statement, each.alias) else f"{each.alias} {no}"
-        for no, each in enumerate(reads)
-    }
+    meanings = {match.start(): meaning for match in names if (meaning := _meaning(match, current))}
+
+    # A table whose name is one word is bound as it is. The others get the last piece of theirs, which keeps qualifiers
+    # such as readings.val working, unless that would mean two things.
+    bound = {table.lower(): _Read(table, version) for table, version in current.items() if "." not in table}
+    reads = list(dict.fromkeys(read for read, _ in meanings.values()))
+    uses, aliases = Counter([*bound, *(read.alias for read in reads)]), {}
+    for number, read in enumerate(reads):
+        is_free = uses[read.alias] == 1 and not defines_name(statement, read.alias)
+        aliases[read] = read.alias if is_free else f"{read.alias} {number}"
+        bound[aliases[read]] = read
 
     def renamed(match: re.Match[str]) -> str:
-        if (found := resolved(match)) is None or (not match["pin"] and len(_parts(match["name"])) == 1):
-            return match[0]
-        return ".".join(map(quoted, [bound[found[0]], *found[1]]))
+        read, column = meanings.get(match.start(), (None, None))
+        return ".".join(map(quoted, [aliases[read], *column])) if read else match[0]
 
-    tables = {name: _opened(warehouse, read) for read, name in bound.items()}
-    undotted = {table: warehouse.read(table, version) for table, version in current.items() if "." not in table}
-    return _NAMES.sub(renamed, statement), ({name.lower(): rows for name, rows in undotted.items()} | tables) or None
+    return _NAMES.sub(renamed, statement), {name: _opened(warehouse, read) for name, read in bound.items()} or None
 
 
-def _opened(warehouse: Warehouse, read: _Read) -> DataFrame:
-    if read.lists_commits:
-        return warehouse.log.frame().where(F.col("table_name") == read.table).drop("table_name", "imported")
-    return warehouse.read(read.table, read.version)
+def _meaning(match: re.Match[str], current: Mapping[str, str]) -> tuple[_Read, list[str]] | None:
+    """What the longest start of a name reads, and the rest of it, which is a column. ``None`` if it may stay."""
+    pin = match["pin"] and match["pin"].strip("'")
+    table, rest = next((spelling for spelling in _spellings(match["name"]) if spelling[0] in current), (None, None))
+    if table is None:
+        return None
+    if pin:
+        return None if rest else (_Read(table, pin), rest)
+    if rest and rest[0].lower() == _COMMITS:
+        return _Read(table, None), rest[1:]
+    return (_Read(table, current[table]), rest) if "." in table else None
 
 
-def _parts(name: str) -> list[str]:
-    return [part[1:-1].replace("``", "`") if part[0] == "`" else part for part in re.findall(_PART, name)]
+def _opened(warehouse: Warehouse, read: _Read) -> DataFrame:
+    if read.version:
+        return warehouse.read(*read)
+    return warehouse.log.frame().where(F.col("table_name") == read.table).drop("table_name", "imported")
 
 
-def _spellings(parts: list[str]) -> list[tuple[str, list[str]]]:
+def _spellings(name: str) -> list[tuple[str, list[str]]]:
     """Each start of a dotted name, the longest first, as written and in lower case, with the parts that follow it."""
+    parts = [part[1:-1].replace("``", "`") if part[0] == "`" else part for part in re.findall(_PART, name)]
     lengths = (length for length in range(len(parts), 0, -1) if "." not in "".join(parts[:length]))
     starts = ((".".join(parts[:length]), parts[length:]) for length in lengths)
     return [(spelling, rest) for table, rest in starts for spelling in (table, table.lower())]
