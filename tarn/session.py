@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default makes no split smaller than 4 MB, and that much compressed log is a second's worth of parsing.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression multiplies the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
