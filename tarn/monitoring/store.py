@@ -98,7 +98,7 @@ class MonitoringStore:
             for name, current in {**dict.fromkeys(_PER_LOG, logs), "events": files.drop("length")}.items():
                 rows = transaction.read(self._name(name))
                 kept = rows.join(current, current.columns, "semi").select(*rows.columns)
-                transaction.write(self._name(name), kept.sortWithinPartitions("log_id"), "overwrite")
+                transaction.write(self._name(name), _clustered(kept), "overwrite")
 
     def _replace(self, transaction: Transaction, changed: ChangedFiles) -> int:
         # A load is named by the time of the commit before it, which makes the names rise whatever the clocks say.
@@ -107,18 +107,16 @@ class MonitoringStore:
         unchanged = self._files(transaction).join(changed.files, LOG_FILE, "anti")
         older = previous and self._stored_events(transaction, unchanged.join(changed.files, "log_id", "semi"))
 
-        # In these orders, Parquet statistics let a question about one application, or about no task, skip the rest.
-        parsed = parse_all(changed.lines).sortWithinPartitions("is_task", "log_id").withColumn("load", load)
+        parsed = _clustered(parse_all(changed.lines)).withColumn("load", load)
         fresh = self.warehouse.rows(Version((transaction.write(self._name("events"), parsed),)))
         whole_logs = ParsedEventLog(fresh.unionByName(older) if previous else fresh)
 
         def derive(name: str) -> None:
-            rows = _REPORTS[name](whole_logs).sortWithinPartitions("log_id")
-            transaction.write(self._name(name), rows.withColumn("load", load))
+            transaction.write(self._name(name), _clustered(_REPORTS[name](whole_logs)).withColumn("load", load))
 
         def upsert_tasks() -> None:
             rows = tasks.ordered_task_table(ParsedEventLog(fresh), details=True)
-            self._tasks.upsert(transaction, rows.sortWithinPartitions("log_id"), merged=True)
+            self._tasks.upsert(transaction, _clustered(rows), merged=True)
 
         def list_files() -> int:
             files = changed.files.withColumn("load", load).unionByName(unchanged)
@@ -143,3 +141,8 @@ class MonitoringStore:
 
     def _name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    """In this order, Parquet statistics let a question about one application, or about no task, skip the rest."""
+    return rows.sortWithinPartitions(*(name for name in ("is_task", "log_id") if name in rows.columns))
