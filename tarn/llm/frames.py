@@ -99,6 +99,8 @@ def column_udf(spark: SparkSession, prepare: Callable[[], Callable[[pa.Array], p
         for column in columns:
             function = function or prepare()
             yield function(column)
+            # Workers outlive their tasks, and each would otherwise keep the most that Arrow ever gave it.
+            pa.default_memory_pool().release_unused()
 
     # The mark stops the optimizer from copying the call into every filter and projection that uses its result.
     return F.arrow_udf(mapped, result).asNondeterministic()
