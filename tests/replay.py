@@ -30,7 +30,7 @@ class Lake:
     def run(self, kind: str, body: str, inputs: Sequence[tuple], output: str, mode: str) -> tuple:
         """The status, and of a success the rows written, their total and the rows of the new version."""
         versions = {table: self._version(table, pin) if pin else self._current.get(table) for table, pin in inputs}
-        if not output or not all(versions.values()) or (mode == "create" and output in self._current):
+        if not all(versions.values()) or (mode == "create" and output in self._current):
             return "failed", *NOTHING
         sources = {table: f"({' UNION ALL BY NAME '.join(parts)})" for table, parts in versions.items()}
         written = f"written_{next(self._numbers)}"
@@ -79,6 +79,8 @@ def queue_outcomes(lake: Lake, rejected: set[int]) -> Iterator[tuple]:
     for number, kind, body, inputs, *output in queue:
         if number in rejected:
             yield number, "rejected", *NOTHING
+        elif not output[0]:
+            yield number, "failed", *NOTHING
         else:
             yield number, *lake.run(kind, body, [tuple(source.values()) for source in inputs or ()], *output)
 

@@ -84,3 +84,8 @@ def test_report_on_odd_rows(spark, folder, job):
 @pytest.mark.parametrize("job", [adhoc.previous_purchase, adhoc.moving_window])
 def test_slicing_busy_users_changes_nothing(spark, folder, job, slice_rows):
     assert_job_matches_its_sql(job, spark, folder, slice_rows=slice_rows)
+
+
+def test_the_cube_of_an_empty_table_has_its_overall_row(spark, tmp_path):
+    write_table(tmp_path, "lineitem", [], "l_returnflag string, l_linestatus string, l_quantity double")
+    assert adhoc.quantity_cube(spark, str(tmp_path)).collect() == [(None, None, True, True, 0, None)]

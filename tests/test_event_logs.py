@@ -47,6 +47,12 @@ def test_the_last_readable_line_counts_whatever_its_layout(spark):
     ]
 
 
+def test_a_line_with_anything_after_its_object_is_unreadable(spark):
+    # The damaged lines are made up for the test.
+    log = event_log(spark, a=[job_end(0, 1) + tail for tail in (" ", ',"x":2', ',"whole":true} junk', ",{}")])
+    assert tuples(parse_all(log.rows), "line_no", "event_type") == [(0, "JobEnd"), (1, None), (2, None), (3, None)]
+
+
 def test_all_five_stage_statuses(spark):
     lines = [job_start(0, 0, {0: [], 1: [], 2: []}), job_end(0, 9), job_start(1, 10, {2: [], 3: []})]
     lines += [stage(0, 0, 1, 2, {"Failure Reason": ""}), stage(0, 1, 3), stage(0, 1, 3, 4), stage(3, 0, 11)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tarn.lineage.graph import LineageGraph
+from tarn.lineage.graph import EDGES, LineageGraph
 from tarn.sources import schemas
 from tarn.sources.run_feed import REJECTED_MESSAGES
 from tarn.sources.warehouse import Warehouse
@@ -65,6 +65,16 @@ def test_outcomes_count_each_run_once_and_drop_late_messages(warehouse, deliver)
     assert counts == [(at(0), "failed", 1), (at(0), "succeeded", 2), (at(120), "succeeded", 1)]
 
 
+@pytest.mark.parametrize(
+    ("writer", "stored", "rows"), [(write_lineage, EDGES, 3), (write_outcome_counts, OUTCOME_COUNTS, 1)]
+)
+def test_a_record_with_a_tail_or_a_mistyped_name_counts_nowhere(warehouse, deliver, writer, stored, rows):
+    # The damaged messages are made up for the test.
+    tails = [message(2, text=message(2)["payload"] + tail) for tail in (',"x":2', ',"whole":true} junk')]
+    deliver("run_feed", writer, [message(1, status="failed"), *tails, message(3, run_id=[]), message(4, transform={})])
+    assert stored.read(warehouse).count() == rows
+
+
 def test_activities_pair_events_that_arrive_out_of_order(warehouse, deliver):
     end = listener_event(3, "a", "FAIL", 9, input_tables=["b", None, "a"], output_tables=["z"])
     later = [listener_event(1, "a", "START", 2), listener_event(2, "a", "COMPLETE", 9, input_tables=["a", "c"]), end]
