@@ -112,14 +112,17 @@ class LineageGraph:
         An entity replaces the whole node with its id. A set without entities, or with a blank id, type or
         relationship, is quarantined. Sets that were applied before are skipped.
         """
-        judged = changesets.withColumn("problem", _changeset_problem())
         with self.warehouse.transaction() as transaction:
             applied = APPLIED_CHANGESETS.nearby(transaction, changesets)
-            accepted = judged.where("problem IS NULL").join(applied, "changeset_id", "anti")
+
+            def accepted() -> DataFrame:
+                return changesets.where(_changeset_problem().isNull()).join(applied, "changeset_id", "anti")
+
+            flawed = changesets.withColumn("problem", _changeset_problem()).where("problem IS NOT NULL")
             writes = [
-                partial(_stage_changesets, transaction, accepted),
-                partial(REJECTED_CHANGESETS.upsert, transaction, judged.where("problem IS NOT NULL"), merged=True),
-                partial(APPLIED_CHANGESETS.upsert, transaction, accepted.select("changeset_id"), merged=True),
+                partial(_stage_changesets, transaction, accepted()),
+                partial(REJECTED_CHANGESETS.upsert, transaction, flawed, merged=True),
+                partial(APPLIED_CHANGESETS.upsert, transaction, accepted().select("changeset_id"), merged=True),
             ]
             report, rejected, _ = run_concurrently(self.warehouse.spark, writes)
         return replace(report, rejected_changesets=rejected)

@@ -108,7 +108,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = CONCURRENT_JOBS) -> list[T]:
-    """Submit independent Spark actions side by side, under the caller's job group, and return their results."""
+    """Submit independent Spark actions side by side, under the caller's job group, and return their results.
+
+    Two actions must not share an expression with a lambda over an in-memory table. Spark evaluates that while it plans,
+    and the lambda's variable would be one for both threads.
+    """
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
