@@ -67,6 +67,14 @@ def with_row_key(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"row_id": row_id, "row_hash": F.xxhash64("text")})
 
 
+def join_by_row(keyed: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join narrow ``findings`` to the documents they are about.
+
+    They grow with the corpus, so they are broadcast at no size. Each task hashes its share, which spares sorting texts.
+    """
+    return keyed.join(findings.hint("shuffle_hash"), ROW_KEY, how)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a DDL schema."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.expressions import let
-from tarn.llm.frames import ROW_KEY, SPANS
+from tarn.llm.frames import ROW_KEY, SPANS, join_by_row
 
 
 def union_of(spans: Column) -> Column:
@@ -41,4 +41,4 @@ def bytes_outside(text: Column, spans: Column) -> Column:
 def with_spans(keyed: DataFrame, removed: DataFrame) -> DataFrame:
     """Join ``removed_spans`` to documents by their row key, which is then dropped. Where there are none it is empty."""
     spans = F.coalesce("removed_spans", F.array().cast(SPANS))
-    return keyed.join(removed, ROW_KEY, "left").withColumn("removed_spans", spans).drop(*ROW_KEY)
+    return join_by_row(keyed, removed, "left").withColumn("removed_spans", spans).drop(*ROW_KEY)
