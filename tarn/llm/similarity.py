@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
 from tarn.llm.count_tree import CountTree, count_vectors, reaches
-from tarn.llm.frames import LEAST_LONG, ROW_KEY, Stored, ids_and_texts, keeps_columns, with_row_key
+from tarn.llm.frames import LEAST_LONG, ROW_KEY, Stored, ids_and_texts, join_by_row, keeps_columns, with_row_key
 from tarn.llm.shingles import screened, shingle_sets, unpacked, with_prefixes
 from tarn.operators.graphs import connected_components
 from tarn.operators.keyed import join_lookup
@@ -92,7 +92,7 @@ class _Index:
         verdicts = screened(texts, words, self._threshold).rows
         self.sizes = verdicts.drop("may_link")
 
-        sets = shingle_sets(texts.join(verdicts.where("may_link"), ROW_KEY, "semi"), words)
+        sets = shingle_sets(join_by_row(texts, verdicts.where("may_link"), "semi"), words)
         sets = Stored(sets.withColumns({"node": F.monotonically_increasing_id(), "digest": F.sha2("shingles", 256)}))
         nodes = sets.rows.groupBy("digest").agg(F.min("node").alias("node"))
         members = join_lookup(sets.rows.select(*ROW_KEY, "digest").distinct(), nodes, ["digest"])
