@@ -58,6 +58,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/tarn-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A fresh :func:`scratch_folder` that the enclosing :func:`scratch_scope`, if there is one, removes at its end."""
+    path = scratch_folder(spark, "step")
+    if (steps := _SCOPED_STEPS.get()) is not None:
+        steps.append(path)
+    return path
+
+
 def write_observed(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
     """Write ``frame`` to a new Parquet folder. Returns ``rows`` and the given aggregates, taken in the same pass."""
     observation = Observation()
@@ -68,7 +76,7 @@ def write_observed(frame: DataFrame, path: str, **metrics: Column) -> dict[str,
 
 def materialize_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return ``rows`` and the given aggregates of the stored frame."""
-    path = _step_folder(frame.sparkSession)
+    path = step_folder(frame.sparkSession)
     observed = write_observed(frame, path, **metrics)
     return frame.sparkSession.read.schema(frame.schema).parquet(path), observed
 
@@ -78,14 +86,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, and tells the optimizer the true size, so it broadcasts the result only while it is small.
     """
-    path = _step_folder(frame.sparkSession)
+    path = step_folder(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that :func:`materialize` writes inside the block when it ends. None may be read afterwards."""
+    """Remove the intermediate tables that are written inside the block when it ends. None may be read afterwards."""
     steps = []
     token = _SCOPED_STEPS.set(steps)
     try:
@@ -116,10 +124,3 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], wi
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def _step_folder(spark: SparkSession) -> str:
-    path = scratch_folder(spark, "step")
-    if (steps := _SCOPED_STEPS.get()) is not None:
-        steps.append(path)
-    return path
