@@ -11,16 +11,17 @@ table gives an empty result.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.llm.decontamination import find_contamination
-from tarn.llm.frames import Stored, revised
+from tarn.llm.frames import revised, stored_alone
 from tarn.llm.jobs import encoded_and_decoded
 from tarn.llm.quality import apply_quality_rules
 from tarn.llm.sanitization import sanitize
 from tarn.llm.similarity import near_duplicate_groups
-from tarn.session import build_session
+from tarn.session import build_session, scratch_scope
 from tarn.sources.tables import read_table
 
 
@@ -60,10 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Only the last one stays there, so no text from before the sanitizing stage is left behind by a finished run.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        stored = Stored(stage(spark, docs, sf_dir))
+        stored = stored_alone(spark, partial(stage, spark, docs, sf_dir))
         if previous:
             previous.release()
         docs, previous = stored.rows, stored
@@ -75,4 +79,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    with scratch_scope(session := build_session("corpus-pipeline")):
+        run(session, arguments.data_dir).write.parquet(arguments.output)

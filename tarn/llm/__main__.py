@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tarn.llm.jobs import JOBS
-from tarn.session import build_session
+from tarn.session import build_session, scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -22,11 +22,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("--data", required=True, help="folder of Parquet tables")
     parser.add_argument("--output", help="new folder for the result; without it the first rows are shown")
     options = parser.parse_args(arguments)
-    result = jobs[options.job](spark or build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        result = jobs[options.job](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=60)
 
 
 if __name__ == "__main__":

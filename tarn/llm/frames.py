@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from functools import wraps
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
-from tarn.session import scratch_folder, write_observed
+from tarn.session import scratch_scope, step_folder, write_observed
 
 ROW_KEY = ["row_id", "row_hash"]
 ROW_KEY_SCHEMA = "row_id bigint, row_hash bigint"
@@ -123,7 +124,7 @@ class Stored:
 
     def __init__(self, frame: DataFrame, **metrics: Column) -> None:
         spark = frame.sparkSession
-        self._path = scratch_folder(spark, "corpus")
+        self._path = step_folder(spark)
         with _settings(spark, _WHILE_STORING):
             self.observed = write_observed(frame, self._path, **metrics)
         self.rows = spark.read.schema(frame.schema).parquet(self._path)
@@ -135,6 +136,13 @@ class Stored:
         table.getFileSystem(context._jsc.hadoopConfiguration()).delete(table, True)
 
 
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> Stored:
+    """Store the result of ``compute``, and remove the tables that it wrote on the way, also if it fails."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(Stored, compute())
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as undo:

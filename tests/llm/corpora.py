@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.session import scratch_folder
 from tarn.sources.tables import frame_of
 
 ODD_TEXTS = [
@@ -60,6 +61,11 @@ def stored_texts(folder: Path, table: str = "documents", key: str = "doc_id") ->
     return pq.read_table(folder / f"{table}.parquet").sort_by(key)["text"].to_pylist()
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The session's tables in the shared folder."""
+    return set(Path(scratch_folder(spark, "unused")).parent.glob("*"))
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Give Python a few rows at a time, so that a small corpus spans many batches."""

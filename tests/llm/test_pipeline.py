@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -9,7 +10,7 @@ import corpus_pipeline
 from tarn.llm import jobs
 from tarn.llm.__main__ import main
 from tarn.llm.fragments import read_vocabulary
-from tests.llm.corpora import documents_of, edited, prose, rows_of
+from tests.llm.corpora import documents_of, edited, prose, rows_of, scratch_tables
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path):
@@ -29,10 +30,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows_of(spark, [(0, item)], "item_id").write.parquet(str(tmp_path / "benchmark.parquet"))
 
+    before = scratch_tables(spark)
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     decode = SentencePieceProcessor(model_proto=read_vocabulary(jobs.PIECE_MODEL)).decode
     expected = {0: clean, 2: original, 5: f"{letter} Ask [EMAIL] today.", 7: long}
     assert {row.doc_id: decode(row.ids) for row in rows} == expected and all(row.round_trip for row in rows)
+    left_behind = [spark.read.parquet(str(table)).columns for table in scratch_tables(spark) - before]
+    assert left_behind == [["doc_id", "ids", "n_tokens", "round_trip"]]
 
 
 def test_the_length_of_a_changed_text_is_corrected(spark):
@@ -42,6 +46,8 @@ def test_the_length_of_a_changed_text_is_corrected(spark):
     assert rows == [(0, "é [EMAIL]", 9), (1, "untouched", 99)]
 
 
-def test_a_job_runs_from_the_command_line(spark, data_root, tmp_path):
-    main(["quality_verdicts", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")], spark)
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 200
+@pytest.mark.parametrize("job", ["quality_verdicts", "repeated_sentences"])
+def test_a_job_runs_from_the_command_line_and_leaves_only_its_output(spark, data_root, tmp_path, job):
+    before = scratch_tables(spark)
+    main([job, "--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 200 and scratch_tables(spark) == before
