@@ -1,7 +1,8 @@
 """Finding passages of a benchmark in a corpus, so that a model is not trained on what it will be tested with.
 
 The search is that of Wu and Manber, "A Fast Algorithm for Multi-Pattern Searching" (1994), with words as its alphabet.
-The corpus is read once per block of the benchmark and is never shuffled.
+The corpus is read once per block of the benchmark. One block needs no shuffle. Of further blocks only the hits are
+stored, and they are joined to the documents once, however many blocks there are.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
 from tarn.llm.arrays import Texts, Words, list_array, offsets_of, ranges, span_array
-from tarn.llm.frames import SPANS, Stored, column_udf, keeps_columns
+from tarn.llm.frames import ROW_KEY, SPANS, Stored, column_udf, join_by_row, keeps_columns, with_row_key
 from tarn.llm.spans import total_length, union_of
 
 # Digits, lower-case letters and everything beyond ASCII.
@@ -44,14 +46,14 @@ def find_contamination(
     """
     if window_words < 1:
         raise InvalidRequest("window_words must be positive")
-    blocks = _blocks(benchmark, block_bytes)
-    searched, previous = documents.withColumn("found", _findings(documents, next(blocks), window_words)), None
-    for items in blocks:
-        stored = Stored(searched)
-        if previous:
-            previous.release()
-        searched, previous = stored.rows.withColumn("more", _findings(documents, items, window_words)), stored
-        searched = searched.withColumn("found", _merged(F.col("found"), F.col("more"))).drop("more")
+    spark = documents.sparkSession
+    blocks = map(spark.sparkContext.broadcast, _blocks(benchmark, block_bytes))
+    searched, hits = documents.withColumn("found", _findings(spark, next(blocks), window_words)), None
+    for block in blocks:
+        hits = _added_hits(hits, documents, _findings(spark, block, window_words))
+        block.destroy()
+    if hits:
+        searched = _with_hits(searched, hits.rows)
     results = {
         "n_words": F.col("found.n_words"),
         "hit_spans": F.col("found.spans"),
@@ -168,12 +170,28 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(items, schema)
 
 
-def _findings(documents: DataFrame, items: pa.RecordBatch, window_words: int) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(items)
-    return column_udf(documents.sparkSession, lambda: _Searcher(shared.value, window_words), _FINDINGS)("text")
+def _findings(spark: SparkSession, block: Broadcast, window_words: int) -> Column:
+    return column_udf(spark, lambda: _Searcher(block.value, window_words), _FINDINGS)("text")
 
 
-def _merged(found: Column, more: Column) -> Column:
-    """The findings of two blocks as one."""
-    spans = union_of(F.concat(found["spans"], more["spans"]))
-    return found.withField("spans", spans).withField("item_ids", F.concat(found["item_ids"], more["item_ids"]))
+def _added_hits(earlier: Stored | None, documents: DataFrame, findings: Column) -> Stored:
+    """The ``spans`` and ``item_ids`` of each text with ``findings`` or ``earlier`` hits. It replaces that table."""
+    found = with_row_key(documents).withColumn("found", findings).where("size(found.spans) > 0")
+    hits = found.select(*ROW_KEY, "found.spans", "found.item_ids")
+    # Equal texts have equal hits, so each set holds two lists at most.
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids"))
+    merged = (hits.unionByName(earlier.rows) if earlier else hits).groupBy(*ROW_KEY).agg(*lists)
+    stored = Stored(merged.withColumns({"spans": union_of(F.col("spans")), "item_ids": F.array_distinct("item_ids")}))
+    if earlier:
+        earlier.release()
+    return stored
+
+
+def _with_hits(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    """``searched`` with the stored hits added to what it ``found`` itself."""
+
+    def both(name: str) -> Column:
+        return F.concat(F.col("found")[name], F.coalesce(name, F.array()))
+
+    found = F.col("found").withField("spans", union_of(both("spans"))).withField("item_ids", both("item_ids"))
+    return join_by_row(with_row_key(searched), hits, "left").withColumn("found", found).select(*searched.columns)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tarn.llm import jobs
+from tarn.llm import frames, jobs
 from tarn.llm.decontamination import find_contamination
 from tests.comparison import assert_job_matches_its_sql
 from tests.llm.corpora import ODD_TEXTS, column_of, documents_of, prose, rows_of, small_batches
@@ -52,6 +52,26 @@ def test_occurrences_are_those_of_trying_every_position(spark, width, block_byte
         assert row.n_hit == len(hit)
 
 
+def test_further_blocks_store_only_their_hits_whatever_the_ids(spark, monkeypatch):
+    written, write = [], frames.write_observed
+
+    def recorded(frame, path, **metrics):
+        observed = write(frame, path, **metrics)
+        written.append(("text" in frame.columns, observed["rows"]))
+        return observed
+
+    monkeypatch.setattr(frames, "write_observed", recorded)
+    items = list(enumerate(["a b", "b c", "e"]))
+    rows = [(None, "a b c d e"), (None, "e"), (1, "b c"), (1, "b c"), (1, "a b"), (2, None), *enumerate(["clean"] * 50)]
+    documents = rows_of(spark, rows).selectExpr("*", "'mine' AS spans", "'mine' AS row_id")
+    found = find_contamination(documents, rows_of(spark, items, "item_id").orderBy("item_id"), block_bytes=1).collect()
+    assert written == [(False, 2), (False, 3)] and len(found) == len(rows)
+    for row in found:
+        hit = [word for span in row.hit_spans for word in range(*span)]
+        assert (row.n_words, hit, row.item_ids, row.contaminated) == plain_search(row.text, items, 10)
+        assert row.spans == row.row_id == "mine"
+
+
 def test_a_window_is_found_at_the_end_of_a_long_text_but_not_across_texts(spark):
     item = prose(random.Random(18), 10).split()
     texts = [" ".join(item[:5]), " ".join(item[5:]), " ".join(item[:9]), "filler " * 200_000 + " ".join(item)]
