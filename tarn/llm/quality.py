@@ -7,14 +7,14 @@ Transformer" (JMLR 2020), and Penedo et al., "The RefinedWeb Dataset for Falcon
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.expressions import let, matches, text_or_empty, with_computed
-from tarn.llm.frames import NON_SPACE, keeps_columns
+from tarn.llm.frames import keeps_columns
 
 # What a link or button of a web page says, when that is all of its line.
 NAVIGATION_LABELS = (
@@ -48,13 +48,15 @@ BOILERPLATE_PHRASES = (
     "uses cookies",
 )
 
-_WORD = f"{NON_SPACE}+"
+# In Java's patterns, white space is that of ASCII.
+_WORD = r"\S++"
 _SYMBOL = "[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？؟।]"""
 _NOISE = rf"[!?]{{2,}}+|{_SYMBOL}++"
 _MENU_SEPARATOR = r"\s[|>»›•·](?=\s|$)"
 _MENU_ENTRY_WORDS = 3
 _REPEAT_WINDOW = 5
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -92,28 +94,29 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     throughout and fails the base test. Texts of any length are read whole. Every row is judged on its own text alone,
     so ids may be null and rows repeated.
     """
-    text, words, lines = text_or_empty(), F.col("words"), F.col("lines")
+    text, lines, words = text_or_empty(), F.col("lines"), F.flatten("lines.found")
 
     def verdict(line: Column, line_no: Column) -> Column:
-        def described(count: Column) -> Column:
-            rule = _failed_rule(line, count, rules)
-            return F.struct(line_no.alias("line_no"), rule.alias("rule"), count.alias("words"), line.alias("line"))
+        def described(found: Column) -> Column:
+            count = F.size(found)
+            fields = {"line_no": line_no, "rule": _failed_rule(line, count, rules), "words": count, "line": line}
+            return F.struct(*(value.alias(name) for name, value in fields.items()), found.alias("found"))
 
-        return let(F.regexp_count(line, F.lit(_WORD)), described)
+        return let(matches(line, _WORD), described)
 
-    parsed = with_computed(documents, words=matches(text, _WORD), lines=F.transform(F.split(text, "\n"), verdict))
+    parsed = with_computed(documents, lines=F.transform(F.split(text, "\n"), verdict))
     worded = F.filter(lines, lambda line: line["words"] > 0)["line"]
     failed = F.filter(lines, lambda line: line["rule"].isNotNull())
     passed = F.filter(lines, lambda line: line["rule"].isNull())
     measured = with_computed(
         parsed,
-        n_words=F.size(words).cast("bigint"),
+        n_words=_total(lines["words"]).cast("bigint"),
         word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint"),
         n_dup_lines=(F.size(worded) - F.size(F.array_distinct(worded))).cast("bigint"),
-        n_repeat_words=_repeated_words(words).cast("bigint"),
+        n_repeat_words=let(words, _repeated_words).cast("bigint"),
         n_lost_words=_total(failed["words"]).cast("bigint"),
-        removed_lines=F.transform(failed, lambda line: line.dropFields("line")),
+        removed_lines=F.transform(failed, lambda line: line.dropFields("line", "found")),
         cleaned=F.when(F.col("text").isNotNull(), F.array_join(passed["line"], "\n")),
     )
     n_words = F.col("n_words")
@@ -140,26 +143,40 @@ def _failed_rule(line: Column, words: Column, rules: QualityRules) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur twice or more. Equal windows are found by sorting, if there are any."""
+    """The number of words in windows that occur twice or more.
+
+    Each window becomes one number, its hash followed by its start. Sorting those leaves the few windows that share a
+    hash, and only they are compared by their text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start), *(F.get(words, start + step) for step in range(1, _REPEAT_WINDOW))]
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW)))
         return _total(gaps)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    all_starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    keys = F.transform(all_starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start))
+    suspects = _with_twin(keys, lambda key: F.shiftright(key, _START_BITS))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda entry: entry["window"])
+    return F.when(F.size(words) > _REPEAT_WINDOW, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _with_twin(entries: Column, identity: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``identity`` with another. Sorting must bring such entries together."""
+
+    def chosen(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return identity(entry).isin(identity(F.get(ordered, at - 1)), identity(F.get(ordered, at + 1)))
 
-    def counted(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        count = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
+        return F.filter(ordered, has_twin)
 
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(_REPEAT_WINDOW))))
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, counted)).otherwise(0)
+    return let(F.sort_array(entries), chosen)
 
 
 def _total(numbers: Column) -> Column:

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tarn.llm import jobs
 from tarn.llm.quality import QualityRules, apply_quality_rules
 from tarn.sources.tables import read_table
@@ -42,6 +44,14 @@ def test_measures_of_odd_and_long_texts(spark):
     assert not any(row.kept and row.base_failed for row in rows)
 
 
+def test_windows_that_only_share_their_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *words: -F.length(words[0]).cast("bigint"))
+    rng = random.Random(22)
+    texts = [" ".join(rng.choices(["a", "b", "ab", "ba"], k=rng.randint(4, 90))) for _ in range(100)]
+    counted = column_of(apply_quality_rules(documents_of(spark, texts)), "n_repeat_words")
+    assert counted == [plain_measures(text)[4] for text in texts]
+
+
 def test_failing_lines_are_removed_and_named(spark):
     body = prose(random.Random(20), 120)
     lines = ["Home | News | About us", body, "", "» Read more", "BUY!! NOW!! CHEAP!!", "a heading without an end"]
