@@ -15,8 +15,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import product
+from functools import cached_property, partial
+from itertools import accumulate, groupby, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,28 @@ _LEAVE_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 _CHUNK_KEY = "row_no bigint, chunk_no int"
 # A chunk is text[start:end]. The text reaches far enough beyond both cuts to hold every piece that covers one.
 _CHUNKS = f"{_CHUNK_KEY}, text string, start int, end int"
+_CHARS_PER_CALL = 4 << 20
 
 State = tuple[int, int]
 
 
+class _Lattice(NamedTuple):
+    """The paths through a chunk, from each of ``entries`` to each of ``exits``. All of them pass the ``waypoints``."""
+
+    text: str
+    entries: list[State]
+    exits: list[State]
+    waypoints: tuple[int, ...]
+
+    def legs(self, entry: State, leaving: State) -> Iterator[tuple[int, int]]:
+        """The stretches between two states, each of which is segmented on its own."""
+        return pairwise((entry[1], *self.waypoints, leaving[0]))
+
+    def all_legs(self) -> list[tuple[int, int]]:
+        """The legs of all paths, each once. The long one between the waypoints is the same for all."""
+        return sorted({leg for ends in product(self.entries, self.exits) for leg in self.legs(*ends)})
+
+
 @keeps_columns
 def encode_pieces(documents: DataFrame, model: str | os.PathLike, *, chunk_chars: int = 16_384) -> DataFrame:
     """Add ``ids``, exactly as the sentencepiece library encodes the whole text with the ``model`` file.
@@ -88,42 +107,44 @@ def _decoded(processor: SentencePieceProcessor, column: pa.Array) -> pa.Array:
 
 def _scanned(giants: DataFrame, shared: Broadcast, chunk_chars: int, pieces: int) -> DataFrame:
     """``(row_no, ids)`` for texts of several chunks."""
-    chunks = _per_row(giants, shared, partial(_chunks, chunk_chars), _CHUNKS).repartition("row_no", "chunk_no")
-    scored = Stored(_per_row(chunks, shared, _with_matrix, f"{_CHUNKS}, matrix array<array<double>>")).rows
+    chunks = _per_batch(giants, shared, partial(_chunks, chunk_chars), _CHUNKS).repartition("row_no", "chunk_no")
+    scored = Stored(_per_batch(chunks, shared, _with_matrices, f"{_CHUNKS}, matrix array<array<double>>")).rows
     matrices = scored.select("row_no", "chunk_no", "matrix").groupBy("row_no")
     states = matrices.applyInArrow(_path, f"{_CHUNK_KEY}, entry int, exit int")
     settled = scored.drop("matrix").join(states, ["row_no", "chunk_no"])
     # The ids are the largest shuffle, so they travel in the narrowest type that holds them.
     id_type = "smallint" if pieces <= 2**15 else "int"
-    traced = _per_row(settled, shared, _traced, f"{_CHUNK_KEY}, ids array<{id_type}>")
+    traced = _per_batch(settled, shared, _traced, f"{_CHUNK_KEY}, ids array<{id_type}>")
     in_order = F.array_sort(F.collect_list(F.struct("chunk_no", "ids")), lambda a, b: a["chunk_no"] - b["chunk_no"])
     return traced.groupBy("row_no").agg(F.flatten(in_order["ids"]).cast("array<int>").alias("ids"))
 
 
-def _per_row(rows: DataFrame, shared: Broadcast, step: Callable[[_Model, dict], Iterator], schema: str) -> DataFrame:
+def _per_batch(rows: DataFrame, shared: Broadcast, step: Callable[[_Model, list], Iterator], schema: str) -> DataFrame:
     layout = arrow_schema(schema)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
         for batch in batches:
             model = model or _Model(shared.value)
-            yield pa.RecordBatch.from_pylist([made for row in batch.to_pylist() for made in step(model, row)], layout)
+            yield pa.RecordBatch.from_pylist(list(step(model, batch.to_pylist())), layout)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(mapped, schema)
 
 
-def _chunks(chunk_chars: int, model: _Model, document: dict) -> Iterator[dict]:
-    text = model.normalized(document["text"])
-    for chunk_no, start in enumerate(range(0, max(1, len(text)), chunk_chars)):
-        end, first = min(start + chunk_chars, len(text)), max(0, start - model.longest)
-        place = {"row_no": document["row_no"], "chunk_no": chunk_no, "start": start - first, "end": end - first}
-        yield {**place, "text": text[first : end + model.longest]}
+def _chunks(chunk_chars: int, model: _Model, documents: list[dict]) -> Iterator[dict]:
+    for document in documents:
+        text = model.normalized(document["text"])
+        for chunk_no, start in enumerate(range(0, max(1, len(text)), chunk_chars)):
+            end, first = min(start + chunk_chars, len(text)), max(0, start - model.longest)
+            place = {"row_no": document["row_no"], "chunk_no": chunk_no, "start": start - first, "end": end - first}
+            yield {**place, "text": text[first : end + model.longest]}
 
 
-def _with_matrix(model: _Model, chunk: dict) -> Iterator[dict]:
-    entries, exits = (model.states(chunk["text"], chunk[cut]) for cut in ("start", "end"))
-    scores = [score for score, _ in model.paths(chunk["text"], entries, exits)]
-    yield {**chunk, "matrix": np.reshape(scores, (len(entries), len(exits))).tolist()}
+def _with_matrices(model: _Model, chunks: list[dict]) -> Iterator[dict]:
+    lattices = [model.lattice(chunk["text"], chunk["start"], chunk["end"]) for chunk in chunks]
+    for chunk, lattice, paths in zip(chunks, lattices, model.paths(lattices)):
+        yield {**chunk, "matrix": np.reshape([score for score, _ in paths], (len(lattice.entries), -1)).tolist()}
 
 
 def _path(chunks: pa.Table) -> pa.Table:
@@ -132,9 +153,12 @@ def _path(chunks: pa.Table) -> pa.Table:
     return chunks.drop_columns("matrix").append_column("entry", states[:-1]).append_column("exit", states[1:])
 
 
-def _traced(model: _Model, chunk: dict) -> Iterator[dict]:
-    entries, exits = (model.states(chunk["text"], chunk[cut]) for cut in ("start", "end"))
-    for _, ids in model.paths(chunk["text"], [entries[chunk["entry"]]], [exits[chunk["exit"]]]):
+def _traced(model: _Model, chunks: list[dict]) -> Iterator[dict]:
+    def settled(chunk: dict) -> _Lattice:
+        lattice = model.lattice(chunk["text"], chunk["start"], chunk["end"])
+        return lattice._replace(entries=[lattice.entries[chunk["entry"]]], exits=[lattice.exits[chunk["exit"]]])
+
+    for chunk, [(_, ids)] in zip(chunks, model.paths(list(map(settled, chunks)))):
         yield {**chunk, "ids": ids}
 
 
@@ -146,8 +170,7 @@ class _Model:
         self._part = SentencePieceProcessor(model_proto=definition + _LEAVE_SPACES)
         numbers = list(range(self._part.get_piece_size()))
         self._pieces, self._scores = self._part.id_to_piece(numbers), np.array(self._part.get_score(numbers))
-        self._encode = partial(self._part.encode, num_threads=1)
-        self._fragments = FragmentEncoder(self._encode)
+        self._fragments = FragmentEncoder(partial(self._part.encode, num_threads=1))
         self._splits_words = not re.search(f"[^{_SPACE}\n]{_SPACE}", "\n".join(self._pieces))
         self._merges = not self._has_lattice()
         self.size, self.longest = len(numbers), max(map(len, self._pieces))
@@ -159,49 +182,66 @@ class _Model:
 
     def encode_column(self, column: pa.Array) -> pa.Array:
         """The ids of whole texts."""
-        return list_array(*self._segmented([self.normalized(text) for text in column.to_pylist()], self._fragments))
-
-    def states(self, text: str, cut: int) -> list[State]:
+        return list_array(*self._segmented([self.normalized(text) for text in column.to_pylist()]))
+
+    def lattice(self, text: str, start: int, end: int) -> _Lattice:
+        """The paths through ``text[start:end]``. If no piece spans two words, all pass its outer word starts."""
+        entries, exits = self._states(text, start), self._states(text, end)
+        inner = text[(offset := max(last for _, last in entries)) : min(first for first, _ in exits)]
+        if not (word := self._splits_words and re.search(f"(?<=[^{_SPACE}]){_SPACE}", inner)):
+            return _Lattice(text, entries, exits, ())
+        last_word = len(inner[: inner.rindex(_SPACE)].rstrip(_SPACE))
+        return _Lattice(text, entries, exits, (offset + word.start(), offset + last_word))
+
+    def paths(self, lattices: list[_Lattice]) -> Iterator[list[tuple[float, np.ndarray]]]:
+        """Per lattice, for each entry and exit, the score and ids of the best path after one that ends in the other."""
+        legs = [lattice.all_legs() for lattice in lattices]
+        filled = list(accumulate(sum(end - start for start, end in own) for own in legs))
+        for _, numbers in groupby(range(len(lattices)), lambda number: filled[number] // _CHARS_PER_CALL):
+            together = [(lattices[number], legs[number]) for number in numbers]
+            ids, offsets = self._segmented([lattice.text[start:end] for lattice, own in together for start, end in own])
+            segmented = iter(np.split(ids, offsets[1:-1]))
+            for lattice, own in together:
+                ids_of_legs = dict(zip(own, segmented))
+                yield [self._joined(lattice, ids_of_legs, *ends) for ends in product(lattice.entries, lattice.exits)]
+
+    def _states(self, text: str, cut: int) -> list[State]:
         """The start and end of each piece that can cover the character at ``cut``; at a text's ends, an empty one."""
         if cut in (0, len(text)):
             return [(cut, cut)]
         starts = range(max(0, cut - self.longest + 1), cut + 1)
         spans = ((start, end) for start in starts for end in range(cut + 1, min(start + self.longest, len(text)) + 1))
-        return [(start, end) for start, end in spans if end - start == 1 or self._piece_id(text[start:end]) is not None]
-
-    def paths(self, text: str, entries: list[State], exits: list[State]) -> Iterator[tuple[float, np.ndarray]]:
-        """For each entry and each exit, the score and ids of the best path that follows one and ends in the other."""
-        gaps = sorted({(entry[1], leaving[0]) for entry, leaving in product(entries, exits)})
-        # The paths differ only in their first and last fragments, so together they cost about as much as one.
-        ids, offsets = self._segmented([text[start:end] for start, end in gaps], FragmentEncoder(self._encode))
-        between = dict(zip(gaps, np.split(ids, offsets[1:-1])))
-        for (first, start), (end, last) in product(entries, exits):
-            inner = between[start, end]
-            path = np.concatenate((inner, np.array(self._ids_of(text[end:last]), np.int32)))
-            joints = [(first, start, last)]
-            if len(inner):
-                joints = [(first, start, start + self._length(inner[0])), (end - self._length(inner[-1]), end, last)]
-            allowed = all(self._stay_apart(text[left:middle], text[middle:right]) for left, middle, right in joints)
-            yield self._scores[path].sum() if allowed else -np.inf, path
-
-    def _segmented(self, normalized: list[str], fragments: FragmentEncoder) -> tuple[np.ndarray, np.ndarray]:
+        return [(start, end) for start, end in spans if end - start == 1 or text[start:end] in self._ordinary]
+
+    def _joined(self, lattice: _Lattice, ids_of_legs: dict, entry: State, leaving: State) -> tuple[float, np.ndarray]:
+        text, (first, start), (end, last) = lattice.text, entry, leaving
+        inner = np.concatenate([ids_of_legs[leg] for leg in lattice.legs(entry, leaving)])
+        path = np.concatenate((inner, np.array(self._ids_of(text[end:last]), np.int32)))
+        joints = [(first, start, last)]
+        if len(inner):
+            joints = [(first, start, start + self._length(inner[0])), (end - self._length(inner[-1]), end, last)]
+        allowed = all(self._stay_apart(text[left:middle], text[middle:right]) for left, middle, right in joints)
+        return self._scores[path].sum() if allowed else -np.inf, path
+
+    def _segmented(self, normalized: list[str]) -> tuple[np.ndarray, np.ndarray]:
         texts, mark = Texts.of(pa.array(normalized, pa.large_string())), _SPACE.encode()
         spaces = np.flatnonzero((texts.data == mark[0]) & self._splits_words)
         spaces = spaces[(texts.data[spaces + 1] == mark[1]) & (texts.data[spaces + 2] == mark[2])]
-        return fragments.encode(texts, spaces[np.diff(spaces, prepend=-len(mark) - 1) != len(mark)])
+        return self._fragments.encode(texts, spaces[np.diff(spaces, prepend=-len(mark) - 1) != len(mark)])
 
     def _stay_apart(self, left: str, right: str) -> bool:
         return not self._merges or self._part.encode(left + right) == self._ids_of(left) + self._ids_of(right)
 
     def _ids_of(self, piece: str) -> list[int]:
         """The id of a piece, or the bytes of a character that is none."""
-        number = self._piece_id(piece)
-        return self._part.encode(piece) if number is None else [number]
-
-    def _piece_id(self, piece: str) -> int | None:
-        number, model = self._part.piece_to_id(piece), self._part
-        is_special = any(test(number) for test in (model.is_unknown, model.is_control, model.is_byte, model.is_unused))
-        return None if is_special else number
+        return [self._ordinary[piece]] if piece in self._ordinary else self._part.encode(piece)
+
+    @cached_property
+    def _ordinary(self) -> dict[str, int]:
+        """The ids of the pieces that stand for their own text."""
+        model, numbers = self._part, list(range(self.size))
+        special = [test(numbers) for test in (model.is_unknown, model.is_control, model.is_byte, model.is_unused)]
+        return {self._pieces[number]: number for number in np.flatnonzero(~np.any(special, axis=0)).tolist()}
 
     def _length(self, number: np.integer) -> int:
         return 1 if self._part.is_byte(int(number)) else len(self._pieces[number])
