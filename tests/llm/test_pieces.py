@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tarn.errors import InvalidRequest, NotFound
-from tarn.llm import jobs
+from tarn.llm import jobs, pieces
 from tarn.llm.fragments import read_vocabulary
 from tarn.llm.max_plus import best_states
 from tarn.llm.pieces import decode_pieces, encode_pieces
@@ -43,6 +43,16 @@ def test_cuts_anywhere_leave_the_ids_unchanged(spark, processor, chunk_chars):
     assert [row.decoded for row in rows] == [(text or "").replace("▁", " ") for text in texts]
 
 
+@pytest.mark.parametrize("chars_per_call", [1, 700, 10**9])
+def test_chunks_get_the_same_ids_however_many_are_segmented_together(monkeypatch, processor, chars_per_call):
+    monkeypatch.setattr(pieces, "_CHARS_PER_CALL", chars_per_call)
+    model, text = pieces._Model(read_vocabulary(jobs.PIECE_MODEL)), "".join(filter(None, awkward_texts()))
+    chunks = list(pieces._with_matrices(model, list(pieces._chunks(97, model, [{"row_no": 0, "text": text}]))))
+    states = best_states([np.array(chunk["matrix"]) for chunk in chunks])
+    settled = [{**chunk, "entry": states[no], "exit": states[no + 1]} for no, chunk in enumerate(chunks)]
+    assert [number for chunk in pieces._traced(model, settled) for number in chunk["ids"]] == processor.encode(text)
+
+
 def test_a_giant_text_without_spaces_is_encoded_whole(spark, processor):
     text = prose(random.Random(5), 40_000).replace(" ", "")
     assert column_of(encode_pieces(documents_of(spark, [text]), jobs.PIECE_MODEL), "ids") == [processor.encode(text)]
