@@ -2,88 +2,200 @@
 
 The method is that of Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language Identification" (VarDial 2016).
 A word is a run of letters and combining marks, in lower case. Its n-grams include a space at either end.
+
+The model grows with the corpus and stays a table. Its commonest words, which make up most of any text, are broadcast,
+and each other distinct word is scored once, by joins. Both ways add up *gains*: how far a feature's log frequency lies
+above that of an unseen one. Gains are whole numbers, so that their sum is the same in any order.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
-from tarn.llm.arrays import Texts, Words, offsets_of, owners_of, ranges, sums, whole
-from tarn.llm.frames import Stored, column_udf, keeps_columns, map_batches
+from tarn.llm.arrays import Texts, Words, flat, list_array, offsets_of, owners_of, ranges, sums, whole
+from tarn.llm.expressions import constant, with_computed
+from tarn.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    Stored,
+    join_by_row,
+    keeps_columns,
+    map_batches,
+    stored_alone,
+    with_row_key,
+)
+from tarn.operators.keyed import join_lookup
 
 UNDETERMINED = "und"
-MAX_MODEL_ROWS = 5_000_000
+MAX_LANGUAGES = 2000
 
 _WORD_BYTE = rb"[a-z\x80-\xFF]"
 _WORDS = 0
-_LONGEST_LISTED = 40
 _UNSEEN_PENALTY = 1.0
+_GAIN_PER_DECADE = 1 << 24
+_LEVELS_PER_DECADE = 32
+_LIST = ["lang", "order"]
 _COUNTS = "lang string, order int, feature string, count bigint"
+_GRAMS = "word_hash bigint, order int, feature string"
+_TALLIES = "has_letter boolean, n_words bigint, gains array<bigint>, rare array<struct<word: string, uses: bigint>>"
 
 
-def train_language_model(labelled: DataFrame, *, max_order: int = 5, max_rows: int = 600_000) -> DataFrame:
+def train_language_model(labelled: DataFrame, *, max_order: int = 5, max_rows: int | None = None) -> DataFrame:
     """Count the words and n-grams of all rows of ``labelled`` that have both a ``text`` and a ``lang``.
 
     The model is a stored table ``(lang, order, feature, log_frequency)``, where ``order`` is the length of an n-gram
-    or 0 for a word, and the frequency is a share of all features of that language and order. Every language and order
-    has an equal part of ``max_rows`` for its most frequent features; those that tie at the edge are chosen by a hash.
-    Rarer words, and those of more than 40 characters, are known through their n-grams. Repeated rows count again.
+    or 0 for a word, and the frequency is a share of all features of that language and order. It lists every feature,
+    however rare or long. Repeated rows count again, and an empty table gives an empty model.
+
+    For a small model, give ``max_rows``. Every language and order then has an equal part of it for its most frequent
+    features; those that tie at the edge are chosen by a hash.
     """
-    if max_order < 1 or not 1 <= max_rows <= MAX_MODEL_ROWS:
-        raise InvalidRequest(f"max_order must be positive, and max_rows from 1 to {MAX_MODEL_ROWS}")
+    if max_order < 1:
+        raise InvalidRequest("max_order must be positive")
     texts = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
-    words = Stored(_summed(map_batches(texts, _word_counts, _COUNTS)))
-    grams = Stored(_summed(map_batches(words.rows, partial(_gram_counts, max_order), _COUNTS)))
-    counts = words.rows.unionByName(grams.rows)
-
-    # A histogram of the counts finds where each list ends, without sorting a language's vocabulary in one task.
-    lists = ["lang", "order"]
-    room = max_rows // max(1, counts.select(*lists).distinct().count())
-    if not room:
-        raise InvalidRequest("max_rows leaves no room for every language and order")
-    standing = F.struct("count", F.pmod(F.xxhash64("feature"), F.lit(16)).alias("lot"))
-    histogram = counts.groupBy(*lists, standing.alias("standing")).agg(F.count("*").alias("features"))
-    filled = F.sum("features").over(Window.partitionBy(*lists).orderBy(F.desc("standing")))
-    edges = (
-        histogram.withColumn("fits", filled <= room)
-        .groupBy(*lists)
-        .agg(
-            F.min(F.when(F.col("fits"), F.col("standing"))).alias("edge"),
-            F.sum(F.col("standing.count") * F.col("features")).alias("total"),
-        )
-    )
-    # There is one edge per list, and the lists were just found to be no more than max_rows.
-    listed = counts.join(F.broadcast(edges), lists)
-    listed = listed.where((standing >= F.col("edge")) & (F.length("feature") <= _LONGEST_LISTED))
-    model = Stored(listed.select(*lists, "feature", F.log10(F.col("count") / F.col("total")).alias("log_frequency")))
-    words.release()
-    grams.release()
-    return model.rows
+    return stored_alone(labelled.sparkSession, partial(_frequencies, texts, max_order, max_rows)).rows
 
 
 @keeps_columns
-def identify_languages(documents: DataFrame, model: DataFrame) -> DataFrame:
+def identify_languages(documents: DataFrame, model: DataFrame, *, broadcast_bytes: int = 8 << 20) -> DataFrame:
     """Add ``lang_pred``, the language that gives the words of the text the best mean log frequency, and its ``score``.
 
     A word that any language of the ``model`` lists is scored as a word. Any other gets the mean of its longest n-grams
     that are listed. A language that lacks a feature rates it at a tenth of the rarest one. The score, from 0 to 1, is
-    the winner's share of the geometric mean frequencies. Ties go to the first language by name, and so does a text in
-    letters that no language has. A null text, one without letters, and any text under an empty model is ``und`` with
-    score 0. Texts of any length are read whole, and nothing but the text counts, so ids may be null and rows repeated.
+    the winner's share of the geometric mean frequencies. At most ``broadcast_bytes`` of the model are broadcast, and
+    the result does not depend on that size.
+
+    Ties go to the first language by name, and so does a text in letters that no language has. A null text, one without
+    letters, and any text under an empty model is ``und`` with score 0. Texts of any length are read whole, and nothing
+    but the text counts, so ids may be null and rows repeated.
     """
-    spark = documents.sparkSession
-    if model.count() > MAX_MODEL_ROWS:
-        raise InvalidRequest(f"the model is broadcast, and must have at most {MAX_MODEL_ROWS} rows")
-    shared = spark.sparkContext.broadcast(_compiled(model.toArrow()))
-    identify = column_udf(spark, lambda: partial(_identified, *shared.value), "lang_pred string, score double")
-    return documents.withColumn("verdict", identify("text")).select(*documents.columns, "verdict.*")
+    if not (languages := _languages_of(model)):
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    keyed = with_row_key(documents)
+    verdicts = stored_alone(documents.sparkSession, lambda: _Scorer(model, languages).verdicts(keyed, broadcast_bytes))
+    return join_by_row(keyed, verdicts.rows, "left").drop(*ROW_KEY)
+
+
+class _Scorer:
+    """A model as one row per feature, with the ``gains`` of all languages.
+
+    Both sides of every join here grow with the corpus, so they are merged, and broadcast at no size.
+    """
+
+    def __init__(self, model: DataFrame, languages: Sequence[str]) -> None:
+        rarest = dict(model.groupBy("order").agg(F.min("log_frequency")).collect())
+        floors = constant([rarest.get(order) for order in range(max(rarest) + 1)], "array<double>")
+        gain = F.floor((F.col("log_frequency") - F.get(floors, "order") + _UNSEEN_PENALTY) * _GAIN_PER_DECADE)
+        gains = F.array(*(F.sum(F.when(F.col("lang") == name, F.col("gain")).otherwise(0)) for name in languages))
+        features = model.withColumn("gain", gain).groupBy("order", "feature").agg(gains.alias("gains"))
+        self._languages, self._features = languages, Stored(features).rows
+        self._known = self._features.where(F.col("order") == _WORDS).selectExpr("feature AS word", "gains")
+        self._gram_orders = sorted(rarest.keys() - {_WORDS}, reverse=True)
+
+    def verdicts(self, keyed: DataFrame, broadcast_bytes: int) -> DataFrame:
+        """``lang_pred`` and ``score`` for each row key."""
+        common = keyed.sparkSession.sparkContext.broadcast(self._commonest(broadcast_bytes))
+        texts = keyed.select(*ROW_KEY, "text")
+        tallies = map_batches(texts, partial(_tallies, common), f"{ROW_KEY_SCHEMA}, {_TALLIES}")
+        tallies = Stored(tallies.withColumn("row_no", F.monotonically_increasing_id())).rows
+        common.destroy()
+
+        rare = tallies.select("row_no", F.inline("rare")).withColumn("word_hash", F.xxhash64("word"))
+        scored = join_lookup(rare, self._word_gains(rare.select("word").distinct()).hint("merge"), ["word_hash"])
+        further = scored.groupBy("row_no").agg(self._each(lambda gain: F.sum(gain * F.col("uses"))).alias("further"))
+        totals = F.coalesce(F.zip_with("gains", "further", lambda one, other: one + other), "gains")
+        return self._decided(with_computed(tallies.join(further.hint("merge"), "row_no", "left"), totals=totals))
+
+    def _commonest(self, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+        """The commonest words that fit, and each language's gains for them, followed by a 0 for all other words.
+
+        A histogram of their best gains finds where the list ends, without sorting the vocabulary.
+        """
+        level = F.floor(F.array_max("gains") * _LEVELS_PER_DECADE / _GAIN_PER_DECADE)
+        size = F.octet_length("word") + 4 * (len(self._languages) + 1)
+        histogram = sorted(self._known.groupBy(level).agg(F.sum(size)).collect(), reverse=True)
+        filled = accumulate(size for _, size in histogram)
+        fitting = [number for (number, _), total in zip(histogram, filled) if total <= max_bytes]
+        words = self._known.where(level.isin(fitting)).toArrow()
+        gains = flat(words["gains"])[0].astype(np.int32).reshape(-1, len(self._languages))
+        return whole(words["word"]), np.pad(gains.T, ((0, 0), (0, 1)))
+
+    def _word_gains(self, words: DataFrame) -> DataFrame:
+        """``(word_hash, gains)`` for the distinct ``words`` of which the model knows anything."""
+        listed = words.join(self._known.hint("merge"), "word", "left").withColumn("word_hash", F.xxhash64("word"))
+        n_unseen = F.count_if(F.col("gains").isNull())
+        steps = [Stored(listed, unseen=n_unseen)]
+        # The longest n-grams settle nearly all unseen words, so the shorter ones are tried together on the few left.
+        for orders in (self._gram_orders[:1], self._gram_orders[1:]):
+            if orders and steps[-1].observed["unseen"]:
+                unseen = steps[-1].rows.where("gains IS NULL").drop("gains")
+                found = self._backed_off(unseen, orders).hint("merge")
+                steps.append(Stored(unseen.join(found, "word_hash", "left"), unseen=n_unseen))
+        settled = (step.rows.where("gains IS NOT NULL") for step in steps)
+        return reduce(lambda one, other: one.unionByName(other), settled).drop("word")
+
+    def _backed_off(self, words: DataFrame, orders: Sequence[int]) -> DataFrame:
+        """``(word_hash, gains)``: the mean over a word's listed n-grams, in the longest of ``orders`` that has any."""
+        grams = map_batches(words, partial(_grams_by_word, orders), _GRAMS)
+        features = self._features.where(F.col("order").isin(orders))
+        listed = join_lookup(grams, features.hint("merge"), ["order", "feature"])
+        means = self._each(lambda gain: F.floor(F.sum(gain) / F.count("*")))
+        by_order = listed.groupBy("word_hash", "order").agg(means.alias("gains"))
+        return by_order.groupBy("word_hash").agg(F.max_by("gains", "order").alias("gains"))
+
+    def _decided(self, tallies: DataFrame) -> DataFrame:
+        best, scale = F.col("best"), F.greatest("n_words", F.lit(1)) * _GAIN_PER_DECADE
+        winner = F.element_at(constant(self._languages, "array<string>"), F.array_position("totals", best).cast("int"))
+        odds = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.pow(10, (total - best) / scale))
+        verdict = (
+            F.when(F.col("has_letter"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(F.col("has_letter"), 1 / odds).otherwise(0.0).alias("score"),
+        )
+        return with_computed(tallies, best=F.array_max("totals")).select(*ROW_KEY, *verdict).distinct()
+
+    def _each(self, aggregate: Callable[[Column], Column]) -> Column:
+        """An array with the ``aggregate`` of each language's gains."""
+        return F.array(*(aggregate(F.col("gains")[place]) for place in range(len(self._languages))))
+
+
+def _languages_of(rows: DataFrame) -> list[str]:
+    languages = [row.lang for row in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()]
+    if len(languages) > MAX_LANGUAGES:
+        raise InvalidRequest(f"a model can tell at most {MAX_LANGUAGES} languages apart")
+    return sorted(languages)
+
+
+def _frequencies(texts: DataFrame, max_order: int, max_rows: int | None) -> DataFrame:
+    words = Stored(_summed(map_batches(texts, _word_counts, _COUNTS))).rows
+    lists = len(_languages_of(words)) * (max_order + 1)
+    counts = words.unionByName(Stored(_summed(map_batches(words, partial(_gram_counts, max_order), _COUNTS))).rows)
+    listed = counts if max_rows is None else _most_frequent(counts, max_rows // max(1, lists))
+    # There is one total per language and order, and the number of languages was just checked.
+    totals = F.broadcast(counts.groupBy(*_LIST).agg(F.sum("count").alias("total")))
+    frequency = F.log10(F.col("count") / F.col("total"))
+    return listed.join(totals, _LIST).select(*_LIST, "feature", frequency.alias("log_frequency"))
+
+
+def _most_frequent(counts: DataFrame, room: int) -> DataFrame:
+    """At most ``room`` features of each language and order. A histogram finds the one edge of each such list."""
+    if room < 1:
+        raise InvalidRequest("max_rows leaves no room for every language and order")
+    standing = F.struct("count", F.pmod(F.xxhash64("feature"), F.lit(16)).alias("lot"))
+    histogram = counts.groupBy(*_LIST, standing.alias("standing")).agg(F.count("*").alias("features"))
+    filled = F.sum("features").over(Window.partitionBy(*_LIST).orderBy(F.desc("standing")))
+    fitting = histogram.withColumn("fits", filled <= room).where("fits")
+    edges = fitting.groupBy(*_LIST).agg(F.min("standing").alias("edge"))
+    return counts.join(F.broadcast(edges), _LIST).where(standing >= F.col("edge")).drop("edge")
 
 
 def _words(column: pa.Array) -> Words:
@@ -124,49 +236,29 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count"))
 
 
-def _compiled(model: pa.Table) -> tuple[pa.Array, dict[int, tuple]]:
-    """The languages, and a sparse matrix for each order, words first and then from the longest n-grams down.
-
-    A matrix is its features, their offsets, and for each entry a language and its *gain*: how far its log frequency
-    lies above that of an unseen feature.
-    """
-    languages, levels = pc.unique(model["lang"]).sort(), {}
-    for order in sorted(pc.unique(model["order"]).to_pylist(), key=lambda order: (order != _WORDS, -order)):
-        level = model.filter(pc.field("order") == order).sort_by([("feature", "ascending"), ("lang", "ascending")])
-        features, frequencies = whole(level["feature"]).dictionary_encode(), level["log_frequency"].to_numpy()
-        levels[order] = (
-            features.dictionary,
-            offsets_of(np.bincount(features.indices.to_numpy())),
-            pc.index_in(level["lang"], languages).to_numpy(),
-            frequencies - frequencies.min() + _UNSEEN_PENALTY,
-        )
-    return languages, levels
-
-
-def _word_gains(vocabulary: pa.Array, languages: int, levels: dict[int, tuple]) -> np.ndarray:
-    """The gain of each language for each word, from the first level that knows anything of the word."""
-    gains, unknown = np.zeros((languages, len(vocabulary)), np.float32), np.arange(len(vocabulary))
-    for order, (features, offsets, speakers, values) in levels.items():
-        words = vocabulary.take(unknown)
-        asked, sources = (words, np.arange(len(words))) if order == _WORDS else _grams(words, order)
-        places = pc.index_in(asked, features).fill_null(-1).to_numpy()
-        places, sources = places[places >= 0], sources[places >= 0]
-        found, widths = np.bincount(sources, minlength=len(words)), np.diff(offsets)[places]
-        entries, sources = ranges(offsets[places], widths), np.repeat(sources, widths)
-        cells = speakers[entries].astype(np.int64) * len(vocabulary) + unknown[sources]
-        np.add.at(gains.reshape(-1), cells, (values[entries] / found[sources]).astype(np.float32))
-        unknown = unknown[found == 0]
-    return gains
-
-
-def _identified(languages: pa.Array, levels: dict[int, tuple], column: pa.Array) -> pa.Array:
-    names, scores = pa.repeat(UNDETERMINED, len(column)), pa.repeat(0.0, len(column))
-    if len(languages):
-        words = _words(column)
-        gains = _word_gains(words.vocabulary, len(languages), levels)
-        totals = np.array([sums(gain[words.codes].astype(np.float64), words.offsets) for gain in gains])
-        means = totals / np.maximum(np.diff(words.offsets), 1)
-        has_letter = pc.match_substring_regex(column, r"\pL").fill_null(False)
-        names = pc.if_else(has_letter, languages.take(means.argmax(axis=0)), names)
-        scores = pc.if_else(has_letter, 1 / (10 ** (means - means.max(axis=0))).sum(axis=0), scores)
-    return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+def _tallies(common: Broadcast, batch: pa.RecordBatch) -> list:
+    """For each text, the summed gains of its common words, and how often it uses each of the others."""
+    (listed, gains), words = common.value, _words(batch["text"])
+    places = pc.index_in(words.vocabulary, listed).fill_null(-1).to_numpy()
+    totals = np.column_stack([sums(gain[places].astype(np.int64)[words.codes], words.offsets) for gain in gains])
+    positions = np.flatnonzero((places < 0)[words.codes])
+    owners = np.searchsorted(words.offsets, positions, "right") - 1
+    pairs, uses = np.unique(owners << 32 | words.codes[positions], return_counts=True)
+    rare = pa.StructArray.from_arrays([words.vocabulary.take(pairs & 0xFFFFFFFF), uses], ["word", "uses"])
+    rows = np.arange(len(batch) + 1)
+    return [
+        *(batch[name] for name in ROW_KEY),
+        pc.match_substring_regex(batch["text"], r"\pL").fill_null(False),
+        np.diff(words.offsets),
+        list_array(totals.ravel(), rows * len(gains)),
+        list_array(rare, np.searchsorted(pairs >> 32, rows)),
+    ]
+
+
+def _grams_by_word(orders: Sequence[int], batch: pa.RecordBatch) -> list:
+    def listed(order: int) -> pa.Table:
+        grams, sources = _grams(batch["word"], order)
+        columns = [batch["word_hash"].take(sources), np.full(len(grams), order, np.int32), grams]
+        return pa.table(columns, ["word_hash", "order", "feature"])
+
+    return [whole(column) for column in pa.concat_tables(map(listed, orders)).columns]

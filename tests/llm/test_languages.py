@@ -10,10 +10,11 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tarn.llm import jobs
+from tarn.errors import InvalidRequest
+from tarn.llm import jobs, languages
 from tarn.llm.languages import identify_languages, train_language_model
 from tarn.sources.tables import frame_of, read_table
-from tests.llm.corpora import ODD_TEXTS, column_of, documents_of, prose, small_batches
+from tests.llm.corpora import ODD_TEXTS, column_of, documents_of, prose, rows_of, scratch_tables, small_batches
 
 TRAINING = [
     ("en", "The weather is nothing without the thinking of those who watch it."),
@@ -50,7 +51,7 @@ def plain_scores(text):
     def word_score(word, lang):
         for order in orders:
             if known := [logs[order][feature] for feature in features_of(word, order) if feature in logs[order]]:
-                return fmean(languages.get(lang, unseen[order]) for languages in known)
+                return fmean(listed.get(lang, unseen[order]) for listed in known)
         return 0
 
     means = {lang: 10 ** fmean(word_score(word, lang) for word in words_of(text)) for lang in ("de", "en", "ru")}
@@ -93,3 +94,34 @@ def test_a_bounded_model_keeps_the_most_frequent_features(spark):
     model = train_language_model(labelled(spark, rows), max_rows=1200).collect()
     words = {row.feature: row.log_frequency for row in model if row.order == 0}
     assert len(model) <= 1200 and words["rare"] == 0 and words["often"] == pytest.approx(math.log10(1 / 7))
+
+
+def test_the_model_lists_every_feature_however_rare_or_long(spark):
+    text = f"{prose(random.Random(25), 2000)} {'long' * 30}"
+    model = train_language_model(labelled(spark, [("aa", text)])).collect()
+    expected = {(order, part) for order in range(6) for word in words_of(text) for part in features_of(word, order)}
+    assert sorted((row.order, row.feature) for row in model) == sorted(expected)
+
+
+def test_joined_words_score_exactly_as_broadcast_ones(spark):
+    texts = [*ODD_TEXTS, *(text for _, text in TRAINING), "the thing die die Schönung q тексты", "the " * 3000]
+    documents = rows_of(spark, [*enumerate(texts), *[(None, "die thing thing")] * 3, (1, "Übung")])
+    model = train_language_model(labelled(spark, TRAINING))
+    sizes = 0, 300, 10**6
+    results = [Counter(identify_languages(documents, model, broadcast_bytes=size).collect()) for size in sizes]
+    assert results[0] == results[1] == results[2] and results[0].total() == documents.count()
+    for row in (row for row in results[0] if row.lang_pred != "und"):
+        scores = plain_scores(row.text)
+        assert (row.lang_pred, row.score) == (max(scores, key=scores.get), pytest.approx(max(scores.values()), 1e-5))
+
+
+def test_only_the_model_and_the_verdicts_stay_in_the_shared_folder(spark):
+    training, documents, before = labelled(spark, TRAINING), documents_of(spark, ["thing"]), scratch_tables(spark)
+    identify_languages(documents, train_language_model(training))
+    assert len(scratch_tables(spark) - before) == 2
+
+
+def test_too_many_languages_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(languages, "MAX_LANGUAGES", 2)
+    with pytest.raises(InvalidRequest, match="at most 2 languages"):
+        train_language_model(labelled(spark, TRAINING))
