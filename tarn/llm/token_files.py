@@ -54,8 +54,8 @@ def write_token_files(
     that Arrow knows. Ids take two bytes if all fit, and otherwise four.
 
     A null or empty text gives the end id alone, and a text of any length lies whole in one frame. Null ids come first.
-    Rows that share an id are all written, ordered by their text. Other columns are ignored, and an empty table gives a
-    dataset without files.
+    Rows that share an id are all written, ordered by the length and then a hash of their text, so even very many of
+    them spread over the files. Other columns are ignored, and an empty table gives a dataset without files.
     """
     if not 0 <= end_id < 2**31 or min(frame_bytes, text_bytes_per_file) < 1:
         raise InvalidRequest("end_id must fit 31 bits, and frame_bytes and text_bytes_per_file be positive")
@@ -67,7 +67,8 @@ def write_token_files(
     busy = min(spark.sparkContext.defaultParallelism, total // _SMALLEST_FILE_BYTES)
     files = max(1, busy, math.ceil(total / text_bytes_per_file))
 
-    ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", F.octet_length("text"), F.xxhash64("text")
+    ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
     write = partial(_write_file, _qualified(spark, path), definition, end_id, frame_bytes, arrow_schema(_MANIFEST))
     with typed_errors(f"writing token files to {path}"):
         ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")

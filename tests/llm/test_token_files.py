@@ -62,6 +62,14 @@ def test_null_ids_come_first_and_repeated_ids_go_by_text(spark, tmp_path):
         write_token_files(documents, folder, jobs.BYTE_TOKENIZER, end_id=2)
 
 
+def test_texts_under_one_id_spread_over_the_files(spark, tmp_path):
+    texts, folder = [prose(random.Random(number), 20) for number in range(300)], str(tmp_path / "tokens")
+    documents = rows_of(spark, [(7, text) for text in texts])
+    write_token_files(documents, folder, jobs.BYTE_TOKENIZER, end_id=2, text_bytes_per_file=10_000)
+    assert max(file.documents for file in spark.read.parquet(f"{folder}/manifest").collect()) < 100
+    assert sorted(row.ids for row in read_token_files(spark, folder, [7]).collect()) == sorted(expected_ids(texts))
+
+
 def test_an_empty_table_gives_an_empty_dataset(spark, tmp_path):
     write_token_files(documents_of(spark, []), str(tmp_path / "tokens"), jobs.BYTE_TOKENIZER, end_id=2)
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
