@@ -24,7 +24,13 @@ Splitter = tuple[int, int]
 
 @keeps_columns
 def assign_shards(
-    documents: DataFrame, shards: int, *, row_bytes: int = 8, ranges_per_shard: int = 128, samples_per_range: int = 8
+    documents: DataFrame,
+    shards: int,
+    *,
+    row_bytes: int = 8,
+    ranges_per_shard: int = 128,
+    samples_per_range: int = 8,
+    max_range_bytes: int = 1 << 30,
 ) -> DataFrame:
     """Add each document's ``size``, its ``shard`` from 0, and its ``slot``, which counts from 0 within the shard.
 
@@ -35,14 +41,16 @@ def assign_shards(
     slot, next to each other in one shard, and count as one document in the bound above.
 
     The result depends on the rows alone, not on their partitioning. No task sorts more than a range, and the calling
-    process holds one row per range.
+    process holds one row per range. Large shards get more ranges, of about ``max_range_bytes`` each, so that a task's
+    work does not grow with the corpus.
     """
-    if min(shards, row_bytes, ranges_per_shard, samples_per_range) < 1:
-        raise InvalidRequest("shards, row_bytes, ranges_per_shard and samples_per_range must be positive")
+    if min(shards, row_bytes, ranges_per_shard, samples_per_range, max_range_bytes) < 1:
+        raise InvalidRequest("the numbers of shards, ranges, samples and bytes must all be positive")
     records = with_row_key(documents).withColumn("size", F.octet_length(text_or_empty()).cast("bigint") + row_bytes)
     keys = Stored(records.select(*_ORDER, "size"), bytes=F.sum("size"))
     total = keys.observed["bytes"] or 0
-    splitters, loads = _split(keys.rows, total / (shards * ranges_per_shard), samples_per_range) if total else ([], [])
+    range_bytes = min(total / (shards * ranges_per_shard), max_range_bytes)
+    splitters, loads = _split(keys.rows, range_bytes, samples_per_range) if total else ([], [])
     keys.release()
 
     packing = constant(_packed(loads, len(splitters) + 1, shards, total), "array<struct<shard: int, slot: bigint>>")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tarn.errors import InvalidRequest
-from tarn.llm import jobs
+from tarn.llm import jobs, sharding
 from tarn.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, rows_of, stored_texts
 
@@ -58,3 +58,17 @@ def test_shards_are_written_as_folders(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 100
     with pytest.raises(InvalidRequest):
         assign_shards(documents_of(spark, []), 0)
+
+
+def test_a_large_shard_is_sorted_in_ranges_of_bounded_size(spark, monkeypatch):
+    ranges, pack = [], sharding._packed
+
+    def recorded(loads, *others):
+        ranges.extend(loads)
+        return pack(loads, *others)
+
+    monkeypatch.setattr(sharding, "_packed", recorded)
+    documents = documents_of(spark, [f"{number if number % 3 else 0:092}" for number in range(3000)])
+    rows = assign_shards(documents, 1, ranges_per_shard=1, max_range_bytes=10_000).collect()
+    assert sorted(row.slot for row in rows) == list(range(3000))
+    assert max(load.bytes for load in ranges) <= 2 * 10_000 + 100
