@@ -30,10 +30,17 @@ def read_vocabulary(path: str | os.PathLike) -> bytes:
     return file.read_bytes()
 
 
+def one_by_one(encode: Callable[[list[str]], Iterable[list[int]]], strings: pa.Array) -> pa.Array:
+    """The ids of each of the ``strings``, from a tokenizer that takes and returns Python lists."""
+    lists = list(encode(strings.to_numpy(zero_copy_only=False).tolist()))
+    lengths = np.fromiter(map(len, lists), np.int64)
+    return list_array(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(lengths))
+
+
 class FragmentEncoder:
-    """Remembers what ``encode`` gave for each fragment, in bounded memory."""
+    """Remembers the ids that ``encode`` gave for each fragment, in bounded memory."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
         self._encode = encode
         self._forget()
 
@@ -53,14 +60,9 @@ class FragmentEncoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._fragments) + np.arange(len(new))
         calls = (new.slice(start, _FRAGMENTS_PER_CALL) for start in range(0, len(new), _FRAGMENTS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encoded, calls)])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
         self._fragments = pa.concat_arrays([self._fragments, new])
         return self._ids.take(places)
 
-    def _encoded(self, fragments: pa.Array) -> pa.Array:
-        lists = list(self._encode(fragments.to_numpy(zero_copy_only=False).tolist()))
-        lengths = np.fromiter(map(len, lists), np.int64)
-        return list_array(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(lengths))
-
     def _forget(self) -> None:
         self._fragments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))

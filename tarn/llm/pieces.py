@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 from tarn.errors import InvalidRequest
 from tarn.llm.arrays import Texts, flat, list_array
 from tarn.llm.expressions import text_or_empty
-from tarn.llm.fragments import FragmentEncoder, read_vocabulary
+from tarn.llm.fragments import FragmentEncoder, one_by_one, read_vocabulary
 from tarn.llm.frames import Stored, arrow_schema, column_udf, keeps_columns
 from tarn.llm.max_plus import best_states
 
@@ -170,7 +170,7 @@ class _Model:
         self._part = SentencePieceProcessor(model_proto=definition + _LEAVE_SPACES)
         numbers = list(range(self._part.get_piece_size()))
         self._pieces, self._scores = self._part.id_to_piece(numbers), np.array(self._part.get_score(numbers))
-        self._fragments = FragmentEncoder(partial(self._part.encode, num_threads=1))
+        self._fragments = FragmentEncoder(partial(one_by_one, partial(self._part.encode, num_threads=1)))
         self._splits_words = not re.search(f"[^{_SPACE}\n]{_SPACE}", "\n".join(self._pieces))
         self._merges = not self._has_lattice()
         self.size, self.longest = len(numbers), max(map(len, self._pieces))

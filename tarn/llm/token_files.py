@@ -11,7 +11,7 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from itertools import chain, islice
 
@@ -23,11 +23,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tarn.errors import InvalidRequest, typed_errors
-from tarn.llm.arrays import Texts, binary_array, changes, list_array, offsets_of
+from tarn.llm.arrays import Texts, binary_array, changes, flat, list_array, offsets_of
 from tarn.llm.expressions import constant
-from tarn.llm.fragments import FragmentEncoder, read_vocabulary
+from tarn.llm.fragments import FragmentEncoder, one_by_one, read_vocabulary
 from tarn.llm.frames import arrow_schema, ids_and_texts, limit_batches
 from tarn.llm.seekable import TokenFile, TokenFileWriter
 
@@ -104,11 +105,16 @@ class _Encoder:
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.greatest_id = max(tokenizer.get_vocab().values())
-        self._splits_words = _splits_words(json.loads(definition))
+        vocabulary, settings = tokenizer.get_vocab(), json.loads(definition)
+        self.greatest_id = max(vocabulary.values())
+        self._splits_words = _splits_words(settings)
         self._special_starts = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-        self._fragments = FragmentEncoder(lambda fragments: (encoding.ids for encoding in encode(fragments)))
+        encodings = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        encode = partial(one_by_one, lambda strings: (encoding.ids for encoding in encodings(strings)))
+        if self._splits_words and _spells_bytes(settings):
+            widths = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+            encode = partial(_in_runs, encode, widths, self._special_starts)
+        self._fragments = FragmentEncoder(encode)
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         cuts = _word_cuts(texts.data, self._special_starts) if self._splits_words else texts.offsets
@@ -130,6 +136,30 @@ def _splits_words(definition: dict) -> bool:
     )
 
 
+def _spells_bytes(definition: dict) -> bool:
+    """Whether the tokens of any text, as the vocabulary writes them, have one character for each of its bytes."""
+    model = definition["model"]
+    return (
+        model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+        and all(token["content"].isascii() for token in definition.get("added_tokens", ()))
+    )
+
+
+def _in_runs(encode: Callable, widths: np.ndarray, special_starts: list[int], fragments: pa.Array) -> pa.Array:
+    """The ids of each fragment. The tokenizer spends more on a string than on its word, so it is given runs of them.
+
+    Fragments are joined only where it will split them again, and the ``widths`` of the tokens tell which are whose.
+    """
+    data, offsets = Texts.of(fragments)
+    starts = offsets[:-1]
+    is_word = (data[starts] == 0x20) & (np.diff(offsets) > 1)
+    continues = is_word & (starts > 0) & np.isin(starts, _word_cuts(data, special_starts))
+    ids, _ = flat(encode(Texts(data, offsets[np.append(~continues, True)]).strings()))
+    return list_array(ids, np.searchsorted(offsets_of(widths[ids]), offsets))
+
+
 def _word_cuts(data: np.ndarray, special_starts: list[int]) -> np.ndarray:
     """Where that pattern always splits: before a space that leads a word, and between an ASCII letter and a mark."""
     leads_word, is_letter, is_mark = np.zeros((3, 256), np.bool_)

@@ -52,6 +52,15 @@ def test_another_kind_of_tokenizer_sees_whole_texts_and_wide_ids_fit(spark, tmp_
     assert column_of(read_token_files(spark, folder), "ids") == expected_ids(texts, 70_000, tmp_path / "prefixed.json")
 
 
+def test_a_token_that_is_wider_than_it_is_written_gets_its_place(spark, tmp_path):
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(jobs.BYTE_TOKENIZER))
+    tokenizer.add_tokens(["漢字"])
+    tokenizer.save(str(tmp_path / "wide.json"))
+    texts, folder = ["one漢字 two three", "three two 漢字 one"], str(tmp_path / "tokens")
+    write_token_files(documents_of(spark, texts), folder, tmp_path / "wide.json", end_id=2)
+    assert column_of(read_token_files(spark, folder), "ids") == expected_ids(texts, 2, tmp_path / "wide.json")
+
+
 def test_null_ids_come_first_and_repeated_ids_go_by_text(spark, tmp_path):
     rows, folder = [(None, None), (None, "z"), (-3, ""), (5, "a"), (5, "a"), (5, "b c")], str(tmp_path / "tokens")
     documents = rows_of(spark, rows[::-1]).selectExpr("*", "'x' AS ids", "1 AS start")
