@@ -51,12 +51,15 @@ class FragmentEncoder:
         bounds = np.flatnonzero(is_bound)
         fragments = Texts(texts.data, bounds).strings().dictionary_encode()
         ids, offsets = flat(self._ids_of(fragments.dictionary).take(fragments.indices))
+        pa.default_memory_pool().release_unused()
         return ids, offsets[np.searchsorted(bounds, texts.offsets)]
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = np.array(pc.index_in(distinct, self._fragments).fill_null(-1))
+        # This way round, the hash table holds the fragments of one batch and not all that are remembered.
+        asked, places = pc.index_in(self._fragments, distinct), np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid().to_numpy(zero_copy_only=False))
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._fragments) + np.arange(len(new))
         calls = (new.slice(start, _FRAGMENTS_PER_CALL) for start in range(0, len(new), _FRAGMENTS_PER_CALL))
