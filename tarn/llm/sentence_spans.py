@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
-from tarn.llm.arrays import Texts, Words, mix, offsets_of, owners_of, ranges, sums
+from tarn.llm.arrays import Texts, Words, changes, mix, offsets_of, owners_of, ranges, sums
 from tarn.llm.frames import NON_SPACE, ROW_KEY, ROW_KEY_SCHEMA, Stored, keeps_columns, map_batches, with_row_key
 from tarn.llm.spans import bytes_outside, union_of, with_spans
 from tarn.operators.keyed import join_lookup
@@ -32,12 +32,13 @@ def remove_repeated_sentences(
     """Add ``deduplicated``, the text without the sentences of spans seen earlier, and their ``removed_spans``.
 
     Words are separated by ASCII white space. A sentence ends with a word that ends in terminal punctuation, or with
-    its line. A span starts at every sentence and takes in ``sentences`` of them. It takes more if needed to reach
-    ``min_words``, so that short sentences which meet by chance are left alone, and fewer once it has ``enough_words``,
-    so that passages of long sentences are found. Spans are compared by a 96-bit hash of their words, ignoring the
-    amount of white space and the case of A to Z. The first is the one with the least ``doc_id``, then the least
-    position, so repeats within a document go too. ``removed_spans`` are in UTF-8 bytes, the end exclusive, and include
-    the white space after a sentence.
+    its line. Every run of ``sentences`` of them that holds ``min_words`` is a span. So are the shortest runs from
+    and up to each sentence that hold either ``sentences`` and ``min_words``, or ``enough_words``. A repeated passage of
+    that size therefore goes whole, while short sentences which meet by chance are left alone.
+
+    Spans are compared by a 96-bit hash of their words, ignoring the amount of white space and the case of A to Z. The
+    first is the one with the least ``doc_id``, then the least position, so repeats within a document go too.
+    ``removed_spans`` are in UTF-8 bytes, the end exclusive, and include the white space after a sentence.
 
     A null or empty text stays so, and texts of any length are read whole. A null id orders first. Rows that are equal
     in id and text are one document and share its result; different texts under one id are ordered by their hash.
@@ -68,15 +69,7 @@ def _spans(sentences: int, min_words: int, enough_words: int, batch: pa.RecordBa
     texts = Texts.of(batch["text"])
     words = Words.of(texts, NON_SPACE.encode())
     bounds = _sentence_bounds(texts, words)
-    first = np.arange(len(bounds) - 1)
-    owners = np.searchsorted(words.offsets, bounds[:-1], "right") - 1
-
-    def holding(count: int) -> np.ndarray:
-        return np.searchsorted(bounds, bounds[:-1] + count)
-
-    beyond = np.minimum(np.maximum(first + sentences, holding(min_words)), holding(enough_words))
-    complete = beyond <= np.searchsorted(bounds, words.offsets[owners + 1])
-    first, beyond, owners = first[complete], beyond[complete], owners[complete]
+    first, beyond, owners = _runs(bounds, words.offsets, sentences, min_words, enough_words)
 
     hashes = _sequence_hashes(words.hashes(), bounds)
     fingerprints = _sequence_hashes(hashes[ranges(first, beyond - first)], offsets_of(beyond - first))
@@ -90,6 +83,31 @@ def _spans(sentences: int, min_words: int, enough_words: int, batch: pa.RecordBa
     ]
 
 
+def _runs(
+    bounds: np.ndarray, text_bounds: np.ndarray, sentences: int, min_words: int, enough_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each span once: its first sentence, the sentence after its last, and its text. Bounds are counted in words."""
+    opening, closing = np.arange(len(bounds) - 1), np.arange(1, len(bounds))
+
+    def ahead(count: int) -> np.ndarray:
+        return np.searchsorted(bounds, bounds[:-1] + count)
+
+    def behind(count: int) -> np.ndarray:
+        return np.searchsorted(bounds, bounds[1:] - count, "right") - 1
+
+    full_end = np.maximum(opening + sentences, ahead(min_words))
+    short_end = np.minimum(full_end, ahead(enough_words))
+    short_start = np.maximum(np.minimum(closing - sentences, behind(min_words)), behind(enough_words))
+    first, beyond = np.concatenate([opening, opening, short_start]), np.concatenate([full_end, short_end, closing])
+
+    limits = np.searchsorted(bounds, text_bounds)
+    owners = np.tile(owners_of(limits), 3)
+    inside = np.flatnonzero((first >= limits[owners]) & (beyond <= limits[owners + 1]))
+    ordered = inside[np.lexsort((beyond[inside], first[inside]))]
+    distinct = ordered[changes(first[ordered], beyond[ordered])]
+    return first[distinct], beyond[distinct], owners[distinct]
+
+
 def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
     """The offsets of the sentences, counted in words."""
     opens = np.ones(len(words.codes) + 1, np.bool_)

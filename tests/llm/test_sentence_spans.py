@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import islice
 
 from tarn.llm import jobs
 from tarn.llm.sentence_spans import remove_repeated_sentences
@@ -20,19 +21,32 @@ def sentences_of(text):
         yield sentence
 
 
+def sentence_of(label, words):
+    return " ".join(f"{label}w{place}" for place in range(words)) + "."
+
+
+def plain_spans(lengths, count, min_words, enough_words):
+    """Every run of ``count`` sentences that is long enough, and the shortest span from and up to each sentence."""
+
+    def is_long_enough(span):
+        length = sum(lengths[slice(*span)])
+        return length >= enough_words or (span[1] - span[0] >= count and length >= min_words)
+
+    yield from filter(is_long_enough, ((first, first + count) for first in range(len(lengths) - count + 1)))
+    for place in range(len(lengths)):
+        yield from islice(filter(is_long_enough, ((place, last + 1) for last in range(place, len(lengths)))), 1)
+        yield from islice(filter(is_long_enough, ((first, place + 1) for first in range(place, -1, -1))), 1)
+
+
 def plain_removal(texts, count=3, min_words=20, enough_words=30):
     seen = set()
     for text in texts:
         sentences, removed = list(sentences_of(text or "")), set()
         words = [tuple(sentence.encode().lower().split()) for sentence in sentences]
-        for first in range(len(sentences)):
-            for beyond in range(first + 1, len(sentences) + 1):
-                span = tuple(words[first:beyond])
-                length = sum(map(len, span))
-                if length >= enough_words or (len(span) >= count and length >= min_words):
-                    removed.update(range(first, beyond) if span in seen else ())
-                    seen.add(span)
-                    break
+        for first, beyond in sorted(set(plain_spans(list(map(len, words)), count, min_words, enough_words))):
+            span = tuple(words[first:beyond])
+            removed.update(range(first, beyond) if span in seen else ())
+            seen.add(span)
         kept = "".join(sentence for place, sentence in enumerate(sentences) if place not in removed)
         yield text and re.match(r"\s*", text, re.ASCII)[0] + kept
 
@@ -66,3 +80,24 @@ def test_a_null_id_is_first_and_repeated_rows_are_one_document(spark):
     rows = remove_repeated_sentences(rows_of(spark, [(-9, one), (None, one), (4, other), (4, other)]))
     kept = rows.orderBy("doc_id").select("doc_id", "deduplicated").collect()
     assert kept == [(None, one), (-9, ""), (4, other), (4, other)]
+
+
+def test_a_later_exact_copy_comes_back_empty(spark):
+    rng = random.Random(18)
+    shapes = [[35, 10, 8], [50, 1], [40, 9, 1, 1, 1, 1], [2, 2, 60, 3]]
+    shapes += [rng.choices([1, 3, 8, 14, 35], k=rng.randint(1, 9)) for _ in range(100)]
+    texts = [
+        " ".join(sentence_of(f"t{no}s{place}", words) for place, words in enumerate(shape))
+        for no, shape in enumerate(shapes)
+        if sum(shape) >= 30
+    ]
+    result = remove_repeated_sentences(documents_of(spark, texts * 2))
+    assert column_of(result, "deduplicated") == texts + [""] * len(texts)
+
+
+def test_a_repeated_run_of_long_sentences_goes_whole_in_new_surroundings(spark):
+    run = " ".join(sentence_of(label, words) for label, words in (("a", 35), ("b", 4), ("c", 35)))
+    tailed = " ".join(sentence_of(label, words) for label, words in (("d", 35), ("e", 10), ("f", 8)))
+    texts = [f"One. {run} Two. {tailed} Three.", f"Four. {run} Five. {tailed} Six."]
+    result = remove_repeated_sentences(documents_of(spark, texts))
+    assert column_of(result, "deduplicated") == [texts[0], "Four. Five. Six."]
