@@ -6,8 +6,8 @@ sanitization" (JASIST 2016), a term ``t`` discloses the part ``PMI(c; t) / IC(c)
 
     IC(c) = -log p(c)        PMI(c; t) = log(p(c, t) / (p(c) p(t)))
 
-``p(c)`` and ``p(t)`` are the shares of all documents that hold them, and ``p(c, t)`` the share in which the term stands
-near the entity. A term that discloses too much is generalised to its first letters, or removed if even those do.
+``p(c)`` and ``p(t)`` are the shares of all documents that hold them, and ``p(c, t)`` the share that hold both, however
+far apart. A term that discloses too much is generalised to its first letters, or removed if even those do.
 """
 
 from __future__ import annotations
@@ -39,10 +39,11 @@ def sanitize(
     """Add ``spans``, all that is hidden in the text, and ``sanitized``, the text with their replacements.
 
     A span has ``start`` and ``end`` (code points, the end exclusive), a ``kind`` and a ``replacement``. The kind is
-    email, ip, card or phone for an identifier, and ``term`` for a word, in any case, that stands within
-    ``context_chars`` of an identifier and discloses more than ``max_disclosure`` of it. Such a word is hidden wherever
-    it occurs in that document. Word and identifier must meet in ``min_contexts`` different surroundings, so neither one
-    chance meeting nor copies of it count as evidence. Spans are ordered by start, and then by kind as listed.
+    email, ip, card or phone for an identifier, and ``term`` for a word, in any case, that stands anywhere in a document
+    with an identifier and discloses more than ``max_disclosure`` of it. Such a word is hidden wherever it occurs in
+    that document. Word and identifier must meet in ``min_contexts`` different texts, or within ``context_chars`` of
+    each other in as many different surroundings, so neither one chance meeting nor exact copies of its text count as
+    evidence. Spans are ordered by start, and then by kind as listed.
 
     A document without identifiers is never changed; a null or empty text has no spans and stays as it is. Texts of any
     length are searched whole. Ids play no part, so they may be null or repeated, and each row counts as a document.
@@ -51,13 +52,16 @@ def sanitize(
         raise InvalidRequest("max_disclosure must be from 0 to 1, context_chars at least 0 and min_contexts at least 1")
     is_exposed = has_identifier(text_or_empty())
     found = {"row_no": F.monotonically_increasing_id(), "identifiers": identifier_spans(F.col("text"))}
-    exposed = Stored(documents.where(is_exposed).withColumns(found)).rows
+    exposed = Stored(documents.where(is_exposed).withColumns({**found, "text_hash": F.xxhash64("text")})).rows
     mentions = Stored(_mentions(exposed, context_chars))
-    disclosures = _disclosures(documents, mentions.rows, min_contexts)
-    revealing = Stored(disclosures.where(F.col("disclosure") > max_disclosure).select("entity", "term"))
-    term_spans = Stored(_term_spans(exposed, _hidden_terms(mentions.rows, revealing.rows))).rows
+    recurring = Stored(_recurring(mentions.rows, min_contexts))
     mentions.release()
-    revealing.release()
+    contents = Stored(_contents(exposed, recurring.rows))
+    disclosures = _disclosures(documents, recurring.rows, contents.rows, min_contexts)
+    revealing = Stored(disclosures.where(F.col("disclosure") > max_disclosure).select("holders", "term"))
+    term_spans = Stored(_term_spans(exposed, _hidden_terms(contents.rows, revealing.rows))).rows
+    for table in (recurring, contents, revealing):
+        table.release()
 
     no_spans = F.array().cast(_SPANS)
     masks = F.transform("identifiers", lambda span: _replaced_by(span, F.format_string("[%s]", F.upper(span["kind"]))))
@@ -82,39 +86,65 @@ def _mentions(exposed: DataFrame, context_chars: int) -> DataFrame:
     margin = F.lit(" " * (context_chars + 1))
     padded = _fixed_width(F.concat(margin, F.col("text"), margin))
     found = let(padded, lambda characters: F.transform("identifiers", lambda span: mention(characters, span)))
-    return exposed.select("row_no", F.inline(found))
+    return exposed.select("row_no", "text_hash", F.inline(found))
 
 
-def _disclosures(documents: DataFrame, mentions: DataFrame, min_contexts: int) -> DataFrame:
-    """``(entity, term, disclosure)`` for the terms and generalised terms that keep meeting an entity."""
+def _recurring(mentions: DataFrame, min_contexts: int) -> DataFrame:
+    """The mentions of recurring entities, with the number of their documents and a hash of that set, ``holders``.
+
+    A term discloses the same of all entities that have the same documents, so they are scored as one. Otherwise a
+    listing that recurs would pair each of its addresses with each of its words.
+    """
+    entities = mentions.groupBy("entity").agg(
+        F.count_distinct("row_no").alias("with_entity"),
+        F.expr("bit_xor(DISTINCT xxhash64(row_no))").alias("holders"),
+        F.greatest(F.count_distinct("text_hash"), F.count_distinct("context")).alias("support"),
+    )
+    # Most entities stand in too few texts and surroundings for any term to keep meeting them, and are never paired.
+    return join_lookup(mentions, entities.where(F.col("support") >= min_contexts).drop("support"), ["entity"])
+
+
+def _contents(exposed: DataFrame, recurring: DataFrame) -> DataFrame:
+    """One row per document that has recurring ``entities``, with the ``terms`` of its whole text."""
+    held = recurring.groupBy("row_no").agg(F.collect_set(F.struct("holders", "with_entity")).alias("entities"))
+    return exposed.join(held, "row_no").select("row_no", "text_hash", "entities", _terms(F.col("text")).alias("terms"))
+
+
+def _disclosures(documents: DataFrame, recurring: DataFrame, contents: DataFrame, min_contexts: int) -> DataFrame:
+    """``(holders, term, disclosure)`` for the terms and generalised terms that keep meeting an entity."""
     total = documents.count()
     all_terms = documents.select(F.explode(let(_terms(text_or_empty()), _with_stems)).alias("term"))
     with_term = all_terms.groupBy("term").agg(F.count("*").alias("with_term"))
 
-    # Most entities stand in too few surroundings for any term to keep meeting them, and are never paired with one.
-    entities = mentions.groupBy("entity").agg(
-        F.count_distinct("row_no").alias("with_entity"), F.count_distinct("context").alias("contexts")
+    near = (
+        recurring.select("entity", "holders", "context", F.explode(_with_stems(F.col("terms"))).alias("term"))
+        .groupBy("entity", "holders", "term")
+        .agg(F.count_distinct("context").alias("contexts"))
+        .groupBy("holders", "term")
+        .agg(F.max("contexts").alias("contexts"))
     )
     pairs = (
-        join_lookup(mentions, entities.where(F.col("contexts") >= min_contexts), ["entity"])
-        .select("row_no", "entity", "with_entity", "context", F.explode(_with_stems(F.col("terms"))).alias("term"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.count_distinct("row_no").alias("together"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
+        contents.select("text_hash", "entities", F.explode(_with_stems(F.col("terms"))).alias("term"))
+        .select("text_hash", "term", F.inline("entities"))
+        .groupBy("holders", "with_entity", "term")
+        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+        .join(near, ["holders", "term"], "left")
+        .where(F.greatest("texts", "contexts") >= min_contexts)
     )
     content = F.log(total / F.col("with_entity"))
     disclosure = F.try_divide(content + F.log(F.col("together") / F.col("with_term")), content)
-    return join_lookup(pairs, with_term, ["term"]).select("entity", "term", disclosure.alias("disclosure"))
+    return join_lookup(pairs, with_term, ["term"]).select("holders", "term", disclosure.alias("disclosure"))
 
 
-def _hidden_terms(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """``(row_no, term, replacement)`` for each term that reveals an entity which it stands near in that text."""
-    near = mentions.select("row_no", "entity", F.explode("terms").alias("term"))
-    risky = join_lookup(near, revealing, ["entity", "term"], "semi").withColumn("stem", _stem(F.col("term")))
-    stems = revealing.selectExpr("entity", "term AS stem", "true AS stem_reveals")
+def _hidden_terms(contents: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``(row_no, term, replacement)`` for each term that reveals an entity of the same text."""
+    terms = contents.select("row_no", "entities", F.explode("terms").alias("term"))
+    pairs = terms.select("row_no", "term", F.explode("entities.holders").alias("holders"))
+    risky = join_lookup(pairs, revealing, ["holders", "term"], "semi").withColumn("stem", _stem(F.col("term")))
+    stems = revealing.selectExpr("holders", "term AS stem", "true AS stem_reveals")
     is_removed = F.bool_or(F.col("stem_reveals").isNotNull()) | (F.length("term") <= _STEM_LENGTH)
     replacement = F.when(is_removed, REMOVED).otherwise(_stem(F.col("term")))
-    judged = join_lookup(risky, stems, ["entity", "stem"], "left")
+    judged = join_lookup(risky, stems, ["holders", "stem"], "left")
     return judged.groupBy("row_no", "term").agg(replacement.alias("replacement"))
 
 

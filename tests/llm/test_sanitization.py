@@ -85,3 +85,32 @@ def test_the_threshold_is_the_share_of_the_entitys_information(spark):
     texts = [f"{no} harbour 10.0.0.1" for no in "abc"] + ["harbour"] * 3 + ["harvest"] * 90
     for threshold, expected in ((0.79, "a har* [IP]"), (0.81, "a harbour [IP]")):
         assert column_of(sanitize(documents_of(spark, texts), max_disclosure=threshold), "sanitized")[0] == expected
+
+
+def test_a_revealing_term_is_hidden_however_far_it_stands_from_the_entity(spark):
+    filler = "the office is open " * 20
+    texts = [f"{no} Quixby {filler}ask@mail.test" for no in range(3)] + [filler] * 60
+    sanitized = column_of(sanitize(documents_of(spark, texts)), "sanitized")
+    assert sanitized == [f"{no} [REDACTED] {filler}[EMAIL]" for no in range(3)] + texts[3:]
+
+
+def test_a_contact_block_shared_by_different_texts_is_evidence(spark):
+    filler = "the office is open " * 20
+    texts = [f"{no} {filler}Quixby ask@mail.test {filler}" for no in range(3)] + [filler] * 60
+    sanitized = column_of(sanitize(documents_of(spark, texts)), "sanitized")
+    assert sanitized == [f"{no} {filler}[REDACTED] [EMAIL] {filler}" for no in range(3)] + texts[3:]
+
+
+def test_a_long_listing_in_two_texts_is_scored_apart_from_an_entity_with_other_documents(spark):
+    listing = " ".join(f"user{number}@mail.test" for number in range(3_000))
+    texts = [f"Quixby {listing}", f"Quixby Zephyrine 10.0.0.1 {listing}", "Zephyrine 10.0.0.1"] + ["office"] * 60
+    masks = " ".join(["[EMAIL]"] * 3_000)
+    expected = [f"[REDACTED] {masks}", f"[REDACTED] [REDACTED] [IP] {masks}", "[REDACTED] [IP]", *texts[3:]]
+    assert column_of(sanitize(documents_of(spark, texts)), "sanitized") == expected
+
+
+def test_different_surroundings_within_one_text_are_evidence(spark):
+    filler = "the office is open " * 20
+    texts = [f"Quixby ask@mail.test {filler}Zephyrine {filler}ask@mail.test Quixby"] + [filler] * 60
+    sanitized = column_of(sanitize(documents_of(spark, texts)), "sanitized")
+    assert sanitized == [f"[REDACTED] [EMAIL] {filler}Zephyrine {filler}[EMAIL] [REDACTED]", *texts[1:]]
