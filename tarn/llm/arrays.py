@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+SLICE_BYTES = 256 << 10
+
 
 class Texts(NamedTuple):
     """Strings or binary values as one buffer of bytes."""
@@ -69,6 +71,12 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
 
+def slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """A batch in runs of whole rows, so small that the arrays which are derived from one stay in the CPU's cache."""
+    step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+    return [batch.slice(start, step) for start in range(0, max(1, len(batch)), step)]
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column of a batch or of a table, in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

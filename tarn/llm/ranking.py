@@ -3,6 +3,7 @@
 A Spark row for each key would cost several times the key itself. Here the rows of one Arrow batch form a *block*, which
 sorts its keys and sends each distinct key once, packed in one message per key range. One task sorts each range and
 answers in the order it was asked, so no positions travel. A key that a third of all rows hold is one entry per block.
+While they wait for their answers, the rows of a block are one compressed value, which Spark moves without opening it.
 """
 
 from __future__ import annotations
@@ -18,15 +19,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import Texts, binary_array, changes, flat, list_array, mix
+from tarn.llm.arrays import Texts, binary_array, changes, flat, list_array, mix, offsets_of, slices
 from tarn.llm.frames import Stored, arrow_schema, limit_batches
 
 KEYS_PER_RANGE = 500_000
 
 _KEYS = {"high": np.uint64, "low": np.uint32, "uses": np.uint32}
 _KEYS_SCHEMA = "high binary, low binary, uses binary"
+_BLOCKS = f"block bigint, ranked binary, idle binary, {_KEYS_SCHEMA}"
 _ANSWERS = {"ranks": ("bigint", np.int64), "counts": ("bigint", np.int64), "leads": ("boolean", np.bool_)}
 _RANK_BITS_IN_RANGE = 24
+# A block is megabytes. By default Parquet would gather a hundred of them before it first looks at the size of a page.
+_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(8 << 20),
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
+Kernel = Callable[[pa.RecordBatch], Sequence]
 
 
 class Keyed(NamedTuple):
@@ -50,41 +62,72 @@ class Ranking:
     - ``ranks``: 0 if it occurs once, and otherwise a number below 2^48 that only equal keys share.
     - ``leads``: true for exactly one of its occurrences.
 
-    ``ranked`` holds the rows that have keys and ``idle`` those without.
+    Rows that have keys are *ranked*, and those without are *idle*. If ``rows`` is another ranking, its ranked rows are
+    taken, in the task that answers them. ``keys_of`` and all kernels must treat each row on its own.
     """
 
-    def __init__(self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Keyed], schema: str, *wanted: str) -> None:
-        limit_batches(rows.sparkSession)
-        layout = f"{schema}, slots array<int>, block bigint, {_KEYS_SCHEMA}"
-        blocks = rows.mapInArrow(partial(_blocks, keys_of, arrow_schema(layout)), layout)
-        self._table = Stored(blocks, key_bytes=F.sum(F.length("high")))
+    def __init__(
+        self, rows: DataFrame | Ranking, keys_of: Callable[[pa.RecordBatch], Keyed], schema: str, *wanted: str
+    ) -> None:
+        self._schema = ", ".join([schema, *(f"{name} array<{_ANSWERS[name][0]}>" for name in wanted)])
+        self._wanted = wanted
+        block_of = partial(_block, keys_of, arrow_schema(schema), arrow_schema(_BLOCKS))
+        if isinstance(rows, Ranking):
+            blocks = rows._per_block(block_of, _BLOCKS)
+        else:
+            limit_batches(rows.sparkSession)
+            blocks = rows.mapInArrow(partial(_blocks, block_of), _BLOCKS)
+        self._table = Stored(blocks, _LARGE_ROWS, key_bytes=F.sum(F.length("high")))
         self.keys = (self._table.observed["key_bytes"] or 0) // 8
 
-        ask = partial(_questions, math.ceil(self.keys / KEYS_PER_RANGE))
-        sorted_keys = self._table.rows.where("high IS NOT NULL").select("block", *_KEYS)
-        questions = sorted_keys.mapInArrow(ask, f"block bigint, key_range bigint, {_KEYS_SCHEMA}")
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with or without keys."""
+        return self.map_rows(lambda batch: batch.columns, self._schema)
 
-        def answer(messages: pa.Table) -> pa.Table:
-            return _answers(messages, wanted)
+    def map_rows(self, kernel: Kernel, schema: str) -> DataFrame:
+        """Apply ``kernel``, which returns the columns of ``schema`` in order, to batches of all rows."""
+        return self.map_ranked(kernel, schema).unionByName(self.map_idle(kernel, schema))
 
-        replies = ", ".join(["block bigint, key_range bigint", *(f"{name} binary" for name in wanted)])
-        answers = questions.groupBy("key_range").applyInArrow(answer, replies)
+    def map_ranked(self, kernel: Kernel, schema: str) -> DataFrame:
+        """Like :meth:`map_rows`, for the rows that have keys."""
+        layout = arrow_schema(schema)
+        return self._per_block(lambda _, batch: _mapped(kernel, layout, batch), schema)
 
-        owners, types = self._table.rows.drop(*_KEYS), {name: f"array<{_ANSWERS[name][0]}>" for name in wanted}
-        together = owners.where("array_size(slots) > 0").groupBy("block").cogroup(answers.groupBy("block"))
-        self.ranked = together.applyInArrow(_answered, ", ".join([schema, *map(" ".join, types.items())]))
-        nothing = {name: F.array().cast(data_type) for name, data_type in types.items()}
-        self.idle = owners.where("array_size(slots) = 0").drop("slots", "block").withColumns(nothing)
+    def map_idle(self, kernel: Kernel, schema: str) -> DataFrame:
+        """Like :meth:`map_rows`, for the rows without keys."""
+        layout, wanted = arrow_schema(schema), self._wanted
 
-    @property
-    def rows(self) -> DataFrame:
-        """All rows, with or without keys."""
-        return self.ranked.unionByName(self.idle)
+        def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (_unsealed(cell) for batch in batches for cell in batch["idle"]):
+                for name in wanted:
+                    nothing = list_array(np.empty(0, _ANSWERS[name][1]), np.zeros(len(rows) + 1, np.int32))
+                    rows = rows.append_column(name, nothing)
+                yield from _mapped(kernel, layout, rows).to_batches()
+
+        return self._table.rows.select("idle").dropna().mapInArrow(opened, schema)
 
     def release(self) -> None:
         """Remove the stored keys, once everything that is derived from them has been stored."""
         self._table.release()
 
+    def _per_block(self, function: Callable[[int, pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+        """What ``function`` makes of each block's number and its ranked rows with their answers."""
+        ask, wanted = partial(_questions, math.ceil(self.keys / KEYS_PER_RANGE)), self._wanted
+
+        def answer(messages: pa.Table) -> pa.Table:
+            return _answers(messages, wanted)
+
+        def applied(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return function(block["block"][0].as_py(), _answered(_unsealed(block["ranked"][0]), answers))
+
+        sorted_keys = self._table.rows.where("high IS NOT NULL").select("block", *_KEYS)
+        questions = sorted_keys.mapInArrow(ask, f"block bigint, key_range bigint, {_KEYS_SCHEMA}")
+        replies = ", ".join(["block bigint, key_range bigint", *(f"{name} binary" for name in wanted)])
+        answers = questions.groupBy("key_range").applyInArrow(answer, replies)
+        owners = self._table.rows.where("ranked IS NOT NULL").select("block", "ranked")
+        return owners.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(applied, schema)
+
 
 def _distinct(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, in key order, and for every key its place among those."""
@@ -98,21 +141,45 @@ def _distinct(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[opens], places
 
 
-def _blocks(keys_of: Callable, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's rows with the ``slots`` of their keys, and then one row with the sorted keys themselves."""
+def _blocks(block_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-        columns, offsets, high, low = keys_of(batch)
-        low = np.broadcast_to(low, high.shape).astype(np.uint32)
-        # Scrambled keys fill ranges of equal width evenly, and stay distinct.
-        high = mix(low, high)
+        yield from block_of(block, batch).to_batches()
+
+
+def _block(keys_of: Callable, row_layout: pa.Schema, layout: pa.Schema, block: int, batch: pa.RecordBatch) -> pa.Table:
+    """A batch as one row: its ranked rows with the ``slots`` of their keys, its idle rows, and the sorted keys."""
+    parts = [keys_of(part) for part in slices(batch)]
+    rows = pa.Table.from_batches(pa.record_batch(list(part.columns), schema=row_layout) for part in parts)
+    sizes = np.concatenate([np.diff(part.offsets) for part in parts])
+    low = np.concatenate([np.broadcast_to(part.low, part.high.shape).astype(np.uint32) for part in parts])
+    # Scrambled keys fill ranges of equal width evenly, and stay distinct.
+    high = mix(low, np.concatenate([part.high for part in parts]))
+    packed = {"block": block, "idle": _sealed(rows.filter(sizes == 0))}
+    if len(high):
         firsts, slots = _distinct(high, low)
-        size = len(offsets) - 1
-        no_keys = [pa.nulls(size, pa.binary())] * len(_KEYS)
-        yield pa.record_batch([*columns, list_array(slots, offsets), np.full(size, block), *no_keys], schema=layout)
-        if len(firsts):
-            keys = high[firsts], low[firsts], np.bincount(slots).astype(np.uint32)
-            packed = {name: values.tobytes() for name, values in zip(_KEYS, keys)}
-            yield pa.RecordBatch.from_pylist([{"block": block, **packed}], layout)
+        ranked = rows.filter(sizes > 0).append_column("slots", list_array(slots, offsets_of(sizes[sizes > 0])))
+        keys = high[firsts], low[firsts], np.bincount(slots).astype(np.uint32)
+        packed |= {"ranked": _sealed(ranked), **{name: values.tobytes() for name, values in zip(_KEYS, keys)}}
+    return pa.Table.from_pylist([packed], layout)
+
+
+def _sealed(rows: pa.Table) -> bytes | None:
+    """Rows as one compressed value, which is null if there are none."""
+    if not len(rows):
+        return None
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unsealed(cell: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(cell.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
+def _mapped(kernel: Kernel, layout: pa.Schema, batch: pa.RecordBatch) -> pa.Table:
+    parts = (pa.record_batch(list(kernel(part)), schema=layout) for part in slices(batch))
+    return pa.Table.from_batches(parts).combine_chunks()
 
 
 def _questions(key_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,10 +208,10 @@ def _answers(questions: pa.Table, wanted: Sequence[str]) -> pa.Table:
     return answers
 
 
-def _answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
+def _answered(rows: pa.RecordBatch, answers: pa.Table) -> pa.RecordBatch:
     """Hand the answers for one block to its rows."""
     slots, offsets = flat(rows["slots"])
-    answers, rows = answers.sort_by("key_range"), rows.drop_columns(["slots", "block"])
+    answers, rows = answers.sort_by("key_range"), rows.drop_columns(["slots"])
     for name in (name for name in answers.column_names if name in _ANSWERS):
         values = Texts.of(answers[name]).data.view(_ANSWERS[name][1])[slots]
         if name == "leads":

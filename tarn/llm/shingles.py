@@ -10,8 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import Texts, Words, binary_array, changes, flat, list_array, mix, offsets_of, owners_of, ranges
-from tarn.llm.frames import NON_SPACE, ROW_KEY, ROW_KEY_SCHEMA, Stored, map_batches
+from tarn.llm.arrays import (
+    Texts,
+    binary_array,
+    changes,
+    flat,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    slices,
+    sums,
+)
+from tarn.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, Stored, map_batches
 from tarn.llm.ranking import Keyed, Ranking
 
 
@@ -25,9 +37,8 @@ def screened(texts: DataFrame, words: int, threshold: Fraction) -> Stored:
     last_counted = int(min(1, (1 - threshold) * Fraction(5, 3)) * (2**64 - 1))
     keys_of = partial(_counted_keys, words, last_counted)
     ranking = Ranking(texts, keys_of, f"{ROW_KEY_SCHEMA}, n_shingles bigint", "counts")
-    size, lone = F.col("n_shingles"), F.size("counts") - F.size(F.array_remove("counts", F.lit(1).cast("bigint")))
-    may_link = (size > 0) & ((size - lone) * threshold.denominator >= size * threshold.numerator)
-    verdicts = Stored(ranking.rows.select(*ROW_KEY, size, may_link.alias("may_link")).distinct())
+    schema = f"{ROW_KEY_SCHEMA}, n_shingles bigint, may_link boolean"
+    verdicts = Stored(ranking.map_rows(partial(_verdicts, threshold), schema).distinct())
     ranking.release()
     return verdicts
 
@@ -36,7 +47,8 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     """For each row key, ``shingles``: the ascending 64-bit hashes of the text's distinct shingles, as raw bytes."""
 
     def hashed(batch: pa.RecordBatch) -> list:
-        return [*(batch[name] for name in ROW_KEY), binary_array(*_shingles(batch["text"], words))]
+        sets = [binary_array(*_shingles(part["text"], words)) for part in slices(batch)]
+        return [*(batch[name] for name in ROW_KEY), pa.concat_arrays(sets)]
 
     return map_batches(texts, hashed, f"{ROW_KEY_SCHEMA}, shingles binary")
 
@@ -50,7 +62,7 @@ def with_prefixes(sets: DataFrame, threshold: Fraction) -> Stored:
     """
     ranking = Ranking(sets, _all_keys, "node bigint, shingles binary", "counts")
     schema = "node bigint, shingles binary, least bigint, prefix array<struct<token: bigint, early: boolean>>"
-    listed = map_batches(ranking.ranked, partial(_prefixes, threshold), schema)
+    listed = ranking.map_ranked(partial(_prefixes, threshold), schema)
     result = Stored(listed.where("size(prefix) > 0"), bytes=F.sum(F.length("shingles")))
     ranking.release()
     return result
@@ -62,13 +74,34 @@ def unpacked(shingles: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data.view(np.uint64), offsets // 8
 
 
+def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, with A to Z in lower case, and the offsets of each text's words."""
+    # The subtraction wraps around, so it singles out the bytes from tab to carriage return.
+    inside = (texts.data != 0x20) & (texts.data - np.uint8(0x09) > 0x0D - 0x09)
+    joined = np.zeros(len(inside) + 1, np.bool_)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[texts.offsets] = False
+    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+    # Words are read eight bytes at a time. A shift drops what follows a short one, and a long one ends in an overlap.
+    eights = np.ndarray(len(inside), "<u8", texts.data.tobytes().lower() + bytes(8), strides=(1,))
+    lengths = ends - starts
+    hashes = mix(lengths, eights[starts] << (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64))
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, place = np.repeat(long, further), ranges(np.ones_like(long), further)
+    rest = eights[np.minimum(starts[word] + 8 * place, ends[word] - 8)]
+    hashes[long] += sums(mix(-place, rest), offsets_of(further))
+    return hashes, np.searchsorted(starts, texts.offsets)
+
+
 def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(Texts.of(column), NON_SPACE.encode())
-    lengths = np.diff(words.offsets)
+    words, word_offsets = _word_hashes(Texts.of(column))
+    lengths = np.diff(word_offsets)
     # Zeros fill up a text of too few words, which makes its whole sequence one shingle.
     room = offsets_of(np.maximum(lengths, width))
     padded = np.zeros(room[-1], np.uint64)
-    padded[ranges(room[:-1], lengths)] = words.hashes()
+    padded[ranges(room[:-1], lengths)] = words
     combined = np.zeros(len(padded) - width + 1, np.uint64)
     for step in range(width):
         combined *= np.uint64(0x9E3779B97F4A7C15)
@@ -78,14 +111,22 @@ def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, offsets = mix(combined[ranges(room[:-1], counts)]), offsets_of(counts)
     for start, end in zip(offsets[:-1], offsets[1:]):
         hashes[start:end].sort()
-    distinct = changes(owners_of(offsets), hashes)
-    return hashes[distinct], offsets_of(distinct)[offsets]
+    distinct = np.flatnonzero(changes(owners_of(offsets), hashes))
+    return hashes[distinct], np.searchsorted(distinct, offsets)
 
 
 def _counted_keys(words: int, last_counted: int, batch: pa.RecordBatch) -> Keyed:
     hashes, offsets = _shingles(batch["text"], words)
-    counted = hashes <= np.uint64(last_counted)
-    return Keyed([*(batch[name] for name in ROW_KEY), np.diff(offsets)], offsets_of(counted)[offsets], hashes[counted])
+    counted = np.flatnonzero(hashes <= np.uint64(last_counted))
+    columns = [*(batch[name] for name in ROW_KEY), np.diff(offsets)]
+    return Keyed(columns, np.searchsorted(counted, offsets), hashes[counted])
+
+
+def _verdicts(threshold: Fraction, batch: pa.RecordBatch) -> list:
+    sizes, (counts, offsets) = batch["n_shingles"].to_numpy(), flat(batch["counts"])
+    lone = sums(counts == 1, offsets)
+    may_link = (sizes > 0) & ((sizes - lone) * threshold.denominator >= sizes * threshold.numerator)
+    return [*(batch[name] for name in ROW_KEY), sizes, may_link]
 
 
 def _all_keys(batch: pa.RecordBatch) -> Keyed:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
+from tarn.llm.arrays import sums
 from tarn.llm.count_tree import CountTree, count_vectors, reaches
 from tarn.llm.frames import LEAST_LONG, ROW_KEY, Stored, ids_and_texts, join_by_row, keeps_columns, with_row_key
 from tarn.llm.shingles import screened, shingle_sets, unpacked, with_prefixes
@@ -28,6 +30,7 @@ from tarn.operators.keyed import join_lookup
 _GROUPS = 128
 _POINT_BYTES = 4 * _GROUPS
 _PROBE_PAGES = 4
+_FEW_CANDIDATES = 16
 _LINK_COLUMNS = ("source", "target", "n_shared", "n_either")
 
 
@@ -167,6 +170,24 @@ class _Index:
         return links.rows
 
 
+class _Overlaps:
+    """Compares a set with all sets of a page in one pass."""
+
+    def __init__(self, shingles: pa.ChunkedArray) -> None:
+        self._tokens, self._offsets = unpacked(shingles)
+
+    def similar_to(self, probe: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """Marks the sets whose similarity to ``probe`` reaches the threshold."""
+        vocabulary, codes = self._coded
+        places, held = np.searchsorted(vocabulary, probe), np.zeros(len(vocabulary), np.bool_)
+        held[places[vocabulary.take(places, mode="clip") == probe]] = True
+        return reaches(sums(held.take(codes), self._offsets), np.diff(self._offsets) + len(probe), threshold)
+
+    @cached_property
+    def _coded(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(self._tokens, return_inverse=True)
+
+
 def _links(page: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     """Search one page and verify what its tree lets through. ``spanning`` skips the sets that are connected already."""
     page = page.sort_by("node")
@@ -174,7 +195,7 @@ def _links(page: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     sets, points = np.split(tokens, offsets[1:-1]), count_vectors(tokens, offsets, _GROUPS)
     groups, is_indexed = page["label"].to_numpy().copy(), page["indexed"].to_numpy()
     indexed, links = np.flatnonzero(is_indexed), []
-    tree = CountTree(points[indexed])
+    tree, overlaps = CountTree(points[indexed]), _Overlaps(page["shingles"].take(indexed))
     for probe in np.flatnonzero(page["searches"].to_numpy()):
         candidates = indexed[tree.search(points[probe], threshold)]
         if is_indexed[probe]:
@@ -188,6 +209,9 @@ def _links(page: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
                 if spanning:
                     low, high = sorted(links[-1][:2])
                     groups[groups == high] = low
+            elif len(candidates) > _FEW_CANDIDATES:
+                # A set that just misses a large group of near copies gets past the tree for most of them.
+                candidates = candidates[overlaps.similar_to(left, threshold)[np.searchsorted(indexed, candidates)]]
     return pa.table(list(np.array(links, np.int64).reshape(-1, len(_LINK_COLUMNS)).T), _LINK_COLUMNS)
 
 

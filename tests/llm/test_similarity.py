@@ -5,11 +5,12 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tarn.llm import jobs
-from tarn.llm.arrays import offsets_of
-from tarn.llm.count_tree import CountTree, count_vectors
+from tarn.llm import jobs, similarity
+from tarn.llm.arrays import binary_array, offsets_of
+from tarn.llm.count_tree import CountTree, count_vectors, reaches
 from tarn.llm.frames import Stored
 from tarn.llm.similarity import near_duplicate_groups, similar_pairs
 from tests.comparison import assert_job_matches_its_sql
@@ -111,3 +112,20 @@ def test_the_tree_lets_through_exactly_the_points_within_the_bound():
         bounds = np.minimum(points, point).sum(axis=1)
         within = np.flatnonzero(5 * bounds >= 4 * np.maximum(points, point).sum(axis=1))
         assert sorted(tree.search(point, Fraction(4, 5))) == list(within) and len(within) < 100
+
+
+def test_a_set_that_just_misses_a_group_is_not_compared_with_its_members_one_by_one(monkeypatch):
+    rng, comparisons = np.random.default_rng(5), []
+    common = rng.integers(0, 2**63, 1000, np.uint64)
+
+    def variant(changed):
+        return np.sort(np.append(common[changed:], rng.integers(0, 2**63, changed, np.uint64)))
+
+    sets = [*(variant(1) for _ in range(100)), variant(112), variant(111)]
+    is_guest, labels = np.arange(102) >= 100, [0] * 100 + [100, 101]
+    packed = binary_array(np.concatenate(sets), offsets_of([1000] * 102))
+    page = {"node": range(102), "label": labels, "shingles": packed, "indexed": ~is_guest, "searches": is_guest}
+    monkeypatch.setattr(similarity, "reaches", lambda *args: comparisons.append(args) or reaches(*args))
+    links = similarity._links(pa.table(page), Fraction(4, 5), spanning=True)
+    assert links.to_pylist() == [{"source": 101, "target": 0, "n_shared": 889, "n_either": 1111}]
+    assert len(comparisons) == 3
