@@ -26,7 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
-from tarn.llm.arrays import Texts, changes, flat, list_array, mix, offsets_of, owners_of, ranges, span_array, sums
+from tarn.llm.arrays import (
+    SLICE_BYTES,
+    Texts,
+    binary_array,
+    changes,
+    flat,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    span_array,
+    sums,
+)
 from tarn.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, SPANS, Stored, keeps_columns, with_row_key
 from tarn.llm.ranking import Keyed, Ranking, paired
 from tarn.llm.spans import bytes_outside, with_spans
@@ -35,6 +48,8 @@ from tarn.operators.keyed import union_all
 _GRAM = 8
 _SHORTEST, _LONGEST = 16, 30_000
 _BASE = 0x9E3779B97F4A7C15
+_KEPT_POWERS = 2 * SLICE_BYTES
+_POWERS: dict[int, np.ndarray] = {}
 
 # Per anchor: the bytes to the next, the phrases in its core, whether its suffix is still being ranked, its core's name.
 _SUFFIXES = f"{ROW_KEY_SCHEMA}, gaps array<smallint>, reaches array<smallint>, live array<boolean>, cores array<bigint>"
@@ -82,7 +97,7 @@ def _named_cores(texts: DataFrame, window: int) -> Stored:
     while passes[-1].keys:
         doubled = partial(_doubled_keys, window, 2 ** len(passes))
         passes.append(Ranking(passes[-1], doubled, _SUFFIXES, "ranks"))
-    named = (ranking.map_idle(_core_names, f"{ROW_KEY_SCHEMA}, cores array<bigint>") for ranking in passes)
+    named = (ranking.map_idle(_core_names, f"{ROW_KEY_SCHEMA}, cores binary") for ranking in passes)
     cores = Stored(union_all(named).dropDuplicates(ROW_KEY))
     for ranking in passes:
         ranking.release()
@@ -133,21 +148,34 @@ def _minimizers(data: np.ndarray, spacing: int) -> np.ndarray:
     least = np.ndarray(len(data) + spacing - 1, "<u8", padded, strides=(1,)) * np.uint64(_BASE)
     least &= np.uint64(0xFFFFFFFF << 32)
     least |= np.arange(len(least), dtype=np.uint64)
-    width = 1
+    width, spare = 1, np.empty_like(least)
     while width < spacing:
         step = min(width, spacing - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    return least.astype(np.uint32).astype(np.int64)
+        least, spare = np.minimum(least[:-step], least[step:], out=spare[: len(least) - step]), least
+        width += step
+    least &= np.uint64(0xFFFFFFFF)
+    return least.view(np.int64)
 
 
 def _fingerprints(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function that gives the polynomial hash of any stretches of ``data``, in constant time for each."""
-    prefixes = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(np.cumprod(np.broadcast_to(np.uint64(_BASE), len(data))) * (data + np.uint16(1)), out=prefixes[1:])
-    inverses = np.cumprod(np.broadcast_to(np.uint64(pow(_BASE, -1, 1 << 64)), len(data) + 1))
+    prefixes = np.empty(len(data) + 1, np.uint64)
+    prefixes[0], prefixes[1:] = 0, data + np.uint16(1)
+    prefixes[1:] *= _powers(_BASE, len(data))
+    np.cumsum(prefixes, out=prefixes)
+    inverses = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
     return lambda starts, ends: (prefixes[ends] - prefixes[starts]) * inverses[starts]
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``. As many as a usual slice needs are computed only once."""
+    if count > _KEPT_POWERS:
+        return np.cumprod(np.broadcast_to(np.uint64(base), count))
+    if base not in _POWERS:
+        _POWERS[base] = _powers(base, _KEPT_POWERS + 1)
+    return _POWERS[base][:count]
+
+
 def _phrase_keys(window: int, batch: pa.RecordBatch) -> Keyed:
     """The first symbol of every suffix."""
     texts = Texts.of(batch["text"])
@@ -183,12 +211,12 @@ def _doubled_keys(window: int, stride: int, batch: pa.RecordBatch) -> Keyed:
 
 
 def _core_names(batch: pa.RecordBatch) -> list:
-    return [*(batch[name] for name in ROW_KEY), batch["cores"]]
+    return [*(batch[name] for name in ROW_KEY), binary_array(*flat(batch["cores"]))]
 
 
 def _run_keys(window: int, batch: pa.RecordBatch) -> Keyed:
     """Two keys for each run of windows around a named core: the core alone, and with all that the run spans."""
-    texts, (cores, _) = Texts.of(batch["text"]), flat(batch["cores"])
+    texts, cores = Texts.of(batch["text"]), Texts.of(batch["cores"]).data.view(np.int64)
     anchors, named = _Anchors.of(texts, window), np.flatnonzero(cores)
     starts, windows, cores = anchors.starts[named], anchors.windows[named], cores[named]
     core_starts, core_ends = anchors.positions[named], anchors.positions[named + anchors.reaches[named]] + _GRAM

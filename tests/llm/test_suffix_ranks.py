@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tarn.errors import InvalidRequest
-from tarn.llm import jobs, ranking
+from tarn.llm import jobs, ranking, suffix_ranks
 from tarn.llm.suffix_ranks import remove_repeated_bytes
 from tests.llm.corpora import ODD_TEXTS, column_of, documents_of, edited, prose, rows_of, small_batches, stored_texts
 
@@ -63,3 +64,11 @@ def test_repeated_rows_are_copies_whatever_their_ids(spark):
     assert sorted(row.kept_bytes for row in rows.collect()) == [b"", b"", b"!", b"?"]
     with pytest.raises(InvalidRequest):
         remove_repeated_bytes(rows, min_bytes=3)
+
+
+def test_fingerprints_reuse_their_powers_and_agree_between_short_and_long_texts(monkeypatch):
+    data = np.random.default_rng(3).integers(0, 256, 1 << 20, np.uint8)
+    expected = suffix_ranks._fingerprints(data)(np.array([900_000]), np.array([900_200]))
+    suffix_ranks._fingerprints(data[:10])
+    monkeypatch.setattr(np, "cumprod", None)
+    assert suffix_ranks._fingerprints(data[899_990:901_000])(np.array([10]), np.array([210])) == expected
