@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarn.errors import JobFailed, WritesDisabled
+from tarn.transforms import shared_jobs
 from tarn.transforms.rebuild import rebuild_outputs
 from tarn.transforms.recovery import lost_runs, store_recovered
 from tarn.transforms.runner import TransformRunner
@@ -75,6 +76,23 @@ def test_outputs_are_rebuilt_in_order_and_failures_hold_back_what_depends_on_the
     assert warehouse.read("m.broken").count() == 2
 
 
+def test_rebuilds_of_one_shape_share_a_job_per_wave_and_are_analyzed_once(spark, warehouse, monkeypatch):
+    def doubles(output, source):
+        body = f"SELECT row_id, label, 2 * val AS val FROM {source}"
+        return run(output, 1, reads=[(source, None)], output_table=output, body=body)
+
+    for number in range(4):
+        warehouse.write(f"raw.t{number}", frame(spark, ROWS, [(1, "a", float(number))]))
+    steps = [(f"{after}.t{n}", f"{before}.t{n}") for before, after in (("raw", "m"), ("m", "top")) for n in range(4)]
+    runner, checked, check = TransformRunner(warehouse, enable_writes=True), [], shared_jobs._checked
+    monkeypatch.setattr(runner, "execute", None)
+    monkeypatch.setattr(shared_jobs, "_checked", lambda *args: checked.append(args) or check(*args))
+    outcomes = rebuild_outputs(runner, table(spark, "transform_runs", *(doubles(*step) for step in steps))).collect()
+    expected = {f"{layer}.t{n}": factor * n for layer, factor in (("m", 2), ("top", 4)) for n in range(4)}
+    assert {row.table_name: row.totals["val"] for row in outcomes} == expected and len(checked) == 1
+    assert tuples(warehouse.read("top.t3")) == [(1, "a", 12.0)]
+
+
 def test_lost_runs_are_rebuilt_from_their_traces(spark, warehouse):
     def node(run_id, props):
         return {"node_id": f"spark:TransformRun:{run_id}", "props": props}
