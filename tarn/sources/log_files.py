@@ -24,8 +24,11 @@ from tarn.sources import log_codecs
 UNSPLIT_BYTES = 32 << 20
 # A thousand files of up to this size are no more than the 128 MB that Spark gives a task by default.
 SMALL_FILE_BYTES, SMALL_FILES_PER_TASK = 128 << 10, 1000
-# Up to this many changed files are opened by name; beyond it the whole folder is scanned and filtered.
+# Up to this many changed files are opened by name; beyond it the folder is listed again and filtered.
 MAX_NAMED_FILES = 100_000
+# Spark looks a few named files up on the spot. Of more, each takes a task, which costs as much as listing hundreds.
+_NAMED_WITHOUT_TASKS, _LISTED_PER_NAMED = 32, 200
+_BROADCAST_FILES = 500_000
 
 LOG_FILE = ["log_id", "file_no"]
 
@@ -55,15 +58,20 @@ def changed_log_files(
     Logs only grow, so the length tells whether a file has changed. With a ``limit`` the others wait for the next call.
     A codec that cannot be read is an error, since skipping its logs would look like an idle cluster.
     """
-    listing = spark.read.load(folder, "binaryFile", **_OPTIONS).where(_is_log_file())
-    named = listing.select(*_log_and_file(), "path", "length", _name_part(_CODEC).alias("codec"))
+    listing = spark.read.load(folder, "binaryFile", **_OPTIONS)
+    details = "path", "length", _name_part(_CODEC).alias("codec"), _modified().alias("modified")
+    named = listing.where(_is_log_file()).select(*_log_and_file(), *details)
     # While a log is being compacted or renamed, two files may have the same number.
     files = named.coalesce(spark.sparkContext.defaultParallelism).groupBy(*LOG_FILE)
     unreadable = F.min(F.when(~F.col("codec").isin("", *log_codecs.CODECS), F.col("path"))).alias("unreadable")
-    files = files.agg(F.sum("length").alias("length"), F.collect_list("path").alias("paths"), unreadable)
+    extent = F.sum("length").alias("length"), F.min("modified").alias("modified")
+    files = files.agg(*extent, F.collect_list("path").alias("paths"), unreadable)
     marks = known.select(*LOG_FILE, "length", F.lit(True).alias("is_known"))
     files, seen = materialize_observed(
-        files.join(marks, [*LOG_FILE, "length"], "left"), known=F.count("is_known"), unreadable=F.min("unreadable")
+        files.join(marks, [*LOG_FILE, "length"], "left"),
+        known=F.count("is_known"),
+        unreadable=F.min("unreadable"),
+        since=F.min(F.when(F.col("is_known").isNull(), F.col("modified"))),
     )
     if path := seen["unreadable"]:
         raise InvalidRequest(f"{path} has an unsupported codec; use one of {', '.join(log_codecs.CODECS)}")
@@ -74,11 +82,15 @@ def changed_log_files(
     if not count:
         return None
     if count == seen["rows"]:
-        lines = read_log_lines(spark, [folder], count)
-    elif count <= MAX_NAMED_FILES:
+        lines = _lines_of(spark.read.load(folder, "text", **_OPTIONS), listing, count)
+    elif count <= min(MAX_NAMED_FILES, max(_NAMED_WITHOUT_TASKS, seen["rows"] // _LISTED_PER_NAMED)):
         lines = read_log_lines(spark, [row.col for row in changed.select(F.explode("paths")).collect()], count)
     else:
-        lines = read_log_lines(spark, [folder], seen["rows"]).join(changed, LOG_FILE, "semi")
+        # Spark applies this filter to the listing, so files that are older than every changed one are not opened.
+        is_recent, wanted = _modified() >= seen["since"], changed.select(*LOG_FILE)
+        text = spark.read.load(folder, "text", **_OPTIONS)
+        lines = _lines_of(text.where(is_recent), listing.where(is_recent), count)
+        lines = lines.join(F.broadcast(wanted) if count <= _BROADCAST_FILES else wanted, LOG_FILE, "semi")
     return ChangedFiles(changed.select(*LOG_FILE, "length"), count, lines)
 
 
@@ -91,6 +103,11 @@ def read_log_lines(spark: SparkSession, paths: Sequence[str], file_count: int |
     Spark gives every few dozen small files a task of their own. Given the ``file_count``, they are packed more tightly.
     """
     text, files = (spark.read.load(list(paths), source, **_OPTIONS) for source in ("text", "binaryFile"))
+    return _lines_of(text, files, file_count)
+
+
+def _lines_of(text: DataFrame, files: DataFrame, file_count: int | None) -> DataFrame:
+    """The lines of plain files from the source ``text``, and those of compressed ones from the binary ``files``."""
     plain = text.where(_is_log_file() & (_name_part(_CODEC) == ""))
     compressed = files.where(_is_log_file() & (_name_part(_CODEC) != ""))
     size = F.col("_metadata.file_size")
@@ -101,7 +118,8 @@ def read_log_lines(spark: SparkSession, paths: Sequence[str], file_count: int |
 
     small = lines_where(size <= SMALL_FILE_BYTES)
     if file_count is not None:
-        small = small.coalesce(max(spark.sparkContext.defaultParallelism, file_count // SMALL_FILES_PER_TASK + 1))
+        cores = text.sparkSession.sparkContext.defaultParallelism
+        small = small.coalesce(max(cores, file_count // SMALL_FILES_PER_TASK + 1))
     streamed = _decoded_lines(compressed.where(size > UNSPLIT_BYTES), F.lit(None).cast("binary"))
     return streamed.repartition("log_id", "line_no").union(lines_where(size > SMALL_FILE_BYTES)).union(small)
 
@@ -141,6 +159,10 @@ def _is_log_file() -> Column:
     return ~F.col("_metadata.file_name").startswith(_STATUS_MARKER)
 
 
+def _modified() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
+
+
 def _name_part(group: int) -> Column:
     return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
 import zstandard
 
 from tarn.errors import NotFound
+from tarn.sources import log_files
 from tarn.sources.warehouse import Warehouse
 from tarn.streaming.app_state import app_states, write_app_states
 from tarn.streaming.log_tail import LogTail
 from tarn.streaming.tasks import stage_progress, write_stage_progress
-from tests.builders import event, job_end, job_start, task, tuples
+from tests.builders import event, frame, job_end, job_start, task, tuples
 
 
 @pytest.fixture
@@ -91,3 +93,16 @@ def test_a_started_tail_keeps_looking(warehouse, folder, tail):
     finally:
         query.stop()
     assert tuples(app_states(warehouse), "entity", "status") == [("job", "running")]
+
+
+def test_many_changed_files_are_neither_named_nor_read_with_the_older_ones(spark, folder, monkeypatch):
+    # Made up for the test: bytes that no decoder accepts, so that opening this file would fail.
+    (folder / "old.zstd").write_bytes(b"not zstd")
+    os.utime(folder / "old.zstd", (1000, 1000))
+    for number in range(40):
+        append(folder / f"new-{number}{'.zstd' * (number % 2)}", str(number))
+    append(folder / "recent", "read")
+    known = frame(spark, "log_id string, file_no int, length bigint", [("old", 1, 8), ("recent", 1, 4)])
+    monkeypatch.setattr(log_files, "read_log_lines", None)
+    lines = log_files.changed_log_files(spark, str(folder), known).lines
+    assert sorted(tuples(lines, "log_id", "line")) == sorted((f"new-{number}", str(number)) for number in range(40))
