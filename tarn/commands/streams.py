@@ -25,6 +25,7 @@ PARQUET_STREAMS = {
     "task-states": (write_task_states, schemas.TASK_POLLS),
 }
 LOG_STREAMS = {"stage-progress": write_stage_progress, "app-states": write_app_states}
+_FILES_PER_TRIGGER = 10_000
 
 
 def register(add: AddCommand) -> None:
@@ -35,7 +36,7 @@ def register(add: AddCommand) -> None:
     stream.add_argument("stream", choices=[*PARQUET_STREAMS, *LOG_STREAMS])
     stream.add_argument("folder")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: catch up and stop')
-    stream.add_argument("--max-files", type=int, default=10_000, help="files per micro-batch")
+    stream.add_argument("--max-files", type=int, help=f"files per batch; default: {_FILES_PER_TRIGGER}, of logs all")
     state.add_argument("log_id")
 
 
@@ -44,7 +45,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     if options.stream in PARQUET_STREAMS:
         writer, schema = PARQUET_STREAMS[options.stream]
-        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.max_files).parquet(options.folder)
+        max_files = _FILES_PER_TRIGGER if options.max_files is None else options.max_files
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(options.folder)
         progress = f"{warehouse.root}/streams/{options.stream}"
         start_stream(rows, writer, warehouse, progress, options.every).awaitTermination()
         return

@@ -24,19 +24,22 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LogTail:
-    """Hands the lines of every file of ``folder`` that is new or has grown to ``writer``, ``max_files`` at a time.
+    """Hands the lines of every file of ``folder`` that is new or has grown to ``writer``.
 
     Spark's file source reads a file once, and would miss all that is appended to an open one. Here the lengths that
     have been read are a table, called after ``name``, which is committed together with what the writer stores, so a
     stop at any moment loses nothing. A file that has grown is read again from its start, which completes a line that
     was cut off; with rolling logs that is at most one file per running application.
+
+    A batch takes all that has changed. Each one lists the folder and may search the stored state, so cutting a backlog
+    into batches of ``max_files`` loses less work at a stop, but takes time in proportion to the square of its size.
     """
 
     warehouse: Warehouse
     name: str
     folder: str
     writer: BatchWriter
-    max_files: int = 10_000
+    max_files: int | None = None
 
     def advance(self) -> int:
         """Commit one batch, and return the number of files in it."""

@@ -106,3 +106,11 @@ def test_many_changed_files_are_neither_named_nor_read_with_the_older_ones(spark
     monkeypatch.setattr(log_files, "read_log_lines", None)
     lines = log_files.changed_log_files(spark, str(folder), known).lines
     assert sorted(tuples(lines, "log_id", "line")) == sorted((f"new-{number}", str(number)) for number in range(40))
+
+
+def test_a_large_backlog_is_one_batch(folder, tail):
+    for number in range(10_001):
+        (folder / f"app-{number}").write_text("\n")
+    batches = []
+    assert tail(lambda _, lines: batches.append(lines)).catch_up() == 10_001
+    assert len(batches) == 1
