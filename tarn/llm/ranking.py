@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Texts, binary_array, changes, flat, list_array, mix, offsets_of, slices
-from tarn.llm.frames import Stored, arrow_schema, limit_batches
+from tarn.llm.frames import Stored, arrow_schema
+from tarn.session import limit_batches
 
 KEYS_PER_RANGE = 500_000
 

@@ -29,8 +29,9 @@ from tarn.errors import InvalidRequest, typed_errors
 from tarn.llm.arrays import Texts, binary_array, changes, flat, list_array, offsets_of
 from tarn.llm.expressions import constant
 from tarn.llm.fragments import FragmentEncoder, one_by_one, read_vocabulary
-from tarn.llm.frames import arrow_schema, ids_and_texts, limit_batches
+from tarn.llm.frames import arrow_schema, ids_and_texts
 from tarn.llm.seekable import TokenFile, TokenFileWriter
+from tarn.session import limit_batches
 
 _MANIFEST = "part int, file string, documents bigint, tokens bigint, least_doc_id bigint, greatest_doc_id bigint"
 _ROW_BYTES = 16

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.errors import InvalidRequest
-from tarn.session import materialize_observed
+from tarn.session import limit_batches, materialize_observed
 from tarn.sources import log_codecs
 
 # A compressed file cannot be split. Beyond this size its one reader streams it, and other tasks parse the lines.
@@ -144,6 +144,7 @@ def _decoded_lines(files: DataFrame, content: Column) -> DataFrame:
                         columns = [*(pa.repeat(value, len(lines)) for value in (*origin, 0)), pa.array(lines)]
                         yield pa.record_batch(columns, ["log_id", "file_no", "file_size", "split_start", "line"])
 
+    limit_batches(files.sparkSession)
     sources = _name_part(_CODEC).alias("codec"), "_metadata.file_path", content.alias("content")
     located = files.select(*_log_and_file(), "_metadata.file_size", *sources)
     schema = "log_id string, file_no int, file_size bigint, split_start bigint, line string"

@@ -192,6 +192,15 @@ def test_packing_small_files_does_not_lump_large_ones_together(spark, tmp_path):
     assert sorted(size for size, _ in placed) == ["large"] * 3 + ["small"] * cores
 
 
+def test_python_holds_only_a_few_megabytes_of_a_log_at_a_time(spark, tmp_path):
+    content = zstandard.compress((b"x" * 999 + b"\n") * 20_000)
+    sizes = [len(lines) for lines in log_codecs.decode_lines("zstd", io.BytesIO(content))]
+    assert sum(sizes) == 20_000 and max(sizes) < 2000
+    fresh = spark.newSession()
+    read_log_lines(fresh, [str(tmp_path)])
+    assert fresh.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) == str(4 << 20)
+
+
 def test_the_log_of_a_real_application(warehouse, tmp_path):
     folder = tmp_path / "logs"
     folder.mkdir()
