@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.graphs import connected_components, dependency_levels, reach_totals
-from tarn.operators.keyed import join_lookup
+from tarn.operators.keyed import join_lookup, shuffled
 from tarn.session import materialize, run_concurrently
 
 
@@ -37,10 +37,11 @@ def rebuild_order(runs: DataFrame) -> DataFrame:
     tables, links = table_graph(runs)
     traversals = [partial(dependency_levels, links), partial(connected_components, links)]
     levels, components = run_concurrently(runs.sparkSession, traversals)
+    levels = levels.selectExpr("node AS table_name", "level", "true AS is_derived")
     placed = (
-        tables.join(levels.selectExpr("node AS table_name", "level", "true AS is_derived"), "table_name", "left")
-        .join(components.withColumnRenamed("node", "table_name"), "table_name", "left")
+        tables.join(shuffled(levels), "table_name", "left")
+        .join(shuffled(components.withColumnRenamed("node", "table_name")), "table_name", "left")
         .selectExpr("table_name", "if(is_derived, level, 0) AS wave", "coalesce(component, table_name) AS group_name")
     )
     sizes = components.groupBy(F.col("component").alias("group_name")).agg((F.count("*") + 1).alias("group_size"))
-    return join_lookup(placed, sizes, ["group_name"], "left").fillna({"group_size": 1})
+    return join_lookup(placed, shuffled(sizes), ["group_name"], "left").fillna({"group_size": 1})

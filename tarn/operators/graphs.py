@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.fan_out import join_in_tiles
-from tarn.operators.keyed import join_lookup, union_all
+from tarn.operators.keyed import join_lookup, shuffled, union_all
 from tarn.session import materialize, materialize_observed, run_concurrently
 
 _JOINS_PER_PASS = 4
@@ -189,11 +189,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high <> low")
     while True:
         lowest = pairs.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-        pairs = join_lookup(pairs, lowest, ["low"], "left").selectExpr(
+        pairs = join_lookup(pairs, shuffled(lowest), ["low"], "left").selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
         lowest = pairs.groupBy("high").agg(F.min("low").alias("lowest"))
-        pairs = join_lookup(pairs, lowest, ["high"]).selectExpr(
+        pairs = join_lookup(pairs, shuffled(lowest), ["high"]).selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
         )
         pairs = pairs.groupBy("high", "low").agg(F.max("moved").alias("moved"))
@@ -267,7 +267,7 @@ def _first_level(steps: DataFrame) -> DataFrame:
 def _deepened(steps: DataFrame, levels: DataFrame) -> DataFrame:
     """The longest paths into the nodes of ``levels``, followed one pass further."""
     for _ in range(_JOINS_PER_PASS):
-        stepped = join_lookup(steps, levels.withColumnRenamed("node", "source"), ["source"])
+        stepped = join_lookup(steps, shuffled(levels.withColumnRenamed("node", "source")), ["source"])
         levels = stepped.groupBy(F.col("target").alias("node")).agg(F.expr("max(level + step) AS level"))
     return levels
 

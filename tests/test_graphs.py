@@ -8,8 +8,9 @@ import random
 import pytest
 
 from tarn import session
+from tarn.lineage.tables import rebuild_order
 from tarn.operators import graphs
-from tests.builders import frame, tuples
+from tests.builders import frame, plan_of, run, table, tuples
 
 
 def random_edges(seed, nodes, count):
@@ -144,3 +145,16 @@ def test_follow_chains_through_long_broken_and_endless_chains(spark, partitions)
 def test_chain_members_leave_out_siblings_and_missing_ancestors(spark):
     links = frame(spark, "node int, parent int", [(node, node - 1) for node in range(5, 40)] + [(50, 10)])
     assert tuples(graphs.chain_members(links, frame(spark, "node int", [(30,)]))) == [(node,) for node in range(5, 31)]
+
+
+def test_no_pass_of_the_rebuild_order_sends_a_table_through_the_driver(spark, monkeypatch):
+    def recorded(rows, path, **metrics):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path, **metrics)
+
+    plans, write = [], session.write_observed
+    monkeypatch.setattr(session, "write_observed", recorded)
+    runs = (run(output, 1, reads=[(source, None)], output_table=output) for source, output in ("ab", "bc"))
+    order = rebuild_order(table(spark, "transform_runs", *runs))
+    assert "Broadcast" not in "".join([*plans, plan_of(order, run=True)])
+    assert tuples(order, "table_name", "wave", "group_size") == [("a", 0, 3), ("b", 1, 3), ("c", 2, 3)]
