@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Texts, binary_array, changes, flat, list_array, mix, offsets_of, slices
-from tarn.llm.frames import Stored, arrow_schema
+from tarn.llm.frames import Stored, arrow_schema, session_settings
 from tarn.session import limit_batches
 
 KEYS_PER_RANGE = 500_000
@@ -78,7 +78,8 @@ class Ranking:
         else:
             limit_batches(rows.sparkSession)
             blocks = rows.mapInArrow(partial(_blocks, block_of), _BLOCKS)
-        self._table = Stored(blocks, _LARGE_ROWS, key_bytes=F.sum(F.length("high")))
+        with session_settings(blocks.sparkSession, _LARGE_ROWS):
+            self._table = Stored(blocks, key_bytes=F.sum(F.length("high")))
         self.keys = (self._table.observed["key_bytes"] or 0) // 8
 
     @property
