@@ -85,7 +85,8 @@ def _meaning(match: re.Match[str], current: Mapping[str, str]) -> tuple[_Read, l
 def _opened(warehouse: Warehouse, read: _Read) -> DataFrame:
     if read.version:
         return warehouse.read(*read)
-    return warehouse.log.frame().where(F.col("table_name") == read.table).drop("table_name", "imported", "shared_folder")
+    commits = warehouse.log.frame().where(F.col("table_name") == read.table)
+    return commits.drop("table_name", "imported", "shared_folder")
 
 
 def _spellings(name: str) -> list[tuple[str, list[str]]]:
